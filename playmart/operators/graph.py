@@ -1,0 +1,112 @@
+"""Iterative graph algorithms. Every step is stored in the shared folder, which cuts its lineage."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
+
+from playmart.operators.joins import lookup
+from playmart.operators.ranking import top_per_group
+from playmart.sources.scratch import cached, materialize
+
+# A node's outgoing edges are dealt into shards of about this many.
+SHARD_EDGES = 100_000
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named by its smallest node, and the component's ``size``.
+
+    ``edges`` links ``a`` and ``b``. In each step every node merges into the neighbour, or itself,
+    with the lowest hash (randomised contraction: Bögeholz, Brand and Todor, 2020). The graph shrinks
+    by a constant factor per step, so even long chains take only logarithmically many.
+    """
+    members = nodes.select("node", F.col("node").alias("root"))
+    for step in count():
+        ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(ordered.distinct())
+        if edges.isEmpty():
+            break
+        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        lowest = F.min(F.struct(F.xxhash64("other", F.lit(step)), "other"))["other"]
+        merges = materialize(neighbours.groupBy("node").agg(lowest.alias("merged")))
+        members = _renamed(members, "root", merges)
+        edges = _renamed(_renamed(edges, "a", merges), "b", merges)
+    members = materialize(members)
+    components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, components, "root").drop("root")
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    found = lookup(rows, merges.withColumnRenamed("node", column), column, "left")
+    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
+
+
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, shard_edges: int = SHARD_EDGES
+) -> DataFrame:
+    """Each ``node`` with its ``score`` after a fixed number of iterations from an even start.
+
+    ``edges`` lead from ``source`` to ``target`` with a positive ``weight``. A node without edges
+    passes its score to all nodes alike. The edges are partitioned once, a hub's over several
+    shards, and stay in place; only scores move.
+    """
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    shards = (F.floor(F.count("weight") / shard_edges) + 1).cast("int").alias("shards")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow"), shards))
+    size = nodes.count()
+    if size == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    leaving = lookup(edges, nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", "int(pmod(xxhash64(target), shards)) AS shard", "target AS node", "weight / outflow AS share"
+    )
+    # An edge of no weight to itself keeps a node that nothing leads to in the iteration.
+    loops = nodes.selectExpr("node AS source", "0 AS shard", "node", "0D AS share", "shards")
+    routes = lookup(leaving, nodes.drop("outflow"), "node").unionByName(loops)
+
+    scores = nodes.select("node", "shards", F.lit(1 / size).alias("score"))
+    with cached(routes.repartition("source", "shard")) as routes:
+        for _ in range(iterations):
+            offered = scores.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", "score")
+            flows = routes.join(offered.hint("shuffle_hash"), ["source", "shard"])
+            passed = Observation()
+            received = materialize(
+                flows.groupBy("node", "shards")
+                .agg(F.expr("sum(score * share) AS received"))
+                .observe(passed, F.sum("received").alias("total"))
+            )
+            even_part = (1 - damping * passed.get["total"]) / size
+            scores = received.withColumn("score", even_part + damping * F.col("received"))
+    return scores.select("node", "score")
+
+
+def co_cluster(links: DataFrame, members: str, via: str, max_groups: int, passes: int) -> DataFrame:
+    """Sort ``members`` into groups whose links lead to the same ``via`` nodes.
+
+    ``links`` holds distinct pairs of the two columns and is read once per pass. Returns each member
+    with its ``group`` and its number of links, ``degree``. Labels start at random and pass back and
+    forth between the sides. A node takes the label that its neighbours have most in excess of
+    chance (bipartite modularity: Barber, 2007), so a hub cannot pull everything into one group.
+    """
+    sides = [members, via] if passes % 2 == 0 else [via, members]
+    degrees = links.groupBy(sides[0]).agg(F.count("*").alias("degree"))
+    labels = materialize(degrees.withColumn("group", F.pmod(F.xxhash64(sides[0]), F.lit(max_groups))))
+    for _ in range(passes):
+        labels = materialize(_vote(links, labels, *sides))
+        sides.reverse()
+    return labels
+
+
+def _vote(links: DataFrame, labels: DataFrame, voters: str, nodes: str) -> DataFrame:
+    # Both the shares and a node's votes have at most one row per group.
+    total = labels.agg(F.sum("degree")).scalar()
+    shares = labels.groupBy("group").agg(F.sum("degree").alias("share"))
+    shares = shares.withColumn("share", F.col("share") / total)
+    votes = lookup(links, labels.select(voters, "group"), voters).groupBy(nodes, "group").count()
+    weighed = votes.join(F.broadcast(shares), "group").withColumn(
+        "degree", F.sum("count").over(Window.partitionBy(nodes))
+    )
+    excess = F.col("count") - F.col("degree") * F.col("share")
+    return top_per_group(weighed, [nodes], [excess.desc(), "group"], 1).select(nodes, "degree", "group")
