@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.graph import co_cluster, connected_components
+from playmart.operators.clustering import co_cluster
+from playmart.operators.graph import connected_components
 from playmart.operators.joins import lookup
 from playmart.operators.neighbours import nearest_sets
 from playmart.operators.ranking import filled

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.graph import co_cluster
+from playmart.operators.clustering import co_cluster
 from playmart.operators.joins import lookup
 from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import filled, top_per_group

@@ -91,7 +91,7 @@ def key_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     findings = []
     for parent, concerned in checks.items():
         for slot, (spec, columns, rule) in enumerate(concerned):
-            uses[spec].append(f"named_struct('parent', '{parent}', 'slot', {slot}, {_key_sql(columns)})")
+            uses[spec].append(f"named_struct('parent', '{parent}', 'slot', {slot}, 'value', {_key_sql(columns)})")
             findings.append(
                 f"named_struct('table_name', '{spec.name}', 'column_name', '{', '.join(columns)}', "
                 f"'rule', '{rule}', 'violations', if(parent = '{parent}', broken_{slot}, 0))"
@@ -115,7 +115,7 @@ def key_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 def _key_sql(columns: Sequence[str]) -> str:
-    """A struct field that holds a key of any types as texts, or null if a part of it is null."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-    texts = ", ".join(f"string({name})" for name in columns)
-    return f"'value', if({complete}, array({texts}), NULL)"
+    """A key of any types as one unambiguous text, or null if a part of it is null."""
+    *leading, last = (f"string({name})" for name in columns)
+    parts = [f"octet_length({text}) || ':' || {text}" for text in leading]
+    return " || ".join([*parts, last])

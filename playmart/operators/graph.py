@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import cached, materialize
 
 # A node's outgoing edges are dealt into shards of about this many.
@@ -80,33 +79,3 @@ def page_rank(
             even_part = (1 - damping * passed.get["total"]) / size
             scores = received.withColumn("score", even_part + damping * F.col("received"))
     return scores.select("node", "score")
-
-
-def co_cluster(links: DataFrame, members: str, via: str, max_groups: int, passes: int) -> DataFrame:
-    """Sort ``members`` into groups whose links lead to the same ``via`` nodes.
-
-    ``links`` holds distinct pairs of the two columns and is read once per pass. Returns each member
-    with its ``group`` and its number of links, ``degree``. Labels start at random and pass back and
-    forth between the sides. A node takes the label that its neighbours have most in excess of
-    chance (bipartite modularity: Barber, 2007), so a hub cannot pull everything into one group.
-    """
-    sides = [members, via] if passes % 2 == 0 else [via, members]
-    degrees = links.groupBy(sides[0]).agg(F.count("*").alias("degree"))
-    labels = materialize(degrees.withColumn("group", F.pmod(F.xxhash64(sides[0]), F.lit(max_groups))))
-    for _ in range(passes):
-        labels = materialize(_vote(links, labels, *sides))
-        sides.reverse()
-    return labels
-
-
-def _vote(links: DataFrame, labels: DataFrame, voters: str, nodes: str) -> DataFrame:
-    # Both the shares and a node's votes have at most one row per group.
-    total = labels.agg(F.sum("degree")).scalar()
-    shares = labels.groupBy("group").agg(F.sum("degree").alias("share"))
-    shares = shares.withColumn("share", F.col("share") / total)
-    votes = lookup(links, labels.select(voters, "group"), voters).groupBy(nodes, "group").count()
-    weighed = votes.join(F.broadcast(shares), "group").withColumn(
-        "degree", F.sum("count").over(Window.partitionBy(nodes))
-    )
-    excess = F.col("count") - F.col("degree") * F.col("share")
-    return top_per_group(weighed, [nodes], [excess.desc(), "group"], 1).select(nodes, "degree", "group")

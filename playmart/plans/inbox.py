@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -32,14 +34,17 @@ REFUSED_FILES = TableSpec(
 _FAULT = ["file_name", "record_no", "reason", "column_name"]
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
+@contextmanager
+def read_inbox(spark: SparkSession, inbox_dir: str) -> Iterator[DataFrame]:
     """The records of the files in an inbox, which has a subfolder named after each feed it holds."""
     folders = [child for child in SharedPath(spark, inbox_dir).children() if child.name in feeds.BY_NAME]
     if not folders:
         raise FileNotFoundError(f"{inbox_dir} has none of the folders {', '.join(feeds.BY_NAME)}")
-    return union_all(
-        read_records(spark, str(folder)).withColumn("feed", F.lit(folder.name)) for folder in folders
-    )
+    with ExitStack() as stack:
+        yield union_all(
+            stack.enter_context(read_records(spark, str(folder))).withColumn("feed", F.lit(folder.name))
+            for folder in folders
+        )
 
 
 def load_inbox(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.merge import union_all
-from playmart.quality import audit, checks
+from playmart.quality import audit, checks, profiles
 from playmart.schemas import feeds
 from playmart.schemas.spec import TableSpec
 from playmart.sources.archive import TABLE_NAMES, Archive
+from playmart.views import ArchiveView
 
 
 def _for_each_feed(archive: Archive, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
@@ -54,3 +55,30 @@ def load_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
 def catalog_conflicts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The catalog ids with several names, dates, artists or albums, of which loading keeps one."""
     return audit.conflicting_values(Archive(spark, archive_dir).feed(feeds.CATALOG))
+
+
+def late_arrivals(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How many of each month's sessions came with each load, and what part had come by then."""
+    view = ArchiveView.open(spark, archive_dir)
+    return profiles.months_per_load(view.sessions("start_session_time", "loaded_at"))
+
+
+def release_date_quality(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The forms in which album release dates are delivered, which explains tracks without an age."""
+    return profiles.release_date_forms(Archive(spark, archive_dir).feed(feeds.CATALOG))
+
+
+def user_attribute_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Which attributes opened the new user versions of each load."""
+    return profiles.attribute_changes(ArchiveView.open(spark, archive_dir)["dim_user"])
+
+
+def spelling_variants(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The devices, genres and countries that reports split because they are spelled several ways."""
+    view = ArchiveView.open(spark, archive_dir)
+    names = (
+        view.sessions("device").selectExpr("'device' AS kind", "device AS name"),
+        view["artist_genres"].selectExpr("'genre' AS kind", "genre_id AS name"),
+        view["locations"].selectExpr("'country' AS kind", "country AS name"),
+    )
+    return profiles.near_duplicate_names(union_all(names))

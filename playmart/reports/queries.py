@@ -56,3 +56,8 @@ def reconcile_device_usage(spark: SparkSession, archive_dir: str) -> DataFrame:
 def reconcile_genre_time(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Both models' listening time per genre, and the difference."""
     return reconciliation.genre_time_gaps(ArchiveView.open(spark, archive_dir))
+
+
+def genre_report_coverage(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How much listening the warehouse's genre report shows, and at which link it loses the rest."""
+    return reconciliation.genre_report_coverage(ArchiveView.open(spark, archive_dir))

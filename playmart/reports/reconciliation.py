@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import flag_known
+from playmart.operators.joins import flag_known, lookup
 from playmart.reports.business import (
     Tables,
     daily_engagement,
@@ -69,6 +69,30 @@ def genre_time_gaps(tables: Tables) -> DataFrame:
     )
 
 
+def genre_report_coverage(tables: Tables) -> DataFrame:
+    """The listen facts and their time, by the link at which the way to a genre breaks off."""
+    per_track = tables["fact_listens"].groupBy("track_id").agg(
+        F.count("*").alias("listens"), F.sum("listen_duration").alias("total_duration")
+    )
+    tracks = per_track.join(tables["tracks"].selectExpr("track_id", "true AS known"), "track_id", "left")
+    tracks = tracks.join(tables["dim_track"].select("track_id", "album_id"), "track_id", "left")
+    tracks = lookup(tracks, tables["dim_album"].select("album_id", "artist_id"), "album_id", "left")
+    tagged = tables["bridge_artist_genre"].select("artist_id").distinct()
+    outcome = (
+        F.when(F.isnull("track_id"), "no_track")
+        .when(F.isnull("known"), "unknown_track")
+        .when(F.isnull("album_id"), "no_album")
+        .when(F.isnull("artist_id"), "no_artist")
+        .when(~F.col("tagged"), "no_genre")
+        .otherwise("reported")
+    )
+    return flag_known(tracks, "artist_id", tagged, "tagged").groupBy(outcome.alias("outcome")).agg(
+        F.count("track_id").alias("tracks"),
+        F.sum("listens").alias("listens"),
+        F.sum("total_duration").alias("total_duration"),
+    )
+
+
 def _totals(normalized: DataFrame, warehouse: DataFrame, key: list[str], unit: str) -> DataFrame:
     """Both sides next to each other. Grouping, unlike joining, also pairs up null keys."""
     sums = (F.sum(side).alias(f"{side}_{unit}") for side in ("normalized", "warehouse"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,69 +13,59 @@ class SharedPath:
     """A file or folder on a Hadoop-compatible file system, in the manner of ``pathlib.Path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return self._extended(f"/{name}")
 
     @property
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
 
     def children(self) -> list[SharedPath]:
-        """The folder's entries in name order; none if the folder is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        entries = file_system.listStatus(path)
+        """The folder's entries in name order."""
+        entries = self._file_system.listStatus(self._path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return [self / name for name in sorted(names)]
 
     def mkdir(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._path)
 
     def touch(self) -> None:
-        file_system, path = self._resolve()
-        file_system.create(path, False).close()
+        self._file_system.create(self._path, False).close()
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = SharedPath(self._spark, f"{self._text}.{uuid4().hex}")
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
-        try:
+        draft = self._extended(f".{uuid4().hex}")
+        with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.rename(self)
 
     def rename(self, target: SharedPath) -> None:
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
     def delete(self) -> None:
         """Remove a folder. Only ever called on folders that the same run created."""
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        self._file_system.delete(self._path, True)
 
-    def _resolve(self):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+    @property
+    def _path(self):
+        return self._path_class(self._text)
+
+    def _extended(self, suffix: str) -> SharedPath:
+        extended = copy(self)
+        extended._text += suffix
+        return extended

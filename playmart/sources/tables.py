@@ -1,175 +1,122 @@
-"""Stored tables: folders of Parquet writes that count only once they are complete.
-
-Plain Parquet has no transactions, and Spark cannot overwrite a path that it is reading. So each
-write goes to a new numbered subfolder and ends by placing a marker in it::
-
-    dim_user/_schema
-    dim_user/00000001-replace/_COMMITTED
-    dim_user/00000002-replace/              (a run stopped here; readers skip it)
-
-A job that stops at any moment leaves every table as it was before or after a write, and the files
-of earlier runs are never touched. A table takes one writer at a time.
-"""
+"""Stored Parquet tables whose writes count wholly or not at all; see ``playmart.sources.writes``."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import conform
 from playmart.schemas.spec import TableSpec
+from playmart.sources import writes
 from playmart.sources.files import SharedPath
 from playmart.sources.scratch import scratch_folder
+from playmart.sources.writes import PARTITION_COLUMN, Write, Writes
 
-_MARKER = "_COMMITTED"
-_PARTITION = "part"
-
-# What a write does to earlier rows: keeps them, hides all, or hides those of its partitions.
-_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
-
-
-class _Write(NamedTuple):
-    folder: SharedPath
-    number: str
-    mode: str
-    tag: str | None = None
+_SCHEMA_FILE = "_schema"
 
 
 class Table:
-    """One declared table inside a folder of tables. Opening it creates it if it is absent."""
+    """One declared table inside a folder of tables. Opening it creates it if it is absent.
+
+    A write may carry a ``tag``, by which a repeated step can tell that it has already been done.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = SharedPath(spark, folder) / spec.name
+        self._writes = Writes(self.path)
         self._own_folders: list[SharedPath] = []
         self._create_if_absent()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
-        return self._scan(self._committed(), partitions)
-
-    def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag is complete, so that a repeated step can be skipped."""
-        return any(write.tag == tag for write in self._committed())
+        """The rows stored now, or only those of the given partitions. Later writes do not show."""
+        return self._scan(self._writes.complete(), partitions)
 
-    def read_write(self, tag: str) -> DataFrame:
-        """The rows that the tagged write brought."""
-        return self._scan([write for write in self._committed() if write.tag == tag])
+    def read_tagged(self, tags: Collection[str]) -> DataFrame:
+        """The rows that the writes with these tags brought."""
+        return self._scan([write for write in self._writes.complete() if write.tag in tags])
 
-    def read_without(self, tag: str) -> DataFrame:
-        """The table as it would be without the tagged write."""
-        return self._scan([write for write in self._committed() if write.tag != tag])
+    def tags(self) -> list[str]:
+        """The tags of all complete writes, oldest first. A write without one shows its number."""
+        return [write.tag for write in self._writes.complete()]
 
-    def partitions(self) -> list[int]:
+    def partitions(self) -> set[int]:
         """The partitions that have been written."""
-        return sorted({int(part.name.partition("=")[2]) for part in self._live_parts(self._committed())})
+        return {part.partition for part in writes.live_parts(self._writes.complete())} - {None}
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows belong."""
-        return sorted(row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect())
+        return {row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect()}
 
-    def append(self, rows: DataFrame, run_at: datetime | None = None, tag: str | None = None) -> int:
+    def append(self, rows: DataFrame, run_at: datetime | None = None, tag: str = "") -> int:
         """Add rows by column name, filling omitted columns from defaults. Returns their number."""
-        folder, count = self._write(conform(rows, self.spec, run_at), _APPEND, tag)
+        folder = self._writes.next_folder(writes.APPEND, tag)
+        count = self._write(conform(rows, self.spec, run_at), folder)
         if count:
             self._commit(folder)
         else:
             folder.delete()
         return count
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Make these rows the whole table. They may be derived from the table itself."""
-        folder, count = self._write(conform(rows, self.spec), _REPLACE, tag)
+    def replace(self, rows: DataFrame, tag: str = "") -> int:
+        """Make these rows, which may derive from the table, the whole table. Returns their number."""
+        folder = self._writes.next_folder(writes.REPLACE, tag)
+        count = self._write(conform(rows, self.spec), folder)
         self._commit(folder)
         return count
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], tag: str | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str = "") -> None:
         """Make these rows the whole content of the given partitions, in which they must belong."""
         if not partitions:
             return
-        folder, _ = self._write(conform(rows, self.spec), _PATCH, tag)
-        expected = _partition_names(partitions)
-        written = {part.name for part in self._parts(folder)}
-        if written - expected:
-            raise ValueError(f"{self.spec.name}: rows fall into {sorted(written - expected)}")
-        for emptied in expected - written:
-            (folder / emptied).mkdir()
+        folder = self._writes.next_folder(writes.PATCH, tag)
+        self._write(conform(rows, self.spec), folder)
+        written = {part.partition for part in writes.parts_of(folder)} - {None}
+        if strays := written.difference(partitions):
+            raise ValueError(f"{self.spec.name}: rows belong in other partitions: {sorted(strays)}")
+        for emptied in set(partitions) - written:
+            (folder / f"{PARTITION_COLUMN}={emptied}").mkdir()
         self._commit(folder)
 
     def truncate(self) -> None:
         """Empty the table, keep its schema, and free the files written through this object."""
-        (self._next_folder(_REPLACE, None) / _MARKER).touch()
+        writes.mark_complete(self._writes.next_folder(writes.REPLACE))
         while self._own_folders:
             self._own_folders.pop().delete()
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders with unfinished or superseded files, which a retention policy may remove."""
-        live = {str(part) for part in self._live_parts(self._committed())}
-        parts = (part for write in self._attempts() for part in self._parts(write.folder))
-        return [str(part) for part in parts if str(part) not in live]
-
     def _create_if_absent(self) -> None:
-        declaration = self.path / "_schema"
+        declaration = self.path / _SCHEMA_FILE
         if not declaration.exists():
             declaration.write_text(self.spec.ddl)
         elif (stored := declaration.read_text()) != self.spec.ddl:
             raise ValueError(f"{self.path} holds a table with other columns: {stored}")
 
-    def _attempts(self) -> list[_Write]:
-        numbered = (child for child in self.path.children() if child.name[0].isdigit())
-        return [_Write(child, *child.name.split("-", 2)) for child in numbered]
-
-    def _committed(self) -> list[_Write]:
-        return [write for write in self._attempts() if (write.folder / _MARKER).exists()]
-
-    def _parts(self, folder: SharedPath) -> list[SharedPath]:
-        if self.spec.partition_by is None:
-            return [folder]
-        return [child for child in folder.children() if child.name.startswith(f"{_PARTITION}=")]
-
-    def _live_parts(self, writes: list[_Write]) -> list[SharedPath]:
-        live, hidden = [], set()
-        for write in reversed(writes):
-            parts = self._parts(write.folder)
-            live += [part for part in parts if part.name not in hidden]
-            if write.mode == _REPLACE:
-                break
-            if write.mode == _PATCH:
-                hidden |= {part.name for part in parts}
-        return live
-
-    def _scan(self, writes: list[_Write], partitions: Collection[int] | None = None) -> DataFrame:
-        parts = self._live_parts(writes)
-        if partitions is not None:
-            wanted = _partition_names(partitions)
-            parts = [part for part in parts if part.name in wanted]
-        if not parts:
+    def _scan(self, chosen: list[Write], partitions: Collection[int] | None = None) -> DataFrame:
+        folders = [
+            str(part.folder)
+            for part in writes.live_parts(chosen)
+            if partitions is None or part.partition in partitions
+        ]
+        if not folders:
             return empty_table(self.spark, self.spec)
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(str, parts))
+        return self.spark.read.schema(self.spec.ddl).parquet(*folders)
 
-    def _next_folder(self, mode: str, tag: str | None) -> SharedPath:
-        number = max((int(write.number) for write in self._attempts()), default=0) + 1
-        return self.path / "-".join(filter(None, (f"{number:08d}", mode, tag)))
-
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> tuple[SharedPath, int]:
-        folder, written, layout = self._next_folder(mode, tag), Observation(), None
+    def _write(self, rows: DataFrame, folder: SharedPath) -> int:
+        written, layout = Observation(), None
         if self.spec.partition_by is not None:
             # Rebalancing gives each partition few, well-sized files and splits the large ones.
-            layout = _PARTITION
+            layout = PARTITION_COLUMN
             rows = rows.withColumn(layout, F.expr(self.spec.partition_by)).hint("rebalance", layout)
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(str(folder), partitionBy=layout)
-        return folder, written.get["rows"]
+        return written.get["rows"]
 
     def _commit(self, folder: SharedPath) -> None:
-        (folder / _MARKER).touch()
+        writes.mark_complete(folder)
         self._own_folders.append(folder)
 
 
@@ -195,12 +142,17 @@ class TableFolder:
         """The stored rows of several tables, by table name."""
         return {spec.name: self[spec].read() for spec in specs}
 
+    def obsolete_folders(self) -> list[str]:
+        """The superseded and unfinished folders of all tables, for a retention policy to remove.
+
+        Ask only while no job is writing, since a write in progress looks like an unfinished one.
+        """
+        children = SharedPath(self.spark, self.path).children()
+        tables = (child for child in children if (child / _SCHEMA_FILE).exists())
+        return [folder for table in tables for folder in Writes(table).obsolete_folders()]
+
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in spec.fields)
     return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def _partition_names(partitions: Collection[int]) -> set[str]:
-    return {f"{_PARTITION}={partition}" for partition in partitions}

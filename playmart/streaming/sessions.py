@@ -38,10 +38,19 @@ def apply_sessions(tables: TableFolder, summaries: Sequence[Summary], rows: Data
         sessions: absent_from(sessions.read(), derive(SESSIONS, rows), SESSIONS.key),
         keyless: rows.where("session_id IS NULL").drop("session_id"),
     }
-    run_together(
-        tables.spark,
-        (partial(table.append, new, tag=tag) for table, new in appends.items() if not table.has_write(tag)),
-    )
-    arrival = Arrival(sessions.read_write(tag), sessions.read_without(tag), tag)
-    due = [summary for summary in summaries if not tables[summary.spec].has_write(tag)]
-    run_together(tables.spark, (partial(summary.update, tables[summary.spec], arrival) for summary in due))
+    due = [table for table in appends if tag not in table.tags()]
+    run_together(tables.spark, (partial(table.append, appends[table], tag=tag) for table in due))
+    run_together(tables.spark, (partial(_catch_up, tables, summary) for summary in summaries))
+
+
+def _catch_up(tables: TableFolder, summary: Summary) -> None:
+    """Give a summary the sessions stored after the last ones it has seen.
+
+    Usually these are one batch's, but a summary that was added or left out later gets more.
+    """
+    sessions, table = tables[SESSIONS], tables[summary.spec]
+    stored, seen = sessions.tags(), table.tags()
+    position = stored.index(seen[-1]) + 1 if seen else 0
+    if new := stored[position:]:
+        earlier = sessions.read_tagged(stored[:position])
+        summary.update(table, Arrival(sessions.read_tagged(new), earlier, tag=new[-1]))

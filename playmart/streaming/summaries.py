@@ -22,7 +22,7 @@ from playmart.warehouse.engagement import GRAIN, placed_sessions
 
 
 class Arrival(NamedTuple):
-    """The sessions that a micro-batch added, those stored before it, and the tag for its writes."""
+    """The sessions that a summary has not seen, those it has, and the tag for its write."""
 
     new: DataFrame
     earlier: DataFrame
@@ -165,7 +165,7 @@ def sittings() -> Summary:
         reached = table.partitions_of(filled(arrival.new, "user_id", "start_session_time").select(ends))
         if not reached:
             return
-        months = {*reached, *(month for month in table.partitions() if month > reached[0])}
+        months = {*reached, *(month for month in table.partitions() if month > min(reached))}
         merged = merge_spans(number_sittings(table.read(months).unionByName(spans)), "sitting_no")
         table.replace_partitions(merged.drop("sitting_no"), months, arrival.tag)
 

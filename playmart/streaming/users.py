@@ -26,6 +26,6 @@ def follow_users(tables: TableFolder, arrivals_dir: str, every: str | None = Non
 def apply_users(tables: TableFolder, rows: DataFrame, tag: str) -> None:
     """Merge one micro-batch, which may hold several loads. Each opens versions at its own time."""
     table = tables[USER_HISTORY]
-    if not table.has_write(tag):
+    if tag not in table.tags():
         tracked = normalized.USERS.attributes
         table.replace(merge_history(table.read(), user_snapshots(rows), "user_id", tracked), tag)

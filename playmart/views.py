@@ -21,7 +21,7 @@ from playmart.schemas import feeds, normalized
 from playmart.schemas.spec import TableSpec
 from playmart.sources.archive import Archive
 from playmart.warehouse.dimensions import NATURALLY_KEYED, calendar_days, dimension_rows
-from playmart.warehouse.engagement import measure_engagement, placed_sessions
+from playmart.warehouse.engagement import GRAIN, measure_engagement, placed_sessions
 
 
 class ArchiveView(Mapping):
@@ -98,5 +98,5 @@ class ArchiveView(Mapping):
 
     def _engagement(self) -> DataFrame:
         with_album = self["track_albums"].select("track_id").distinct()
-        measures = measure_engagement(placed_sessions(self.sessions()), with_album)
-        return measures.withColumnRenamed("device", "device_id")
+        covered = lookup(placed_sessions(self.sessions()), with_album, "track_id", "left_semi")
+        return measure_engagement(covered, GRAIN).withColumnRenamed("device", "device_id")

@@ -7,9 +7,10 @@ months: those in which late sessions or a changed release date have made the sto
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import date_key, timestamp_literal
@@ -18,6 +19,7 @@ from playmart.operators.joins import lookup
 from playmart.operators.merge import upsert_tracked
 from playmart.operators.ranking import filled
 from playmart.schemas.warehouse import BY_MONTH, DIM_DEVICE, FACT_TRACK_ENGAGEMENT
+from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 from playmart.warehouse.dimensions import Source, main_albums
 
@@ -43,15 +45,16 @@ def placed_sessions(sessions: DataFrame) -> DataFrame:
     return dated.select(*GRAIN, "user_id", "listen_duration")
 
 
-def measure_engagement(placed: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The four measures of each group on the given tracks, whose other columns come along."""
-    measures = placed.groupBy(*GRAIN).agg(
+def measure_engagement(placed: DataFrame, grain: Sequence[str], *further: Column) -> DataFrame:
+    """The four measures of each group, with any further aggregates."""
+    mean = rounded_mean(F.sum("listen_duration"), F.count("listen_duration"))
+    return placed.groupBy(*grain).agg(
         F.count("*").cast("int").alias("total_listens"),
-        rounded_mean(F.sum("listen_duration"), F.count("listen_duration")).alias("avg_listen_duration"),
+        mean.alias("avg_listen_duration"),
         F.sum("listen_duration").alias("total_listen_duration"),
         F.count_distinct("user_id").cast("int").alias("unique_users"),
+        *further,
     )
-    return lookup(measures, tracks, "track_id")
 
 
 def refresh_engagement(
@@ -63,13 +66,14 @@ def refresh_engagement(
     Pass ``full`` if stored sessions may have been changed.
     """
     table = warehouse[FACT_TRACK_ENGAGEMENT]
-    placed, ages = placed_sessions(source["listening_sessions"]), track_ages(source)
-    months = table.partitions_of(placed) if full else _stale_months(table.read(), placed, ages)
-    measures = measure_engagement(placed.where(F.expr(BY_MONTH).isin(months)), ages)
+    placed, key = placed_sessions(source["listening_sessions"]), table.spec.key
     devices = warehouse[DIM_DEVICE].read().selectExpr("device_type AS device", "device_id")
-    incoming = lookup(measures, devices, "device").drop("device")
-    merged = upsert_tracked(table.read(months), incoming, table.spec.key, MEASURES, run_at)
-    table.replace_partitions(merged, months)
+    with materialized(track_ages(source)) as ages:
+        months = table.partitions_of(placed) if full else _stale_months(table.read(), placed, ages)
+        covered = lookup(placed.where(F.expr(BY_MONTH).isin(months)), ages, "track_id")
+        incoming = measure_engagement(lookup(covered, devices, "device"), key, F.max(AGE).alias(AGE))
+        merged = upsert_tracked(table.read(months), incoming, key, MEASURES, run_at)
+        table.replace_partitions(merged, months)
 
 
 def _stale_months(stored: DataFrame, placed: DataFrame, ages: DataFrame) -> list[int]:
