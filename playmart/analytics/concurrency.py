@@ -17,10 +17,12 @@ def peak_load(sessions: DataFrame) -> DataFrame:
 
 def shared_accounts(sessions: DataFrame) -> DataFrame:
     """The users who start a session while they have another playing on a different device."""
-    starts = filled(_playing(sessions), "user_id", "device").groupBy("user_id", "device", "start")
-    intervals = starts.agg(F.max("end").alias("end"), F.count("*").alias("sessions"))
-    return starting_beside_another(intervals, "user_id", "device").groupBy("user_id").agg(
-        F.sum("sessions").alias("clashes"),
+    intervals = filled(_playing(sessions), "user_id", "device").selectExpr(
+        "user_id AS key", "device AS lane", "start", "end"
+    )
+    clashing = starting_beside_another(intervals).withColumnRenamed("key", "user_id")
+    return clashing.groupBy("user_id").agg(
+        F.sum("count").alias("clashes"),
         F.count_distinct(day_of("start")).alias("clash_days"),
         F.min("start").alias("first_clash"),
     )

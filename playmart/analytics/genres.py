@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +14,68 @@ from playmart.operators.ranking import filled
 from playmart.sources.scratch import materialize
 
 
-def track_genres(catalog: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct genres of each track's artists, materialized so that its size is known."""
-    linked = lookup(catalog["track_artists"], catalog["artist_genres"], "artist_id")
-    return materialize(linked.selectExpr("track_id", "genre_id AS genre_name").distinct())
+class TrackGenres(NamedTuple):
+    """Each track's ``lineup``, and each line-up's distinct genres.
+
+    All tracks that have the same sole artist share a line-up; a track with several has its own.
+    Plays are summed per line-up before they fan out to genres.
+    """
+
+    lineups: DataFrame
+    genres: DataFrame
 
 
-def allocated_time(sessions: DataFrame, genres: DataFrame) -> DataFrame:
+def track_genres(catalog: Mapping[str, DataFrame]) -> TrackGenres:
+    """The genres of the tracks' artists, materialized so that their sizes are known."""
+    credits = catalog["track_artists"]
+    lineup = F.expr("if(count(*) = 1, 'a' || min(artist_id), 't' || track_id) AS lineup")
+    lineups = materialize(credits.groupBy("track_id").agg(lineup))
+    members = credits.join(lineups, "track_id").select("lineup", "artist_id").distinct()
+    linked = lookup(members, catalog["artist_genres"], "artist_id")
+    genres = linked.selectExpr("lineup", "genre_id AS genre_name").distinct()
+    return TrackGenres(lineups, materialize(genres))
+
+
+def allocated_time(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
     """Positive listening time split equally among each track's genres, so that shares add up to 1.
 
     Time that reaches no genre goes to the null genre.
     """
-    per_track = sessions.where("listen_duration > 0").groupBy("track_id").agg(
-        F.sum("listen_duration").alias("duration")
-    )
-    portions = per_track.join(genres.groupBy("track_id").count(), "track_id", "left").selectExpr(
-        "track_id", "duration / coalesce(count, 1) AS portion"
+    per_track = sessions.where("listen_duration > 0").groupBy("track_id")
+    per_lineup = (
+        per_track.agg(F.sum("listen_duration").alias("duration"))
+        .join(catalog.lineups, "track_id", "left")
+        .groupBy("lineup")
+        .agg(F.sum("duration").alias("duration"))
     )
     per_genre = materialize(
-        portions.join(genres, "track_id", "left")
+        per_lineup.join(catalog.genres.groupBy("lineup").count(), "lineup", "left")
+        .join(catalog.genres, "lineup", "left")
         .groupBy("genre_name")
-        .agg(F.sum("portion").alias("allocated_duration"))
+        .agg(F.expr("sum(duration / coalesce(count, 1)) AS allocated_duration"))
     )
     total = per_genre.agg(F.sum("allocated_duration")).scalar()
     return per_genre.withColumn("share", F.col("allocated_duration") / total)
 
 
-def by_demographic(sessions: DataFrame, users: DataFrame, genres: DataFrame) -> DataFrame:
+def by_demographic(sessions: DataFrame, users: DataFrame, catalog: TrackGenres) -> DataFrame:
     """Plays, listeners and time per genre, gender and the listener's decade of age on that day."""
     plays = filled(sessions, "start_session_time").select(
         "session_id", "user_id", "track_id", "start_session_time", "listen_duration"
     )
+    described = lookup(plays, users.select("user_id", "gender", "birthdate"), "user_id")
     age = completed_years("birthdate", "start_session_time")
-    described = lookup(plays, users.select("user_id", "gender", "birthdate"), "user_id").select(
-        "session_id", "user_id", "gender", (age - age % 10).alias("age_band"), "track_id", "listen_duration"
+    per_lineup = (
+        lookup(described, catalog.lineups, "track_id")
+        .groupBy("lineup", "user_id", "gender", (age - age % 10).alias("age_band"))
+        .agg(F.count("*").alias("listens"), F.sum("listen_duration").alias("duration"))
     )
-    return lookup(described, genres, "track_id").groupBy("genre_name", "gender", "age_band").agg(
-        F.count("*").alias("listens"),
-        F.count_distinct("user_id").alias("listeners"),
-        F.sum("listen_duration").alias("total_duration"),
+    return (
+        lookup(per_lineup, catalog.genres, "lineup")
+        .groupBy("genre_name", "gender", "age_band")
+        .agg(
+            F.sum("listens").alias("listens"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.sum("duration").alias("total_duration"),
+        )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.analytics import affinity, audience, charts, concurrency, genres, sittings, sketches
 from playmart.schemas import feeds
 from playmart.sources.archive import Archive
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import TableFolder
 from playmart.views import ArchiveView
 from playmart.warehouse.engagement import track_ages
@@ -79,19 +80,21 @@ def cohort_retention(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def listening_sittings(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each user's plays, grouped into sittings that end with a pause of over 30 minutes."""
-    return sittings.sittings(ArchiveView.open(spark, archive_dir).sessions())
+    view = ArchiveView.open(spark, archive_dir)
+    plays = view.sessions("user_id", "start_session_time", "track_id", "listen_duration")
+    return sittings.sittings(materialize(plays))
 
 
 def track_transitions(spark: SparkSession, archive_dir: str) -> DataFrame:
     """For each track, the five tracks most often played right after it."""
     view = ArchiveView.open(spark, archive_dir)
-    return sittings.top_successors(sittings.transition_counts(_plays(view)))
+    return sittings.top_successors(_transitions(view))
 
 
 def track_flow_rank(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Tracks scored by how much listening flows into them from other tracks."""
     view = ArchiveView.open(spark, archive_dir)
-    return sittings.flow_rank(sittings.transition_counts(_plays(view)))
+    return sittings.flow_rank(_transitions(view))
 
 
 def peak_concurrent_sessions(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -102,7 +105,9 @@ def peak_concurrent_sessions(spark: SparkSession, archive_dir: str) -> DataFrame
 
 def overlapping_device_use(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The accounts that play on two devices at once, a sign of sharing."""
-    return concurrency.shared_accounts(ArchiveView.open(spark, archive_dir).sessions())
+    view = ArchiveView.open(spark, archive_dir)
+    plays = view.sessions("user_id", "start_session_time", "device", "listen_duration")
+    return concurrency.shared_accounts(materialize(plays))
 
 
 def similar_artists(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -149,3 +154,7 @@ def approx_heavy_tracks(spark: SparkSession, archive_dir: str) -> DataFrame:
 def _plays(view: ArchiveView) -> DataFrame:
     """Who played what and when."""
     return view.sessions("session_id", "user_id", "start_session_time", "track_id")
+
+
+def _transitions(view: ArchiveView) -> DataFrame:
+    return materialize(sittings.transition_counts(materialize(_plays(view))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import plus_seconds, time_slot
@@ -10,24 +10,26 @@ from playmart.operators.graph import page_rank
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import filled, top_per_group
 from playmart.operators.sequences import number_runs, with_previous
-from playmart.sources.scratch import materialize
+from playmart.operators.skew import by_frequency
 
 # Plays that start at most this far apart belong together.
 PAUSE_MINUTES = 30
 FLOW_ITERATIONS = 20
 
 
-def play_spans(sessions: DataFrame, *by: str) -> DataFrame:
-    """Each user's plays summed up per time slot, and per value of the ``by`` columns.
+def play_spans(sessions: DataFrame) -> DataFrame:
+    """Each play with a user and a start as a span of its own, with its time ``slot``.
 
-    A slot is no longer than the pause, so it always lies within one sitting.
+    A slot is no longer than the pause, so a user's plays in it belong to one sitting.
     """
-    slot = time_slot("start_session_time", PAUSE_MINUTES).alias("slot")
-    return filled(sessions, "user_id", "start_session_time").groupBy("user_id", slot, *by).agg(
-        F.min("start_session_time").alias("first_start"),
-        F.max("start_session_time").alias("last_start"),
-        F.count("*").alias("listens"),
-        F.sum("listen_duration").alias("total_duration"),
+    return filled(sessions, "user_id", "start_session_time").select(
+        "user_id",
+        "track_id",
+        time_slot("start_session_time", PAUSE_MINUTES).alias("slot"),
+        F.col("start_session_time").alias("first_start"),
+        F.col("start_session_time").alias("last_start"),
+        F.lit(1).alias("listens"),
+        F.col("listen_duration").alias("total_duration"),
     )
 
 
@@ -36,9 +38,9 @@ def number_sittings(spans: DataFrame) -> DataFrame:
     return number_runs(spans, "user_id", "sitting_no", PAUSE_MINUTES * 60)
 
 
-def merge_spans(spans: DataFrame, by: str, *further) -> DataFrame:
-    """One span per user and value of ``by``, with any further aggregates."""
-    return spans.groupBy("user_id", by).agg(
+def merge_spans(spans: DataFrame, by: list[str], *further: Column) -> DataFrame:
+    """One span per user and value of the ``by`` columns, with any further aggregates."""
+    return spans.groupBy("user_id", *by).agg(
         F.min("first_start").alias("first_start"),
         F.max("last_start").alias("last_start"),
         F.sum("listens").alias("listens"),
@@ -49,10 +51,18 @@ def merge_spans(spans: DataFrame, by: str, *further) -> DataFrame:
 
 def sittings(sessions: DataFrame) -> DataFrame:
     """One row per sitting, with its first and last start, plays, distinct tracks and time."""
-    per_track = materialize(play_spans(sessions, "track_id"))
-    slots = number_sittings(merge_spans(per_track, "slot")).select("user_id", "slot", "sitting_no")
-    numbered = lookup(per_track, slots, ["user_id", "slot"], salts=2)
-    return merge_spans(numbered, "sitting_no", F.count_distinct("track_id").alias("tracks"))
+
+    def totals(numbered: DataFrame) -> DataFrame:
+        return merge_spans(numbered, ["sitting_no"], F.count_distinct("track_id").alias("tracks"))
+
+    def play_by_play(spans: DataFrame) -> DataFrame:
+        return totals(number_sittings(spans))
+
+    def slot_by_slot(spans: DataFrame) -> DataFrame:
+        slots = number_sittings(merge_spans(spans, ["slot"])).select("user_id", "slot", "sitting_no")
+        return totals(lookup(merge_spans(spans, ["slot", "track_id"]), slots, ["user_id", "slot"]))
+
+    return by_frequency(play_spans(sessions), "user_id", play_by_play, slot_by_slot)
 
 
 def transition_counts(sessions: DataFrame) -> DataFrame:
@@ -60,13 +70,14 @@ def transition_counts(sessions: DataFrame) -> DataFrame:
     plays = filled(sessions, "user_id", "start_session_time", "track_id").selectExpr(
         "user_id", "start_session_time AS start", "bigint(session_id) AS session_id", "track_id"
     )
-    steps = (
-        with_previous(plays, ["user_id", "start", "session_id"])
-        .where("previous.user_id = user_id AND previous.track_id != track_id")
+    return (
+        with_previous(plays, "user_id", ["start", "session_id"])
+        .where("previous.track_id != track_id")
         .where(F.col("start") <= plus_seconds(F.col("previous.start"), PAUSE_MINUTES * 60))
         .selectExpr("previous.track_id", "track_id AS next_track_id")
+        .groupBy("track_id", "next_track_id")
+        .agg(F.count("*").alias("transitions"))
     )
-    return materialize(steps.groupBy("track_id", "next_track_id").agg(F.count("*").alias("transitions")))
 
 
 def top_successors(transitions: DataFrame, length: int = 5) -> DataFrame:

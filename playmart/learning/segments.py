@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playmart.analytics.genres import TrackGenres
 from playmart.operators.joins import lookup
 from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import filled
@@ -17,23 +18,28 @@ from playmart.sources.scratch import materialize
 DIMENSIONS = 4096
 
 
-def taste_segments(sessions: DataFrame, genres: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Each listener who played any genre, with their number of genres and their segment.
-
-    ``genres`` holds the distinct genres of each track.
-    """
-    mixes = materialize(_genre_mixes(sessions, genres))
+def taste_segments(
+    sessions: DataFrame, catalog: TrackGenres, segments: int = 8, seed: int = 1
+) -> DataFrame:
+    """Each listener who played any genre, with their number of genres and their segment."""
+    mixes = materialize(_genre_mixes(sessions, catalog))
     if mixes.isEmpty():
         return mixes.select("user_id", "genres", F.lit(0).alias("segment"))
     model = KMeans(k=segments, seed=seed, featuresCol="mix", predictionCol="segment").fit(mixes)
     return model.transform(mixes).drop("mix")
 
 
-def _genre_mixes(sessions: DataFrame, genres: DataFrame) -> DataFrame:
-    by_use = number_in_order(genres.groupBy("genre_name").count(), "genre", [F.desc("count"), "genre_name"])
-    numbered = materialize(lookup(genres, by_use, "genre_name").select("track_id", "genre"))
+def _genre_mixes(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
+    uses = catalog.genres.groupBy("genre_name").count()
+    numbers = number_in_order(uses, "genre", [F.desc("count"), "genre_name"])
+    genres = materialize(lookup(catalog.genres, numbers, "genre_name").select("lineup", "genre"))
     plays = filled(sessions, "user_id").select("session_id", "user_id", "track_id")
-    per_genre = lookup(plays, numbered, "track_id").groupBy("user_id", "genre").count()
+    per_lineup = lookup(plays, catalog.lineups, "track_id").groupBy("user_id", "lineup").count()
+    per_genre = (
+        lookup(per_lineup, genres, "lineup")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("count").alias("count"))
+    )
     per_place = per_genre.groupBy("user_id", F.expr(f"int(genre % {DIMENSIONS}) AS place")).agg(
         F.sum("count").alias("plays"), F.count("*").alias("genres")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from playmart.analytics.charts import SKIP_SECONDS
 from playmart.functions.dates import day_of
 from playmart.learning.logistic import fit_probability
 from playmart.operators.joins import lookup
+from playmart.session import run_together
 from playmart.sources.scratch import materialize
 
 FACTORS = ("user_id", "track_id", "device")
@@ -35,15 +37,21 @@ def score_skips(sessions: DataFrame, cutoff: date) -> DataFrame:
     )
     past = plays.where("known")
     tally = (F.count_if("skipped").alias("skips"), F.count_if(~F.col("skipped")).alias("stays"))
-    skips, stays = past.agg(*tally).first()
-    overall = (skips + 1) / (skips + stays + 2)
-
-    other_skips = F.expr("coalesce(skips - int(known AND skipped), 0)") + PRIOR_PLAYS * overall
-    other_stays = F.expr("coalesce(stays - int(known AND NOT skipped), 0)") + PRIOR_PLAYS * (1 - overall)
-    features = [f"{factor}_odds" for factor in FACTORS]
-    for factor, feature in zip(FACTORS, features):
-        rated = lookup(plays, past.groupBy(factor).agg(*tally), factor, "left")
-        plays = rated.withColumn(feature, F.log(other_skips / other_stays)).drop(factor, "skips", "stays")
-
-    probability = fit_probability(plays.where("known"), features, "skipped")
-    return plays.where("NOT known").select("session_id", "skipped", probability.alias("skip_probability"))
+    (skips, stays), *tallies = run_together(
+        plays.sparkSession,
+        [
+            past.agg(*tally).first,
+            *(partial(materialize, past.groupBy(factor).agg(*tally)) for factor in FACTORS),
+        ],
+    )
+    prior_skips = PRIOR_PLAYS * (skips + 1) / (skips + stays + 2)
+    other_skips = F.expr("coalesce(skips - int(known AND skipped), 0)")
+    other_stays = F.expr("coalesce(stays - int(known AND NOT skipped), 0)")
+    log_odds = F.log((other_skips + prior_skips) / (other_stays + (PRIOR_PLAYS - prior_skips)))
+    for factor, counts in zip(FACTORS, tallies):
+        rated = lookup(plays, counts, factor, "left").withColumn(factor, log_odds)
+        plays = rated.drop("skips", "stays")
+
+    probability = fit_probability(plays.where("known"), FACTORS, "skipped")
+    later = plays.where("NOT known")
+    return later.select("session_id", "skipped", probability.alias("skip_probability"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from playmart.functions.dates import month_key_sql
 from playmart.normalized.entities import first_sessions
-from playmart.operators.merge import upsert_tracked
+from playmart.operators.merge import union_all, upsert_tracked, within_reach
+from playmart.operators.ranking import filled
 from playmart.schemas import feeds
 from playmart.schemas.spec import TableSpec
 from playmart.schemas.warehouse import CHANGE_TRACKING
-from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 
 CORRECTED_SESSIONS = TableSpec(
@@ -26,11 +26,12 @@ CORRECTED_SESSIONS = TableSpec(
 def merge_corrections(tables: TableFolder, load: DataFrame, loaded_at: datetime) -> None:
     """Insert a load's new sessions and overwrite the stored ones that it changes.
 
-    Only the months that hold one of the load's sessions, before or after, are rewritten.
+    Only the months that may hold one of the load's sessions, before or after, are rewritten.
     """
-    table = tables[CORRECTED_SESSIONS]
-    with materialized(first_sessions(load, *feeds.SESSIONS.columns)) as incoming:
-        resent = table.read().join(incoming, "session_id", "left_semi")
-        months = table.partitions_of(incoming.unionByName(resent.select(*incoming.columns)))
-        merged = upsert_tracked(table.read(months), incoming, ["session_id"], feeds.SESSIONS.attributes, loaded_at)
-        table.replace_partitions(merged, months)
+    table, key = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key
+    resent = within_reach(table.read(), load, key)
+    starts = union_all(rows.select("start_session_time") for rows in (filled(load, *key), resent))
+    months = table.partitions_of(starts)
+    incoming = first_sessions(load, *feeds.SESSIONS.columns)
+    merged = upsert_tracked(table.read(months), incoming, key, feeds.SESSIONS.attributes, loaded_at)
+    table.replace_partitions(merged, months)

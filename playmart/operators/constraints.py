@@ -36,13 +36,17 @@ def column_rules(spec: TableSpec) -> list[Rule]:
 
 
 def with_verdict(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``reason`` and ``column_name`` for the first rule a row breaks; null if it breaks none."""
-    reasons = (F.when(rule.broken, F.lit([rule.name, rule.column])) for rule in rules)
-    verdict = F.col("_verdict")
+    """Add ``reason`` and ``column_name`` of the first rule a row breaks; null if it breaks none."""
+    first_broken = F.when(rules[0].broken, 0)
+    for index, rule in enumerate(rules[1:], 1):
+        first_broken = first_broken.when(rule.broken, index)
+    names, columns = F.lit([rule.name for rule in rules]), F.lit([rule.column for rule in rules])
+    # Without the one-element explode, a filter on the verdict would be pushed below whatever
+    # computes the checked columns, and repeat that work for each use of them.
     return (
-        rows.withColumn("_verdict", F.coalesce(*reasons))
-        .withColumns({"reason": verdict[0], "column_name": verdict[1]})
-        .drop("_verdict")
+        rows.withColumn("_rule", F.explode(F.array(first_broken)))
+        .withColumns({"reason": F.get(names, "_rule"), "column_name": F.get(columns, "_rule")})
+        .drop("_rule")
     )
 
 

@@ -1,45 +1,52 @@
-"""Iterative graph algorithms. Every step is stored in the shared folder, which cuts its lineage."""
+"""Iterative graph algorithms. Their lineage is cut by writing to the shared folder."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import cached, materialize
+from playmart.sources.scratch import cached, materialize, materialized
 
 # A node's outgoing edges are dealt into shards of about this many.
-SHARD_EDGES = 100_000
+SHARD_EDGES = 10_000
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its smallest node, and the component's ``size``.
+    """Each ``node`` with its ``component``, named by its smallest node, and that one's ``size``.
 
-    ``edges`` links ``a`` and ``b``. In each step every node merges into the neighbour, or itself,
-    with the lowest hash (randomised contraction: Bögeholz, Brand and Todor, 2020). The graph shrinks
-    by a constant factor per step, so even long chains take only logarithmically many.
+    ``edges`` link ``a`` and ``b``. In each step every node points at the lowest by a hash among
+    itself and its neighbours, and merges into where two such pointers lead. That shrinks any graph
+    by a constant factor (Bögeholz, Brand and Todor, 2020), so even a long chain takes only
+    logarithmically many steps.
     """
     members = nodes.select("node", F.col("node").alias("root"))
-    for step in count():
-        ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(ordered.distinct())
-        if edges.isEmpty():
-            break
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.min(F.struct(F.xxhash64("other", F.lit(step)), "other"))["other"]
-        merges = materialize(neighbours.groupBy("node").agg(lowest.alias("merged")))
-        members = _renamed(members, "root", merges)
-        edges = _renamed(_renamed(edges, "a", merges), "b", merges)
-    members = materialize(members)
-    components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    with ExitStack() as scratch:
+        for step in count():
+            ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            edges = scratch.enter_context(materialized(ordered.distinct()))
+            if edges.isEmpty():
+                break
+            neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+            lowest = F.min(F.struct(F.xxhash64(F.lit(step), "other"), "other"))["other"]
+            pointers = neighbours.groupBy("node").agg(lowest.alias("merged"))
+            merges = scratch.enter_context(materialized(_renamed(pointers, "merged", pointers)))
+            members = _renamed(members, "root", merges)
+            edges = _renamed(_renamed(edges, "a", merges), "b", merges)
+        members = materialize(members)
+    components = members.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(members, components, "root").drop("root")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    found = lookup(rows, merges.withColumnRenamed("node", column), column, "left")
-    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    found = lookup(rows, merges.selectExpr(f"node AS {column}", "merged AS new"), column, "left")
+    return found.withColumn(column, F.coalesce("new", column)).drop("new")
 
 
 def page_rank(
@@ -48,34 +55,48 @@ def page_rank(
     """Each ``node`` with its ``score`` after a fixed number of iterations from an even start.
 
     ``edges`` lead from ``source`` to ``target`` with a positive ``weight``. A node without edges
-    passes its score to all nodes alike. The edges are partitioned once, a hub's over several
-    shards, and stay in place; only scores move.
+    passes its score to all nodes alike.
+
+    A score is the sum of what comes over edges and a base that is the same for all nodes. The base
+    travels as the value of an extra node, number 0, so an iteration is one join and one sum and
+    waits for no total. The edges are partitioned once and stay in place; only the values move.
     """
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    shards = (F.floor(F.count("weight") / shard_edges) + 1).cast("int").alias("shards")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow"), shards))
-    size = nodes.count()
-    if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    leaving = lookup(edges, nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "int(pmod(xxhash64(target), shards)) AS shard", "target AS node", "weight / outflow AS share"
+    shards = (F.floor(F.count("weight") / shard_edges) + 1).alias("shards")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"), shards)
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id() + 1))
+    size = max(nodes.count(), 1)
+    base = edges.sparkSession.range(1).withColumn("shards", F.lit(size // shard_edges + 1))
+
+    routes = _routes(edges, nodes, size // shard_edges + 1)
+    routes = routes.repartition("sender", "shard").sortWithinPartitions("sender", "shard")
+    passed = damping * F.sum(F.col("value") * F.col("share"))
+    next_value = F.when(F.col("id") == 0, (1 - passed) / size).otherwise(passed).alias("value")
+    values = base.withColumn("value", F.lit(1 / size))
+    with cached(routes):
+        for remaining in reversed(range(iterations)):
+            sent = values.selectExpr("id AS sender", "explode(sequence(0L, shards - 1)) AS shard", "value")
+            values = routes.join(sent, ["sender", "shard"]).groupBy("id", "shards").agg(next_value)
+            if remaining % _ITERATIONS_PER_WRITE == 0:
+                values = materialize(values)
+    score = F.coalesce("value", F.lit(0.0)) + values.where("id = 0").select("value").scalar()
+    return nodes.join(values, "id", "left").select("node", score.alias("score"))
+
+
+def _routes(edges: DataFrame, nodes: DataFrame, base_shards: int) -> DataFrame:
+    """Which ``share`` of a ``sender``'s value each receiver, ``id``, gets.
+
+    The extra node receives everything that is passed along edges, which tells it what is left to
+    spread evenly. As a part of every sender's score, it sends a receiver the sum of their shares.
+    """
+    senders = nodes.selectExpr("node AS source", "id AS sender", "shards AS sender_shards", "outflow")
+    receivers = nodes.selectExpr("node AS target", "id", "shards")
+    columns = ["sender", "sender_shards", "id", "shards", "share"]
+    along_edges = lookup(lookup(edges, senders, "source"), receivers, "target").withColumn(
+        "share", F.col("weight") / F.col("outflow")
     )
-    # An edge of no weight to itself keeps a node that nothing leads to in the iteration.
-    loops = nodes.selectExpr("node AS source", "0 AS shard", "node", "0D AS share", "shards")
-    routes = lookup(leaving, nodes.drop("outflow"), "node").unionByName(loops)
-
-    scores = nodes.select("node", "shards", F.lit(1 / size).alias("score"))
-    with cached(routes.repartition("source", "shard")) as routes:
-        for _ in range(iterations):
-            offered = scores.selectExpr("node AS source", "explode(sequence(0, shards - 1)) AS shard", "score")
-            flows = routes.join(offered.hint("shuffle_hash"), ["source", "shard"])
-            passed = Observation()
-            received = materialize(
-                flows.groupBy("node", "shards")
-                .agg(F.expr("sum(score * share) AS received"))
-                .observe(passed, F.sum("received").alias("total"))
-            )
-            even_part = (1 - damping * passed.get["total"]) / size
-            scores = received.withColumn("score", even_part + damping * F.col("received"))
-    return scores.select("node", "score")
+    to_base = senders.where("outflow > 0").selectExpr("sender", "sender_shards", "0", f"{base_shards}", "1D")
+    direct = materialize(along_edges.select(*columns).union(to_base))
+    inflows = direct.groupBy("id", "shards").agg(F.sum("share"))
+    routes = direct.union(inflows.selectExpr("0", f"{base_shards}", "*"))
+    return routes.withColumn("shard", F.pmod(F.xxhash64("id"), "sender_shards")).drop("sender_shards")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of, time_slot
-
-_BLOCK_MINUTES = 60
+from playmart.operators.skew import by_frequency
 
 
 def daily_peaks(intervals: DataFrame) -> DataFrame:
@@ -62,43 +61,59 @@ def _level_before(timeline: WindowSpec) -> Column:
     return F.sum("net").over(timeline) - F.col("net")
 
 
-def starting_beside_another(intervals: DataFrame, key: str, lane: str) -> DataFrame:
-    """The intervals at whose start an interval of the same key is open in another lane.
+def starting_beside_another(intervals: DataFrame) -> DataFrame:
+    """The intervals at whose start an interval of the same ``key`` is open in another ``lane``.
 
-    That is so exactly while two lanes are open, which one sweep can tell by comparing each interval
-    with the longest-lasting one before it. A key's intervals are swept hour by hour; what earlier
-    hours leave open comes from the same sweep over one row per hour and lane.
+    Returns ``key``, ``start`` and ``count``, the number of intervals that the row stands for. Such
+    starts are those at which two lanes are open, which one sweep can tell by comparing each
+    interval with the longest-lasting one before it.
     """
-    hourly = intervals.withColumn("_hour", time_slot("start", _BLOCK_MINUTES))
-    this = F.struct("end", lane)
+    return by_frequency(intervals, "key", _sweep_whole_keys, _sweep_by_hour)
+
 
-    def shared_until(longest: Column) -> Column:
-        return F.when(longest[lane] != F.col(lane), F.least("end", longest["end"]))
+def _sweep_whole_keys(intervals: DataFrame) -> DataFrame:
+    timeline = Window.partitionBy("key").orderBy("start")
+    swept = intervals.withColumn("shared", _shared_until(_longest_before(timeline)))
+    return _starting_while_shared(swept.withColumn("count", F.lit(1).cast("bigint")), timeline)
 
-    def longest_before(timeline: WindowSpec) -> Column:
-        return F.max(this).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
 
-    hours = Window.partitionBy(key).orderBy("_hour")
+def _sweep_by_hour(intervals: DataFrame) -> DataFrame:
+    """What earlier hours leave open comes from the same sweep over one row per hour and lane."""
+    hourly = (
+        intervals.groupBy("key", "lane", "start")
+        .agg(F.max("end").alias("end"), F.count("*").alias("count"))
+        .withColumn("hour", time_slot("start", 60))
+    )
+    hours = Window.partitionBy("key").orderBy("hour")
     earlier_hours = hours.rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        hourly.groupBy(key, "_hour", lane)
+        hourly.groupBy("key", "hour", "lane")
         .agg(F.max("end").alias("end"))
-        .withColumn("_shared", shared_until(longest_before(hours)))
+        .withColumn("shared", _shared_until(_longest_before(hours)))
         .select(
-            key,
-            "_hour",
-            F.max(this).over(earlier_hours).alias("_longest"),
-            F.max("_shared").over(earlier_hours).alias("_carried"),
+            "key",
+            "hour",
+            F.max(F.struct("end", "lane")).over(earlier_hours).alias("longest"),
+            F.max("shared").over(earlier_hours).alias("shared"),
         )
-        .where(time_slot("_longest.end", _BLOCK_MINUTES) >= F.col("_hour"))
+        .where(time_slot("longest.end", 60) >= F.col("hour"))
         .distinct()
     )
+    in_hour = Window.partitionBy("key", "hour").orderBy("start")
+    shared = F.greatest("shared", _shared_until(F.greatest("longest", _longest_before(in_hour))))
+    swept = hourly.join(carried, ["key", "hour"], "left").withColumn("shared", shared)
+    return _starting_while_shared(swept, in_hour)
 
-    in_hour = Window.partitionBy(key, "_hour").orderBy("start")
-    return (
-        hourly.join(carried, [key, "_hour"], "left")
-        .withColumn("_shared", shared_until(F.greatest("_longest", longest_before(in_hour))))
-        .withColumn("_until", F.greatest("_carried", F.max("_shared").over(in_hour)))
-        .where("_until > start")
-        .select(*intervals.columns)
-    )
+
+def _longest_before(timeline: WindowSpec) -> Column:
+    return F.max(F.struct("end", "lane")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _shared_until(longest: Column) -> Column:
+    """Until when this interval and the given earlier one are both open, if their lanes differ."""
+    return F.when(longest["lane"] != F.col("lane"), F.least("end", longest["end"]))
+
+
+def _starting_while_shared(swept: DataFrame, timeline: WindowSpec) -> DataFrame:
+    reaching = swept.withColumn("until", F.max("shared").over(timeline))
+    return reaching.where("until > start").select("key", "start", "count")

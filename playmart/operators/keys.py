@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 8
@@ -24,8 +25,7 @@ def assign_keys(rows: DataFrame, name: str, identity: Sequence[str], after: int
     numbered separately, so the keys depend neither on the input's layout nor on task retries.
     ``rows`` is read twice; materialize it first if it is costly.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = F.lit(partitions * _BLOCKS_PER_PARTITION)
+    blocks = F.lit(shuffle_partitions(rows) * _BLOCKS_PER_PARTITION)
     dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*identity), blocks))
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*identity))
     return (

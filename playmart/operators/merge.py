@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import timestamp_literal
 from playmart.functions.measures import differs
+from playmart.operators.joins import fits_broadcast
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -20,7 +21,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def absent_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet: what an insert-only table appends."""
-    return incoming.join(stored.select(*key), list(key), "left_anti")
+    known = stored.select(*key)
+    if not fits_broadcast(known):
+        known = within_reach(known, incoming, key)
+    return incoming.join(known, list(key), "left_anti")
+
+
+def within_reach(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with incoming ones, picked without shuffling them.
+
+    Few incoming keys are broadcast. Of many, only the range is used: where ids grow with time, the
+    scan then skips all files older than the oldest id that was sent again.
+    """
+    keys = incoming.select(*key)
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), list(key), "left_semi")
+    # Spark would merge a min and a max into one subquery, which the scan then cannot use.
+    lowest, highest = (
+        keys.select(key[0]).orderBy(direction(key[0])).limit(1).scalar()
+        for direction in (F.asc_nulls_last, F.desc_nulls_last)
+    )
+    return stored.where(F.col(key[0]).between(lowest, highest))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,7 +52,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1
     complaint = F.concat(F.lit("repeated key in upsert: "), F.to_json(F.struct(*key)))
     unique = incoming.withColumn("_first", first).where(F.assert_true("_first", complaint).isNull())
-    return absent_from(incoming, stored, key).unionByName(unique.drop("_first"))
+    return stored.join(incoming, list(key), "left_anti").unionByName(unique.drop("_first"))
 
 
 def upsert_tracked(

@@ -15,6 +15,7 @@ from playmart.functions.measures import jaccard
 from playmart.operators.joins import lookup
 from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import top_per_group
+from playmart.operators.skew import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 # An element is rare if at most this many sets hold it.
@@ -66,9 +67,8 @@ def _rare_overlaps(rare_entries: DataFrame) -> DataFrame:
     """Both directions of every pair that shares rare elements, with their number."""
     holders = rare_entries.groupBy("element").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     # The lists are few bytes but many pairs, so they must not be coalesced into few partitions.
-    partitions = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        holders.repartition(partitions, "element")
+        holders.repartition(shuffle_partitions(holders), "element")
         .selectExpr("ids", "posexplode(ids) AS (place, a)")
         .selectExpr("a", "explode(slice(ids, place + 2, size(ids))) AS b")
         .groupBy("a", "b")

@@ -9,28 +9,38 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import plus_seconds
 from playmart.operators.keys import number_in_order
+from playmart.operators.skew import by_frequency
 
 BLOCK_ROWS = 8192
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each row but the first with the whole row before it, in the struct ``previous``.
+def with_previous(
+    events: DataFrame, key: str, order: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each event but a key's first, with the whole event before it in the struct ``previous``.
 
-    The order is cut into blocks of equal length, whatever the values are, and the last row of
-    each block is lent to the next.
+    The events of hot keys are cut into blocks of equal length, however their values are spread,
+    and the last event of each block is lent to the next.
     """
-    numbered = number_in_order(rows, "_row", order)
-    blocks = F.expr(f"explode(sequence(_row div {block_rows}, (_row + 1) div {block_rows}))")
-    previous = F.lag(F.struct(*rows.columns)).over(Window.partitionBy("_block").orderBy("_row"))
-    paired = numbered.withColumn("_block", blocks).select(*rows.columns, previous.alias("previous"))
-    return paired.where("previous IS NOT NULL")
+
+    def paired(rows: DataFrame, *within: str) -> DataFrame:
+        timeline = Window.partitionBy(key, *within).orderBy(*order)
+        previous = F.lag(F.struct(*events.columns)).over(timeline).alias("previous")
+        return rows.select(*events.columns, previous).where("previous IS NOT NULL")
+
+    def paired_in_blocks(rows: DataFrame) -> DataFrame:
+        blocks = F.expr(f"explode(sequence(_row div {block_rows}, (_row + 1) div {block_rows}))")
+        numbered = number_in_order(rows, "_row", [key, *order])
+        return paired(numbered.withColumn("_block", blocks), "_block")
+
+    return by_frequency(events, key, paired, paired_in_blocks)
 
 
 def number_runs(spans: DataFrame, key: str, name: str, gap_seconds: int) -> DataFrame:
     """Number each key's runs from 1: spans belong together until a longer gap than the given one.
 
-    A span lasts from ``first_start`` to ``last_start`` and may lie inside another. Reduce events
-    to one span per time slot first, so that the calendar bounds the rows of a key.
+    A span lasts from ``first_start`` to ``last_start`` and may lie inside another. Reduce the
+    events of hot keys to one span per time slot first, so that the calendar bounds their rows.
     """
     timeline = Window.partitionBy(key).orderBy("first_start")
     reached = F.max("last_start").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

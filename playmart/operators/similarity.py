@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.measures import jaccard
 from playmart.operators.joins import lookup
 from playmart.operators.keys import number_in_order
+from playmart.operators.skew import by_frequency
 from playmart.sources.scratch import materialize
 
 # Prefixes are long enough for a similar pair to meet on this many elements.
@@ -27,26 +28,36 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     ``memberships`` holds distinct, non-null pairs of ``owner`` and ``element``. Sets with fewer
     than ``min_size`` elements take no part.
     """
-    entries = _rarest_first(materialize(memberships), min_size)
-    candidates = _candidates(entries, threshold)
-    probes = lookup(candidates, entries.selectExpr("id AS a", "owner AS owner_a", "element"), "a")
-    hits = probes.join(entries.selectExpr("id AS b", "owner AS owner_b", "element"), ["b", "element"])
-    counted = hits.groupBy("owner_a", "owner_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+    memberships = materialize(memberships)
+    rated = lookup(memberships, materialize(memberships.groupBy("element").count()), "element")
+    placed = by_frequency(rated, "owner", _placed_set_by_set, _placed_all_at_once, like=memberships)
+    entries = materialize(placed.where(F.col("size") >= min_size))
+    candidates = materialize(_candidates(entries, threshold))
+
+    probes = lookup(entries.selectExpr("owner AS a", "element"), candidates, "a")
+    hits = probes.join(entries.selectExpr("owner AS b", "element"), ["b", "element"])
+    counted = hits.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
     return counted.where(F.col("shared") >= _needed(threshold)).select(
-        F.least("owner_a", "owner_b").alias("owner_a"),
-        F.greatest("owner_a", "owner_b").alias("owner_b"),
+        F.least("a", "b").alias("owner_a"),
+        F.greatest("a", "b").alias("owner_b"),
         "shared",
         jaccard(F.col("shared"), F.col("size_a"), F.col("size_b")).alias("similarity"),
     )
 
 
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Each membership with its set's ``id`` and ``size``, and its ``place`` in the set from 1."""
-    rated = lookup(memberships, memberships.groupBy("element").count(), "element")
+def _placed_set_by_set(rated: DataFrame) -> DataFrame:
+    """Each membership with its set's ``size`` and its ``place`` in the set, rarest first."""
+    own_set = Window.partitionBy("owner")
+    place = F.row_number().over(own_set.orderBy("count", "element")).alias("place")
+    return rated.select("owner", "element", place, F.count("*").over(own_set).alias("size"))
+
+
+def _placed_all_at_once(rated: DataFrame) -> DataFrame:
+    """The same for sets that are too large for one task each."""
     numbered = number_in_order(rated, "entry", ["owner", "count", "element"])
-    sets = numbered.groupBy("owner").agg(F.min("entry").alias("id"), F.count("*").alias("size"))
-    placed = lookup(numbered, materialize(sets.where(F.col("size") >= min_size)), "owner")
-    return materialize(placed.selectExpr("owner", "id", "size", "element", "entry - id + 1 AS place"))
+    sets = numbered.groupBy("owner").agg(F.min("entry").alias("first"), F.count("*").alias("size"))
+    placed = lookup(numbered, sets, "owner")
+    return placed.selectExpr("owner", "element", "entry - first + 1 AS place", "size")
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,7 +67,7 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
         length = F.col("size") - _ceil(least_overlap, F.col("size")) + _MEETINGS
         return entries.where(F.col("place") <= length).select(
             "element",
-            F.col("id").alias(side),
+            F.col("owner").alias(side),
             F.col("size").alias(f"size_{side}"),
             (F.col("size") - F.col("place")).alias(f"after_{side}"),
             F.greatest(F.col("size") - length, F.lit(0)).alias(f"beyond_{side}"),
@@ -65,7 +76,7 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     # A partner that is at least as large overlaps more, so the smaller set's prefix is shorter.
     smaller, larger = prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold)
     meetings = (
-        lookup(larger, smaller, "element")
+        lookup(larger, smaller, "element", salts=2)
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(F.col("size_a") >= _ceil(threshold, F.col("size_b")))
     )

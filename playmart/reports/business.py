@@ -93,8 +93,13 @@ class Report:
         return TableSpec(self.name, tuple(Field(*column) for column in self.columns.items()))
 
     def answer(self, tables: Tables) -> DataFrame:
-        order = [*map(F.asc_nulls_last, self.ascending), *map(F.desc_nulls_first, self.then_descending)]
-        return self.compute(tables).orderBy(*order)
+        """The ordered report. The other columns break ties, so that one day can span partitions."""
+        stated = (*self.ascending, *self.then_descending)
+        return self.compute(tables).orderBy(
+            *map(F.asc_nulls_last, self.ascending),
+            *map(F.desc_nulls_first, self.then_descending),
+            *(name for name in self.columns if name not in stated),
+        )
 
 
 DAILY_SESSIONS = Report(

@@ -11,17 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.sources.files import SharedPath
 
+_SCOPE = "playmart.scratch.scope"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/playmart-{uuid4().hex}"
+    parent = spark.conf.get(_SCOPE, None) or _shared_folder(spark).rstrip("/")
+    return f"{parent}/playmart-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch files of a whole job in one new folder, and remove it when the job ends."""
+    folder = scratch_folder(spark)
+    spark.conf.set(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SCOPE)
+        SharedPath(spark, folder).delete()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, with their lineage cut and their true size known.
 
-    The files stay, since the caller's result may depend on them. Prefer ``materialized`` where
-    the last use is in sight.
+    The files stay until the ``scratch_scope`` ends, if there is one, since the caller's result may
+    depend on them. Prefer ``materialized`` where the last use is in sight.
     """
     return _round_trip(rows, scratch_folder(rows.sparkSession))
 

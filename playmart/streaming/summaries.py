@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sittings import PAUSE_MINUTES, merge_spans, number_sittings, play_spans
 from playmart.functions.dates import day_of, month_key_sql, plus_seconds
 from playmart.functions.measures import rounded_mean
 from playmart.operators.joins import lookup
+from playmart.operators.merge import within_reach
 from playmart.operators.ranking import filled
 from playmart.reports.business import genre_time
 from playmart.schemas.spec import Field, TableSpec
 from playmart.schemas.warehouse import BY_MONTH
-from playmart.sources.scratch import cached
 from playmart.sources.tables import Table
 from playmart.warehouse.engagement import GRAIN, placed_sessions
 
@@ -98,20 +98,24 @@ def daily_listens() -> Summary:
     """Plays per track and day. A late session raises the count of its own day."""
 
     def update(table: Table, arrival: Arrival) -> None:
-        counts = _dated(arrival.new).groupBy(*DAILY_LISTENS.key).agg(F.count("*").alias("listen_count"))
-        _add_up(table, counts, arrival.tag)
+        plays = _dated(arrival.new).selectExpr("track_id", "listen_date", "1L AS listen_count")
+        _add_up(table, plays, _months(arrival.new), arrival.tag)
 
     return Summary(DAILY_LISTENS, update)
 
 
-def device_usage(length: str = "60 minutes", step: str = "15 minutes") -> Summary:
+def device_usage(minutes: int = 60, step_minutes: int = 15) -> Summary:
     """Sessions and listening time per device over sliding periods."""
 
     def update(table: Table, arrival: Arrival) -> None:
-        totals = arrival.new.groupBy(F.window("start_session_time", length, step), "device").agg(
-            F.count("*").alias("usage_count"), F.sum("listen_duration").alias("total_duration")
+        period = F.window("start_session_time", f"{minutes} minutes", f"{step_minutes} minutes")
+        plays = arrival.new.withColumn("period", period).selectExpr(
+            "period.start AS period_start",
+            "device",
+            "1L AS usage_count",
+            "listen_duration AS total_duration",
         )
-        _add_up(table, totals.withColumn("period_start", F.col("window.start")).drop("window"), arrival.tag)
+        _add_up(table, plays, _months(arrival.new, minutes), arrival.tag)
 
     return Summary(DEVICE_USAGE, update)
 
@@ -120,7 +124,8 @@ def daily_genre_time(catalog: Mapping[str, DataFrame]) -> Summary:
     """Listening time per day and genre, by the catalog's track-artist and artist-genre links."""
 
     def update(table: Table, arrival: Arrival) -> None:
-        _add_up(table, genre_time(_dated(arrival.new), catalog, "listen_date"), arrival.tag)
+        totals = genre_time(_dated(arrival.new), catalog, "listen_date")
+        _add_up(table, totals, _months(arrival.new), arrival.tag)
 
     return Summary(GENRE_TIME, update)
 
@@ -132,11 +137,12 @@ def track_engagement(catalog: Mapping[str, DataFrame]) -> Summary:
     """
 
     def update(table: Table, arrival: Arrival) -> None:
-        oldest = arrival.new.agg(F.min(day_of("start_session_time")).cast("timestamp_ntz")).scalar()
-        earlier = placed_sessions(arrival.earlier.where(F.col("start_session_time") >= oldest))
-        new = placed_sessions(arrival.new).withColumn("is_new", F.lit(True))
+        with_album = catalog["track_albums"].select("track_id").distinct()
+        new = lookup(placed_sessions(arrival.new), with_album, "track_id", "left_semi")
+        earlier = within_reach(placed_sessions(arrival.earlier), new, ["date_key", "user_id"])
         per_user = (
-            new.unionByName(earlier.drop("listen_duration"), allowMissingColumns=True)
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.drop("listen_duration"), allowMissingColumns=True)
             .groupBy(*GRAIN, "user_id")
             .agg(
                 F.count("is_new").alias("total_listens"),
@@ -144,12 +150,10 @@ def track_engagement(catalog: Mapping[str, DataFrame]) -> Summary:
                 F.sum("listen_duration").alias("total_listen_duration"),
                 F.expr("int(user_id IS NOT NULL AND count(is_new) = count(*)) AS unique_users"),
             )
-            .where("total_listens > 0")
         )
-        with_album = catalog["track_albums"].select("track_id").distinct()
+        increments = per_user.where("total_listens > 0").drop("user_id")
         mean = rounded_mean(F.col("total_listen_duration"), F.col("timed_listens"))
-        increments = lookup(per_user, with_album, "track_id").drop("user_id")
-        _add_up(table, increments, arrival.tag, avg_listen_duration=mean)
+        _add_up(table, increments, _months(arrival.new), arrival.tag, avg_listen_duration=mean)
 
     return Summary(TRACK_ENGAGEMENT, update)
 
@@ -158,29 +162,34 @@ def sittings() -> Summary:
     """Each user's sittings. A late play may extend a stored sitting or join two."""
 
     def update(table: Table, arrival: Arrival) -> None:
-        spans = play_spans(arrival.new).drop("slot")
         # A play can touch any sitting that ends no earlier than one pause before it.
-        start = F.col("start_session_time")
-        ends = F.explode(F.array(plus_seconds(start, -PAUSE_MINUTES * 60), start)).alias("last_start")
-        reached = table.partitions_of(filled(arrival.new, "user_id", "start_session_time").select(ends))
-        if not reached:
-            return
-        months = {*reached, *(month for month in table.partitions() if month > min(reached))}
-        merged = merge_spans(number_sittings(table.read(months).unionByName(spans)), "sitting_no")
+        months = _months(arrival.new, PAUSE_MINUTES)
+        months |= {month for month in table.partitions() if months and month > min(months)}
+        slots = merge_spans(play_spans(arrival.new), ["slot"]).drop("slot")
+        merged = merge_spans(number_sittings(table.read(months).unionByName(slots)), ["sitting_no"])
         table.replace_partitions(merged.drop("sitting_no"), months, arrival.tag)
 
     return Summary(SITTINGS, update)
 
 
 def _dated(sessions: DataFrame) -> DataFrame:
-    return filled(sessions, "start_session_time").withColumn("listen_date", day_of("start_session_time"))
+    started = filled(sessions, "start_session_time")
+    return started.withColumn("listen_date", day_of("start_session_time"))
+
+
+def _months(sessions: DataFrame, minutes_before: int = 0) -> set[int]:
+    """The months of the sessions' starts and of the moments so many minutes before them."""
+    start = F.col("start_session_time")
+    moment = F.explode(F.array(start, plus_seconds(start, -60 * minutes_before))).alias("moment")
+    moments = filled(sessions, "start_session_time").select(moment)
+    return {row[0] for row in moments.selectExpr(month_key_sql("moment")).distinct().collect()}
 
 
-def _add_up(table: Table, increments: DataFrame, tag: str, **derived) -> None:
+def _add_up(
+    table: Table, increments: DataFrame, months: set[int], tag: str, **derived: Column
+) -> None:
     """Add increments to the stored totals of their keys, then recompute any derived columns."""
     key = table.spec.key
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    with cached(increments):
-        months = table.partitions_of(increments)
-        totals = table.read(months).drop(*derived).unionByName(increments).groupBy(*key).agg(*sums)
-        table.replace_partitions(totals.withColumns(derived), months, tag)
+    totals = table.read(months).drop(*derived).unionByName(increments).groupBy(*key).agg(*sums)
+    table.replace_partitions(totals.withColumns(derived), months, tag)

@@ -42,7 +42,7 @@ def placed_sessions(sessions: DataFrame) -> DataFrame:
     """The sessions that have a track, a day, a location and a device."""
     complete = filled(sessions, "track_id", "start_session_time", "location_id", "device")
     dated = complete.withColumn("date_key", date_key("start_session_time"))
-    return dated.select(*GRAIN, "user_id", "listen_duration")
+    return dated.select("session_id", *GRAIN, "user_id", "listen_duration")
 
 
 def measure_engagement(placed: DataFrame, grain: Sequence[str], *further: Column) -> DataFrame:

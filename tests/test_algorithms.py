@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import skew
 from playmart.operators.clustering import co_cluster
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.intervals import daily_peaks, starting_beside_another
@@ -36,11 +37,23 @@ def test_a_salted_lookup_spreads_a_hot_key(spark):
     assert max(per_task.values()) < 8000 / 3
 
 
-def test_previous_rows_are_found_across_blocks_and_partitions(spark):
-    values = Random(1).sample(range(1000), 200)
+@pytest.fixture(params=[0, 10**6], ids=["hot", "usual"])
+def any_frequency(request, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", request.param)
+
+
+def test_only_the_most_frequent_keys_take_the_hot_method(spark):
+    events = spark.range(40_000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key")
+    routed = skew.by_frequency(events, "key", lambda usual: usual.limit(0), lambda hot: hot)
+    assert rows(routed.groupBy("key").count()) == [(-1, 13_334)]
+
+
+def test_previous_events_are_found_across_blocks_and_partitions(spark, any_frequency):
+    events = [(value % 3, value) for value in Random(1).sample(range(1000), 200)]
+    expected = [(a, b) for a, b in pairwise(sorted(events)) if a[0] == b[0]]
     with settings(spark, MANY_TASKS):
-        paired = with_previous(spark.createDataFrame(zip(values), "v int"), ["v"], block_rows=7)
-        assert rows(paired, "previous.v", "v") == list(pairwise(sorted(values)))
+        paired = with_previous(spark.createDataFrame(events, "k int, v int"), "k", ["v"], 7)
+        assert rows(paired.selectExpr("previous", "struct(k, v)")) == expected
 
 
 def random_intervals(seed, count):
@@ -69,16 +82,17 @@ def test_daily_peaks(spark, count):
 
 
 @pytest.mark.parametrize("count", [200, 900])
-def test_intervals_that_start_beside_another(spark, count):
+def test_intervals_that_start_beside_another(spark, any_frequency, count):
     intervals = list(random_intervals(count, count))
-    expected = [
-        (number,)
-        for number, key, lane, start, _ in intervals
-        if any(other[1] == key and other[2] != lane and other[3] <= start < other[4] for other in intervals)
-    ]
-    assert 0 < len(expected) < count
-    found = starting_beside_another(spark.createDataFrame(intervals, INTERVAL_DDL), "key", "lane")
-    assert rows(found, "id") == expected
+    expected = Counter(
+        (key, start)
+        for _, key, lane, start, _ in intervals
+        if any(k == key and other != lane and s <= start < e for _, k, other, s, e in intervals)
+    )
+    assert 0 < expected.total() < count
+    found = starting_beside_another(spark.createDataFrame(intervals, INTERVAL_DDL))
+    counted = found.groupBy("key", "start").sum("count")
+    assert {(key, start): clashes for key, start, clashes in rows(counted)} == expected
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

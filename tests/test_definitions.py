@@ -3,6 +3,7 @@
 import pytest
 
 from playmart.definitions import definition_of
+from playmart.operators import skew
 from playmart.queries import QUERIES
 from tests.helpers import NO_BROADCASTS, assert_matches_sql, settings
 
@@ -23,7 +24,8 @@ def test_on_realistic_feeds(spark, archives, name):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, archives, name):
+def test_on_odd_rows_with_the_plans_of_large_tables(spark, archives, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
     with settings(spark, NO_BROADCASTS):
         check(spark, name, archives["odd"])
 
