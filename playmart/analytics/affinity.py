@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.clustering import co_cluster
-from playmart.operators.graph import connected_components
+from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
 from playmart.operators.neighbours import nearest_sets
 from playmart.operators.ranking import filled
@@ -34,7 +34,9 @@ def like_minded_listeners(
     sessions: DataFrame, threshold: Fraction = Fraction(1, 2), min_tracks: int = 10
 ) -> DataFrame:
     """The pairs of users whose sets of played tracks reach a Jaccard similarity."""
-    played = filled(sessions, "user_id", "track_id").selectExpr("user_id AS owner", "track_id AS element")
+    played = filled(sessions, "user_id", "track_id").selectExpr(
+        "user_id AS owner", "track_id AS element"
+    )
     pairs = similar_sets(played.distinct(), threshold, min_tracks)
     return pairs.toDF("user_a", "user_b", "shared_tracks", "similarity")
 
@@ -46,7 +48,9 @@ def collaboration_groups(catalog: DataFrame) -> DataFrame:
     which connects the same groups with far fewer links.
     """
     credits = filled(catalog, "track_id", "artist_id")
-    works = credits.selectExpr("artist_id AS a", "stack(2, 'track', track_id, 'album', album_id) AS (kind, work)")
+    works = credits.selectExpr(
+        "artist_id AS a", "stack(2, 'track', track_id, 'album', album_id) AS (kind, work)"
+    )
     works = filled(works, "work").distinct()
     hubs = works.groupBy("kind", "work").agg(F.min("a").alias("b"), F.count("*").alias("artists"))
     links = lookup(works, hubs.where("artists > 1"), ["kind", "work"]).select("a", "b")
@@ -54,7 +58,9 @@ def collaboration_groups(catalog: DataFrame) -> DataFrame:
     return connected_components(artists, links).toDF("artist_id", "group_id", "group_size")
 
 
-def audience_communities(listeners: DataFrame, max_communities: int = 128, passes: int = 8) -> DataFrame:
+def audience_communities(
+    listeners: DataFrame, max_communities: int = 128, passes: int = 8
+) -> DataFrame:
     """Each played artist's community: the artists whom the same listeners tend to play.
 
     A community is named by its smallest artist id. How many there are follows from the data, up to

@@ -6,7 +6,7 @@ bounds what a window sees of even the busiest account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of, month_of, week_of
@@ -25,48 +25,78 @@ def rolling_active(sessions: DataFrame, periods: tuple[int, ...] = ACTIVE_PERIOD
     An active day speaks for its user until the user's next one, so nobody is counted twice and no
     day's users have to be repeated for the days that follow.
     """
-    active = _timed_plays(sessions).select("user_id", day_of("start_session_time").alias("day")).distinct()
+    active = (
+        _timed_plays(sessions)
+        .select("user_id", day_of("start_session_time").alias("day"))
+        .distinct()
+    )
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
     reaches = active.select("day", F.least(until_next, F.lit(max(periods))).alias("reach"))
-    covered = reaches.groupBy("day", "reach").count().withColumn("age", F.expr("explode(sequence(0, reach - 1))"))
-    counts = (F.sum(F.when(F.col("age") < days, F.col("count"))).alias(f"active_{days}d") for days in periods)
-    per_day = covered.groupBy(F.date_add("day", "age").alias("listen_date")).agg(F.min("age").alias("age"), *counts)
+    covered = (
+        reaches.groupBy("day", "reach")
+        .count()
+        .withColumn("age", F.expr("explode(sequence(0, reach - 1))"))
+    )
+    counts = (
+        F.sum(F.when(F.col("age") < days, F.col("count"))).alias(f"active_{days}d")
+        for days in periods
+    )
+    per_day = covered.groupBy(F.date_add("day", "age").alias("listen_date")).agg(
+        F.min("age").alias("age"), *counts
+    )
     return per_day.where("age = 0").drop("age")
 
 
 def weekly_cohorts(sessions: DataFrame) -> DataFrame:
     """For the users who first listened in each week, the share that listens in each later week."""
-    active = _timed_plays(sessions).select("user_id", week_of("start_session_time").alias("week")).distinct()
+    active = (
+        _timed_plays(sessions)
+        .select("user_id", week_of("start_session_time").alias("week"))
+        .distinct()
+    )
     returns = (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))
         .agg(F.count("*").alias("listeners"))
     )
-    sized = returns.withColumn("cohort_size", F.max("listeners").over(Window.partitionBy("cohort_week")))
+    sized = returns.withColumn(
+        "cohort_size", F.max("listeners").over(Window.partitionBy("cohort_week"))
+    )
     return sized.selectExpr(
-        "cohort_week", "weeks_since", "cohort_size", "listeners", "listeners / cohort_size AS retention"
+        "cohort_week",
+        "weeks_since",
+        "cohort_size",
+        "listeners",
+        "listeners / cohort_size AS retention",
     )
 
 
 def artist_audiences(sessions: DataFrame, track_artists: DataFrame) -> DataFrame:
-    """Per artist and month: plays, listeners, first-time listeners and those kept from last month."""
+    """Per artist and month: plays, listeners, new listeners and those kept from last month."""
     plays = filled(sessions, "start_session_time").select(
         "session_id", "track_id", "user_id", month_of("start_session_time").alias("month")
     )
-    visits = lookup(plays, track_artists, "track_id").groupBy("artist_id", "user_id", "month").count()
+    visits = (
+        lookup(plays, track_artists, "track_id")
+        .groupBy("artist_id", "user_id", "month")
+        .count()
+    )
     last_visit = F.lag("month").over(Window.partitionBy("artist_id", "user_id").orderBy("month"))
     known = F.isnotnull("user_id")
+    came_last_month = F.add_months("last_visit", 1) == F.col("month")
     return visits.withColumn("last_visit", last_visit).groupBy("artist_id", "month").agg(
         F.sum("count").alias("listens"),
         F.count_if(known).alias("listeners"),
         F.count_if(known & F.isnull("last_visit")).alias("new_listeners"),
-        F.count_if(known & (F.add_months("last_visit", 1) == F.col("month"))).alias("kept_listeners"),
+        F.count_if(known & came_last_month).alias("kept_listeners"),
     )
 
 
 def home_and_away(sessions: DataFrame, user_history: DataFrame) -> DataFrame:
     """Plays and listeners per home location, as it was at the time, and place of listening."""
-    plays = filled(sessions, "location_id").select("session_id", "user_id", "start_session_time", "location_id")
+    plays = filled(sessions, "location_id").select(
+        "session_id", "user_id", "start_session_time", "location_id"
+    )
     homes = user_history.selectExpr(
         "user_id", "location_id AS home_location_id", "valid_from", "valid_to", "is_current"
     )
@@ -90,7 +120,7 @@ def recaps(sessions: DataFrame) -> DataFrame:
         )
     )
 
-    def favourite(facet: str):
+    def favourite(facet: str) -> Column:
         return F.min(F.when(F.isnotnull(facet), F.struct(-F.col("listens"), facet)))[facet]
 
     daily = F.isnotnull("day")
@@ -102,7 +132,14 @@ def recaps(sessions: DataFrame) -> DataFrame:
         favourite("device").alias("top_device"),
     )
     return totals.join(longest_streaks(tallies.where(daily), "user_id", "day"), "user_id").select(
-        "user_id", "listens", "tracks", "total_duration", "active_days", "longest_streak", "top_track", "top_device"
+        "user_id",
+        "listens",
+        "tracks",
+        "total_duration",
+        "active_days",
+        "longest_streak",
+        "top_track",
+        "top_device",
     )
 
 

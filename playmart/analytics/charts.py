@@ -53,7 +53,11 @@ def totals_cube(sessions: DataFrame, locations: DataFrame) -> DataFrame:
     """
     dimensions = ["month", "country", "device"]
     plays = sessions.select(
-        month_of("start_session_time").alias("month"), "location_id", "device", "user_id", "listen_duration"
+        month_of("start_session_time").alias("month"),
+        "location_id",
+        "device",
+        "user_id",
+        "listen_duration",
     )
     per_user = (
         lookup(plays, locations, "location_id", "left")
@@ -78,7 +82,9 @@ def age_profile(sessions: DataFrame, track_ages: DataFrame) -> DataFrame:
         .groupBy("month", AGE)
         .agg(F.count("*").alias("tracks"), F.sum("count").alias("listens"))
     )
-    return per_age.withColumn("share", F.col("listens") / F.sum("listens").over(Window.partitionBy("month")))
+    return per_age.withColumn(
+        "share", F.col("listens") / F.sum("listens").over(Window.partitionBy("month"))
+    )
 
 
 def completion(sessions: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -87,7 +93,9 @@ def completion(sessions: DataFrame, tracks: DataFrame) -> DataFrame:
     ``listen_duration`` is read as seconds. Negative durations and tracks without a length are left
     out, and playing on beyond the end counts as complete.
     """
-    plays = sessions.where("listen_duration >= 0").select("session_id", "track_id", "listen_duration")
+    plays = sessions.where("listen_duration >= 0").select(
+        "session_id", "track_id", "listen_duration"
+    )
     lengths = tracks.where("duration_ms > 0").select("track_id", "duration_ms")
     return lookup(plays, lengths, "track_id").groupBy("track_id").agg(
         F.count("*").alias("listens"),

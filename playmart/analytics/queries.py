@@ -34,13 +34,17 @@ def track_age_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
 def track_completion(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How much of each track is played, and how often it is skipped."""
     view = ArchiveView.open(spark, archive_dir)
-    return charts.completion(view.sessions("session_id", "track_id", "listen_duration"), view["tracks"])
+    return charts.completion(
+        view.sessions("session_id", "track_id", "listen_duration"), view["tracks"]
+    )
 
 
 def genre_time_allocated(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Listening time shared among genres, so that the totals add up to the time listened."""
     view = ArchiveView.open(spark, archive_dir)
-    return genres.allocated_time(view.sessions("track_id", "listen_duration"), genres.track_genres(view))
+    return genres.allocated_time(
+        view.sessions("track_id", "listen_duration"), genres.track_genres(view)
+    )
 
 
 def genre_by_demographic(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -119,7 +123,9 @@ def similar_artists(spark: SparkSession, archive_dir: str) -> DataFrame:
 def artist_audience_communities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Communities of artists that share listeners: an alternative to the delivered genres."""
     view = ArchiveView.open(spark, archive_dir)
-    return affinity.audience_communities(affinity.artist_listeners(_plays(view), view["track_artists"]))
+    return affinity.audience_communities(
+        affinity.artist_listeners(_plays(view), view["track_artists"])
+    )
 
 
 def artist_collaboration_groups(spark: SparkSession, archive_dir: str) -> DataFrame:

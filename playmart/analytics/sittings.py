@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import plus_seconds, time_slot
-from playmart.operators.graph import page_rank
 from playmart.operators.joins import lookup
+from playmart.operators.pagerank import page_rank
 from playmart.operators.ranking import filled, top_per_group
 from playmart.operators.sequences import number_runs, with_previous
 from playmart.operators.skew import by_frequency
@@ -59,7 +59,9 @@ def sittings(sessions: DataFrame) -> DataFrame:
         return totals(number_sittings(spans))
 
     def slot_by_slot(spans: DataFrame) -> DataFrame:
-        slots = number_sittings(merge_spans(spans, ["slot"])).select("user_id", "slot", "sitting_no")
+        slots = number_sittings(merge_spans(spans, ["slot"])).select(
+            "user_id", "slot", "sitting_no"
+        )
         return totals(lookup(merge_spans(spans, ["slot", "track_id"]), slots, ["user_id", "slot"]))
 
     return by_frequency(play_spans(sessions), "user_id", play_by_play, slot_by_slot)
@@ -82,7 +84,9 @@ def transition_counts(sessions: DataFrame) -> DataFrame:
 
 def top_successors(transitions: DataFrame, length: int = 5) -> DataFrame:
     """Each track's most frequent successors, with their share of all transitions from it."""
-    best = top_per_group(transitions, ["track_id"], [F.desc("transitions"), "next_track_id"], length)
+    best = top_per_group(
+        transitions, ["track_id"], [F.desc("transitions"), "next_track_id"], length
+    )
     leaving = transitions.groupBy("track_id").agg(F.sum("transitions").alias("leaving"))
     return best.join(leaving, "track_id").selectExpr(
         "track_id", "position", "next_track_id", "transitions", "transitions / leaving AS share"
@@ -91,5 +95,7 @@ def top_successors(transitions: DataFrame, length: int = 5) -> DataFrame:
 
 def flow_rank(transitions: DataFrame, iterations: int = FLOW_ITERATIONS) -> DataFrame:
     """Each track's PageRank in the graph of transitions. The scores add up to 1."""
-    edges = transitions.selectExpr("track_id AS source", "next_track_id AS target", "transitions AS weight")
+    edges = transitions.selectExpr(
+        "track_id AS source", "next_track_id AS target", "transitions AS weight"
+    )
     return page_rank(edges, iterations).withColumnRenamed("node", "track_id")

@@ -51,7 +51,9 @@ def roll_up_reach(daily: DataFrame) -> DataFrame:
 
 def duration_quantiles(sessions: DataFrame, percents: tuple[int, ...] = PERCENTS) -> DataFrame:
     """Estimated percentiles of listening duration per device. Each is a duration that occurs."""
-    estimates = F.percentile_approx("listen_duration", [p / 100 for p in percents], QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        "listen_duration", [p / 100 for p in percents], QUANTILE_ACCURACY
+    )
     per_device = filled(sessions, "listen_duration").groupBy("device").agg(
         F.count("*").alias("sessions"), estimates.alias("estimates")
     )
@@ -66,6 +68,10 @@ def heavy_tracks(sessions: DataFrame, one_in: int = 1000) -> DataFrame:
     Partial aggregation already reduces a hit to one row per task, so exact counts cost little more
     than a sketch would.
     """
-    counts = filled(sessions, "track_id").groupBy("track_id").agg(F.count("*").alias("approx_listens"))
+    counts = (
+        filled(sessions, "track_id")
+        .groupBy("track_id")
+        .agg(F.count("*").alias("approx_listens"))
+    )
     total = counts.agg(F.sum("approx_listens")).scalar()
     return counts.where(F.col("approx_listens") * one_in >= total)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from playmart.sources.scratch import materialize
 
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 56
+_DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 
 
 def forecast_listens(sessions: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
@@ -22,28 +24,38 @@ def forecast_listens(sessions: DataFrame, cutoff: date, days: int = 14) -> DataF
     day of the week. Both weigh recent days more, and days without plays count as zero.
     """
     plays = filled(sessions, "location_id", "start_session_time")
-    daily = materialize(plays.groupBy("location_id", day_of("start_session_time").alias("listen_date")).count())
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    past = daily.withColumn("ago", F.datediff(F.lit(cutoff), "listen_date")).where("ago > 0")
-    weighted = F.sum(F.col("count") * F.pow(F.lit(decay), "ago")).alias("weighted")
-
-    # Seven rows: the days of the week, named by how many days ago they last came.
-    weekdays = past.groupBy(F.expr("pmod(ago - 1, 7) + 1 AS last")).agg(weighted, F.max("ago").alias("ago")).collect()
-    history_days = max((weekday.ago for weekday in weekdays), default=0)
-    total = sum(weekday.weighted for weekday in weekdays)
-    on_weekday = {weekday.last: weekday.weighted for weekday in weekdays}
-
-    def factor(last: int) -> float:
-        """What turns a location's weighted plays into its plays on that day of the week."""
-        if history_days < 7 or total == 0:
-            return 1 / max(sum(decay**ago for ago in range(1, history_days + 1)), decay)
-        weights = sum(decay**ago for ago in range(last, history_days + 1, 7))
-        return on_weekday.get(last, 0.0) / weights / total
-
-    horizon = [cutoff + timedelta(ahead) for ahead in range(days)]
-    factors = [factor(7 - ahead % 7) for ahead in range(days)]
-    per_day = F.explode(F.map_from_arrays(F.lit(horizon), F.lit(factors))).alias("listen_date", "factor")
-    forecasts = past.groupBy("location_id").agg(weighted).select("*", per_day)
+    day = day_of("start_session_time").alias("listen_date")
+    daily = materialize(plays.groupBy("location_id", day).count())
+    past = (
+        daily.withColumn("ago", F.datediff(F.lit(cutoff), "listen_date"))
+        .where("ago > 0")
+        .withColumn("weighted", F.col("count") * F.pow(F.lit(_DAILY_DECAY), "ago"))
+    )
+    factors = _weekday_factors(past)
+    horizon = F.posexplode(F.lit([factors[ahead % 7] for ahead in range(days)]))
+    forecasts = (
+        past.groupBy("location_id")
+        .agg(F.sum("weighted").alias("weighted"))
+        .select("*", horizon.alias("ahead", "factor"))
+        .withColumn("listen_date", F.date_add(F.lit(cutoff), "ahead"))
+    )
     return forecasts.join(daily, ["location_id", "listen_date"], "left").selectExpr(
-        "location_id", "listen_date", "coalesce(count, 0) AS actual_listens", "weighted * factor AS forecast_listens"
+        "location_id",
+        "listen_date",
+        "coalesce(count, 0) AS actual_listens",
+        "weighted * factor AS forecast_listens",
     )
+
+
+def _weekday_factors(past: DataFrame) -> list[float]:
+    """What turns a sum of weighted plays into the plays on each day of the week from the cutoff."""
+    weekdays = past.groupBy(F.expr("pmod(-ago, 7)")).agg(F.sum("weighted"), F.max("ago")).collect()
+    plays = np.zeros(7)
+    for weekday, weighted, _ in weekdays:
+        plays[weekday] = weighted
+    ago = np.arange(1, max((oldest for *_, oldest in weekdays), default=1) + 1)
+    weights = np.bincount(-ago % 7, _DAILY_DECAY**ago, minlength=7)
+    if not weights.all() or not plays.any():
+        # Less than a week of history shows no rhythm.
+        return [float(1 / weights.sum())] * 7
+    return (plays / weights / plays.sum()).tolist()

@@ -30,12 +30,12 @@ def score_lapses(sessions: DataFrame, cutoff: date, training_months: int = 3) ->
     """
     plays = filled(sessions, "user_id", "start_session_time")
     daily = plays.groupBy("user_id", day_of("start_session_time").alias("day")).count()
-    months_back = F.col("months_back")
-    as_of = daily.withColumn("months_back", F.explode(F.lit(list(range(training_months + 1))))).withColumns(
-        {
-            "ago": F.datediff(F.add_months(F.lit(cutoff), -months_back), "day"),
-            "in_time": F.col("day") < F.add_months(F.lit(cutoff), 1 - months_back),
-        }
+    asked_on = F.add_months(F.lit(cutoff), -F.col("months_back"))
+    answered_on = F.add_months(F.lit(cutoff), 1 - F.col("months_back"))
+    as_of = (
+        daily.withColumn("months_back", F.explode(F.lit(list(range(training_months + 1)))))
+        .withColumn("ago", F.datediff(asked_on, "day"))
+        .withColumn("in_time", F.col("day") < answered_on)
     )
     habits = as_of.groupBy("user_id", "months_back").agg(
         F.expr("sum(count) FILTER (WHERE ago > 0) AS past_listens"),

@@ -28,5 +28,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
         training = weighted.withColumn("features", array_to_vector("features"))
         model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25).fit(training)
     # Rounding removes the noise that the order of floating-point sums leaves in the weights.
-    terms = (round(float(weight), 6) * F.col(name) for name, weight in zip(features, model.coefficients))
+    terms = (
+        round(float(weight), 6) * F.col(name) for name, weight in zip(features, model.coefficients)
+    )
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

@@ -22,9 +22,13 @@ TRAINING_CUTOFF = date(2024, 3, 1)
 FORECAST_CUTOFF = date(2024, 3, 18)
 
 
-def recommend_tracks(spark: SparkSession, archive_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def recommend_tracks(
+    spark: SparkSession, archive_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Ten unplayed tracks for each user who listened before the cutoff."""
-    sessions = ArchiveView.open(spark, archive_dir).sessions("user_id", "start_session_time", "track_id")
+    sessions = ArchiveView.open(spark, archive_dir).sessions(
+        "user_id", "start_session_time", "track_id"
+    )
     return recommend(sessions.where(day_of("start_session_time") < F.lit(cutoff)))
 
 
@@ -34,7 +38,9 @@ def segment_listeners(spark: SparkSession, archive_dir: str) -> DataFrame:
     return taste_segments(view.sessions("session_id", "user_id", "track_id"), track_genres(view))
 
 
-def predict_skips(spark: SparkSession, archive_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_skips(
+    spark: SparkSession, archive_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Each play from the cutoff on, with its predicted and its actual outcome."""
     return score_skips(ArchiveView.open(spark, archive_dir).sessions(), cutoff)
 
@@ -58,5 +64,7 @@ def forecast_daily_listens(
 def suggest_artist_genres(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Up to three likely genres for each played artist that has none."""
     view = ArchiveView.open(spark, archive_dir)
-    listeners = artist_listeners(view.sessions("session_id", "user_id", "track_id"), view["track_artists"])
+    listeners = artist_listeners(
+        view.sessions("session_id", "user_id", "track_id"), view["track_artists"]
+    )
     return suggest_genres(listeners, view["artist_genres"])

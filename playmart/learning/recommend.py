@@ -22,14 +22,20 @@ _OVERALL = -1
 _PAGE_LENGTH = 1024
 
 
-def recommend(sessions: DataFrame, length: int = 10, tastes: int = 64, passes: int = 5) -> DataFrame:
+def recommend(
+    sessions: DataFrame, length: int = 10, tastes: int = 64, passes: int = 5
+) -> DataFrame:
     """For each listener, the best tracks of these sessions that they have not played."""
-    played = materialize(filled(sessions, "user_id", "track_id").select("user_id", "track_id").distinct())
+    played = materialize(
+        filled(sessions, "user_id", "track_id").select("user_id", "track_id").distinct()
+    )
     listeners = co_cluster(played, "user_id", "track_id", tastes, passes)
     charts = materialize(_charts(played, listeners))
 
     # Both have one row per cluster.
-    extents = charts.groupBy("chart").agg(F.min("entry").alias("first"), F.count("*").alias("entries"))
+    extents = charts.groupBy("chart").agg(
+        F.min("entry").alias("first"), F.count("*").alias("entries")
+    )
     sizes = listeners.groupBy("group").agg(F.count("*").alias("members"))
 
     wanted = _wanted_entries(listeners, extents, length)
@@ -49,7 +55,11 @@ def _charts(played: DataFrame, listeners: DataFrame) -> DataFrame:
     """All charts in one numbering. Support is a track's listeners in the cluster plus its reach."""
     reach = F.col("count") / max(listeners.count(), 1)
     overall = played.groupBy("track_id").count().select("track_id", reach.alias("reach"))
-    in_cluster = lookup(played, listeners.drop("degree"), "user_id").groupBy("group", "track_id").count()
+    in_cluster = (
+        lookup(played, listeners.drop("degree"), "user_id")
+        .groupBy("group", "track_id")
+        .count()
+    )
     entries = (
         in_cluster.join(overall, "track_id")
         .selectExpr("group AS chart", "track_id", "count + reach AS support")
@@ -67,7 +77,9 @@ def _wanted_entries(listeners: DataFrame, extents: DataFrame, length: int) -> Da
     # A listener who has played nearly everything has a long range, so it is dealt out in pages.
     pages = (
         ranges.withColumn("last", F.expr("first + least(depth, entries) - 1"))
-        .selectExpr("user_id", "group", "last", f"explode(sequence(first, last, {_PAGE_LENGTH})) AS page")
+        .selectExpr(
+            "user_id", "group", "last", f"explode(sequence(first, last, {_PAGE_LENGTH})) AS page"
+        )
         .repartition("user_id", "page")
     )
     in_page = f"explode(sequence(page, least(page + {_PAGE_LENGTH - 1}, last))) AS entry"

@@ -49,13 +49,18 @@ def _genre_mixes(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("place", "plays"))).alias("places"),
     )
     shares = F.transform("places.plays", lambda plays: plays / F.col("plays"))
-    return per_user.select("user_id", "genres", _sparse_vector(F.col("places.place"), shares).alias("mix"))
+    return per_user.select(
+        "user_id", "genres", _sparse_vector(F.col("places.place"), shares).alias("mix")
+    )
 
 
 def _sparse_vector(indices: Column, values: Column) -> Column:
     """Spark has no function for this, but it reads vectors from JSON, which spares a Python UDF."""
     parts = F.struct(
-        F.lit(0).alias("type"), F.lit(DIMENSIONS).alias("size"), indices.alias("indices"), values.alias("values")
+        F.lit(0).alias("type"),
+        F.lit(DIMENSIONS).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
     as_json = F.to_json(F.struct(parts.alias("vector")))
     return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]

@@ -26,11 +26,23 @@ def suggest_genres(listeners: DataFrame, artist_genres: DataFrame, length: int =
     untagged = lookup(listeners, weights, "artist_id", "left_anti")
     voters = materialize(lookup(untagged, totals, "user_id"))
 
-    tastes = lookup(tagged, artist_genres, "artist_id").groupBy("user_id", "genre_id").agg(F.sum("weight").alias("weight"))
-    votes = lookup(tastes, voters, "user_id").groupBy("artist_id", "genre_id").agg(F.expr("sum(weight / total) AS votes"))
+    tastes = (
+        lookup(tagged, artist_genres, "artist_id")
+        .groupBy("user_id", "genre_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    votes = (
+        lookup(tastes, voters, "user_id")
+        .groupBy("artist_id", "genre_id")
+        .agg(F.expr("sum(weight / total) AS votes"))
+    )
     # Rounding lets ties be settled by name rather than by the order of floating-point sums.
     best = top_per_group(votes, ["artist_id"], [F.round("votes", 6).desc(), "genre_id"], length)
     turnout = voters.groupBy("artist_id").agg(F.count("*").alias("voters"))
     return best.join(turnout, "artist_id").selectExpr(
-        "artist_id", "position", "genre_id AS genre_name", "least(round(votes, 6) / voters, 1D) AS score", "voters"
+        "artist_id",
+        "position",
+        "genre_id AS genre_name",
+        "least(round(votes, 6) / voters, 1D) AS score",
+        "voters",
     )

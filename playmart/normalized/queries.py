@@ -91,7 +91,10 @@ def retry_orphan_sessions(spark: SparkSession, archive_dir: str) -> DataFrame:
     for loaded_at in archive.load_times(*feeds.ALL):
         run_together(
             spark,
-            (partial(store, tables[spec], archive.load(feed_of(spec), loaded_at)) for spec in parents),
+            (
+                partial(store, tables[spec], archive.load(feed_of(spec), loaded_at))
+                for spec in parents
+            ),
         )
         load_or_hold_sessions(tables, archive.load(feeds.SESSIONS, loaded_at), loaded_at)
     held = tables[HELD_SESSIONS].read()

@@ -49,8 +49,10 @@ def _vote(links: DataFrame, labels: DataFrame) -> DataFrame:
     return best.select(nodes, "degree", "group")
 
 
-def _merged_groups(links: DataFrame, one: DataFrame, other: DataFrame, max_groups: int) -> list[int]:
-    """The group into which each group merges, decided on the small table of links between groups."""
+def _merged_groups(
+    links: DataFrame, one: DataFrame, other: DataFrame, max_groups: int
+) -> list[int]:
+    """The group into which each merges, decided on the small table of links between groups."""
     for name, labels in (("a", one), ("b", other)):
         side = labels.columns[0]
         links = lookup(links, labels.select(side, F.col("group").alias(name)), side)

@@ -1,8 +1,8 @@
-"""Declared rules applied to whole tables, since Parquet enforces none."""
+"""The declared rules that concern single rows. Parquet enforces none of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import timestamp_literal
-from playmart.operators.merge import union_all
 from playmart.schemas.spec import RUN_TIME, Field, TableSpec
 
 
@@ -25,7 +24,9 @@ class Rule(NamedTuple):
 def column_rules(spec: TableSpec) -> list[Rule]:
     """The rules that a row can be checked against by itself: required values, then lengths."""
     required = [
-        Rule("required", field.name, F.isnull(field.name)) for field in spec.fields if field.required
+        Rule("required", field.name, F.isnull(field.name))
+        for field in spec.fields
+        if field.required
     ]
     lengths = [
         Rule("max_length", field.name, F.length(field.name) > field.max_length)
@@ -73,53 +74,3 @@ def _default(field: Field, run_at: datetime | None) -> Column:
     if field.default is RUN_TIME:
         return F.localtimestamp() if run_at is None else timestamp_literal(run_at)
     return F.lit(field.default)
-
-
-def key_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Count the rows that break the primary and foreign keys of a set of tables.
-
-    One row per ``table_name``, ``column_name`` and ``rule`` with any ``violations``. A primary key
-    is broken by each row whose key is repeated or partly null, a foreign key by each non-null
-    reference without a parent. Every table is scanned once and nothing is joined: keys and the
-    references to them meet in one aggregation, which frequent values enter already summed.
-    """
-    # The constraints that concern each table's key: its primary key first, then the references.
-    checks = {spec.name: [(spec, spec.key, "primary_key")] for spec in tables}
-    for spec in tables:
-        for field in spec.fields:
-            if field.references in checks:
-                checks[field.references].append((spec, (field.name,), "foreign_key"))
-    slots = range(max(map(len, checks.values())))
-
-    uses = {spec: [] for spec in tables}
-    findings = []
-    for parent, concerned in checks.items():
-        for slot, (spec, columns, rule) in enumerate(concerned):
-            uses[spec].append(f"named_struct('parent', '{parent}', 'slot', {slot}, 'value', {_key_sql(columns)})")
-            findings.append(
-                f"named_struct('table_name', '{spec.name}', 'column_name', '{', '.join(columns)}', "
-                f"'rule', '{rule}', 'violations', if(parent = '{parent}', broken_{slot}, 0))"
-            )
-
-    per_value = (
-        union_all(
-            rows.selectExpr(f"inline(array({', '.join(uses[spec])}))") for spec, rows in tables.items()
-        )
-        .groupBy("parent", "value")
-        .agg(*(F.expr(f"count_if(slot = {slot}) AS uses_{slot}") for slot in slots))
-    )
-    not_unique, no_parent = "value IS NULL OR uses_0 > 1", "value IS NOT NULL AND uses_0 = 0"
-    per_parent = per_value.groupBy("parent").agg(
-        *(
-            F.expr(f"sum(if({no_parent if slot else not_unique}, uses_{slot}, 0)) AS broken_{slot}")
-            for slot in slots
-        )
-    )
-    return per_parent.selectExpr(f"inline(array({', '.join(findings)}))").where("violations > 0")
-
-
-def _key_sql(columns: Sequence[str]) -> str:
-    """A key of any types as one unambiguous text, or null if a part of it is null."""
-    *leading, last = (f"string({name})" for name in columns)
-    parts = [f"octet_length({text}) || ':' || {text}" for text in leading]
-    return " || ".join([*parts, last])

@@ -57,7 +57,9 @@ def merge_history(
         .where(stored | F.isnull("_since") | (F.col("valid_from") > F.col("_since")))
         .drop("_since")
     )
-    return history.where("NOT is_current").unionByName(versions_of(relevant, key, tracked, open_end))
+    return history.where("NOT is_current").unionByName(
+        versions_of(relevant, key, tracked, open_end)
+    )
 
 
 def join_as_of(events: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:

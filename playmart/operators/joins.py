@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import salt
+
 SALTS = 8
 
 
@@ -30,15 +32,15 @@ def lookup(
     shuffle of their own, which adaptive execution needs in order to split whatever is still too
     large: it cannot when one side comes straight from an aggregation on the join key.
 
-    The salt is a hash of the whole row, so that retried tasks deal alike. Select the needed
-    columns first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The salt reads all columns of ``rows``, so select the needed ones first, with one that tells
+    the rows apart. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    dealt = rows.withColumn("_salt", salt(rows, salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

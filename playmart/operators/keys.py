@@ -48,7 +48,9 @@ def number_in_order(
             {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    sizes = placed.groupBy("_block").agg(F.count("*").alias("count"), F.min("_place").alias("_first"))
+    sizes = placed.groupBy("_block").agg(
+        F.count("*").alias("count"), F.min("_place").alias("_first")
+    )
     return (
         placed.join(_offsets(sizes), "_block")
         .withColumn(name, F.col("_offset") + (F.col("_place") - F.col("_first")) + (after + 1))

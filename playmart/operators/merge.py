@@ -56,7 +56,11 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def upsert_tracked(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], tracked: Sequence[str], run_at: datetime
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    run_at: datetime,
 ) -> DataFrame:
     """An upsert that keeps two further columns of ``stored`` up to date.
 

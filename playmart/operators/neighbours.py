@@ -32,9 +32,13 @@ def nearest_sets(
     """
     memberships = materialize(memberships)
     holders = memberships.groupBy("element").count()
-    common = materialize(holders.where(F.col("count") > rare_limit).select("element", F.lit(True).alias("is_common")))
+    common = materialize(
+        holders.where(F.col("count") > rare_limit).select("element", F.lit(True).alias("is_common"))
+    )
     marked = lookup(memberships, common, "element", "left")
-    owners = materialize(number_in_order(_describe(marked).where(F.col("size") >= min_shared), "id", ["owner"]))
+    owners = materialize(
+        number_in_order(_describe(marked).where(F.col("size") >= min_shared), "id", ["owner"])
+    )
     entries = lookup(marked, owners.select("owner", "id"), "owner")
 
     pairs = _rare_overlaps(entries.where("is_common IS NULL"))
@@ -42,14 +46,20 @@ def nearest_sets(
         common_entries = materialize(entries.where("is_common").select("id", "element"))
         pairs = _add_common_overlaps(materialize(pairs), common_entries, owners, limit, min_shared)
     best = _describe_sides(_best(pairs, owners, limit, min_shared), owners, "owner")
-    return best.selectExpr("owner_a AS owner", "position", "owner_b AS neighbour", "shared", "similarity")
+    return best.selectExpr(
+        "owner_a AS owner", "position", "owner_b AS neighbour", "shared", "similarity"
+    )
 
 
 def _describe(marked: DataFrame) -> DataFrame:
     """Each set's size, its number of common elements and a 128-bit fingerprint of those."""
-    halves = (F.bit_xor(F.when(F.col("is_common"), F.xxhash64(F.lit(half), "element"))) for half in (1, 2))
+    halves = (
+        F.bit_xor(F.when(F.col("is_common"), F.xxhash64(F.lit(half), "element"))) for half in (1, 2)
+    )
     return marked.groupBy("owner").agg(
-        F.count("*").alias("size"), F.count("is_common").alias("common"), F.array(*halves).alias("fingerprint")
+        F.count("*").alias("size"),
+        F.count("is_common").alias("common"),
+        F.array(*halves).alias("fingerprint"),
     )
 
 
@@ -107,10 +117,16 @@ def _add_common_overlaps(
     )
 
     # Each common element of the side that has fewer is looked for in the other side.
-    probes = candidates.selectExpr("a", "b", "if(a_has_fewer, a, b) AS id", "if(a_has_fewer, b, a) AS other")
+    probes = candidates.selectExpr(
+        "a", "b", "if(a_has_fewer, a, b) AS id", "if(a_has_fewer, b, a) AS other"
+    )
     hits = lookup(probes, common_entries, "id")
-    hits = hits.join(common_entries.withColumnRenamed("id", "other"), ["other", "element"], "left_semi")
-    counts = candidates.select("a", "b", "shared").unionByName(hits.selectExpr("a", "b", "1L AS shared"))
+    hits = hits.join(
+        common_entries.withColumnRenamed("id", "other"), ["other", "element"], "left_semi"
+    )
+    counts = candidates.select("a", "b", "shared").unionByName(
+        hits.selectExpr("a", "b", "1L AS shared")
+    )
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 

@@ -98,4 +98,6 @@ def _needed(threshold: Fraction) -> Column:
 
 def _ceil(factor: Fraction, size: Column) -> Column:
     """``factor * size`` rounded up, free of floating-point error."""
-    return F.call_function("div", size * factor.numerator + (factor.denominator - 1), F.lit(factor.denominator))
+    return F.call_function(
+        "div", size * factor.numerator + (factor.denominator - 1), F.lit(factor.denominator)
+    )

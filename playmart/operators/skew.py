@@ -1,10 +1,10 @@
-"""Letting only the few very frequent keys pay for a method that can split them."""
+"""Spreading the rows of very frequent keys over several tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with no more rows than this is never worth splitting.
@@ -17,6 +17,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt(rows: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` for each row, by which the rows of one key can be dealt out.
+
+    It is a hash of the row, so that a retried task deals alike. Floating-point sums and sketches
+    are left out, since their bits may depend on the order in which their parts came.
+    """
+    stable = (name for name, kind in rows.dtypes if kind not in ("float", "double", "binary"))
+    return F.pmod(F.xxhash64(*stable), F.lit(salts)).cast("int")
+
+
 def by_frequency(
     rows: DataFrame, key: str, usual: Method, hot: Method, like: DataFrame | None = None
 ) -> DataFrame:

@@ -36,15 +36,18 @@ _FAULT = ["file_name", "record_no", "reason", "column_name"]
 
 @contextmanager
 def read_inbox(spark: SparkSession, inbox_dir: str) -> Iterator[DataFrame]:
-    """The records of the files in an inbox, which has a subfolder named after each feed it holds."""
-    folders = [child for child in SharedPath(spark, inbox_dir).children() if child.name in feeds.BY_NAME]
+    """The records of the files in an inbox, whose subfolders are named after their feeds."""
+    folders = [
+        child for child in SharedPath(spark, inbox_dir).children() if child.name in feeds.BY_NAME
+    ]
     if not folders:
         raise FileNotFoundError(f"{inbox_dir} has none of the folders {', '.join(feeds.BY_NAME)}")
     with ExitStack() as stack:
-        yield union_all(
-            stack.enter_context(read_records(spark, str(folder))).withColumn("feed", F.lit(folder.name))
-            for folder in folders
-        )
+        parts = []
+        for folder in folders:
+            records = stack.enter_context(read_records(spark, str(folder)))
+            parts.append(records.withColumn("feed", F.lit(folder.name)))
+        yield union_all(parts)
 
 
 def load_inbox(
@@ -65,7 +68,9 @@ def load_inbox(
     log = tables[REFUSED_FILES]
     latest = upsert(log.read(), files.select(*REFUSED_FILES.columns), REFUSED_FILES.key)
     log.replace(filled(latest, "reason"))
-    return files.select("feed", "file_name", "records", F.isnull("reason").alias("accepted"), "inserted")
+    return files.select(
+        "feed", "file_name", "records", F.isnull("reason").alias("accepted"), "inserted"
+    )
 
 
 def _load_files(
@@ -97,9 +102,14 @@ def _first_faults(feed: TableSpec, parsed: DataFrame, staged: DataFrame) -> Data
         .withColumns({"reason": F.lit("repeated_id"), "column_name": F.lit(key)})
     )
     faults = union_all(
-        filled(found, "reason").select(*_FAULT) for found in (parsed, with_verdict(staged, rules), repeats)
+        filled(found, "reason").select(*_FAULT)
+        for found in (parsed, with_verdict(staged, rules), repeats)
+    )
+    return (
+        faults.groupBy("file_name")
+        .agg(F.min(F.struct(*_FAULT)).alias("first"))
+        .select("first.*")
     )
-    return faults.groupBy("file_name").agg(F.min(F.struct(*_FAULT)).alias("first")).select("first.*")
 
 
 def _new_ids_per_file(tables: TableFolder, feed: TableSpec, accepted: DataFrame) -> DataFrame:
@@ -108,4 +118,8 @@ def _new_ids_per_file(tables: TableFolder, feed: TableSpec, accepted: DataFrame)
     stored = tables[MAIN_TABLE[feed]].read()
     as_stored = F.col(key).cast(stored.schema[key].dataType).alias(key)
     firsts = accepted.groupBy(as_stored).agg(F.min("file_name").alias("file_name"))
-    return absent_from(stored, firsts, [key]).groupBy("file_name").agg(F.count("*").alias("inserted"))
+    return (
+        absent_from(stored, firsts, [key])
+        .groupBy("file_name")
+        .agg(F.count("*").alias("inserted"))
+    )

@@ -41,7 +41,9 @@ def csv_rejects(spark: SparkSession, archive_dir: str) -> DataFrame:
     now = datetime.now()
 
     def rejects(feed: TableSpec) -> DataFrame:
-        quarantine(tables, feed, parse_records(records.where(F.col("feed") == feed.name), feed), now)
+        quarantine(
+            tables, feed, parse_records(records.where(F.col("feed") == feed.name), feed), now
+        )
         return tables[feeds.quarantine_of(feed)].read().withColumn("feed", F.lit(feed.name))
 
     found = union_all(run_together(spark, (partial(rejects, feed) for feed in feeds.ALL)))
@@ -66,7 +68,7 @@ def publish_reports(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def unmatched_references(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Build the warehouse from the archive and count, per foreign key, the rows without a parent."""
+    """Build the warehouse and count, per foreign key, the rows without a parent."""
     tables = TableFolder.scratch(spark)
     backfill(Archive(spark, archive_dir), tables)
     source = tables.read_all(normalized.ALL)

@@ -1,4 +1,4 @@
-"""The staging rules, checked over whole feeds. Each check takes a feed's rows with ``loaded_at``."""
+"""The staging rules, checked over whole feeds whose rows carry their ``loaded_at``."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ def broken_keys(rows: DataFrame, feed: TableSpec) -> DataFrame:
 def early_references(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """The values of ``column`` that were used before their parent came, if it ever did."""
     uses = filled(rows, column).groupBy(F.col(column).alias("value"), "loaded_at").count()
-    arrivals = parents.groupBy(F.col(key).alias("value")).agg(F.min("loaded_at").alias("parent_loaded_at"))
+    arrivals = parents.groupBy(F.col(key).alias("value")).agg(
+        F.min("loaded_at").alias("parent_loaded_at")
+    )
     return (
         uses.join(arrivals, "value", "left")
         .where("parent_loaded_at IS NULL OR parent_loaded_at > loaded_at")

@@ -29,7 +29,7 @@ def months_per_load(sessions: DataFrame) -> DataFrame:
 
 
 def release_date_forms(catalog: DataFrame) -> DataFrame:
-    """How many catalog rows and albums have each form of release date. Only two forms are usable."""
+    """How many catalog rows and albums have each form of release date. Only two are usable."""
     text = F.col("release_date_y")
     usable = release_date(text).isNotNull()
     form = (

@@ -15,7 +15,9 @@ from playmart.sources.archive import TABLE_NAMES, Archive
 from playmart.views import ArchiveView
 
 
-def _for_each_feed(archive: Archive, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
+def _for_each_feed(
+    archive: Archive, check: Callable[[DataFrame, TableSpec], DataFrame]
+) -> DataFrame:
     return union_all(
         check(archive.feed(feed), feed).select(F.lit(name).alias("table_name"), "*")
         for feed, name in TABLE_NAMES.items()
@@ -39,7 +41,9 @@ def check_foreign_key(spark: SparkSession, archive_dir: str) -> DataFrame:
         for field in feed.fields:
             if field.references is not None:
                 parent = feeds.BY_NAME[field.references]
-                early = checks.early_references(archive.feed(feed), field.name, archive.feed(parent), *parent.key)
+                early = checks.early_references(
+                    archive.feed(feed), field.name, archive.feed(parent), *parent.key
+                )
                 place = (F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"))
                 findings.append(early.select(*place, "*"))
     return union_all(findings)
@@ -64,7 +68,7 @@ def late_arrivals(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def release_date_quality(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The forms in which album release dates are delivered, which explains tracks without an age."""
+    """The forms in which release dates are delivered, which explain tracks without an age."""
     return profiles.release_date_forms(Archive(spark, archive_dir).feed(feeds.CATALOG))
 
 
@@ -74,7 +78,7 @@ def user_attribute_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The devices, genres and countries that reports split because they are spelled several ways."""
+    """The devices, genres and countries that reports split because their spellings vary."""
     view = ArchiveView.open(spark, archive_dir)
     names = (
         view.sessions("device").selectExpr("'device' AS kind", "device AS name"),

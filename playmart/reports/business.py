@@ -21,7 +21,11 @@ Tables = Mapping[str, DataFrame]
 def daily_sessions(tables: Tables) -> DataFrame:
     """Sessions per track and day. A null track and a null day are groups like any other."""
     day = day_of("start_session_time").alias("listen_date")
-    return tables["listening_sessions"].groupBy("track_id", day).agg(F.count("*").alias("listen_count"))
+    return (
+        tables["listening_sessions"]
+        .groupBy("track_id", day)
+        .agg(F.count("*").alias("listen_count"))
+    )
 
 
 def daily_engagement(tables: Tables) -> DataFrame:
@@ -71,7 +75,9 @@ def genre_time_by_album_artist(tables: Tables) -> DataFrame:
 
 def engaged_tracks(tables: Tables) -> DataFrame:
     """One row with the number of tracks that have any engagement: a sanity figure."""
-    return tables["fact_track_engagement"].agg(F.count_distinct("track_id").alias("unique_tracks_count"))
+    return tables["fact_track_engagement"].agg(
+        F.count_distinct("track_id").alias("unique_tracks_count")
+    )
 
 
 def _summed(rows: DataFrame, *by: str) -> DataFrame:

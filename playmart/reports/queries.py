@@ -59,5 +59,5 @@ def reconcile_genre_time(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def genre_report_coverage(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """How much listening the warehouse's genre report shows, and at which link it loses the rest."""
+    """How much listening the warehouse's genre report shows, and where it loses the rest."""
     return reconciliation.genre_report_coverage(ArchiveView.open(spark, archive_dir))

@@ -42,7 +42,9 @@ def device_usage_gaps(tables: Tables) -> DataFrame:
         "session_id", "device", "start_session_time", "user_id", "location_id"
     )
     sessions = flag_known(sessions, "user_id", tables["users"].select("user_id"), "has_user")
-    sessions = flag_known(sessions, "location_id", tables["locations"].select("location_id"), "has_location")
+    sessions = flag_known(
+        sessions, "location_id", tables["locations"].select("location_id"), "has_location"
+    )
     fates = {
         "no_time": F.isnull("start_session_time"),
         "no_device": F.isnull("device"),
@@ -74,7 +76,9 @@ def genre_report_coverage(tables: Tables) -> DataFrame:
     per_track = tables["fact_listens"].groupBy("track_id").agg(
         F.count("*").alias("listens"), F.sum("listen_duration").alias("total_duration")
     )
-    tracks = per_track.join(tables["tracks"].selectExpr("track_id", "true AS known"), "track_id", "left")
+    tracks = per_track.join(
+        tables["tracks"].selectExpr("track_id", "true AS known"), "track_id", "left"
+    )
     tracks = tracks.join(tables["dim_track"].select("track_id", "album_id"), "track_id", "left")
     tracks = lookup(tracks, tables["dim_album"].select("album_id", "artist_id"), "album_id", "left")
     tagged = tables["bridge_artist_genre"].select("artist_id").distinct()

@@ -23,7 +23,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "playmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "playmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session tuned for the jobs. The master and cluster sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

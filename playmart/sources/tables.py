@@ -1,4 +1,4 @@
-"""Stored Parquet tables whose writes count wholly or not at all; see ``playmart.sources.writes``."""
+"""Stored Parquet tables whose writes count wholly or not at all; see the ``writes`` module."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import conform
+from playmart.operators.skew import salt
 from playmart.schemas.spec import TableSpec
 from playmart.sources import writes
 from playmart.sources.files import SharedPath
@@ -16,6 +17,7 @@ from playmart.sources.scratch import scratch_folder
 from playmart.sources.writes import PARTITION_COLUMN, Write, Writes
 
 _SCHEMA_FILE = "_schema"
+_WRITERS_PER_PARTITION = 16
 
 
 class Table:
@@ -63,13 +65,15 @@ class Table:
         return count
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
-        """Make these rows, which may derive from the table, the whole table. Returns their number."""
+        """Make these rows the whole table, even if they derive from it. Returns their number."""
         folder = self._writes.next_folder(writes.REPLACE, tag)
         count = self._write(conform(rows, self.spec), folder)
         self._commit(folder)
         return count
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str = "") -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[int], tag: str = ""
+    ) -> None:
         """Make these rows the whole content of the given partitions, in which they must belong."""
         if not partitions:
             return
@@ -108,9 +112,11 @@ class Table:
     def _write(self, rows: DataFrame, folder: SharedPath) -> int:
         written, layout = Observation(), None
         if self.spec.partition_by is not None:
-            # Rebalancing gives each partition few, well-sized files and splits the large ones.
+            # Rebalancing gives each partition a few files, and more where they would be too large.
             layout = PARTITION_COLUMN
-            rows = rows.withColumn(layout, F.expr(self.spec.partition_by)).hint("rebalance", layout)
+            placed = rows.withColumn(layout, F.expr(self.spec.partition_by))
+            dealt = placed.withColumn("_salt", salt(rows, _WRITERS_PER_PARTITION))
+            rows = dealt.hint("rebalance", layout, "_salt").drop("_salt")
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(str(folder), partitionBy=layout)
         return written.get["rows"]

@@ -37,7 +37,9 @@ def follow(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(rows, f"{query_id}-{batch_id}")
 
-    arrivals = spark.readStream.schema(archived_ddl(feed)).parquet(arrivals_dir, recursiveFileLookup=True)
+    # By default the source would skip files that are a week older than the newest.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    arrivals = reader.schema(archived_ddl(feed)).parquet(arrivals_dir)
     writer = arrivals.writeStream.foreachBatch(tagged)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{tables.path}/_streams/{feed.name}")

@@ -22,16 +22,23 @@ KEYLESS_SESSIONS = TableSpec("keyless_sessions", (*feeds.SESSIONS.fields[1:], fe
 
 
 def follow_sessions(
-    tables: TableFolder, arrivals_dir: str, summaries: Sequence[Summary] = (), every: str | None = None
+    tables: TableFolder,
+    arrivals_dir: str,
+    summaries: Sequence[Summary] = (),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start loading arriving sessions into ``listening_sessions`` and updating the summaries.
 
     A resent id is ignored however late it comes. Rows without an id go to ``keyless_sessions``.
     """
-    return follow(tables, feeds.SESSIONS, arrivals_dir, partial(apply_sessions, tables, summaries), every)
+    return follow(
+        tables, feeds.SESSIONS, arrivals_dir, partial(apply_sessions, tables, summaries), every
+    )
 
 
-def apply_sessions(tables: TableFolder, summaries: Sequence[Summary], rows: DataFrame, tag: str) -> None:
+def apply_sessions(
+    tables: TableFolder, summaries: Sequence[Summary], rows: DataFrame, tag: str
+) -> None:
     """Apply one micro-batch to each table that does not have it yet."""
     sessions, keyless = tables[SESSIONS], tables[KEYLESS_SESSIONS]
     appends = {

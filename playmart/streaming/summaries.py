@@ -57,7 +57,11 @@ DEVICE_USAGE = TableSpec(
 
 GENRE_TIME = TableSpec(
     "live_genre_time",
-    (Field("listen_date", "date"), Field("genre_name", "string"), Field("total_duration", "bigint")),
+    (
+        Field("listen_date", "date"),
+        Field("genre_name", "string"),
+        Field("total_duration", "bigint"),
+    ),
     key=("listen_date", "genre_name"),
     partition_by=month_key_sql("listen_date"),
 )

@@ -18,7 +18,9 @@ from playmart.streaming.arrivals import follow
 USER_HISTORY = TableSpec("live_user_history", USER_VERSION, key=("user_id", "valid_from"))
 
 
-def follow_users(tables: TableFolder, arrivals_dir: str, every: str | None = None) -> StreamingQuery:
+def follow_users(
+    tables: TableFolder, arrivals_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Start merging arriving user exports into ``live_user_history``."""
     return follow(tables, feeds.USERS, arrivals_dir, partial(apply_users, tables), every)
 

@@ -71,7 +71,9 @@ def refresh_engagement(
     with materialized(track_ages(source)) as ages:
         months = table.partitions_of(placed) if full else _stale_months(table.read(), placed, ages)
         covered = lookup(placed.where(F.expr(BY_MONTH).isin(months)), ages, "track_id")
-        incoming = measure_engagement(lookup(covered, devices, "device"), key, F.max(AGE).alias(AGE))
+        incoming = measure_engagement(
+            lookup(covered, devices, "device"), key, F.max(AGE).alias(AGE)
+        )
         merged = upsert_tracked(table.read(months), incoming, key, MEASURES, run_at)
         table.replace_partitions(merged, months)
 
@@ -79,14 +81,20 @@ def refresh_engagement(
 def _stale_months(stored: DataFrame, placed: DataFrame, ages: DataFrame) -> list[int]:
     """The months in which some track's number of listens or age is not the stored one."""
     month = F.expr(BY_MONTH).alias("month")
-    due = lookup(placed.groupBy("track_id", month).agg(F.count("*").alias("listens")), ages, "track_id")
+    due = lookup(
+        placed.groupBy("track_id", month).agg(F.count("*").alias("listens")), ages, "track_id"
+    )
     held = stored.select("track_id", month, (-F.col("total_listens")).alias("listens"), AGE)
-    balances = due.unionByName(held).groupBy("track_id", "month", AGE).agg(F.sum("listens").alias("left"))
+    balances = (
+        due.unionByName(held)
+        .groupBy("track_id", "month", AGE)
+        .agg(F.sum("listens").alias("left"))
+    )
     return [row.month for row in balances.where("left != 0").select("month").distinct().collect()]
 
 
 def refresh_summary(warehouse: TableFolder, run_at: datetime) -> DataFrame:
-    """One row: how many rows the latest refresh, at ``run_at``, inserted, updated and left alone."""
+    """How many rows the latest refresh, at ``run_at``, inserted, updated and left alone."""
     touched = F.col("updated_at") == timestamp_literal(run_at)
     stored = warehouse[FACT_TRACK_ENGAGEMENT].read()
     return stored.agg(

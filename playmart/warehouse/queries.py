@@ -11,8 +11,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.constraints import key_violations
 from playmart.operators.history import join_as_of
+from playmart.operators.integrity import key_violations
 from playmart.operators.joins import lookup
 from playmart.operators.keys import assign_keys, last_key
 from playmart.operators.merge import absent_from, union_all
@@ -27,7 +27,11 @@ from playmart.sources.tables import TableFolder
 from playmart.views import ArchiveView
 from playmart.warehouse.dimensions import refresh_devices, refresh_dimension, refresh_users
 from playmart.warehouse.engagement import refresh_engagement, refresh_summary
-from playmart.warehouse.listens import ANONYMOUS_LISTENS, refresh_listens, refresh_listens_by_content
+from playmart.warehouse.listens import (
+    LISTENS_BY_CONTENT,
+    refresh_listens,
+    refresh_listens_by_content,
+)
 from playmart.warehouse.replay import source_states
 
 SESSION_KEYS = TableSpec(
@@ -86,7 +90,9 @@ def bridge_artist_genre(spark: SparkSession, archive_dir: str) -> DataFrame:
     for _, source in source_states(Archive(spark, archive_dir), feeds.CATALOG):
         run_together(spark, (partial(refresh_dimension, warehouse, end, source) for end in ends))
         refresh_dimension(warehouse, bridge, source)
-    if broken := key_violations({spec: warehouse[spec].read() for spec in (bridge, *ends)}).collect():
+    if broken := key_violations(
+        {spec: warehouse[spec].read() for spec in (bridge, *ends)}
+    ).collect():
         raise ValueError(f"the bridge and its dimensions break their keys: {broken}")
     return warehouse[bridge].read()
 
@@ -120,13 +126,15 @@ def fact_listens_incremental(spark: SparkSession, archive_dir: str) -> DataFrame
     archive, warehouse = Archive(spark, archive_dir), TableFolder.scratch(spark)
     for run_at, source in source_states(archive, feeds.SESSIONS, feeds.USERS, feeds.LOCATIONS):
         refresh_listens_by_content(warehouse, source, run_at)
-    return _spelled_out(warehouse, ANONYMOUS_LISTENS, "run_at")
+    return _spelled_out(warehouse, LISTENS_BY_CONTENT, "run_at")
 
 
 def _spelled_out(warehouse: TableFolder, fact: TableSpec, *leading: str) -> DataFrame:
     """Stored facts with the user version and the device that their keys stand for."""
     users = warehouse[schema.DIM_USER].read()
-    versions = users.selectExpr("surrogate_id AS user_sk", "user_id", "valid_from AS user_valid_from")
+    versions = users.selectExpr(
+        "surrogate_id AS user_sk", "user_id", "valid_from AS user_valid_from"
+    )
     facts = lookup(warehouse[fact].read(), versions, "user_sk")
     return lookup(facts, warehouse[schema.DIM_DEVICE].read(), "device_id").select(
         *leading,
@@ -183,7 +191,9 @@ def surrogate_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
         stored = table.read()
         delivered = filled(load, "session_id").select("session_id").distinct()
         new = absent_from(stored, delivered, ["session_id"])
-        table.append(assign_keys(new, "listen_id", ["session_id"], last_key(stored, "listen_id")), run_at)
+        table.append(
+            assign_keys(new, "listen_id", ["session_id"], last_key(stored, "listen_id")), run_at
+        )
     return table.read()
 
 

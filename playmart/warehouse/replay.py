@@ -26,7 +26,9 @@ def source_states(archive: Archive, *of: TableSpec) -> Iterator[tuple[datetime,
     return ((time, _entities_at(archive, time)) for time in times)
 
 
-def source_states_at(archive: Archive, times: Iterable[datetime]) -> Iterator[tuple[datetime, Source]]:
+def source_states_at(
+    archive: Archive, times: Iterable[datetime]
+) -> Iterator[tuple[datetime, Source]]:
     """Each of the times with the source tables of that moment.
 
     Sessions are made unique once for all states, which are readable until the iteration ends.

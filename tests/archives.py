@@ -19,22 +19,51 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-INBOX_COLUMNS = {"file_name": "string", "feed": "string", "record_no": "bigint", "csv_text": "string"}
+INBOX_COLUMNS = {
+    "file_name": "string",
+    "feed": "string",
+    "record_no": "bigint",
+    "csv_text": "string",
+}
 
 # The second load falls into the hour that New York skips in spring.
 LOADS = [datetime(2024, 2, 1, 3), datetime(2024, 3, 10, 2, 30, 0, 500), datetime(2024, 4, 1, 3)]
 # The last two sort differently by UTF-8 bytes and by UTF-16 units.
 TEXTS = [
     *("", " ", "a", "A", "a ", "NULL", 'say "hi", twice', "two\nlines", "old\r\nmac\r", "back\\"),
-    *("#1", "e\N{COMBINING ACUTE ACCENT}", "é", "x" * 100, "x" * 101, "\U0001f3b6" * 100, "～", "\U0001f3b6"),
+    *(
+        "#1",
+        "e\N{COMBINING ACUTE ACCENT}",
+        "é",
+        "x" * 100,
+        "x" * 101,
+        "\U0001f3b6" * 100,
+        "～",
+        "\U0001f3b6",
+    ),
 ]
 RELEASE_DATES = [
     *("2019-06-14", "2024-02-29", "1999", "2025", "1582-10-10", "2005-07", "2023-02-30"),
     *("0000", "0000-01-01", " 2001", "2001\n", "٢٠٠١", "", "soon"),
 ]
-GENRE_LISTS = ["pop", "pop, rock", " jazz,,jazz ", "Pop,\tfolk,\N{NO-BREAK SPACE}ska", "rock,dub", " ", "", ","]
+GENRE_LISTS = [
+    "pop",
+    "pop, rock",
+    " jazz,,jazz ",
+    "Pop,\tfolk,\N{NO-BREAK SPACE}ska",
+    "rock,dub",
+    " ",
+    "",
+    ",",
+]
 DEVICES = ["mobile", "mobile", "tv", "car", "Mobile", "mobile ", "", "web, embedded", "d" * 51]
-BIRTHDATES = [date(2004, 2, 29), date(1994, 3, 1), date(1900, 1, 1), date(2031, 6, 9), date(2024, 3, 1)]
+BIRTHDATES = [
+    date(2004, 2, 29),
+    date(1994, 3, 1),
+    date(1900, 1, 1),
+    date(2031, 6, 9),
+    date(2024, 3, 1),
+]
 DURATIONS = [0, -5, -6, 1, 29, 30, 100, 101, 900, 1800, 3600, 86_400, 400_000]
 MOMENTS = [
     datetime(2023, 12, 31, 23),
@@ -83,7 +112,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         return [*(f"{prefix}{n}" for n in range(count)), f"{prefix.upper()}1", "", prefix * 51]
 
     def moment():
-        offset = timedelta(minutes=15 * random.randrange(9), microseconds=random.choice([0, 0, 0, 1]))
+        offset = timedelta(
+            minutes=15 * random.randrange(9), microseconds=random.choice([0, 0, 0, 1])
+        )
         return some([start + offset for start in MOMENTS])
 
     makers = {
@@ -110,7 +141,12 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
             some([1, 1, 1, 2, 3, 6, -1, 99]),
         ),
     }
-    sizes = {"locations": (6, 0, 8), "users": (14, 20, 20), "catalog": (0, 40, 25), "sessions": (700, 600, 0)}
+    sizes = {
+        "locations": (6, 0, 8),
+        "users": (14, 20, 20),
+        "catalog": (0, 40, 25),
+        "sessions": (700, 600, 0),
+    }
     archive = {"inbox": [("notes.txt", "notes", 2, "not a feed")]}
     for name, make in makers.items():
         rows = [(*make(), load) for load, size in zip(LOADS, sizes[name]) for _ in range(size)]
@@ -121,7 +157,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
             records = ["any,header", *(csv_record(make(3)) for _ in range(number))]
             if number == 7:
                 records += _spoiled_records(feeds.BY_NAME[name])
-            archive["inbox"] += [(f"{name}-{number}.csv", name, *line) for line in enumerate(records, 1)]
+            archive["inbox"] += [
+                (f"{name}-{number}.csv", name, *line) for line in enumerate(records, 1)
+            ]
     return archive
 
 
@@ -130,7 +168,9 @@ def _spoiled_records(feed) -> list[str]:
     misshapen = ["", "," * width, "," * (width - 2), ",".join(feed.columns)]
     typed = [place for place, field in enumerate(feed.fields) if field.type != "string"]
     values = [*SPOILED_FIELDS, "+07", "2024-04-01", "2024-04-01 24:00:00", "2024-03-10 02:30:00.25"]
-    return misshapen + ["," * place + value + "," * (width - place - 1) for place in typed for value in values]
+    return misshapen + [
+        "," * place + value + "," * (width - place - 1) for place in typed for value in values
+    ]
 
 
 ODD_ROWS = odd_rows(seed=7)

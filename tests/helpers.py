@@ -32,7 +32,9 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Sorted by all values, nulls last, and unmoved by floating-point noise."""
 
     def key(row: tuple) -> list:
-        return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]
+        return [
+            (value is None, round(value, 7) if isinstance(value, float) else value) for value in row
+        ]
 
     return sorted(map(tuple, tuples), key=key)
 
@@ -83,7 +85,9 @@ def assert_matches_sql(result: DataFrame, archive_dir: str, statement: str) -> N
     columns, expected = run_sql(archive_dir, statement)
     assert result.dtypes == columns
     close_enough = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
+        )
         for row in expected
     ]
     assert rows(result) == close_enough

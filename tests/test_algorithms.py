@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators import skew
 from playmart.operators.clustering import co_cluster
-from playmart.operators.graph import connected_components, page_rank
+from playmart.operators.components import connected_components
 from playmart.operators.intervals import daily_peaks, starting_beside_another
 from playmart.operators.joins import lookup
 from playmart.operators.neighbours import nearest_sets
+from playmart.operators.pagerank import page_rank
 from playmart.operators.sequences import with_previous
 from playmart.operators.similarity import similar_sets
 from tests.helpers import MANY_TASKS, NO_BROADCASTS, in_order, rows, settings
@@ -24,7 +25,9 @@ from tests.helpers import MANY_TASKS, NO_BROADCASTS, in_order, rows, settings
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     facts = spark.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 10), 9) AS key")
-    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (77, "e")], "key long, v string")
+    table = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (77, "e")], "key long, v string"
+    )
     with settings(spark, NO_BROADCASTS):
         assert rows(lookup(facts, table, "key", how)) == rows(facts.join(table, "key", how))
 
@@ -59,8 +62,12 @@ def test_previous_events_are_found_across_blocks_and_partitions(spark, any_frequ
 def random_intervals(seed, count):
     random, origin = Random(seed), datetime(2024, 3, 8)
     for number in range(count):
-        start = origin + timedelta(minutes=20 * random.randrange(400), days=random.choice([0, 0, 0, 30]))
-        length = timedelta(minutes=random.choices([1, 20, 40, 200, 1440, 9000], [9, 9, 9, 5, 1, 0.4])[0])
+        start = origin + timedelta(
+            minutes=20 * random.randrange(400), days=random.choice([0, 0, 0, 30])
+        )
+        length = timedelta(
+            minutes=random.choices([1, 20, 40, 200, 1440, 9000], [9, 9, 9, 5, 1, 0.4])[0]
+        )
         yield number, random.randrange(6), random.choice("aaabc"), start, start + length
 
 
@@ -97,15 +104,21 @@ def test_intervals_that_start_beside_another(spark, any_frequency, count):
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     edges = [*pairwise(range(300)), *((399, leaf) for leaf in range(300, 399)), (400, 400), (1, 0)]
-    found = connected_components(spark.range(402).toDF("node"), spark.createDataFrame(edges, "a long, b long"))
-    chain, star = [(node, 0, 300) for node in range(300)], [(node, 300, 100) for node in range(300, 400)]
+    found = connected_components(
+        spark.range(402).toDF("node"), spark.createDataFrame(edges, "a long, b long")
+    )
+    chain, star = [(node, 0, 300) for node in range(300)], [
+        (node, 300, 100) for node in range(300, 400)
+    ]
     assert rows(found) == [*chain, *star, (400, 400, 1), (401, 401, 1)]
 
 
 def test_page_rank_with_a_sharded_hub_sources_and_sinks(spark):
     random, size = Random(3), 30
     weights = {(0, node): 1 for node in range(2, size)} | {(1, 0): 5}
-    weights |= {(random.randrange(20), random.randrange(2, size)): random.randint(1, 9) for _ in range(60)}
+    weights |= {
+        (random.randrange(20), random.randrange(2, size)): random.randint(1, 9) for _ in range(60)
+    }
     matrix = np.zeros((size, size))
     for edge, weight in weights.items():
         matrix[edge] = weight
@@ -113,15 +126,23 @@ def test_page_rank_with_a_sharded_hub_sources_and_sinks(spark):
     expected = np.full(size, 1 / size)
     for _ in range(7):
         expected = 0.15 / size + 0.85 * expected @ (matrix / matrix.sum(axis=1, keepdims=True))
-    edges = spark.createDataFrame([(*edge, w) for edge, w in weights.items()], "source int, target int, weight long")
-    assert [score for _, score in rows(page_rank(edges, 7, shard_edges=4))] == pytest.approx(expected, rel=1e-9)
+    edges = spark.createDataFrame(
+        [(*edge, w) for edge, w in weights.items()], "source int, target int, weight long"
+    )
+    assert [score for _, score in rows(page_rank(edges, 7, shard_edges=4))] == pytest.approx(
+        expected, rel=1e-9
+    )
 
 
 def test_co_clustering_finds_planted_groups_despite_a_hub(spark):
     random = Random(5)
-    links = {(user, (user % 3) * 100 + random.randrange(15)) for user in range(240) for _ in range(12)}
+    links = {
+        (user, (user % 3) * 100 + random.randrange(15)) for user in range(240) for _ in range(12)
+    }
     links |= {(user, 999) for user in range(240)}
-    found = co_cluster(spark.createDataFrame(sorted(links), "user int, item int"), "user", "item", 64, 7)
+    found = co_cluster(
+        spark.createDataFrame(sorted(links), "user int, item int"), "user", "item", 64, 7
+    )
     pairings = {(user % 3, group) for user, group in rows(found, "user", "group")}
     assert len(pairings) == len({group for _, group in pairings}) == 3
 
@@ -130,14 +151,18 @@ def random_sets(seed):
     """Sets of very different sizes over elements of very different frequency, with near copies."""
     random, sets = Random(seed), {}
     for number in range(90):
-        drawn = random.choices(range(60), [1 / (rank + 1) for rank in range(60)], k=random.choice([1, 3, 6, 30]))
+        drawn = random.choices(
+            range(60), [1 / (rank + 1) for rank in range(60)], k=random.choice([1, 3, 6, 30])
+        )
         copied = sets[f"s{number - 1}"] if number % 4 == 3 else set()
         sets[f"s{number}"] = copied | set(drawn[: 2 if copied else None])
     return sets | {"everything": set(range(60))}
 
 
 def memberships(spark, sets):
-    return spark.createDataFrame([(name, e) for name in sets for e in sets[name]], "owner string, element int")
+    return spark.createDataFrame(
+        [(name, e) for name in sets for e in sets[name]], "owner string, element int"
+    )
 
 
 @pytest.mark.parametrize("rare_limit", [0, 6, 25, 1000])
@@ -154,11 +179,19 @@ def test_nearest_sets_do_not_depend_on_which_elements_count_as_rare(spark, rare_
     assert rows(nearest_sets(memberships(spark, sets), 3, 2, rare_limit)) == in_order(expected)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [("1/2", 1), ("1/2", 10), ("1/5", 2), ("9/10", 1)])
+@pytest.mark.parametrize(
+    ("threshold", "min_size"), [("1/2", 1), ("1/2", 10), ("1/5", 2), ("9/10", 1)]
+)
 def test_similar_sets(spark, threshold, min_size):
     sets = random_sets(min_size)
     large = sorted(name for name in sets if len(sets[name]) >= min_size)
-    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2))
-    expected = [(a, b, both, both / either) for a, b, both, either in overlaps if both >= Fraction(threshold) * either]
+    overlaps = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)
+    )
+    expected = [
+        (a, b, both, both / either)
+        for a, b, both, either in overlaps
+        if both >= Fraction(threshold) * either
+    ]
     assert expected
     assert rows(similar_sets(memberships(spark, sets), Fraction(threshold), min_size)) == expected

@@ -45,12 +45,21 @@ def test_lists_lose_only_plain_spaces_and_empty_pieces(spark):
     ],
 )
 def test_values_must_be_spelled_exactly(spark, type_name, accepted, refused):
-    assert_maps(spark, text.parse_as(F.col("t"), type_name), "t string", accepted | dict.fromkeys(refused))
+    assert_maps(
+        spark, text.parse_as(F.col("t"), type_name), "t string", accepted | dict.fromkeys(refused)
+    )
 
 
 def test_means_round_half_away_from_zero(spark):
     just_below_half = (2**31 - 2) * 2**30 + 2**29 - 1
-    cases = {(5, 2): 3, (-5, 2): -3, (7, 3): 2, (-1, 3): 0, (None, 0): None, (just_below_half, 2**30): 2**31 - 2}
+    cases = {
+        (5, 2): 3,
+        (-5, 2): -3,
+        (7, 3): 2,
+        (-1, 3): 0,
+        (None, 0): None,
+        (just_below_half, 2**30): 2**31 - 2,
+    }
     assert_maps(spark, measures.rounded_mean(F.col("s"), F.col("n")), "s long, n long", cases)
 
 
@@ -64,14 +73,28 @@ def test_calendar_parts_ignore_the_session_time_zone(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
     moments = spark.range(1).select(dates.timestamp_literal(skipped_hour).alias("t"))
     parts = moments.select(
-        "t", dates.date_key("t"), dates.week_of("t"), dates.month_of("t"), dates.plus_seconds(F.col("t"), -3600)
+        "t",
+        dates.date_key("t"),
+        dates.week_of("t"),
+        dates.month_of("t"),
+        dates.plus_seconds(F.col("t"), -3600),
+    )
+    expected = (
+        skipped_hour,
+        20240310,
+        date(2024, 3, 4),
+        date(2024, 3, 1),
+        datetime(2024, 3, 10, 1, 30),
     )
-    expected = (skipped_hour, 20240310, date(2024, 3, 4), date(2024, 3, 1), datetime(2024, 3, 10, 1, 30))
     assert tuple(parts.first()) == expected
 
 
 def test_time_slots_count_from_1970_in_both_directions(spark):
-    cases = {datetime(1970, 1, 1, 0, 29, 59): 0, datetime(1970, 1, 2, 0, 30): 49, datetime(1969, 12, 31, 23, 59): -1}
+    cases = {
+        datetime(1970, 1, 1, 0, 29, 59): 0,
+        datetime(1970, 1, 2, 0, 30): 49,
+        datetime(1969, 12, 31, 23, 59): -1,
+    }
     assert_maps(spark, dates.time_slot("t", 30), "t timestamp_ntz", cases)
 
 

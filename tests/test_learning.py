@@ -38,17 +38,25 @@ def table(archive_dir: str, statement: str) -> pd.DataFrame:
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * negatives
+    )
 
 
 def played_pairs(archive_dir: str, comparison: str) -> pd.DataFrame:
     condition = f"track_id IS NOT NULL AND listen_date {comparison} '2024-03-01'"
-    return table(archive_dir, f"SELECT DISTINCT user_id, track_id FROM timed_plays WHERE {condition}")
+    return table(
+        archive_dir, f"SELECT DISTINCT user_id, track_id FROM timed_plays WHERE {condition}"
+    )
 
 
 def test_recommendations_beat_the_most_popular_tracks(spark, history):
-    known, later = played_pairs(history, "<"), set(played_pairs(history, ">=").itertuples(index=False))
-    popular = list(known.groupby("track_id").size().sort_values(ascending=False, kind="stable").index)
+    known, later = played_pairs(history, "<"), set(
+        played_pairs(history, ">=").itertuples(index=False)
+    )
+    popular = list(
+        known.groupby("track_id").size().sort_values(ascending=False, kind="stable").index
+    )
     baseline = {
         (user, track)
         for user, tracks in known.groupby("user_id").track_id.agg(set).items()
@@ -74,7 +82,13 @@ def test_everybody_gets_ten_unplayed_tracks(spark, archives):
 
 
 def test_recommendations_for_loners_and_for_those_who_know_nearly_everything(spark):
-    played = {"all": range(2500), "nearly": range(3, 2500), "loner": [2500], "fan": [0, 1], "twin": [0, 1, 2]}
+    played = {
+        "all": range(2500),
+        "nearly": range(3, 2500),
+        "loner": [2500],
+        "fan": [0, 1],
+        "twin": [0, 1, 2],
+    }
     pairs = [(user, f"t{track}") for user, tracks in played.items() for track in tracks]
     known = pd.DataFrame(pairs, columns=["user_id", "track_id"])
     assert_fills_every_list(recommend(spark.createDataFrame(known)).toPandas(), known)
@@ -116,22 +130,34 @@ def unique_sessions() -> list[tuple]:
     return [(number, *session[1:]) for number, session in enumerate(ODD_ROWS["sessions"])]
 
 
-def test_skip_predictions_cover_all_later_plays_and_never_see_their_durations(spark, unique_sessions, tmp_path):
-    blanked = [(*s[:5], min(s[5], 0), *s[6:]) if is_later(s) and s[5] else s for s in unique_sessions]
+def test_skip_predictions_cover_all_later_plays_and_never_see_their_durations(
+    spark, unique_sessions, tmp_path
+):
+    blanked = [
+        (*s[:5], min(s[5], 0), *s[6:]) if is_later(s) and s[5] else s for s in unique_sessions
+    ]
     real = write_archive(tmp_path / "real", sessions=unique_sessions)
     scored = queries.predict_skips(spark, real)
     outcomes = "SELECT session_id, listen_duration < 30 FROM sessions"
     outcomes += " WHERE listen_date >= '2024-03-01' AND listen_duration >= 0"
-    assert rows(scored, "session_id", "skipped") == run_sql(real, with_shared_relations(outcomes))[1]
+    assert rows(scored, "session_id", "skipped") == run_sql(
+        real, with_shared_relations(outcomes)
+    )[1]
     probabilities = rows(scored.drop("skipped"))
     assert all(0 < probability < 1 for _, probability in probabilities)
     blind = queries.predict_skips(spark, write_archive(tmp_path / "blanked", sessions=blanked))
     assert rows(blind.drop("skipped")) == probabilities
 
 
-def test_lapse_predictions_cover_all_earlier_users_and_never_see_later_plays(spark, unique_sessions, tmp_path):
+def test_lapse_predictions_cover_all_earlier_users_and_never_see_later_plays(
+    spark, unique_sessions, tmp_path
+):
     def stays(session):
-        silent_from = {"u1": datetime(2024, 2, 1), "u2": datetime(2024, 2, 1), "u3": CUTOFF}.get(session[1])
+        silent_from = {
+            "u1": datetime(2024, 2, 1),
+            "u2": datetime(2024, 2, 1),
+            "u3": CUTOFF,
+        }.get(session[1])
         return silent_from is None or session[2] is None or session[2] < silent_from
 
     sessions = list(filter(stays, unique_sessions))
@@ -142,9 +168,13 @@ def test_lapse_predictions_cover_all_earlier_users_and_never_see_later_plays(spa
             NOT bool_or(listen_date BETWEEN '2024-03-01' AND '2024-03-31')
         FROM timed_plays GROUP BY user_id HAVING past > 0
     """
-    assert rows(scored.drop("lapse_probability")) == run_sql(real, with_shared_relations(outcomes))[1]
+    assert rows(scored.drop("lapse_probability")) == run_sql(
+        real, with_shared_relations(outcomes)
+    )[1]
     cut = write_archive(tmp_path / "cut", sessions=[s for s in sessions if not is_later(s)])
-    assert rows(queries.predict_lapsed_listeners(spark, cut).drop("lapsed")) == rows(scored.drop("lapsed"))
+    assert rows(queries.predict_lapsed_listeners(spark, cut).drop("lapsed")) == rows(
+        scored.drop("lapsed")
+    )
 
 
 def daily_counts(archive_dir: str) -> pd.DataFrame:
@@ -157,7 +187,9 @@ def daily_counts(archive_dir: str) -> pd.DataFrame:
 
 def test_the_forecast_beats_a_flat_one(spark, history):
     past = daily_counts(history).loc[lambda days: days.listen_date < queries.FORECAST_CUTOFF]
-    flat = past.groupby("location_id").plays.sum() / (queries.FORECAST_CUTOFF - past.listen_date.min()).days
+    flat = past.groupby("location_id").plays.sum() / (
+        queries.FORECAST_CUTOFF - past.listen_date.min()
+    ).days
     found = queries.forecast_daily_listens(spark, history).toPandas()
     error = ((found.forecast_listens - found.actual_listens) ** 2).sum()
     assert error < ((found.location_id.map(flat) - found.actual_listens) ** 2).sum()
@@ -169,7 +201,9 @@ def test_the_forecast_has_every_day_of_every_known_location(spark, any_archive):
     actual = counts.set_index(["location_id", "listen_date"]).plays
     days = pd.date_range(queries.FORECAST_CUTOFF, periods=14).date
     found = rows(queries.forecast_daily_listens(spark, any_archive))
-    assert [row[:3] for row in found] == [(at, day, actual.get((at, day), 0)) for at in sorted(known) for day in days]
+    assert [row[:3] for row in found] == [
+        (at, day, actual.get((at, day), 0)) for at in sorted(known) for day in days
+    ]
     assert all(0 <= row[3] < np.inf for row in found)
 
 
@@ -196,7 +230,9 @@ def test_communities_hold_each_played_artist_once(spark, any_archive):
     audiences = """SELECT artist_id, count(DISTINCT user_id) AS listeners
         FROM sessions JOIN track_artists USING (track_id) GROUP BY artist_id HAVING listeners > 0"""
     result = analytics.artist_audience_communities(spark, any_archive)
-    assert rows(result, "artist_id", "listeners") == run_sql(any_archive, with_shared_relations(audiences))[1]
+    assert rows(result, "artist_id", "listeners") == run_sql(
+        any_archive, with_shared_relations(audiences)
+    )[1]
     found = result.toPandas()
     members = found.groupby("community_id").artist_id
     assert found.community_id.equals(members.transform("min"))
@@ -213,7 +249,8 @@ def test_communities_agree_with_genres_that_they_never_saw(spark, history):
 
 
 def test_reach_estimates_are_close_and_plays_exact(spark, any_archive):
-    exact = """SELECT track_id, date_trunc('month', listen_date)::DATE AS month, count(*), count(DISTINCT user_id)
+    exact = """SELECT track_id, date_trunc('month', listen_date)::DATE AS month,
+            count(*), count(DISTINCT user_id)
         FROM timed_plays WHERE track_id IS NOT NULL GROUP BY track_id, ROLLUP (month)"""
     _, expected = run_sql(any_archive, with_shared_relations(exact))
     found = rows(analytics.approx_reach_rollup(spark, any_archive))
@@ -225,7 +262,9 @@ def test_duration_quantiles_occur_and_are_close_in_rank(spark, any_archive):
     found = rows(analytics.approx_duration_quantiles(spark, any_archive))
     assert len(found) == 5 * len({device for device, duration in plays if duration is not None})
     for device, percent, count, estimate in found:
-        durations = np.array([duration for on, duration in plays if on == device and duration is not None])
+        durations = np.array(
+            [duration for on, duration in plays if on == device and duration is not None]
+        )
         assert count == len(durations) and estimate in durations
         assert (durations < estimate).sum() <= (percent / 100 + 0.002) * count + 1
         assert (durations <= estimate).sum() >= (percent / 100 - 0.002) * count - 1

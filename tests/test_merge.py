@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import merge
-from playmart.operators.constraints import key_violations
 from playmart.operators.history import OPEN_END, join_as_of, merge_history, versions_of
+from playmart.operators.integrity import key_violations
 from playmart.operators.keys import assign_keys, number_in_order
 from playmart.operators.ranking import first_per_key
 from playmart.schemas.spec import Field, TableSpec
@@ -21,7 +21,9 @@ def pairs(spark):
 
 @pytest.fixture
 def snapshots(spark):
-    return lambda *values: spark.createDataFrame(values, "id int, value string, valid_from timestamp_ntz")
+    return lambda *values: spark.createDataFrame(
+        values, "id int, value string, valid_from timestamp_ntz"
+    )
 
 
 def test_the_first_row_of_a_key_sorts_nulls_last(pairs):
@@ -57,10 +59,14 @@ def test_a_tracked_upsert_counts_only_real_changes(pairs):
 
 def test_updates_skip_rows_whose_condition_is_false_or_null(pairs):
     stored = pairs((1, "a"), (2, "b"), (3, None), (4, "d"))
-    swapped = merge.update_where(stored, F.expr("value < 'b'"), {"id": F.lit(9), "value": F.expr("string(id)")})
+    swapped = merge.update_where(
+        stored, F.expr("value < 'b'"), {"id": F.lit(9), "value": F.expr("string(id)")}
+    )
     assert rows(swapped) == [(2, "b"), (3, None), (4, "d"), (9, "1")]
     source = pairs((1, None), (2, "x"), (3, "x"), (7, "x"))
-    updated = merge.update_from(stored, source, ["id"], {"value": F.col("source.value")}, F.expr("value != 'b'"))
+    updated = merge.update_from(
+        stored, source, ["id"], {"value": F.col("source.value")}, F.expr("value != 'b'")
+    )
     assert rows(updated) == [(1, None), (2, "b"), (3, None), (4, "d")]
 
 
@@ -77,7 +83,11 @@ def test_history_is_the_same_whether_loads_come_singly_together_or_again(snapsho
         (2, "b", DAY[1], DAY[2], False),
         (3, "a", DAY[2], OPEN_END, True),
     ]
-    for batches in ([loads[1], loads[2]], [loads[1] + loads[2]], [loads[1] + loads[2], loads[1], loads[2]]):
+    for batches in (
+        [loads[1], loads[2]],
+        [loads[1] + loads[2]],
+        [loads[1] + loads[2], loads[1], loads[2]],
+    ):
         history = versions_of(snapshots(*loads[0]), "id", ["value"])
         for batch in batches:
             history = merge_history(history, snapshots(*batch), "id", ["value"])
@@ -86,7 +96,14 @@ def test_history_is_the_same_whether_loads_come_singly_together_or_again(snapsho
 
 def test_events_get_the_version_of_their_moment(spark, snapshots):
     history = versions_of(snapshots((1, "a", DAY[1]), (1, "b", DAY[3])), "id", ["value"])
-    moments = [(1, DAY[0]), (1, DAY[1]), (1, DAY[3]), (1, datetime(2040, 1, 1)), (1, None), (2, DAY[2])]
+    moments = [
+        (1, DAY[0]),
+        (1, DAY[1]),
+        (1, DAY[3]),
+        (1, datetime(2040, 1, 1)),
+        (1, None),
+        (2, DAY[2]),
+    ]
     events = spark.createDataFrame(moments, "id int, at timestamp_ntz")
     assert rows(join_as_of(events, history, "id", "at"), "at", "value", "backdated") == [
         (DAY[0], "a", True),
@@ -98,7 +115,9 @@ def test_events_get_the_version_of_their_moment(spark, snapshots):
 
 def test_keys_have_no_gaps_and_do_not_depend_on_the_layout(spark):
     after = 2**40
-    one, other = (rows(assign_keys(spark.range(5000, numPartitions=n), "key", ["id"], after)) for n in (1, 7))
+    one, other = (
+        rows(assign_keys(spark.range(5000, numPartitions=n), "key", ["id"], after)) for n in (1, 7)
+    )
     assert one == other
     assert sorted(key for _, key in one) == list(range(after + 1, after + 5001))
 
@@ -111,7 +130,11 @@ def test_ordered_numbers_continue_across_partitions(spark):
 
 def test_broken_keys_are_counted_per_constraint(spark):
     parents = TableSpec("parents", (Field("id", "int"),), key=("id",))
-    links = TableSpec("links", (Field("parent", "int", references="parents"), Field("tag", "string")), ("parent", "tag"))
+    links = TableSpec(
+        "links",
+        (Field("parent", "int", references="parents"), Field("tag", "string")),
+        ("parent", "tag"),
+    )
     link_rows = [(1, "1a"), (11, "a"), (11, "b"), (2, "x"), (2, "x"), (None, "x"), (2, None)]
     tables = {
         parents: spark.createDataFrame([(1,), (1,), (2,), (None,)], parents.ddl),

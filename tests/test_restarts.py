@@ -16,7 +16,12 @@ from playmart.sources.tables import TableFolder
 from playmart.warehouse import queries
 from playmart.warehouse.dimensions import refresh_devices
 from playmart.warehouse.engagement import refresh_engagement
-from playmart.warehouse.listens import LISTEN_PROGRESS, WAITING_LISTENS, refresh_listens, trusted_progress
+from playmart.warehouse.listens import (
+    LISTEN_PROGRESS,
+    WAITING_LISTENS,
+    refresh_listens,
+    trusted_progress,
+)
 from tests.deliveries import FIRST_DELIVERY, write_delivery
 from tests.helpers import dying_at, rows
 
@@ -25,14 +30,19 @@ JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 15) for month in (1, 2, 3))
 
 def sessions(spark, *plays):
     """Sessions from ``(id, user, start, loaded_at)``, alike in everything else."""
-    full = [(number, user, start, "tv", "t1", 10, 1, loaded_at) for number, user, start, loaded_at in plays]
+    full = [
+        (number, user, start, "tv", "t1", 10, 1, loaded_at)
+        for number, user, start, loaded_at in plays
+    ]
     return spark.createDataFrame(full, archived_ddl(feeds.SESSIONS))
 
 
 def source(spark, users, *plays):
     return {
         "listening_sessions": sessions(spark, *plays),
-        "users": spark.createDataFrame([(*user, None, None, 1) for user in users.items()], normalized.USERS.ddl),
+        "users": spark.createDataFrame(
+            [(*user, None, None, 1) for user in users.items()], normalized.USERS.ddl
+        ),
         "locations": spark.createDataFrame([(1, "Chile")], normalized.LOCATIONS.ddl),
     }
 
@@ -65,14 +75,18 @@ def uninterrupted(spark, after_first_refresh, tmp_path_factory):
     return content(spark, folder)
 
 
-def test_a_refresh_keeps_stored_facts_and_adds_those_that_waited(spark, after_first_refresh, uninterrupted):
+def test_a_refresh_keeps_stored_facts_and_adds_those_that_waited(
+    spark, after_first_refresh, uninterrupted
+):
     (first_fact,) = content(spark, after_first_refresh)["fact_listens"]
     assert uninterrupted["fact_listens"][0] == first_fact
     assert sorted(fact[1] for fact in uninterrupted["fact_listens"]) == ["1", "2", "4"]
     assert [waiting[0] for waiting in uninterrupted["waiting_listens"]] == ["3", "5"]
 
 
-@pytest.mark.parametrize("spec", [DIM_USER, FACT_LISTENS, WAITING_LISTENS, LISTEN_PROGRESS], ids=lambda s: s.name)
+@pytest.mark.parametrize(
+    "spec", [DIM_USER, FACT_LISTENS, WAITING_LISTENS, LISTEN_PROGRESS], ids=lambda s: s.name
+)
 def test_a_refresh_resumes(spark, after_first_refresh, uninterrupted, tmp_path, spec):
     folder = shutil.copytree(after_first_refresh, tmp_path / "tables")
     with dying_at(spec):
@@ -84,25 +98,37 @@ def test_a_refresh_resumes(spark, after_first_refresh, uninterrupted, tmp_path,
 def test_a_backfill_behind_the_last_refresh_is_noticed(spark, after_first_refresh, tmp_path):
     warehouse = TableFolder(spark, shutil.copytree(after_first_refresh, tmp_path / "tables"))
     assert trusted_progress(warehouse, sessions(spark, *EARLY, *LATER)) is not None
-    refresh_listens(warehouse, source(spark, {"u1": "ana"}, *EARLY, (9, "u1", JANUARY, JANUARY)), MARCH)
+    refresh_listens(
+        warehouse, source(spark, {"u1": "ana"}, *EARLY, (9, "u1", JANUARY, JANUARY)), MARCH
+    )
     assert rows(warehouse[FACT_LISTENS].read(), "listen_id", "session_id") == [(1, "1"), (2, "9")]
 
 
 def test_engagement_rewrites_only_stale_months(spark, tables):
     def refresh(*plays):
         played = sessions(spark, *plays)
-        catalog = spark.sql("SELECT 't1' AS track_id, 'al1' AS album_id, DATE '2020-01-01' AS release_date")
+        catalog = spark.sql(
+            "SELECT 't1' AS track_id, 'al1' AS album_id, DATE '2020-01-01' AS release_date"
+        )
         refresh_devices(tables, played)
-        state = {"listening_sessions": played, **dict.fromkeys(("tracks", "track_albums", "albums"), catalog)}
+        state = {
+            "listening_sessions": played,
+            **dict.fromkeys(("tracks", "track_albums", "albums"), catalog),
+        }
         refresh_engagement(tables, state, MARCH)
-        return [tables[FACT_TRACK_ENGAGEMENT].read([month]).inputFiles() for month in (202401, 202402)]
+        return [
+            tables[FACT_TRACK_ENGAGEMENT].read([month]).inputFiles() for month in (202401, 202402)
+        ]
 
     january, february = refresh(*EARLY, *LATER)
     assert refresh(*EARLY, *LATER) == [january, february]
     january_after, february_after = refresh(*EARLY, *LATER, (6, "u1", FEBRUARY, MARCH))
     assert january_after == january and february_after != february
     stored = tables[FACT_TRACK_ENGAGEMENT].read()
-    assert rows(stored, "date_key", "total_listens", "unique_users") == [(20240115, 4, 3), (20240215, 2, 2)]
+    assert rows(stored, "date_key", "total_listens", "unique_users") == [
+        (20240115, 4, 3),
+        (20240215, 2, 2),
+    ]
 
 
 def test_a_delivery_resumes(spark, tables, tmp_path):
@@ -110,8 +136,15 @@ def test_a_delivery_resumes(spark, tables, tmp_path):
     with dying_at(normalized.USERS):
         load_delivery(spark, delivery, tables.path, JANUARY)
     assert tables[normalized.SESSIONS].read().isEmpty()
-    outcome = rows(load_delivery(spark, delivery, tables.path, JANUARY), "table_name", "inserted", "row_count")
-    assert {("locations", 0, 2), ("tracks", 0, 3), ("users", 2, 2), ("listening_sessions", 5, 5)} < set(outcome)
+    outcome = rows(
+        load_delivery(spark, delivery, tables.path, JANUARY), "table_name", "inserted", "row_count"
+    )
+    assert {
+        ("locations", 0, 2),
+        ("tracks", 0, 3),
+        ("users", 2, 2),
+        ("listening_sessions", 5, 5),
+    } < set(outcome)
     assert tables[feeds.staging_of(feeds.USERS)].read().isEmpty()
 
 
@@ -140,7 +173,10 @@ def test_a_correction_can_move_a_session_to_another_month_and_counts_once(spark,
 
 @pytest.mark.parametrize(
     ("query", "key", "run"),
-    [(queries.surrogate_keys, "listen_id", "assigned_at"), (queries.dim_user, "surrogate_id", "valid_from")],
+    [
+        (queries.surrogate_keys, "listen_id", "assigned_at"),
+        (queries.dim_user, "surrogate_id", "valid_from"),
+    ],
 )
 def test_surrogate_keys_have_no_gaps_and_grow_from_run_to_run(spark, archives, query, key, run):
     keys, runs = zip(*rows(query(spark, archives["odd"]), key, run))

@@ -40,7 +40,9 @@ def streamed(spark, view, tmp_path_factory):
     ]
 
     def run():
-        follow_sessions(TableFolder(spark, home / "tables"), str(home / "in"), wanted).awaitTermination()
+        follow_sessions(
+            TableFolder(spark, home / "tables"), str(home / "in"), wanted
+        ).awaitTermination()
 
     let_arrive(home / "in", feeds.SESSIONS, 0)
     run()
@@ -58,7 +60,9 @@ def test_each_session_is_stored_once_and_keyless_rows_are_set_aside(streamed, vi
     stored = streamed[normalized.SESSIONS].read()
     numeric = stored.withColumn("session_id", stored.session_id.cast("bigint"))
     assert rows(numeric, *view.sessions().columns) == rows(view.sessions())
-    assert streamed[KEYLESS_SESSIONS].read().count() == sum(row[0] is None for row in ODD_ROWS["sessions"])
+    assert streamed[KEYLESS_SESSIONS].read().count() == sum(
+        row[0] is None for row in ODD_ROWS["sessions"]
+    )
 
 
 def test_daily_listens(streamed, view):
@@ -90,7 +94,9 @@ def test_engagement(streamed, view):
 
 
 def test_sittings(streamed, view):
-    assert rows(streamed[summaries.SITTINGS].read()) == rows(sittings(view.sessions()), *summaries.SITTINGS.columns)
+    assert rows(streamed[summaries.SITTINGS].read()) == rows(
+        sittings(view.sessions()), *summaries.SITTINGS.columns
+    )
 
 
 @pytest.mark.parametrize("batches", [[[0], [1], [2]], [[0], [1, 2]]])
