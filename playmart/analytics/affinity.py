@@ -18,8 +18,8 @@ from playmart.sources.scratch import materialized
 
 def artist_listeners(sessions: DataFrame, track_artists: DataFrame) -> DataFrame:
     """The distinct pairs of an artist and a user who played any of their tracks."""
-    plays = filled(sessions, "user_id").select("session_id", "user_id", "track_id")
-    return lookup(plays, track_artists, "track_id").select("artist_id", "user_id").distinct()
+    played = filled(sessions, "user_id").select("user_id", "track_id").distinct()
+    return lookup(played, track_artists, "track_id").select("artist_id", "user_id").distinct()
 
 
 def nearest_artists(listeners: DataFrame, length: int = 10, min_shared: int = 2) -> DataFrame:

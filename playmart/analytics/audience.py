@@ -73,13 +73,12 @@ def weekly_cohorts(sessions: DataFrame) -> DataFrame:
 
 def artist_audiences(sessions: DataFrame, track_artists: DataFrame) -> DataFrame:
     """Per artist and month: plays, listeners, new listeners and those kept from last month."""
-    plays = filled(sessions, "start_session_time").select(
-        "session_id", "track_id", "user_id", month_of("start_session_time").alias("month")
-    )
+    month = month_of("start_session_time").alias("month")
+    plays = filled(sessions, "start_session_time").groupBy("track_id", "user_id", month).count()
     visits = (
         lookup(plays, track_artists, "track_id")
         .groupBy("artist_id", "user_id", "month")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     last_visit = F.lag("month").over(Window.partitionBy("artist_id", "user_id").orderBy("month"))
     known = F.isnotnull("user_id")

@@ -21,7 +21,7 @@ def weekly_chart(sessions: DataFrame, locations: DataFrame, length: int = 10) ->
     so no country's tracks are ever ranked in full.
     """
     plays = filled(sessions, "start_session_time", "track_id").select(
-        "location_id", week_of("start_session_time").alias("week_start"), "track_id"
+        "session_id", "location_id", week_of("start_session_time").alias("week_start"), "track_id"
     )
     week = ["country", "week_start"]
     counts = materialize(
@@ -53,6 +53,7 @@ def totals_cube(sessions: DataFrame, locations: DataFrame) -> DataFrame:
     """
     dimensions = ["month", "country", "device"]
     plays = sessions.select(
+        "session_id",
         month_of("start_session_time").alias("month"),
         "location_id",
         "device",

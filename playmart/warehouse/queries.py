@@ -190,10 +190,9 @@ def surrogate_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
     for run_at, load in Archive(spark, archive_dir).loads(feeds.SESSIONS):
         stored = table.read()
         delivered = filled(load, "session_id").select("session_id").distinct()
-        new = absent_from(stored, delivered, ["session_id"])
-        table.append(
-            assign_keys(new, "listen_id", ["session_id"], last_key(stored, "listen_id")), run_at
-        )
+        with materialized(absent_from(stored, delivered, ["session_id"])) as new:
+            keyed = assign_keys(new, "listen_id", ["session_id"], last_key(stored, "listen_id"))
+            table.append(keyed, run_at)
     return table.read()
 
 

@@ -182,7 +182,8 @@ def test_nearest_sets_do_not_depend_on_which_elements_count_as_rare(spark, rare_
 @pytest.mark.parametrize(
     ("threshold", "min_size"), [("1/2", 1), ("1/2", 10), ("1/5", 2), ("9/10", 1)]
 )
-def test_similar_sets(spark, threshold, min_size):
+def test_similar_sets(spark, monkeypatch, threshold, min_size):
+    monkeypatch.setattr(skew, "HOT_ROWS", 15)
     sets = random_sets(min_size)
     large = sorted(name for name in sets if len(sets[name]) >= min_size)
     overlaps = (

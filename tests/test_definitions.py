@@ -1,5 +1,8 @@
 """Every query that has a plain SQL definition returns exactly what it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
+
 import pytest
 
 from playmart.definitions import definition_of
@@ -15,24 +18,49 @@ FREE_COLUMNS = ("surrogate_id", "listen_id", "user_sk")
 
 def check(spark, name, archive_dir):
     result = QUERIES[name](spark, archive_dir).drop(*FREE_COLUMNS)
-    assert_matches_sql(result, archive_dir, definition_of(QUERIES[name]))
+    if name in DEFINED:
+        assert_matches_sql(result, archive_dir, definition_of(QUERIES[name]))
+    else:
+        assert result.isEmpty()
+
+
+def check_together(request, spark, archive_dir):
+    """The outcomes of the selected tests that use the requesting fixture, found side by side."""
+    names = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, archive_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, archives):
+    return check_together(request, spark, archives["sample"])
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, archives):
+    with settings(spark, NO_BROADCASTS), patch.object(skew, "HOT_ROWS", 100):
+        return check_together(request, spark, archives["odd"])
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, archives):
+    return check_together(request, spark, archives["empty"])
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_feeds(spark, archives, name):
-    check(spark, name, archives["sample"])
+def test_on_realistic_feeds(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, archives, monkeypatch, name):
-    monkeypatch.setattr(skew, "HOT_ROWS", 100)
-    with settings(spark, NO_BROADCASTS):
-        check(spark, name, archives["odd"])
+def test_on_odd_rows_with_the_plans_of_large_tables(on_odd, name):
+    on_odd[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_feeds(spark, archives, name):
-    if name in DEFINED:
-        check(spark, name, archives["empty"])
-    else:
-        assert QUERIES[name](spark, archives["empty"]).isEmpty()
+def test_on_empty_feeds(on_empty, name):
+    on_empty[name].result()
