@@ -71,5 +71,6 @@ def audience_communities(
     communities = artists.groupBy("group").agg(
         F.min("artist_id").alias("community_id"), F.count("*").alias("community_size")
     )
+    # There are at most max_communities rows to broadcast.
     named = artists.join(F.broadcast(communities), "group")
     return named.selectExpr("artist_id", "community_id", "community_size", "degree AS listeners")

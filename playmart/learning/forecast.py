@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
@@ -15,6 +15,8 @@ from playmart.sources.scratch import materialize
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 56
 _DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
+# A day counts with at most this multiple of what is usual for its day of the week.
+SPIKE_FACTOR = 2
 
 
 def forecast_listens(sessions: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
@@ -27,8 +29,8 @@ def forecast_listens(sessions: DataFrame, cutoff: date, days: int = 14) -> DataF
     day = day_of("start_session_time").alias("listen_date")
     daily = materialize(plays.groupBy("location_id", day).count())
     past = (
-        daily.withColumn("ago", F.datediff(F.lit(cutoff), "listen_date"))
-        .where("ago > 0")
+        _without_spikes(daily.where(F.col("listen_date") < F.lit(cutoff)))
+        .withColumn("ago", F.datediff(F.lit(cutoff), "listen_date"))
         .withColumn("weighted", F.col("count") * F.pow(F.lit(_DAILY_DECAY), "ago"))
     )
     factors = _weekday_factors(past)
@@ -47,6 +49,16 @@ def forecast_listens(sessions: DataFrame, cutoff: date, days: int = 14) -> DataF
     )
 
 
+def _without_spikes(daily: DataFrame) -> DataFrame:
+    """Scale down the days far above the median of the same weekday in the weeks around them."""
+    weeks_around = Window.partitionBy(F.weekday("listen_date")).orderBy("listen_date")
+    usual = F.percentile_approx("total", 0.5).over(weeks_around.rowsBetween(-4, 4))
+    scale = F.least(SPIKE_FACTOR * usual / F.col("total"), F.lit(1.0)).alias("scale")
+    totals = daily.groupBy("listen_date").agg(F.sum("count").alias("total"))
+    scaled = daily.join(totals.select("listen_date", scale), "listen_date")
+    return scaled.withColumn("count", F.col("count") * F.col("scale"))
+
+
 def _weekday_factors(past: DataFrame) -> list[float]:
     """What turns a sum of weighted plays into the plays on each day of the week from the cutoff."""
     weekdays = past.groupBy(F.expr("pmod(-ago, 7)")).agg(F.sum("weighted"), F.max("ago")).collect()

@@ -32,7 +32,7 @@ def recommend(
     listeners = co_cluster(played, "user_id", "track_id", tastes, passes)
     charts = materialize(_charts(played, listeners))
 
-    # Both have one row per cluster.
+    # Both have one row per cluster, so ``tastes`` bounds what is broadcast.
     extents = charts.groupBy("chart").agg(
         F.min("entry").alias("first"), F.count("*").alias("entries")
     )

@@ -73,5 +73,5 @@ def quarantine_of(feed: TableSpec) -> TableSpec:
     return TableSpec(
         f"quarantine_{feed.name}",
         (LOADED_AT, *ORIGIN, *VERDICT, Field("field_count", "int"), Field("csv_text", "string")),
-        key=("loaded_at", "file_name", "record_no"),
+        key=("file_name", "record_no", "csv_text"),
     )

@@ -32,18 +32,21 @@ def archived_ddl(feed: TableSpec) -> str:
 class Archive:
     """A folder with one Parquet table per feed. Rows that share ``loaded_at`` form one load.
 
-    With ``as_of``, the archive shows only what had been delivered by then.
+    With ``after`` or ``through``, the archive shows only the loads of that period.
     """
 
     spark: SparkSession
     folder: str
-    as_of: datetime | None = None
+    after: datetime | None = None
+    through: datetime | None = None
 
     def feed(self, feed: TableSpec) -> DataFrame:
         rows = self._read(TABLE_NAMES[feed], archived_ddl(feed))
-        if self.as_of is None:
-            return rows
-        return rows.where(F.col("loaded_at") <= timestamp_literal(self.as_of))
+        if self.after is not None:
+            rows = rows.where(F.col("loaded_at") > timestamp_literal(self.after))
+        if self.through is not None:
+            rows = rows.where(F.col("loaded_at") <= timestamp_literal(self.through))
+        return rows
 
     def load(self, feed: TableSpec, loaded_at: datetime) -> DataFrame:
         """The rows of one load."""

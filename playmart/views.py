@@ -6,14 +6,14 @@ lazy plan, so Spark reads only the feeds and columns that the question needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import date_key
-from playmart.normalized.entities import OnConflict, derive, feed_of, first_sessions, user_snapshots
+from playmart.normalized.entities import derive, feed_of, first_sessions, user_snapshots
 from playmart.operators.history import versions_of
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import filled
@@ -24,20 +24,33 @@ from playmart.warehouse.dimensions import NATURALLY_KEYED, calendar_days, dimens
 from playmart.warehouse.engagement import GRAIN, measure_engagement, placed_sessions
 
 
-class ArchiveView(Mapping):
-    """The normalized and warehouse tables of an archive, by name.
+class LazyTables(Mapping):
+    """Tables by name, whose plans are built only when they are asked for."""
+
+    def __init__(self, plans: Mapping[str, Callable[[], DataFrame]]):
+        self._plans = plans
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._plans[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._plans)
+
+    def __len__(self) -> int:
+        return len(self._plans)
+
+
+class ArchiveView(LazyTables):
+    """The normalized and warehouse tables of an archive, in which a key's first delivery wins.
 
     They differ from stored ones in three ways: session ids stay numbers, natural keys stand in for
     surrogate keys, and engagement leaves out the track's age, which ``track_ages`` gives.
-
-    With ``on_conflict="update"``, entities show their latest delivery instead of their first.
-    Sessions are events and always show the first.
     """
 
-    def __init__(self, archive: Archive, on_conflict: OnConflict = "ignore"):
+    def __init__(self, archive: Archive):
         self._archive = archive
-        self._plans = {
-            **{spec.name: partial(self._entities, spec, on_conflict) for spec in normalized.ALL},
+        plans = {
+            **{spec.name: partial(self._entities, spec) for spec in normalized.ALL},
             **{spec.name: partial(dimension_rows, spec, self) for spec in NATURALLY_KEYED},
             "listening_sessions": self.sessions,
             "dim_date": self._days,
@@ -46,26 +59,18 @@ class ArchiveView(Mapping):
             "fact_listens": self._listens,
             "fact_track_engagement": self._engagement,
         }
+        super().__init__(plans)
 
     @classmethod
     def open(cls, spark: SparkSession, archive_dir: str) -> ArchiveView:
         return cls(Archive(spark, archive_dir))
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._plans[name]()
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._plans)
-
-    def __len__(self) -> int:
-        return len(self._plans)
-
     def sessions(self, *columns: str) -> DataFrame:
         """The given columns, or all, of each session. Naming them narrows the scan."""
         return first_sessions(self._archive.feed(feeds.SESSIONS), *columns)
 
-    def _entities(self, spec: TableSpec, on_conflict: OnConflict) -> DataFrame:
-        return derive(spec, self._archive.feed(feed_of(spec)), on_conflict)
+    def _entities(self, spec: TableSpec) -> DataFrame:
+        return derive(spec, self._archive.feed(feed_of(spec)))
 
     def _ids(self, feed: TableSpec) -> DataFrame:
         return self._archive.feed(feed).select(*feed.key).distinct()

@@ -6,11 +6,14 @@ Each function stores its tables in a new scratch folder and returns what it stor
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.functions.dates import timestamp_literal
 from playmart.operators.history import join_as_of
 from playmart.operators.integrity import key_violations
 from playmart.operators.joins import lookup
@@ -53,6 +56,12 @@ def _replay(spark: SparkSession, archive_dir: str, spec: TableSpec, feed: TableS
     return warehouse[spec].read()
 
 
+def _new_sessions(archive: Archive) -> Iterator[DataFrame]:
+    """For each load, the sessions that it was the first to bring."""
+    for run_at, source in source_states(archive, feeds.SESSIONS):
+        yield source["listening_sessions"].where(F.col("loaded_at") == timestamp_literal(run_at))
+
+
 def dim_artist(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each artist with their latest name."""
     return _replay(spark, archive_dir, schema.DIM_ARTIST, feeds.CATALOG)
@@ -80,7 +89,10 @@ def dim_location(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The days on which sessions start, with their calendar parts."""
-    return _replay(spark, archive_dir, schema.DIM_DATE, feeds.SESSIONS)
+    warehouse = TableFolder.scratch(spark)
+    for sessions in _new_sessions(Archive(spark, archive_dir)):
+        refresh_dimension(warehouse, schema.DIM_DATE, {"listening_sessions": sessions})
+    return warehouse[schema.DIM_DATE].read()
 
 
 def bridge_artist_genre(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -100,8 +112,8 @@ def bridge_artist_genre(spark: SparkSession, archive_dir: str) -> DataFrame:
 def dim_device(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The devices seen in sessions, numbered by first load and then by name."""
     warehouse = TableFolder.scratch(spark)
-    for _, source in source_states(Archive(spark, archive_dir), feeds.SESSIONS):
-        refresh_devices(warehouse, source["listening_sessions"])
+    for sessions in _new_sessions(Archive(spark, archive_dir)):
+        refresh_devices(warehouse, sessions)
     return warehouse[schema.DIM_DEVICE].read()
 
 

@@ -1,43 +1,58 @@
-"""The normalized model as it stood at earlier times, for rebuilding a warehouse from an archive."""
+"""The sources of a series of refreshes, for rebuilding a warehouse from an archive."""
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import timestamp_literal
-from playmart.schemas import feeds
+from playmart.normalized.entities import derive, feed_of, first_sessions
+from playmart.schemas import feeds, normalized
 from playmart.schemas.spec import TableSpec
 from playmart.sources.archive import Archive
 from playmart.sources.scratch import materialized
-from playmart.views import ArchiveView
+from playmart.views import LazyTables
 from playmart.warehouse.dimensions import Source
 
+# A dimension keeps the rows that its source lacks, so most tables need only show what is new.
+# These are joined to each other, and must be whole.
+_JOINED = (normalized.TRACKS, normalized.ALBUMS, normalized.TRACK_ALBUMS, normalized.TRACK_ARTISTS)
+
 
 def source_states(archive: Archive, *of: TableSpec) -> Iterator[tuple[datetime, Source]]:
-    """Each time at which one of these feeds was loaded, with the source tables of that moment."""
+    """Each time at which one of these feeds was loaded, with the source for a refresh then."""
     times = archive.load_times(*of)
     if feeds.SESSIONS in of:
         return source_states_at(archive, times)
-    return ((time, _entities_at(archive, time)) for time in times)
+    return _states(archive, times, first_sessions(archive.feed(feeds.SESSIONS)))
 
 
 def source_states_at(
-    archive: Archive, times: Iterable[datetime]
+    archive: Archive, times: Sequence[datetime]
 ) -> Iterator[tuple[datetime, Source]]:
-    """Each of the times with the source tables of that moment.
+    """Each of the ascending times with the source for a refresh then.
 
-    Sessions are made unique once for all states, which are readable until the iteration ends.
+    Entities carry their latest values and sessions their first. Sessions are made unique once for
+    all states, which are readable until the iteration ends.
     """
-    with materialized(ArchiveView(archive).sessions()) as sessions:
-        for time in times:
-            so_far = sessions.where(F.col("loaded_at") <= timestamp_literal(time))
-            yield time, ChainMap({"listening_sessions": so_far}, _entities_at(archive, time))
+    with materialized(first_sessions(archive.feed(feeds.SESSIONS))) as sessions:
+        yield from _states(archive, times, sessions)
 
 
-def _entities_at(archive: Archive, time: datetime) -> Source:
-    return ArchiveView(replace(archive, as_of=time), on_conflict="update")
+def _states(
+    archive: Archive, times: Sequence[datetime], sessions: DataFrame
+) -> Iterator[tuple[datetime, Source]]:
+    def table(spec: TableSpec, previous: datetime | None, time: datetime) -> DataFrame:
+        if spec == normalized.SESSIONS:
+            return sessions.where(F.col("loaded_at") <= timestamp_literal(time))
+        loads = replace(archive, after=None if spec in _JOINED else previous, through=time)
+        return derive(spec, loads.feed(feed_of(spec)), on_conflict="update")
+
+    for previous, time in zip([None, *times], times):
+        plans = {spec.name: partial(table, spec, previous, time) for spec in normalized.ALL}
+        yield time, LazyTables(plans)

@@ -11,6 +11,7 @@ from playmart.analytics import queries as analytics
 from playmart.analytics.affinity import artist_listeners
 from playmart.definitions import with_shared_relations
 from playmart.learning import queries
+from playmart.learning.forecast import forecast_listens
 from playmart.learning.recommend import recommend
 from playmart.learning.tagging import suggest_genres
 from playmart.views import ArchiveView
@@ -207,6 +208,20 @@ def test_the_forecast_has_every_day_of_every_known_location(spark, any_archive):
     assert all(0 <= row[3] < np.inf for row in found)
 
 
+def test_the_forecast_keeps_the_weekly_rhythm_and_shrugs_off_a_flood(spark):
+    days = pd.date_range(end="2024-03-17", periods=84)
+    plays = [
+        (day.date(), 3000 if day == days[-9] else 30 if day.weekday() == 5 else 10) for day in days
+    ]
+    sessions = spark.createDataFrame(plays, "day date, plays int").selectExpr(
+        "1 AS location_id",
+        "CAST(day AS timestamp_ntz) AS start_session_time",
+        "explode(sequence(1, plays))",
+    )
+    found = rows(forecast_listens(sessions, queries.FORECAST_CUTOFF, days=7))
+    assert [row[3] for row in found] == pytest.approx([10, 10, 10, 10, 10, 30, 10], rel=0.15)
+
+
 def test_suggested_genres_recover_hidden_ones_better_than_the_commonest_do(spark, history):
     view = ArchiveView.open(spark, history)
     is_hidden = F.xxhash64("artist_id") % 4 == 0

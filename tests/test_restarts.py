@@ -4,7 +4,6 @@ import shutil
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from playmart.normalized.corrections import CORRECTED_SESSIONS, merge_corrections
 from playmart.normalized.orphans import HELD_SESSIONS, load_or_hold_sessions
