@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import salt
+from playmart.operators.skew import hot_hashes, salt
 
-SALTS = 8
+_ROW_BY_ROW = ("Project", "Filter", "Generate")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,18 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    salts: int = SALTS,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` in which one key may be very frequent.
 
-    ``table`` is broadcast if its size allows. Otherwise the rows of each key are dealt over
-    ``salts`` partitions and ``table`` is repeated for each. The salt also gives both sides a
-    shuffle of their own, which adaptive execution needs in order to split whatever is still too
-    large: it cannot when one side comes straight from an aggregation on the join key.
+    ``table`` is broadcast if its size allows. Otherwise each hot key is dealt over as many
+    partitions as its rows fill, and only its part of ``table`` is repeated for each. The keys of
+    stored rows are counted by a scan of their columns and salted. Rows that would have to be
+    computed twice to be counted are split by adaptive execution instead, from the sizes that
+    their shuffle reports; the extra join key gives both sides the shuffle it needs for that.
 
     The salt reads all columns of ``rows``, so select the needed ones first, with one that tells
     the rows apart. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -40,12 +39,34 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    dealt = rows.withColumn("_salt", salt(rows, salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = hot_hashes(rows, key_hash) if _is_scan(rows) else {}
+    if hot:
+        salts = _salts(key_hash, hot)
+        rows = rows.withColumn("_salt", salt(rows, salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    else:
+        rows, table = rows.withColumn("_salt", key_hash), table.withColumn("_salt", key_hash)
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` is among ``keys``, a single column of distinct values."""
     known = keys.toDF(column).withColumn(flag, F.lit(True))
     return lookup(rows, known, column, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def _salts(key_hash: Column, partitions_filled: dict[int, float]) -> Column:
+    """The number of salts for each key: a power of two, so that a few set lookups find it."""
+    by_salts = defaultdict(list)
+    for value, filled in partitions_filled.items():
+        by_salts[2 ** ceil(log2(filled))].append(value)
+    cases = (F.when(key_hash.isin(values), salts) for salts, values in by_salts.items())
+    return F.coalesce(*cases, F.lit(1))

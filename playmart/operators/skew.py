@@ -17,7 +17,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(rows: DataFrame, salts: int) -> Column:
+def salt(rows: DataFrame, salts: int | Column) -> Column:
     """A number below ``salts`` for each row, by which the rows of one key can be dealt out.
 
     It is a hash of the row, so that a retried task deals alike. Floating-point sums and sketches
@@ -27,6 +27,20 @@ def salt(rows: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*stable), F.lit(salts)).cast("int")
 
 
+def hot_hashes(rows: DataFrame, key_hash: Column, above: int | None = None) -> dict[int, float]:
+    """The values of ``key_hash`` that overfill a partition, and how many partitions each fills.
+
+    There are fewer of them than shuffle partitions. Those with no more rows than ``above``, by
+    default ``HOT_ROWS``, are left out.
+    """
+    partitions = shuffle_partitions(rows)
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    average = largest.pop(None, 0) / partitions
+    bar = max(average, HOT_ROWS if above is None else above)
+    return {key: count / average for key, count in largest.items() if count > bar}
+
+
 def by_frequency(
     rows: DataFrame, key: str, usual: Method, hot: Method, like: DataFrame | None = None
 ) -> DataFrame:

@@ -23,21 +23,40 @@ from tests.helpers import MANY_TASKS, NO_BROADCASTS, in_order, rows, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
+def test_a_salted_lookup_equals_a_plain_join(spark, how, any_frequency):
     facts = spark.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 10), 9) AS key")
     table = spark.createDataFrame(
-        [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (77, "e")], "key long, v string"
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (77, "e")], "key int, v string"
     )
     with settings(spark, NO_BROADCASTS):
         assert rows(lookup(facts, table, "key", how)) == rows(facts.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark):
-    facts = spark.range(8000).selectExpr("id", "id div 8000 AS key")
-    with settings(spark, {**NO_BROADCASTS, **MANY_TASKS, "spark.sql.shuffle.partitions": "64"}):
-        joined = lookup(facts, spark.range(5).toDF("key"), "key")
-        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert max(per_task.values()) < 8000 / 3
+def largest_task(frame) -> int:
+    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_lookup_salts_a_hot_key_in_proportion_to_its_count(spark):
+    facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    with settings(spark, {**NO_BROADCASTS, **MANY_TASKS, "spark.sql.shuffle.partitions": "200"}):
+        assert list(skew.hot_hashes(facts, F.col("key")).items()) == [(-1, pytest.approx(200 / 3))]
+        joined = lookup(facts, spark.range(-1, 90_000).toDF("key"), "key")
+        assert largest_task(joined) < 4 * 90_000 / 200
+
+
+def test_a_lookup_lets_adaptive_execution_split_the_hot_key_of_derived_rows(spark):
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, {**NO_BROADCASTS, **MANY_TASKS, **small_partitions}):
+        ids = spark.range(90_000).selectExpr("xxhash64(id) AS id").distinct()
+        facts = ids.selectExpr("id", "if(id % 2 = 0, 0, pmod(id, 1000)) AS key")
+        joined = lookup(facts, facts.groupBy("key").count(), "key")
+        tasks = joined.select(F.spark_partition_id(), "id").collect()
+    assert max(Counter(task for task, _ in tasks).values()) < 90_000 / 10
 
 
 @pytest.fixture(params=[0, 10**6], ids=["hot", "usual"])

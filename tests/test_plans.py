@@ -54,7 +54,7 @@ def test_a_load_is_picked_by_the_scan(spark, archives, plan_of):
 def test_a_lookup_broadcasts_only_what_fits(spark, many_ids, plan_of):
     with settings(spark, SMALL_BROADCASTS):
         assert "BroadcastHashJoin" in plan_of(lookup(many_ids, spark.range(10), "id"))
-        too_large = plan_of(lookup(spark.range(10**9), many_ids.distinct(), "id"))
+        too_large = plan_of(lookup(spark.range(10**5), many_ids.distinct(), "id"))
     assert "Broadcast" not in too_large
     assert len(re.findall(r"Exchange hashpartitioning\(id#\w+, _salt", too_large)) == 2
 
