@@ -16,19 +16,23 @@ _SCOPE = "playmart.scratch.scope"
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path under ``spark.checkpoint.dir``."""
-    parent = spark.conf.get(_SCOPE, None) or _shared_folder(spark).rstrip("/")
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark).rstrip("/")
     return f"{parent}/playmart-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep all scratch files of a whole job in one new folder, and remove it when the job ends."""
-    folder = scratch_folder(spark)
-    spark.conf.set(_SCOPE, folder)
+    """Keep all scratch files of a whole job in one new folder, and remove it when the job ends.
+
+    The job is this thread and the steps and streams it starts. Scopes may be nested.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE), scratch_folder(spark)
+    context.setLocalProperty(_SCOPE, folder)
     try:
         yield
     finally:
-        spark.conf.unset(_SCOPE)
+        context.setLocalProperty(_SCOPE, outer)
         SharedPath(spark, folder).delete()
 
 
