@@ -8,9 +8,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, renamed
 from playmart.sources.scratch import materialize, materialized
 
+_PLAIN_STEPS = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by its smallest node, and that one's ``size``.
@@ -18,7 +20,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` link ``a`` and ``b``. In each step every node points at the lowest by a hash among
     itself and its neighbours, and merges into where two such pointers lead. That shrinks any graph
     by a constant factor (Bögeholz, Brand and Todor, 2020), so even a long chain takes only
-    logarithmically many steps.
+    logarithmically many steps. The first steps go by the nodes themselves instead of a hash, which
+    settles at once the usual case of links to a group's smallest node.
     """
     members = nodes.select("node", F.col("node").alias("root"))
     with ExitStack() as scratch:
@@ -28,18 +31,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             if edges.isEmpty():
                 break
             neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-            lowest = F.min(F.struct(F.xxhash64(F.lit(step), "other"), "other"))["other"]
+            shuffled = F.min(F.struct(F.xxhash64(F.lit(step), "other"), "other"))["other"]
+            lowest = F.min("other") if step < _PLAIN_STEPS else shuffled
             pointers = neighbours.groupBy("node").agg(lowest.alias("merged"))
-            merges = scratch.enter_context(materialized(_renamed(pointers, "merged", pointers)))
-            members = _renamed(members, "root", merges)
-            edges = _renamed(_renamed(edges, "a", merges), "b", merges)
+            merges = scratch.enter_context(materialized(renamed(pointers, "merged", pointers)))
+            members = renamed(members, "root", merges)
+            edges = renamed(renamed(edges, "a", merges), "b", merges)
         members = materialize(members)
     components = members.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(members, components, "root").drop("root")
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    found = lookup(rows, merges.selectExpr(f"node AS {column}", "merged AS new"), column, "left")
-    return found.withColumn(column, F.coalesce("new", column)).drop("new")

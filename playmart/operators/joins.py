@@ -56,6 +56,12 @@ def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> Data
     return lookup(rows, known, column, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the values of ``column`` that are in the first column of ``names`` by its second."""
+    found = lookup(rows, names.toDF(column, "_new"), column, "left")
+    return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+
+
 def _is_scan(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in _ROW_BY_ROW:
