@@ -71,8 +71,8 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 
 def _notices(license: str, name: str, required: str) -> list[Template]:
-    verbs = ("Licensed", "Released", "Distributed")
-    return [Template(license, f"{verb} under {name}", f"under {required}") for verb in verbs]
+    openings = ("Licensed under", "Released under", "Distributed under", "under the terms of")
+    return [Template(license, f"{opening} {name}", f"under {required}") for opening in openings]
 
 
 def _gnu_header(license: str, kind: str, version: str) -> Template:

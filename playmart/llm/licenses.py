@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from playmart.llm.batches import map_column
 from playmart.llm.corpus import document_key, whole_text
 from playmart.llm.license_templates import TEMPLATES, Template
-from playmart.llm.patience import align
+from playmart.llm.patience import Pair, align
 
 _WORD = re.compile(r"[^\W_]+")
 _MATCHES = "matches array<struct<license: string, start: bigint, end: bigint, coverage: double>>"
@@ -86,7 +86,7 @@ class _Pattern:
         """Align overlapping windows, so that words are unique locally and matches stay together."""
         size = len(self._words)
         stride = max(1, size // 8)
-        window = size + ceil(size / 3) + stride - 1
+        window = _stretched(size) + stride - 1
         known = [place for place, word in enumerate(words) if word in self._vocabulary]
         previous = -stride
         for number, start in enumerate(known):
@@ -95,10 +95,20 @@ class _Pattern:
             previous = start
             if bisect_left(known, start + window, number) - number < self._needed:
                 continue
-            aligned = [start + i for i, _ in align(words[start : start + window], self._words)]
-            if len(aligned) >= self._needed and self._required <= {words[i] for i in aligned}:
-                merit, coverage = 2 * len(aligned) - size, len(aligned) / size
-                yield _Hit(merit, aligned[0], aligned[-1], self._license, coverage)
+            passage = words[start : start + window]
+            if self._accepts(pairs := align(passage, self._words)):
+                first, last = start + pairs[0][0], start + pairs[-1][0]
+                yield _Hit(2 * len(pairs) - size, first, last, self._license, len(pairs) / size)
+
+    def _accepts(self, pairs: Sequence[Pair]) -> bool:
+        if len(pairs) < self._needed or not self._required <= {self._words[j] for _, j in pairs}:
+            return False
+        in_text, in_template = (last - first + 1 for first, last in zip(pairs[0], pairs[-1]))
+        return in_text <= _stretched(in_template)
+
+
+def _stretched(words: int) -> int:
+    return words + max(1, words // 3)
 
 
 def _words(text: str) -> list[str]:
