@@ -58,19 +58,15 @@ def collaboration_groups(catalog: DataFrame) -> DataFrame:
     return connected_components(artists, links).toDF("artist_id", "group_id", "group_size")
 
 
-def audience_communities(
-    listeners: DataFrame, max_communities: int = 128, passes: int = 8
-) -> DataFrame:
+def audience_communities(listeners: DataFrame, passes: int = 3, refinements: int = 5) -> DataFrame:
     """Each played artist's community: the artists whom the same listeners tend to play.
 
-    A community is named by its smallest artist id. How many there are follows from the data, up to
-    the given number.
+    A community is named by its smallest artist id. How many there are follows from the data.
     """
     with materialized(listeners) as links:
-        artists = co_cluster(links, "artist_id", "user_id", max_communities, passes)
+        artists = co_cluster(links, "artist_id", "user_id", passes, refinements)
     communities = artists.groupBy("group").agg(
         F.min("artist_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    # There are at most max_communities rows to broadcast.
-    named = artists.join(F.broadcast(communities), "group")
+    named = lookup(artists, communities, "group")
     return named.selectExpr("artist_id", "community_id", "community_size", "degree AS listeners")

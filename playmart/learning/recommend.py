@@ -29,7 +29,7 @@ def recommend(
     played = materialize(
         filled(sessions, "user_id", "track_id").select("user_id", "track_id").distinct()
     )
-    listeners = co_cluster(played, "user_id", "track_id", tastes, passes)
+    listeners = co_cluster(played, "user_id", "track_id", passes - 1, 1, seeds=tastes)
     charts = materialize(_charts(played, listeners))
 
     # Both have one row per cluster, so ``tastes`` bounds what is broadcast.

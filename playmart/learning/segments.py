@@ -14,51 +14,45 @@ from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import filled
 from playmart.sources.scratch import materialize
 
-# The length of the vectors. Genres beyond this many, the least used ones, share places.
-DIMENSIONS = 4096
-
 
 def taste_segments(
     sessions: DataFrame, catalog: TrackGenres, segments: int = 8, seed: int = 1
 ) -> DataFrame:
     """Each listener who played any genre, with their number of genres and their segment."""
-    mixes = materialize(_genre_mixes(sessions, catalog))
+    mixes = materialize(genre_mixes(sessions, catalog))
     if mixes.isEmpty():
         return mixes.select("user_id", "genres", F.lit(0).alias("segment"))
     model = KMeans(k=segments, seed=seed, featuresCol="mix", predictionCol="segment").fit(mixes)
     return model.transform(mixes).drop("mix")
 
 
-def _genre_mixes(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
-    uses = catalog.genres.groupBy("genre_name").count()
-    numbers = number_in_order(uses, "genre", [F.desc("count"), "genre_name"])
+def genre_mixes(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
+    """Each listener's shares of plays, in a vector with one place for every genre."""
+    names = catalog.genres.select("genre_name").distinct()
+    numbers = number_in_order(names, "genre", ["genre_name"], after=-1)
     genres = materialize(lookup(catalog.genres, numbers, "genre_name").select("lineup", "genre"))
     plays = filled(sessions, "user_id").select("session_id", "user_id", "track_id")
     per_lineup = lookup(plays, catalog.lineups, "track_id").groupBy("user_id", "lineup").count()
     per_genre = (
         lookup(per_lineup, genres, "lineup")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("count").alias("count"))
-    )
-    per_place = per_genre.groupBy("user_id", F.expr(f"int(genre % {DIMENSIONS}) AS place")).agg(
-        F.sum("count").alias("plays"), F.count("*").alias("genres")
+        .groupBy("user_id", F.col("genre").cast("int").alias("place"))
+        .agg(F.sum("count").alias("plays"))
     )
-    per_user = per_place.groupBy("user_id").agg(
-        F.sum("genres").alias("genres"),
+    per_user = per_genre.groupBy("user_id").agg(
+        F.count("*").alias("genres"),
         F.sum("plays").alias("plays"),
         F.sort_array(F.collect_list(F.struct("place", "plays"))).alias("places"),
     )
     shares = F.transform("places.plays", lambda plays: plays / F.col("plays"))
-    return per_user.select(
-        "user_id", "genres", _sparse_vector(F.col("places.place"), shares).alias("mix")
-    )
+    mix = _sparse_vector(numbers.count(), F.col("places.place"), shares)
+    return per_user.select("user_id", "genres", mix.alias("mix"))
 
 
-def _sparse_vector(indices: Column, values: Column) -> Column:
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function for this, but it reads vectors from JSON, which spares a Python UDF."""
     parts = F.struct(
         F.lit(0).alias("type"),
-        F.lit(DIMENSIONS).alias("size"),
+        F.lit(size).alias("size"),
         indices.alias("indices"),
         values.alias("values"),
     )

@@ -1,70 +1,85 @@
 """Groups in a two-sided graph, such as listeners and tracks, found without pairing up either side.
 
-Labels start at random and pass back and forth between the sides. A node takes the label that its
-neighbours have most in excess of chance (bipartite modularity: Barber, 2007), so a hub cannot pull
-everything into one group. That alone can leave a group split in two, so before the last pass the
-groups that are linked more than chance explains are merged.
+Labels pass back and forth between the sides. A node takes the label that its neighbours have most
+in excess of chance (bipartite modularity: Barber, 2007), so a hub cannot pull everything into one
+group. That alone leaves groups in pieces, so midway those that are linked more than chance explains
+are merged.
 """
 
 from __future__ import annotations
 
 from contextlib import ExitStack
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, renamed
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize, materialized
 
 
-def co_cluster(links: DataFrame, members: str, via: str, max_groups: int, passes: int) -> DataFrame:
+def co_cluster(
+    links: DataFrame, members: str, via: str, passes: int, refinements: int, seeds: int | None = None
+) -> DataFrame:
     """Sort ``members`` into groups whose links lead to the same ``via`` nodes.
 
-    ``links`` holds distinct pairs of the two columns and is read once per pass, of which there are
-    at least two. Returns each member with its ``group`` and its number of links, ``degree``.
+    ``links`` holds distinct pairs of the two columns. It is read once for each of the ``passes``
+    before the merging and of the ``refinements`` after it, at least one of either. Every node of
+    one side starts as a group, unless a number of random ``seeds`` is given to start from. Returns
+    each member with its ``group`` and its number of links, ``degree``.
     """
-    first = members if passes % 2 == 0 else via
-    seed = F.pmod(F.xxhash64(first), F.lit(max_groups)).cast("int")
-    seeded = links.groupBy(first).agg(F.count("*").alias("degree")).withColumn("group", seed)
+    first, total = members if (passes + refinements) % 2 == 0 else via, links.count()
+    seed = F.xxhash64(first) if seeds is None else F.pmod(F.xxhash64(first), F.lit(seeds))
     with ExitStack() as scratch:
-        labels = scratch.enter_context(materialized(seeded))
-        for _ in range(passes - 1):
-            earlier, labels = labels, scratch.enter_context(materialized(_vote(links, labels)))
-        merged = F.lit(_merged_groups(links, earlier, labels, max_groups))[F.col("group")]
-        return materialize(_vote(links, labels.withColumn("group", merged)))
 
+        def stored(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
 
-def _vote(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labels of the other side. The shares, like a node's votes, have one row per group."""
+        labels = stored(links.groupBy(first).agg(F.count("*").alias("degree"), seed.alias("group")))
+        for _ in range(passes):
+            earlier, labels = labels, stored(_vote(links, labels, total))
+        between = stored(_links_between_groups(links, earlier, labels))
+        while not (merges := stored(_merges(between, total))).isEmpty():
+            labels = renamed(labels, "group", merges)
+            merged = renamed(renamed(between, "a", merges), "b", merges)
+            between = stored(merged.groupBy("a", "b").agg(F.sum("count").alias("count")))
+        for _ in range(refinements):
+            labels = _vote(links, stored(labels), total)
+        return materialize(labels)
+
+
+def _vote(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """The labels of the other side."""
     voters = labels.columns[0]
     (nodes,) = set(links.columns) - {voters}
-    sizes = labels.groupBy("group").agg(F.sum("degree").alias("size"))
-    shares = sizes.selectExpr("group", "size / sum(size) OVER () AS share")
+    shares = labels.groupBy("group").agg((F.sum("degree") / total).alias("share"))
     votes = lookup(links, labels.drop("degree"), voters).groupBy(nodes, "group").count()
     degree = F.sum("count").over(Window.partitionBy(nodes))
-    weighed = votes.withColumn("degree", degree).join(F.broadcast(shares), "group")
+    weighed = lookup(votes, shares, "group").withColumn("degree", degree)
     best = top_per_group(weighed, [nodes], [F.expr("count - degree * share").desc(), "group"], 1)
     return best.select(nodes, "degree", "group")
 
 
-def _merged_groups(
-    links: DataFrame, one: DataFrame, other: DataFrame, max_groups: int
-) -> list[int]:
-    """The group into which each merges, decided on the small table of links between groups."""
+def _links_between_groups(links: DataFrame, one: DataFrame, other: DataFrame) -> DataFrame:
     for name, labels in (("a", one), ("b", other)):
         side = labels.columns[0]
         links = lookup(links, labels.select(side, F.col("group").alias(name)), side)
-    between = np.zeros((max_groups, max_groups))
-    for a, b, count in links.groupBy("a", "b").count().collect():
-        between[a, b] = count
-    excess = between - np.outer(between.sum(axis=1), between.sum(axis=0)) / max(between.sum(), 1)
-    gains, targets = excess + excess.T, np.arange(max_groups)
-    while (best := np.triu(gains, 1)).max() > 0:
-        kept, absorbed = np.unravel_index(best.argmax(), best.shape)
-        gains[kept] += gains[absorbed]
-        gains[:, kept] += gains[:, absorbed]
-        gains[absorbed] = gains[:, absorbed] = 0
-        targets[targets == absorbed] = kept
-    return targets.tolist()
+    return links.groupBy("a", "b").count()
+
+
+def _merges(between: DataFrame, total: int) -> DataFrame:
+    """Each group that is smaller than the one it is most significantly linked to, with that one.
+
+    Those of the most significant pair choose each other, so there is a merge while any would pay.
+    """
+    ends = between.selectExpr("stack(2, a, count, 0L, b, 0L, count) AS (id, sent, received)")
+    sizes = ends.groupBy("id").agg(*(F.sum(end).cast("double") for end in ("sent", "received")))
+    both_ways = between.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)", "count")
+    pairs = both_ways.groupBy("a", "b").agg(F.sum("count").alias("count"))
+    for side in "ab":
+        pairs = lookup(pairs, sizes.toDF(side, f"sent_{side}", f"received_{side}"), side)
+    by_chance = F.expr("sent_a * received_b + sent_b * received_a") / total
+    scored = pairs.withColumn("surprise", (F.col("count") - by_chance) / F.sqrt(by_chance))
+    best = top_per_group(scored.where("surprise > 0"), ["a"], [F.desc("surprise"), "b"], 1)
+    smaller = F.expr("(sent_a + received_a AS size, a AS id) < (sent_b + received_b AS size, b AS id)")
+    return best.where(smaller).select("a", "b")

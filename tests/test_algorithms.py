@@ -5,11 +5,14 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise, permutations
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.analytics.affinity import audience_communities
+from playmart.learning.segments import genre_mixes
 from playmart.operators import skew
 from playmart.operators.clustering import co_cluster
 from playmart.operators.components import connected_components
@@ -153,19 +156,39 @@ def test_page_rank_with_a_sharded_hub_sources_and_sinks(spark):
     )
 
 
-def test_co_clustering_finds_planted_groups_despite_a_hub(spark):
+@pytest.mark.parametrize("seeds", [64, None])
+def test_co_clustering_finds_planted_groups_despite_a_hub(spark, seeds):
     random = Random(5)
     links = {
         (user, (user % 3) * 100 + random.randrange(15)) for user in range(240) for _ in range(12)
     }
     links |= {(user, 999) for user in range(240)}
     found = co_cluster(
-        spark.createDataFrame(sorted(links), "user int, item int"), "user", "item", 64, 7
+        spark.createDataFrame(sorted(links), "user int, item int"), "user", "item", 6, 1, seeds
     )
     pairings = {(user % 3, group) for user, group in rows(found, "user", "group")}
     assert len(pairings) == len({group for _, group in pairings}) == 3
 
 
+def test_every_disconnected_audience_is_a_community_of_its_own(spark):
+    listeners = spark.range(200 * 12).selectExpr(
+        "format_string('%03d-%d', id div 12, id % 3) AS artist_id", "string(id div 3) AS user_id"
+    )
+    found = rows(audience_communities(listeners), "artist_id", "community_id", "community_size")
+    assert found == [(f"{n:03d}-{m}", f"{n:03d}-0", 3) for n in range(200) for m in range(3)]
+
+
+def test_every_genre_has_its_own_place_in_a_listeners_mix(spark):
+    ids = spark.range(5000).selectExpr("string(id) AS id")
+    sessions = ids.selectExpr("id AS session_id", "'u1' AS user_id", "id AS track_id")
+    catalog = SimpleNamespace(
+        lineups=ids.selectExpr("id AS track_id", "id AS lineup"),
+        genres=ids.selectExpr("id AS lineup", "id AS genre_name"),
+    )
+    [(_, genres, mix)] = genre_mixes(sessions, catalog).collect()
+    assert genres == mix.size == mix.numNonzeros() == 5000
+
+
 def random_sets(seed):
     """Sets of very different sizes over elements of very different frequency, with near copies."""
     random, sets = Random(seed), {}
