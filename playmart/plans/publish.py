@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.reports.business import REPORTS
+from playmart.reports.business import REPORTS, Report
 from playmart.schemas import normalized, warehouse
 from playmart.session import run_together
+from playmart.sources.files import SharedPath
 from playmart.sources.tables import TableFolder
 
 
 def publish_reports(
     spark: SparkSession, tables_dir: str, warehouse_dir: str, reports_dir: str
 ) -> dict[str, DataFrame]:
-    """Store each report in its own folder, replacing the earlier one. Returns them by name."""
+    """Store each report as plain Parquet in the folder of its name. Returns them by name.
+
+    A report is written aside and takes the place of the earlier one only when it is complete.
+    Earlier editions are kept under ``_editions``.
+    """
     tables = {
         **TableFolder(spark, tables_dir).read_all(normalized.ALL),
         **TableFolder(spark, warehouse_dir).read_all(warehouse.ALL),
     }
-    output = TableFolder(spark, reports_dir)
-    steps = (partial(output[report.spec].replace, report.answer(tables)) for report in REPORTS)
-    run_together(spark, steps)
-    return output.read_all(report.spec for report in REPORTS)
+    reports, now = SharedPath(spark, reports_dir), f"{datetime.now():%Y%m%d%H%M%S%f}"
+
+    def publish(report: Report) -> tuple[str, DataFrame]:
+        folder, editions = reports / report.name, reports / "_editions" / report.name
+        draft = editions / f"draft-{now}"
+        report.answer(tables).write.parquet(str(draft))
+        if folder.exists():
+            folder.rename(editions / f"until-{now}")
+        draft.rename(folder)
+        return report.name, spark.read.schema(report.spec.ddl).parquet(str(folder))
+
+    return dict(run_together(spark, (partial(publish, report) for report in REPORTS)))
