@@ -5,32 +5,43 @@ Each function takes the tables of both models by name.
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.dates import day_of
 from playmart.operators.joins import flag_known, lookup
 from playmart.reports.business import (
     Tables,
-    daily_engagement,
-    daily_sessions,
     genre_time_by_album_artist,
     genre_time_by_track_artists,
 )
+from playmart.sources.scratch import materialize
+
+_FATES = {
+    "no_time": "start_session_time IS NULL",
+    "no_device": "device IS NULL",
+    "no_user": "NOT has_user",
+    "no_location": "NOT has_location",
+    "facts": "true",
+}
 
 
 def daily_listen_gaps(tables: Tables) -> DataFrame:
     """The tracks and days on which engagement misses sessions, with both counts."""
-    normalized = daily_sessions(tables).selectExpr(
-        "track_id", "listen_date", "listen_count AS normalized", "0 AS warehouse"
-    )
-    warehouse = daily_engagement(tables).selectExpr(
-        "track_id",
-        "make_date(year, month, day) AS listen_date",
-        "0 AS normalized",
-        "total_listens AS warehouse",
+    sessions = tables["listening_sessions"].select(
+        "session_id", "track_id", "start_session_time", "location_id", "device"
     )
+    with_album = tables["track_albums"].select("track_id").distinct()
+    placed = F.isnotnull("start_session_time") & F.isnotnull("location_id") & F.isnotnull("device")
     return (
-        _totals(normalized, warehouse, ["track_id", "listen_date"], "listens")
+        flag_known(sessions, "track_id", with_album, "has_album")
+        .groupBy("track_id", day_of("start_session_time").alias("listen_date"))
+        .agg(
+            F.count("*").alias("normalized_listens"),
+            F.count_if(placed & F.col("has_album")).alias("warehouse_listens"),
+        )
         .withColumn("missing", F.col("normalized_listens") - F.col("warehouse_listens"))
         .where("missing != 0")
     )
@@ -38,37 +49,27 @@ def daily_listen_gaps(tables: Tables) -> DataFrame:
 
 def device_usage_gaps(tables: Tables) -> DataFrame:
     """Each device's sessions, split into listen facts and the first reason for not being one."""
-    sessions = tables["listening_sessions"].select(
-        "session_id", "device", "start_session_time", "user_id", "location_id"
-    )
-    sessions = flag_known(sessions, "user_id", tables["users"].select("user_id"), "has_user")
-    sessions = flag_known(
-        sessions, "location_id", tables["locations"].select("location_id"), "has_location"
-    )
-    fates = {
-        "no_time": F.isnull("start_session_time"),
-        "no_device": F.isnull("device"),
-        "no_user": ~F.col("has_user"),
-        "no_location": ~F.col("has_location"),
-        "facts": F.lit(True),
-    }
-    fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
-    return sessions.groupBy("device").agg(
-        F.count("*").alias("sessions"), *(F.count_if(fate == name).alias(name) for name in fates)
-    )
+    counts = (F.count_if(F.col("fate") == name).alias(name) for name in _FATES)
+    return _with_fate(tables).groupBy("device").agg(F.count("*").alias("sessions"), *counts)
 
 
 def genre_time_gaps(tables: Tables) -> DataFrame:
     """Each genre's listening time when credited to track artists and to album artists."""
-    normalized = genre_time_by_track_artists(tables).selectExpr(
+    per_track = materialize(
+        _with_fate(tables, "track_id", "listen_duration")
+        .groupBy("track_id", F.expr("fate = 'facts' AS is_fact"))
+        .agg(F.sum("listen_duration").alias("listen_duration"))
+    )
+    summed = {"listening_sessions": per_track, "fact_listens": per_track.where("is_fact")}
+    normalized = genre_time_by_track_artists(ChainMap(summed, tables)).selectExpr(
         "genre_name", "coalesce(total_duration, 0) AS normalized", "0 AS warehouse"
     )
-    warehouse = genre_time_by_album_artist(tables).selectExpr(
+    warehouse = genre_time_by_album_artist(ChainMap(summed, tables)).selectExpr(
         "genre_name", "0 AS normalized", "coalesce(total_duration, 0) AS warehouse"
     )
-    return _totals(normalized, warehouse, ["genre_name"], "duration").withColumn(
-        "difference", F.col("warehouse_duration") - F.col("normalized_duration")
-    )
+    sums = (F.sum(side).alias(f"{side}_duration") for side in ("normalized", "warehouse"))
+    totals = normalized.unionByName(warehouse).groupBy("genre_name").agg(*sums)
+    return totals.withColumn("difference", F.col("warehouse_duration") - F.col("normalized_duration"))
 
 
 def genre_report_coverage(tables: Tables) -> DataFrame:
@@ -97,7 +98,14 @@ def genre_report_coverage(tables: Tables) -> DataFrame:
     )
 
 
-def _totals(normalized: DataFrame, warehouse: DataFrame, key: list[str], unit: str) -> DataFrame:
-    """Both sides next to each other. Grouping, unlike joining, also pairs up null keys."""
-    sums = (F.sum(side).alias(f"{side}_{unit}") for side in ("normalized", "warehouse"))
-    return normalized.unionByName(warehouse).groupBy(*key).agg(*sums)
+def _with_fate(tables: Tables, *columns: str) -> DataFrame:
+    """The sessions, with the given further columns and the first of the ``_FATES`` that applies."""
+    sessions = tables["listening_sessions"].select(
+        "session_id", "device", "start_session_time", "user_id", "location_id", *columns
+    )
+    sessions = flag_known(sessions, "user_id", tables["users"].select("user_id"), "has_user")
+    sessions = flag_known(
+        sessions, "location_id", tables["locations"].select("location_id"), "has_location"
+    )
+    cases = (F.when(F.expr(applies), name) for name, applies in _FATES.items())
+    return sessions.withColumn("fate", F.coalesce(*cases))
