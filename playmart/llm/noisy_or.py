@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _BIAS = -4.0
-_LASSO = 0.7
+_LASSO, _RIDGE = 0.3, 0.1
 _STEPS, _LEARNING_RATE = 500, 0.15
 _LEAK_LIMITS = (1e-4, 0.5)
 
@@ -32,8 +32,9 @@ def hazard(total_weight: np.ndarray | float) -> np.ndarray:
 def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
     """Non-negative feature weights, and the leak: the hazard of a bag that nothing explains.
 
-    Projected Adam minimizes the log loss with a lasso penalty, which leaves most weights at 0. The
-    leak takes up wrong labels, which would otherwise be blamed on rare features.
+    Projected Adam minimizes the log loss with an elastic net, which leaves most weights at 0 and
+    shares the credit among features that come together. The leak takes up wrong labels, which
+    would otherwise be blamed on rare features.
     """
     labels, bag_of, instance_of, features = bags
     weights, leak = np.ones(n_features), 0.05
@@ -43,7 +44,8 @@ def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
         risks = leak + np.bincount(bag_of, hazard(totals), len(labels))
         blame = labels / -np.expm1(-risks)
         slopes = (1 - blame)[bag_of] * (0.5 + 0.5 * np.tanh((_BIAS + totals) / 2))
-        gradient = np.bincount(features, slopes[instance_of], n_features) + _LASSO
+        penalty = _LASSO + _RIDGE * weights
+        gradient = np.bincount(features, slopes[instance_of], n_features) + penalty
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
-from math import expm1
+from math import expm1, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,11 @@ from playmart.sources.scratch import materialized
 
 _SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*")
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _HEAD = min(_STEM_LENGTHS)
 
-# A cue gets a weight only if toxic documents have it this many times as often as others do, and
-# its G statistic says so at the 0.1% level.
-_LEAST_LIFT, _LEAST_G = 2.0, 10.83
+# To get a weight, a cue must be in so many documents, and so many times as often in toxic ones.
+_LEAST_DOCUMENTS, _LEAST_LIFT = 4, 2.0
 
 _SCORED = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
@@ -53,10 +52,7 @@ class ToxicityModel:
                 yield *sentence.span(), known
 
     def assess(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
-        """A text's score, and its sentences that are to blame if that is 0.5 or more.
-
-        Those are all that reach 0.5 themselves, and the worst others until the rest would pass.
-        """
+        """A text's score, and the worst sentences without which that would be below 0.5."""
         hazards = [
             (float(hazard(sum(map(self.weights.get, cues)))), start, end)
             for start, end, cues in self.sentences(text)
@@ -102,7 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Sentences have a ``start`` and an exclusive ``end`` in code points, and a ``score``. Only the
     text counts, so repeated rows score alike, and a null or empty one gets the model's base rate.
     """
-    return map_column(docs.select(document_key(), "doc_id", whole_text()), "text", model.assess, _SCORED)
+    texts = docs.select(document_key(), "doc_id", whole_text())
+    return map_column(texts, "text", model.assess, _SCORED)
 
 
 def _cues(words: Collection[str]) -> set[str]:
@@ -111,6 +108,7 @@ def _cues(words: Collection[str]) -> set[str]:
 
 
 def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
+    """The cues whose G statistic exceeds 2 log n, about the most that n unrelated ones reach."""
     size, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == size:
         return []
@@ -131,9 +129,10 @@ def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
         term(count, total * having) + term(total - count, total * (1 - having))
         for count, total in ((bad, toxic), (good, clean))
     )
-    lifted = counts.where(bad / toxic >= _LEAST_LIFT * good / clean).withColumn("g", g_statistic)
-    best = lifted.where(F.col("g") >= _LEAST_G).orderBy(F.desc("g"), "cue").limit(limit)
-    return [row.cue for row in best.select("cue").collect()]
+    with materialized(counts.where(bad + good >= _LEAST_DOCUMENTS)) as tested:
+        lifted = tested.where(bad / toxic >= _LEAST_LIFT * good / clean)
+        telling = lifted.where(g_statistic > 2 * log(tested.count() + 1))
+        return [row.cue for row in telling.orderBy(g_statistic.desc(), "cue").take(limit)]
 
 
 def _bags(table: pa.Table) -> Bags:
