@@ -40,6 +40,17 @@ def month_key_sql(moment: str) -> str:
     return f"coalesce(year({moment}) * 100 + month({moment}), 0)"
 
 
+def day_key_sql(moment: str) -> str:
+    """SQL for the moment's day as the integer yyyymmdd, 0 if the moment is null."""
+    return f"({month_key_sql(moment)} * 100 + coalesce(day({moment}), 0))"
+
+
+def second_key_sql(moment: str) -> str:
+    """SQL for the moment as the integer yyyymmddhhmmss."""
+    clock = f"hour({moment}) * 10000 + minute({moment}) * 100 + second({moment})"
+    return f"({day_key_sql(moment)} * 1000000L + {clock})"
+
+
 def time_slot(moment: str, minutes: int) -> Column:
     """The number of the ``minutes``-long slot that holds the moment, counted from 1970."""
     days = F.unix_date(day_of(moment)).cast("bigint")

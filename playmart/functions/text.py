@@ -36,6 +36,11 @@ def release_date(text: Column) -> Column:
     return parse_as(completed, "date")
 
 
+def is_impossible_date(text: Column) -> Column:
+    """Whether the text has the shape of a year or a day, yet is none, as 0000 or 2023-02-30."""
+    return matches(text, "[0-9]{4}(-[0-9]{2}-[0-9]{2})?") & F.isnull(release_date(text))
+
+
 def list_items(text: Column) -> Column:
     """The pieces of a comma-separated list, trimmed of plain spaces, without the empty ones."""
     return F.array_remove(F.transform(F.split(text, ","), lambda piece: F.trim(piece)), "")

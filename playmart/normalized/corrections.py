@@ -6,32 +6,36 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from playmart.functions.dates import month_key_sql
+from playmart.functions.dates import day_key_sql
 from playmart.normalized.entities import first_sessions
-from playmart.operators.merge import union_all, upsert_tracked, within_reach
-from playmart.operators.ranking import filled
+from playmart.operators.merge import changed_rows, upsert_tracked, within_reach
 from playmart.schemas import feeds
 from playmart.schemas.spec import TableSpec
 from playmart.schemas.warehouse import CHANGE_TRACKING
+from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 
 CORRECTED_SESSIONS = TableSpec(
     "corrected_sessions",
     feeds.SESSIONS.fields + CHANGE_TRACKING,
     key=("session_id",),
-    partition_by=month_key_sql("start_session_time"),
+    partition_by=day_key_sql("start_session_time"),
 )
 
 
 def merge_corrections(tables: TableFolder, load: DataFrame, loaded_at: datetime) -> None:
     """Insert a load's new sessions and overwrite the stored ones that it changes.
 
-    Only the months that may hold one of the load's sessions, before or after, are rewritten.
+    Only the days that hold a changed session, before or after, are rewritten; new sessions are
+    appended. A run that stops between the two is completed by running it again.
     """
-    table, key = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key
-    resent = within_reach(table.read(), load, key)
-    starts = union_all(rows.select("start_session_time") for rows in (filled(load, *key), resent))
-    months = table.partitions_of(starts)
+    table, key, tracked = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key, feeds.SESSIONS.attributes
     incoming = first_sessions(load, *feeds.SESSIONS.columns)
-    merged = upsert_tracked(table.read(months), incoming, key, feeds.SESSIONS.attributes, loaded_at)
-    table.replace_partitions(merged, months)
+    resent = within_reach(table.read(), load, key)
+    with materialized(changed_rows(resent, incoming, key, tracked)) as changes:
+        new, edited = (changes.where(kind).drop("is_new") for kind in ("is_new", "NOT is_new"))
+        former = resent.join(edited, list(key), "left_semi").select(*edited.columns)
+        days = table.partitions_of(edited.union(former))
+        merged = upsert_tracked(table.read(days), edited, key, tracked, loaded_at)
+        table.replace_partitions(merged, days)
+        table.append(upsert_tracked(table.read([]), new, key, tracked, loaded_at))

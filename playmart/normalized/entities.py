@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import list_items, release_date
-from playmart.operators.merge import absent_from, upsert
 from playmart.operators.ranking import filled, first_per_key
 from playmart.schemas import feeds, normalized
 from playmart.schemas.spec import TableSpec
@@ -94,6 +93,18 @@ def derive(
     return first_per_key(rows, spec.key, [by_load, *values]).select(*spec.columns)
 
 
+def delivered_keys(spec: TableSpec, feed_rows: DataFrame) -> DataFrame:
+    """The keys of a normalized table that feed rows bring, repeats and all."""
+    return _SOURCES[spec].reshape(feed_rows).select(*spec.key)
+
+
+def new_rows(table: Table, feed_rows: DataFrame, load_order: str = "loaded_at") -> DataFrame:
+    """The rows that feed rows bring for the keys that a table lacks."""
+    stored = table.read_near(delivered_keys(table.spec, feed_rows))
+    incoming = derive(table.spec, feed_rows, "ignore", load_order)
+    return incoming.join(stored, list(table.spec.key), "left_anti")
+
+
 def store(
     table: Table,
     feed_rows: DataFrame,
@@ -105,11 +116,11 @@ def store(
     By default only absent keys are appended. Either way, loading the same rows again changes
     nothing.
     """
-    spec, stored = table.spec, table.read()
-    incoming = derive(spec, feed_rows, on_conflict, load_order)
+    spec = table.spec
     if on_conflict == "update" and spec.attributes:
-        return table.replace(upsert(stored, incoming, spec.key)) - stored.count()
-    return table.append(absent_from(stored, incoming, spec.key))
+        latest = derive(spec, feed_rows, on_conflict, load_order)
+        return table.upsert(latest, delivered_keys(spec, feed_rows), ignoring=["loaded_at"])
+    return table.append(new_rows(table, feed_rows, load_order))
 
 
 def store_feed(

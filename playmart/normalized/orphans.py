@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import timestamp_literal
-from playmart.normalized.entities import derive
+from playmart.normalized.entities import delivered_keys, derive
 from playmart.operators.joins import flag_known
-from playmart.operators.merge import absent_from, update_from
+from playmart.operators.merge import update_from
 from playmart.schemas.normalized import LOCATIONS, SESSIONS, TRACKS, USERS
 from playmart.schemas.spec import Field, TableSpec
 from playmart.sources.scratch import materialized
@@ -32,17 +32,18 @@ def load_or_hold_sessions(tables: TableFolder, load: DataFrame, loaded_at: datet
     held table as a record of what it waited for. Sessions are stored before they are marked as
     released, so a run that stops in between is completed by running it again.
     """
-    key = SESSIONS.key
-    stored, held = tables[SESSIONS].read(), tables[HELD_SESSIONS].read()
+    key, held = list(SESSIONS.key), tables[HELD_SESSIONS].read()
     waiting = held.where("released_at IS NULL").select(*SESSIONS.columns)
-    pending = absent_from(held, derive(SESSIONS, load), key).unionByName(waiting)
-    with materialized(_with_missing_parent(tables, absent_from(stored, pending, key))) as checked:
+    pending = derive(SESSIONS, load).join(held, key, "left_anti").unionByName(waiting)
+    stored = tables[SESSIONS].read_near(delivered_keys(SESSIONS, load).union(waiting.select(*key)))
+    with materialized(_with_missing_parent(tables, pending.join(stored, key, "left_anti"))) as checked:
         tables[SESSIONS].append(checked.where("missing IS NULL").drop("missing"))
         orphans = checked.where("missing IS NOT NULL")
-        released = absent_from(orphans, waiting, key).select(*key)
-        marked = update_from(held, released, key, {"released_at": timestamp_literal(loaded_at)})
-        newly_held = absent_from(held, orphans, key)
-        tables[HELD_SESSIONS].replace(marked.unionByName(newly_held, allowMissingColumns=True))
+        tables[HELD_SESSIONS].append(orphans.join(held, key, "left_anti"))
+        released = waiting.join(orphans, key, "left_anti").select(*key)
+        if not released.isEmpty():
+            now = {"released_at": timestamp_literal(loaded_at)}
+            tables[HELD_SESSIONS].replace(update_from(tables[HELD_SESSIONS].read(), released, key, now))
 
 
 def _with_missing_parent(tables: TableFolder, sessions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import timestamp_literal
 from playmart.functions.measures import differs
 from playmart.operators.joins import fits_broadcast
+from playmart.operators.sieve import may_be_among
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -30,8 +31,9 @@ def absent_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
 def within_reach(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that may share a key with incoming ones, picked without shuffling them.
 
-    Few incoming keys are broadcast. Of many, only the range is used: where ids grow with time, the
-    scan then skips all files older than the oldest id that was sent again.
+    Few incoming keys are broadcast. Of many, the range lets the scan skip files, and a Bloom filter
+    drops the other rows. Keys above the highest stored one need no room in it, so where ids grow
+    with time it holds just those that come late or again.
     """
     keys = incoming.select(*key)
     if fits_broadcast(keys):
@@ -41,18 +43,34 @@ def within_reach(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
         keys.select(key[0]).orderBy(direction(key[0])).limit(1).scalar()
         for direction in (F.asc_nulls_last, F.desc_nulls_last)
     )
-    return stored.where(F.col(key[0]).between(lowest, highest))
+    # By length first, numbers keep their order as text.
+    text = F.col(key[0]).cast("string")
+    rank = F.concat(F.lpad(F.length(text).cast("string"), 10, "0"), text)
+    familiar = keys.where(rank <= F.lit(stored.agg(F.max(rank)).first()[0]))
+    return stored.where(F.col(key[0]).between(lowest, highest) & may_be_among(familiar))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Incoming rows, nulls and all, and the stored rows that they do not replace.
-
-    A key that comes twice fails the job, since either row might be meant.
-    """
+def unique_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as they are. A key that comes twice fails the job, since either row might be meant."""
     first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1
     complaint = F.concat(F.lit("repeated key in upsert: "), F.to_json(F.struct(*key)))
-    unique = incoming.withColumn("_first", first).where(F.assert_true("_first", complaint).isNull())
-    return stored.join(incoming, list(key), "left_anti").unionByName(unique.drop("_first"))
+    checked = rows.withColumn("_first", first).where(F.assert_true("_first", complaint).isNull())
+    return checked.drop("_first")
+
+
+def changed_rows(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The incoming rows that differ from the stored one of their key, or have none: ``is_new``."""
+    values = F.struct(*compared)
+    paired = incoming.join(stored.select(*key, values.alias("_stored")), list(key), "left")
+    changed = paired.where(differs(values, F.col("_stored")))
+    return changed.withColumn("is_new", F.isnull("_stored")).drop("_stored")
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Incoming rows, nulls and all and one per key, and the stored rows they do not replace."""
+    return stored.join(incoming, list(key), "left_anti").unionByName(unique_by(incoming, key))
 
 
 def upsert_tracked(
@@ -61,18 +79,20 @@ def upsert_tracked(
     key: Sequence[str],
     tracked: Sequence[str],
     run_at: datetime,
+    keep_absent: bool = True,
 ) -> DataFrame:
     """An upsert that keeps two further columns of ``stored`` up to date.
 
     ``updates`` counts how often a row's tracked columns changed, and ``updated_at`` is the run that
-    inserted it or last changed them. ``incoming`` holds one row per key.
+    inserted it or last changed them. ``incoming`` holds one row per key. Stored rows whose key it
+    lacks stay only with ``keep_absent``.
     """
     values = [name for name in incoming.columns if name not in key]
     old = stored.select(*key, F.struct(*values).alias("old"), "updates", "updated_at")
     new = incoming.select(*key, F.struct(*values).alias("new"))
     before, after = (F.struct(*(f"{side}.{name}" for name in tracked)) for side in ("old", "new"))
     merged = update_where(
-        old.join(new, list(key), "full"),
+        old.join(new, list(key), "full" if keep_absent else "right"),
         F.isnull("old") | (F.isnotnull("new") & differs(before, after)),
         {"updates": F.expr("coalesce(updates + 1, 0)"), "updated_at": timestamp_literal(run_at)},
     )

@@ -73,6 +73,10 @@ ARTIST_GENRES = TableSpec(
     key=("artist_id", "genre_id"),
 )
 
+# Blocks of about a billion ids, so that a load reads and rewrites only those it touches. Their
+# numbers wrap around, which bounds them whatever the ids are.
+_BY_ID_BLOCK = "coalesce(pmod(shiftright(try_cast(session_id AS bigint), 30), 4096), 0)"
+
 # Sessions keep their load time, which lets a warehouse refresh read only the new ones.
 SESSIONS = TableSpec(
     "listening_sessions",
@@ -87,6 +91,7 @@ SESSIONS = TableSpec(
         LOADED_AT,
     ),
     key=("session_id",),
+    partition_by=_BY_ID_BLOCK,
 )
 
 # Each tier refers only to the tiers before it.

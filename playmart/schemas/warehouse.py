@@ -1,10 +1,15 @@
 """The warehouse model: eight dimensions, a bridge and two facts."""
 
+from playmart.functions.dates import second_key_sql
 from playmart.schemas.spec import RUN_TIME, Field, TableSpec
 
 # The month of a yyyymmdd key, as yyyymm.
 BY_MONTH = "date_key div 100"
 
+# Current user versions lie together, and closed ones by when they were closed.
+CURRENT_VERSIONS = 0
+BY_CLOSING = f"if(is_current, {CURRENT_VERSIONS}, {second_key_sql('valid_to')})"
+
 # How often an upsert has changed a row, and the run that inserted or last changed it.
 CHANGE_TRACKING = (Field("updates", "bigint"), Field("updated_at", "timestamp_ntz"))
 
@@ -26,7 +31,10 @@ USER_VERSION = (
 )
 
 DIM_USER = TableSpec(
-    "dim_user", (Field("surrogate_id", "bigint"), *USER_VERSION), key=("surrogate_id",)
+    "dim_user",
+    (Field("surrogate_id", "bigint"), *USER_VERSION),
+    key=("surrogate_id",),
+    partition_by=BY_CLOSING,
 )
 
 DIM_LOCATION = TableSpec(
@@ -121,7 +129,7 @@ FACT_TRACK_ENGAGEMENT = TableSpec(
         *CHANGE_TRACKING,
     ),
     key=("track_id", "date_key", "location_id", "device_id"),
-    partition_by=BY_MONTH,
+    partition_by="date_key",
 )
 
 DIMENSIONS = (

@@ -19,6 +19,8 @@ SETTINGS = {
     # Successive loads run the same plans, which can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A few years of daily partitions are listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

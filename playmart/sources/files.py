@@ -36,6 +36,17 @@ class SharedPath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return [self / name for name in sorted(names)]
 
+    def data_files(self) -> list[int]:
+        """The sizes of the Parquet files in the folder and below it."""
+        entries, sizes = self._file_system.listStatus(self._path), []
+        for entry in (entries[index] for index in range(len(entries))):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                sizes += (self / name).data_files()
+            elif name.endswith(".parquet"):
+                sizes.append(entry.getLen())
+        return sizes
+
     def mkdir(self) -> None:
         self._file_system.mkdirs(self._path)
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import conform
+from playmart.operators.joins import fits_broadcast
+from playmart.operators.merge import changed_rows, unique_by, upsert, within_reach
 from playmart.operators.skew import salt
 from playmart.schemas.spec import TableSpec
 from playmart.sources import writes
 from playmart.sources.files import SharedPath
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.scratch import materialized, scratch_folder
 from playmart.sources.writes import PARTITION_COLUMN, Write, Writes
 
 _SCHEMA_FILE = "_schema"
-_WRITERS_PER_PARTITION = 16
+_COMPACTED_FILE_BYTES = 2**27
 
 
 class Table:
@@ -38,14 +42,34 @@ class Table:
         """The rows stored now, or only those of the given partitions. Later writes do not show."""
         return self._scan(self._writes.complete(), partitions)
 
-    def read_tagged(self, tags: Collection[str]) -> DataFrame:
-        """The rows that the writes with these tags brought."""
-        return self._scan([write for write in self._writes.complete() if write.tag in tags])
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of these keys and few others. Partitions must follow from the key."""
+        stored = self.read()
+        if fits_broadcast(stored):
+            return stored
+        if self.spec.partition_by is not None:
+            stored = self.read(self.partitions_of(keys))
+        return within_reach(stored, keys, self.spec.key)
+
+    def split_at(self, tag: str) -> tuple[DataFrame, DataFrame] | None:
+        """The rows as of the write with this tag, and those appended since.
+
+        None if there is no such write, or if rows have since been rewritten.
+        """
+        complete = self._writes.complete()
+        place = max((n for n, write in enumerate(complete, 1) if write.tag == tag), default=0)
+        if not place or any(write.mode != writes.APPEND for write in complete[place:]):
+            return None
+        return self._scan(complete[:place]), self._scan(complete[place:])
 
     def tags(self) -> list[str]:
         """The tags of all complete writes, oldest first. A write without one shows its number."""
         return [write.tag for write in self._writes.complete()]
 
+    def last_tag(self) -> str:
+        """The tag of the latest complete write; empty if there is none."""
+        return "".join(self.tags()[-1:])
+
     def partitions(self) -> set[int]:
         """The partitions that have been written."""
         return {part.partition for part in writes.live_parts(self._writes.complete())} - {None}
@@ -64,6 +88,31 @@ class Table:
             folder.delete()
         return count
 
+    def upsert(
+        self, rows: DataFrame, keys: DataFrame | None = None, ignoring: Collection[str] = ()
+    ) -> int:
+        """Add the rows with new keys, whose number is returned, and overwrite those that differ.
+
+        Only partitions with an overwritten row are rewritten, and without changes nothing is
+        written. A row that differs only in the ``ignoring`` columns stays as it is. If the rows
+        are few compared with the table, pass their ``keys`` in a form that is cheap to read.
+        """
+        key, stored = self.spec.key, self.read() if keys is None else self.read_near(keys)
+        rows = unique_by(conform(rows, self.spec), key)
+        if not self.tags():
+            return self.append(rows)
+        compared = [name for name in self.spec.attributes if name not in ignoring]
+        with materialized(changed_rows(stored, rows, key, compared)) as changes:
+            new, edited = (changes.where(kind).drop("is_new") for kind in ("is_new", "NOT is_new"))
+            counts = dict(changes.groupBy("is_new").count().collect())
+            if False in counts and self.spec.partition_by is None:
+                self.replace(upsert(self.read(), edited, key).unionByName(new))
+                return counts.get(True, 0)
+            if False in counts:
+                partitions = self.partitions_of(edited)
+                self.replace_partitions(upsert(self.read(partitions), edited, key), partitions)
+            return self.append(new) if True in counts else 0
+
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         """Make these rows the whole table, even if they derive from it. Returns their number."""
         folder = self._writes.next_folder(writes.REPLACE, tag)
@@ -86,12 +135,32 @@ class Table:
             (folder / f"{PARTITION_COLUMN}={emptied}").mkdir()
         self._commit(folder)
 
-    def truncate(self) -> None:
+    def truncate(self, tag: str = "") -> None:
         """Empty the table, keep its schema, and free the files written through this object."""
-        writes.mark_complete(self._writes.next_folder(writes.REPLACE))
+        writes.mark_complete(self._writes.next_folder(writes.REPLACE, tag))
         while self._own_folders:
             self._own_folders.pop().delete()
 
+    def compact(self) -> None:
+        """Rewrite the partitions that lie in at least twice as many files as their size needs."""
+        complete, sizes, untidy = self._writes.complete(), defaultdict(list), set()
+        tidy = {part for write in complete if write.mode == writes.COMPACT for part in write.parts}
+        for part in writes.live_parts(complete):
+            sizes[part.partition] += part.folder.data_files()
+            if part not in tidy:
+                untidy.add(part.partition)
+        needed = {p: ceil(sum(sizes[p]) / _COMPACTED_FILE_BYTES) for p in untidy if sizes[p]}
+        wanted = {p: files for p, files in needed.items() if len(sizes[p]) >= 2 * files}
+        if wanted:
+            folder = self._writes.next_folder(writes.COMPACT, self.last_tag())
+            self._write(self.read(wanted), folder, wanted)
+            self._commit(folder)
+
+    def remove_own_obsolete(self) -> list[str]:
+        """Free the superseded and unfinished writes of this process. Returns those of others."""
+        self._writes.remove_own_obsolete()
+        return self._writes.obsolete_folders()
+
     def _create_if_absent(self) -> None:
         declaration = self.path / _SCHEMA_FILE
         if not declaration.exists():
@@ -109,14 +178,21 @@ class Table:
             return empty_table(self.spark, self.spec)
         return self.spark.read.schema(self.spec.ddl).parquet(*folders)
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> int:
-        written, layout = Observation(), None
-        if self.spec.partition_by is not None:
-            # Rebalancing gives each partition a few files, and more where they would be too large.
-            layout = PARTITION_COLUMN
-            placed = rows.withColumn(layout, F.expr(self.spec.partition_by))
-            dealt = placed.withColumn("_salt", salt(rows, _WRITERS_PER_PARTITION))
-            rows = dealt.hint("rebalance", layout, "_salt").drop("_salt")
+    def _write(
+        self, rows: DataFrame, folder: SharedPath, files: dict[int | None, int] | None = None
+    ) -> int:
+        """Write the rows, each partition in at most so many ``files`` if these are given."""
+        written, layout = Observation(), self.spec.partition_by and PARTITION_COLUMN
+        if layout:
+            rows = rows.withColumn(layout, F.expr(self.spec.partition_by))
+        if files and layout:
+            salts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(layout)]
+            rows = rows.repartition(layout, salt(rows, salts))
+        elif files:
+            rows = rows.repartition(files[None])
+        elif layout:
+            # Rebalancing gives each partition one file, and more where it would be too large.
+            rows = rows.hint("rebalance", layout)
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(str(folder), partitionBy=layout)
         return written.get["rows"]
@@ -139,6 +215,9 @@ class TableFolder:
         """A new, empty folder of tables in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
+    def __contains__(self, spec: TableSpec) -> bool:
+        return (SharedPath(self.spark, self.path) / spec.name / _SCHEMA_FILE).exists()
+
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec not in self._opened:
             self._opened[spec] = Table(self.spark, self.path, spec)

@@ -18,11 +18,15 @@ from typing import NamedTuple
 from playmart.sources.files import SharedPath
 
 # What a write does to earlier rows: keeps them, hides all, or hides those of its partitions.
-APPEND, REPLACE, PATCH = "append", "replace", "patch"
+# A compaction is a patch that repeats the rows it hides.
+APPEND, REPLACE, PATCH, COMPACT = "append", "replace", "patch", "compact"
 
 PARTITION_COLUMN = "part"
 _MARKER = "_COMMITTED"
 
+# The writes that this process began. No others are ever removed.
+_begun_here: set[str] = set()
+
 
 class Part(NamedTuple):
     """A folder of Parquet files: one partition of a write, or the whole write if it has none."""
@@ -47,16 +51,19 @@ class Writes:
     def next_folder(self, mode: str, tag: str = "") -> SharedPath:
         """Where the next write goes."""
         last = max((int(folder.name.partition("-")[0]) for folder in self._attempts()), default=0)
-        return self._table / f"{last + 1:08d}-{mode}-{tag}".removesuffix("-")
+        folder = self._table / f"{last + 1:08d}-{mode}-{tag}".removesuffix("-")
+        _begun_here.add(str(folder))
+        return folder
 
     def complete(self) -> list[Write]:
         """The complete writes, oldest first. They never change, so each is inspected only once."""
-        for folder in self._attempts():
+        attempts = self._attempts()
+        for folder in attempts:
             if folder.name not in self._inspected and (folder / _MARKER).exists():
                 number, _, rest = folder.name.partition("-")
                 mode, _, tag = rest.partition("-")
                 self._inspected[folder.name] = Write(mode, tag or number, parts_of(folder))
-        return [write for _, write in sorted(self._inspected.items())]
+        return [self._inspected[folder.name] for folder in attempts if folder.name in self._inspected]
 
     def obsolete_folders(self) -> list[str]:
         """The folders whose files are unfinished or superseded."""
@@ -64,6 +71,19 @@ class Writes:
         written = (str(part.folder) for folder in self._attempts() for part in parts_of(folder))
         return [folder for folder in written if folder not in live]
 
+    def remove_own_obsolete(self) -> None:
+        """Remove those obsolete folders that this process wrote."""
+        obsolete = set(self.obsolete_folders())
+        # Even without files of its own, the latest replacement must go on hiding earlier writes.
+        barrier = [write for write in self.complete() if write.mode == REPLACE][-1:]
+        for folder in self._attempts():
+            if str(folder) in _begun_here:
+                parts = [part.folder for part in parts_of(folder)]
+                dead = [part for part in parts if str(part) in obsolete]
+                whole = self._inspected.pop(folder.name, None) not in barrier and dead == parts
+                for doomed in [folder] if whole else dead:
+                    doomed.delete()
+
     def _attempts(self) -> list[SharedPath]:
         return [child for child in self._table.children() if child.name[0].isdigit()]
 
@@ -87,6 +107,6 @@ def live_parts(writes: list[Write]) -> list[Part]:
         live += [part for part in write.parts if part.partition not in hidden]
         if write.mode == REPLACE:
             break
-        if write.mode == PATCH:
+        if write.mode in (PATCH, COMPACT):
             hidden |= {part.partition for part in write.parts}
     return live

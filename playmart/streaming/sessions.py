@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.normalized.entities import derive
-from playmart.operators.merge import absent_from
+from playmart.normalized.entities import new_rows
 from playmart.schemas import feeds
 from playmart.schemas.normalized import SESSIONS
 from playmart.schemas.spec import TableSpec
@@ -42,7 +41,7 @@ def apply_sessions(
     """Apply one micro-batch to each table that does not have it yet."""
     sessions, keyless = tables[SESSIONS], tables[KEYLESS_SESSIONS]
     appends = {
-        sessions: absent_from(sessions.read(), derive(SESSIONS, rows), SESSIONS.key),
+        sessions: new_rows(sessions, rows),
         keyless: rows.where("session_id IS NULL").drop("session_id"),
     }
     due = [table for table in appends if tag not in table.tags()]
@@ -53,11 +52,14 @@ def apply_sessions(
 def _catch_up(tables: TableFolder, summary: Summary) -> None:
     """Give a summary the sessions stored after the last ones it has seen.
 
-    Usually these are one batch's, but a summary that was added or left out later gets more.
+    Usually these are one batch's, but a summary that was added or left out later gets more. If
+    sessions were rewritten meanwhile, as by an erasure, it starts over.
     """
     sessions, table = tables[SESSIONS], tables[summary.spec]
-    stored, seen = sessions.tags(), table.tags()
-    position = stored.index(seen[-1]) + 1 if seen else 0
-    if new := stored[position:]:
-        earlier = sessions.read_tagged(stored[:position])
-        summary.update(table, Arrival(sessions.read_tagged(new), earlier, tag=new[-1]))
+    latest, seen = sessions.last_tag(), table.last_tag()
+    if latest == seen:
+        return
+    if (split := sessions.split_at(seen)) is None and seen:
+        table.truncate(tag="restart")
+    earlier, new = split or (sessions.read([]), sessions.read())
+    summary.update(table, Arrival(new, earlier, latest))

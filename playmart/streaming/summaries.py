@@ -1,4 +1,7 @@
-"""Summaries of the sessions that are updated from each arrival, rewriting only affected months."""
+"""Summaries of the sessions that are updated from each arrival, rewriting only what it affects.
+
+Those with a row per track or user are stored by day, the small ones by month.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sittings import PAUSE_MINUTES, merge_spans, number_sittings, play_spans
-from playmart.functions.dates import day_of, month_key_sql, plus_seconds
+from playmart.functions.dates import day_key_sql, day_of, month_key_sql, plus_seconds
 from playmart.functions.measures import rounded_mean
 from playmart.operators.joins import lookup
 from playmart.operators.merge import within_reach
 from playmart.operators.ranking import filled
 from playmart.reports.business import genre_time
 from playmart.schemas.spec import Field, TableSpec
-from playmart.schemas.warehouse import BY_MONTH
+from playmart.sources.scratch import materialized
 from playmart.sources.tables import Table
 from playmart.warehouse.engagement import GRAIN, placed_sessions
 
@@ -40,7 +43,7 @@ DAILY_LISTENS = TableSpec(
     "live_daily_listens",
     (Field("track_id", "string"), Field("listen_date", "date"), Field("listen_count", "bigint")),
     key=("track_id", "listen_date"),
-    partition_by=month_key_sql("listen_date"),
+    partition_by=day_key_sql("listen_date"),
 )
 
 DEVICE_USAGE = TableSpec(
@@ -81,7 +84,7 @@ TRACK_ENGAGEMENT = TableSpec(
         Field("timed_listens", "bigint"),
     ),
     key=GRAIN,
-    partition_by=BY_MONTH,
+    partition_by="date_key",
 )
 
 SITTINGS = TableSpec(
@@ -94,16 +97,18 @@ SITTINGS = TableSpec(
         Field("total_duration", "bigint"),
     ),
     key=("user_id", "first_start"),
-    partition_by=month_key_sql("last_start"),
+    partition_by=day_key_sql("last_start"),
 )
 
+ALL = (DAILY_LISTENS, DEVICE_USAGE, GENRE_TIME, TRACK_ENGAGEMENT, SITTINGS)
+
 
 def daily_listens() -> Summary:
     """Plays per track and day. A late session raises the count of its own day."""
 
     def update(table: Table, arrival: Arrival) -> None:
         plays = _dated(arrival.new).selectExpr("track_id", "listen_date", "1L AS listen_count")
-        _add_up(table, plays, _months(arrival.new), arrival.tag)
+        _add_up(table, plays, arrival.tag)
 
     return Summary(DAILY_LISTENS, update)
 
@@ -119,7 +124,7 @@ def device_usage(minutes: int = 60, step_minutes: int = 15) -> Summary:
             "1L AS usage_count",
             "listen_duration AS total_duration",
         )
-        _add_up(table, plays, _months(arrival.new, minutes), arrival.tag)
+        _add_up(table, plays, arrival.tag)
 
     return Summary(DEVICE_USAGE, update)
 
@@ -129,7 +134,7 @@ def daily_genre_time(catalog: Mapping[str, DataFrame]) -> Summary:
 
     def update(table: Table, arrival: Arrival) -> None:
         totals = genre_time(_dated(arrival.new), catalog, "listen_date")
-        _add_up(table, totals, _months(arrival.new), arrival.tag)
+        _add_up(table, totals, arrival.tag)
 
     return Summary(GENRE_TIME, update)
 
@@ -157,21 +162,35 @@ def track_engagement(catalog: Mapping[str, DataFrame]) -> Summary:
         )
         increments = per_user.where("total_listens > 0").drop("user_id")
         mean = rounded_mean(F.col("total_listen_duration"), F.col("timed_listens"))
-        _add_up(table, increments, _months(arrival.new), arrival.tag, avg_listen_duration=mean)
+        _add_up(table, increments, arrival.tag, avg_listen_duration=mean)
 
     return Summary(TRACK_ENGAGEMENT, update)
 
 
 def sittings() -> Summary:
-    """Each user's sittings. A late play may extend a stored sitting or join two."""
+    """Each user's sittings. A late play may extend a stored sitting or join two.
+
+    Only the sittings of the arrival's users are looked at, and only days that change are rewritten.
+    """
 
     def update(table: Table, arrival: Arrival) -> None:
-        # A play can touch any sitting that ends no earlier than one pause before it.
-        months = _months(arrival.new, PAUSE_MINUTES)
-        months |= {month for month in table.partitions() if months and month > min(months)}
-        slots = merge_spans(play_spans(arrival.new), ["slot"]).drop("slot")
-        merged = merge_spans(number_sittings(table.read(months).unionByName(slots)), ["sitting_no"])
-        table.replace_partitions(merged.drop("sitting_no"), months, arrival.tag)
+        with materialized(merge_spans(play_spans(arrival.new), ["slot"]).drop("slot")) as slots:
+            # A play can touch any sitting that ends no earlier than one pause before it.
+            reach = plus_seconds(F.min("first_start"), -60 * PAUSE_MINUTES).alias("last_start")
+            (first_day,) = table.partitions_of(slots.agg(reach))
+            recent = table.read({day for day in table.partitions() if day >= first_day})
+            theirs = within_reach(recent, slots.select("user_id"), ["user_id"])
+            spans = theirs.withColumn("stored_day", F.expr(SITTINGS.partition_by)).unionByName(
+                slots, allowMissingColumns=True
+            )
+            merged = merge_spans(
+                number_sittings(spans),
+                ["sitting_no"],
+                F.collect_set("stored_day").alias("stored_days"),
+                F.max(F.isnull("stored_day")).alias("grown"),
+            )
+            with materialized(merged.where("grown")) as grown:
+                _replace_sittings(table, grown, arrival.tag)
 
     return Summary(SITTINGS, update)
 
@@ -181,19 +200,25 @@ def _dated(sessions: DataFrame) -> DataFrame:
     return started.withColumn("listen_date", day_of("start_session_time"))
 
 
-def _months(sessions: DataFrame, minutes_before: int = 0) -> set[int]:
-    """The months of the sessions' starts and of the moments so many minutes before them."""
-    start = F.col("start_session_time")
-    moment = F.explode(F.array(start, plus_seconds(start, -60 * minutes_before))).alias("moment")
-    moments = filled(sessions, "start_session_time").select(moment)
-    return {row[0] for row in moments.selectExpr(month_key_sql("moment")).distinct().collect()}
+def _replace_sittings(table: Table, grown: DataFrame, tag: str) -> None:
+    """Store new and grown sittings in place of those that they have taken in."""
+    former_days = grown.select(F.explode("stored_days")).distinct()
+    days = table.partitions_of(grown) | {row[0] for row in former_days.collect()}
+    taken_in = F.expr("""
+        old.user_id = new.user_id AND old.day = new.day
+        AND old.last_start BETWEEN new.first_start AND new.last_start
+    """)
+    stored = table.read(days).withColumn("day", F.expr(SITTINGS.partition_by))
+    reaches = grown.withColumn("day", F.explode("stored_days"))
+    kept = stored.alias("old").join(reaches.alias("new"), taken_in, "left_anti").drop("day")
+    table.replace_partitions(kept.unionByName(grown.select(*SITTINGS.columns)), days, tag)
 
 
-def _add_up(
-    table: Table, increments: DataFrame, months: set[int], tag: str, **derived: Column
-) -> None:
+def _add_up(table: Table, increments: DataFrame, tag: str, **derived: Column) -> None:
     """Add increments to the stored totals of their keys, then recompute any derived columns."""
     key = table.spec.key
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    totals = table.read(months).drop(*derived).unionByName(increments).groupBy(*key).agg(*sums)
-    table.replace_partitions(totals.withColumns(derived), months, tag)
+    with materialized(increments.groupBy(*key).agg(*sums)) as added:
+        partitions = table.partitions_of(added)
+        totals = table.read(partitions).drop(*derived).unionByName(added).groupBy(*key).agg(*sums)
+        table.replace_partitions(totals.withColumns(derived), partitions, tag)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.normalized.entities import user_snapshots
-from playmart.operators.history import merge_history
-from playmart.schemas import feeds, normalized
+from playmart.schemas import feeds
 from playmart.schemas.spec import TableSpec
-from playmart.schemas.warehouse import USER_VERSION
+from playmart.schemas.warehouse import BY_CLOSING, USER_VERSION
 from playmart.sources.tables import TableFolder
 from playmart.streaming.arrivals import follow
+from playmart.warehouse.dimensions import store_user_versions
 
-USER_HISTORY = TableSpec("live_user_history", USER_VERSION, key=("user_id", "valid_from"))
+USER_HISTORY = TableSpec(
+    "live_user_history", USER_VERSION, key=("user_id", "valid_from"), partition_by=BY_CLOSING
+)
 
 
 def follow_users(
@@ -29,5 +31,4 @@ def apply_users(tables: TableFolder, rows: DataFrame, tag: str) -> None:
     """Merge one micro-batch, which may hold several loads. Each opens versions at its own time."""
     table = tables[USER_HISTORY]
     if tag not in table.tags():
-        tracked = normalized.USERS.attributes
-        table.replace(merge_history(table.read(), user_snapshots(rows), "user_id", tracked), tag)
+        store_user_versions(table, user_snapshots(rows), tag)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import date_key, day_of, timestamp_literal
 from playmart.operators.history import merge_history
 from playmart.operators.keys import assign_keys, last_key, number_in_order
-from playmart.operators.merge import absent_from, upsert
+from playmart.operators.merge import union_all
 from playmart.operators.ranking import filled
 from playmart.schemas import normalized
 from playmart.schemas import warehouse as schema
 from playmart.schemas.spec import TableSpec
-from playmart.sources.scratch import materialized
-from playmart.sources.tables import TableFolder
+from playmart.sources.scratch import materialize, materialized, scratch_scope
+from playmart.sources.tables import Table, TableFolder
 
 Source = Mapping[str, DataFrame]
 
@@ -83,13 +83,13 @@ def refresh_dimension(warehouse: TableFolder, spec: TableSpec, source: Source) -
     """Add the source's new rows to such a dimension and overwrite the changed ones (type 1).
 
     Genres, bridge rows and days have nothing that could change, so they are only appended to.
-    Rows that the source no longer has stay.
+    Rows that the source no longer has stay. Without changes, nothing is written.
     """
     table, rows = warehouse[spec], dimension_rows(spec, source)
     if spec in _INSERT_ONLY:
-        table.append(absent_from(table.read(), rows, spec.key))
+        table.append(rows.join(table.read(), list(spec.key), "left_anti"))
     else:
-        table.replace(upsert(table.read(), rows, spec.key))
+        table.upsert(rows)
 
 
 def refresh_devices(warehouse: TableFolder, sessions: DataFrame) -> None:
@@ -98,16 +98,34 @@ def refresh_devices(warehouse: TableFolder, sessions: DataFrame) -> None:
     stored = table.read()
     seen = sessions.select("device").distinct()
     new = seen.join(stored, F.expr("device <=> device_type"), "left_anti").toDF("device_type")
-    by_name = [F.asc_nulls_last("device_type")]
-    table.append(number_in_order(new, "device_id", by_name, last_key(stored, "device_id")))
+    with scratch_scope(warehouse.spark):
+        if not (new := materialize(new)).isEmpty():
+            by_name = [F.asc_nulls_last("device_type")]
+            table.append(number_in_order(new, "device_id", by_name, last_key(stored, "device_id")))
 
 
 def refresh_users(warehouse: TableFolder, users: DataFrame, run_at: datetime) -> None:
     """Open a version for each new or changed user and close the one it follows (type 2)."""
-    table = warehouse[schema.DIM_USER]
-    history, tracked = table.read(), normalized.USERS.attributes
-    snapshots = users.select("user_id", *tracked, timestamp_literal(run_at).alias("valid_from"))
-    with materialized(merge_history(history, snapshots, "user_id", tracked)) as merged:
-        opened = merged.where("surrogate_id IS NULL")
-        keyed = assign_keys(opened, "surrogate_id", ["user_id"], last_key(history, "surrogate_id"))
-        table.replace(filled(merged, "surrogate_id").unionByName(keyed))
+    snapshots = users.select(*normalized.USERS.columns, timestamp_literal(run_at).alias("valid_from"))
+    store_user_versions(warehouse[schema.DIM_USER], snapshots)
+
+
+def store_user_versions(table: Table, snapshots: DataFrame, tag: str = "") -> None:
+    """Merge snapshots into a user history in one write, or none if they change nothing.
+
+    Versions that were closed before are not rewritten. If the table has a ``surrogate_id``, the
+    new versions get the next ones.
+    """
+    current = table.read([schema.CURRENT_VERSIONS])
+    marked = current.withColumn("stored", F.lit(True))
+    merged = merge_history(marked, snapshots, "user_id", normalized.USERS.attributes)
+    with materialized(merged.where("stored IS NULL OR NOT is_current").drop("stored")) as changes:
+        if not (partitions := table.partitions_of(changes)):
+            return
+        unchanged = current.join(changes, "user_id", "left_anti")
+        closed_alongside = table.read(partitions - {schema.CURRENT_VERSIONS})
+        if "surrogate_id" in changes.columns:
+            opened, after = changes.where("surrogate_id IS NULL"), last_key(current, "surrogate_id")
+            keyed = assign_keys(opened, "surrogate_id", ["user_id"], after)
+            changes = filled(changes, "surrogate_id").unionByName(keyed)
+        table.replace_partitions(union_all([unchanged, closed_alongside, changes]), partitions, tag)

@@ -2,7 +2,7 @@
 
 It is computed from the sessions, not from the listen fact, so sessions without a known user count.
 Distinct users and rounded means cannot be added up across loads, so a refresh recomputes whole
-months: those in which late sessions or a changed release date have made the stored rows stale.
+days: those of the new sessions, and those on which a track with a changed age was played.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from playmart.functions.measures import rounded_mean
 from playmart.operators.joins import lookup
 from playmart.operators.merge import upsert_tracked
 from playmart.operators.ranking import filled
-from playmart.schemas.warehouse import BY_MONTH, DIM_DEVICE, FACT_TRACK_ENGAGEMENT
+from playmart.schemas.spec import Field, TableSpec
+from playmart.schemas.warehouse import DIM_DEVICE, FACT_TRACK_ENGAGEMENT
 from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 from playmart.warehouse.dimensions import Source, main_albums
@@ -30,6 +31,11 @@ AGE = f"track_age_in_{AGE_YEAR}"
 GRAIN = ("track_id", "date_key", "location_id", "device")
 MEASURES = ("total_listens", "avg_listen_duration", "total_listen_duration", "unique_users")
 
+# The ages that the stored engagement rests on, by which the next refresh finds the changed ones.
+APPLIED_AGES = TableSpec(
+    "applied_track_ages", (Field("track_id", "string"), Field(AGE, "int")), key=("track_id",)
+)
+
 
 def track_ages(source: Source) -> DataFrame:
     """The tracks that have an album, with its age: negative if later, null if undated."""
@@ -58,39 +64,53 @@ def measure_engagement(placed: DataFrame, grain: Sequence[str], *further: Column
 
 
 def refresh_engagement(
-    warehouse: TableFolder, source: Source, run_at: datetime, full: bool = False
+    warehouse: TableFolder, source: Source, run_at: datetime, arrived: DataFrame | None = None
 ) -> None:
-    """Upsert the engagement of all sessions. The device dimension must be refreshed first.
+    """Make the stored engagement that of all sessions. The device dimension must be current.
 
-    Stale months are found by their counts, which is exact as long as sessions are only ever added.
-    Pass ``full`` if stored sessions may have been changed.
+    If sessions have only been added since the last refresh, pass those as ``arrived``. Otherwise
+    everything is recomputed, and groups that no session belongs to any more vanish.
     """
+    table, applied = warehouse[FACT_TRACK_ENGAGEMENT], warehouse[APPLIED_AGES]
+    sessions = source["listening_sessions"]
+    with materialized(track_ages(source)) as ages:
+        if arrived is None or not applied.tags():
+            table.replace(_recomputed(warehouse, table.read(), placed_sessions(sessions), ages, run_at))
+            applied.replace(ages)
+            return
+        unpaired = ages.union(applied.read()).groupBy("track_id", AGE).count().where("count = 1")
+        with materialized(unpaired.select("track_id").distinct()) as redated:
+            if redated.isEmpty():
+                recompute_engagement(warehouse, sessions, arrived, run_at)
+            else:
+                stale = arrived.unionByName(lookup(sessions, redated, "track_id", "left_semi"))
+                recompute_engagement(warehouse, sessions, stale, run_at, ages)
+                applied.replace(ages)
+
+
+def recompute_engagement(
+    warehouse: TableFolder,
+    sessions: DataFrame,
+    changed: DataFrame,
+    run_at: datetime,
+    ages: DataFrame | None = None,
+) -> None:
+    """Rewrite from ``sessions`` the days of the ``changed`` ones, by default with the applied ages."""
     table = warehouse[FACT_TRACK_ENGAGEMENT]
-    placed, key = placed_sessions(source["listening_sessions"]), table.spec.key
+    if days := table.partitions_of(placed_sessions(changed)):
+        placed = placed_sessions(sessions).where(F.col("date_key").isin(days))
+        ages = warehouse[APPLIED_AGES].read() if ages is None else ages
+        table.replace_partitions(_recomputed(warehouse, table.read(days), placed, ages, run_at), days)
+
+
+def _recomputed(
+    warehouse: TableFolder, stored: DataFrame, placed: DataFrame, ages: DataFrame, run_at: datetime
+) -> DataFrame:
+    key = FACT_TRACK_ENGAGEMENT.key
     devices = warehouse[DIM_DEVICE].read().selectExpr("device_type AS device", "device_id")
-    with materialized(track_ages(source)) as ages:
-        months = table.partitions_of(placed) if full else _stale_months(table.read(), placed, ages)
-        covered = lookup(placed.where(F.expr(BY_MONTH).isin(months)), ages, "track_id")
-        incoming = measure_engagement(
-            lookup(covered, devices, "device"), key, F.max(AGE).alias(AGE)
-        )
-        merged = upsert_tracked(table.read(months), incoming, key, MEASURES, run_at)
-        table.replace_partitions(merged, months)
-
-
-def _stale_months(stored: DataFrame, placed: DataFrame, ages: DataFrame) -> list[int]:
-    """The months in which some track's number of listens or age is not the stored one."""
-    month = F.expr(BY_MONTH).alias("month")
-    due = lookup(
-        placed.groupBy("track_id", month).agg(F.count("*").alias("listens")), ages, "track_id"
-    )
-    held = stored.select("track_id", month, (-F.col("total_listens")).alias("listens"), AGE)
-    balances = (
-        due.unionByName(held)
-        .groupBy("track_id", "month", AGE)
-        .agg(F.sum("listens").alias("left"))
-    )
-    return [row.month for row in balances.where("left != 0").select("month").distinct().collect()]
+    covered = lookup(lookup(placed, ages, "track_id"), devices, "device")
+    measured = measure_engagement(covered, key, F.max(AGE).alias(AGE))
+    return upsert_tracked(stored, measured, key, MEASURES, run_at, keep_absent=False)
 
 
 def refresh_summary(warehouse: TableFolder, run_at: datetime) -> DataFrame:

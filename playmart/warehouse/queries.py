@@ -28,7 +28,13 @@ from playmart.sources.archive import Archive
 from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 from playmart.views import ArchiveView
-from playmart.warehouse.dimensions import refresh_devices, refresh_dimension, refresh_users
+from playmart.warehouse.dimensions import (
+    Source,
+    dimension_rows,
+    refresh_devices,
+    refresh_dimension,
+    refresh_users,
+)
 from playmart.warehouse.engagement import refresh_engagement, refresh_summary
 from playmart.warehouse.listens import (
     LISTENS_BY_CONTENT,
@@ -59,7 +65,11 @@ def _replay(spark: SparkSession, archive_dir: str, spec: TableSpec, feed: TableS
 def _new_sessions(archive: Archive) -> Iterator[DataFrame]:
     """For each load, the sessions that it was the first to bring."""
     for run_at, source in source_states(archive, feeds.SESSIONS):
-        yield source["listening_sessions"].where(F.col("loaded_at") == timestamp_literal(run_at))
+        yield _loaded_at(source, run_at)
+
+
+def _loaded_at(source: Source, run_at: datetime) -> DataFrame:
+    return source["listening_sessions"].where(F.col("loaded_at") == timestamp_literal(run_at))
 
 
 def dim_artist(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -101,11 +111,10 @@ def bridge_artist_genre(spark: SparkSession, archive_dir: str) -> DataFrame:
     bridge, ends = schema.BRIDGE_ARTIST_GENRE, (schema.DIM_ARTIST, schema.DIM_GENRE)
     for _, source in source_states(Archive(spark, archive_dir), feeds.CATALOG):
         run_together(spark, (partial(refresh_dimension, warehouse, end, source) for end in ends))
+        due = {bridge: dimension_rows(bridge, source), **{end: warehouse[end].read() for end in ends}}
+        if broken := key_violations(due).collect():
+            raise ValueError(f"the bridge and its dimensions would break their keys: {broken}")
         refresh_dimension(warehouse, bridge, source)
-    if broken := key_violations(
-        {spec: warehouse[spec].read() for spec in (bridge, *ends)}
-    ).collect():
-        raise ValueError(f"the bridge and its dimensions break their keys: {broken}")
     return warehouse[bridge].read()
 
 
@@ -181,7 +190,7 @@ def fact_track_engagement(spark: SparkSession, archive_dir: str) -> DataFrame:
     with materialized(view.sessions()) as sessions:
         refresh_devices(warehouse, sessions)
         source = ChainMap({"listening_sessions": sessions}, view)
-        refresh_engagement(warehouse, source, datetime.now(), full=True)
+        refresh_engagement(warehouse, source, datetime.now())
     return warehouse[schema.FACT_TRACK_ENGAGEMENT].read().drop("updates", "updated_at")
 
 
@@ -190,8 +199,9 @@ def engagement_refresh_changes(spark: SparkSession, archive_dir: str) -> DataFra
     warehouse = TableFolder.scratch(spark)
     summaries = [refresh_summary(warehouse, datetime.min).limit(0)]
     for run_at, source in source_states(Archive(spark, archive_dir), feeds.SESSIONS, feeds.CATALOG):
-        refresh_devices(warehouse, source["listening_sessions"])
-        refresh_engagement(warehouse, source, run_at)
+        arrived = _loaded_at(source, run_at)
+        refresh_devices(warehouse, arrived)
+        refresh_engagement(warehouse, source, run_at, arrived)
         summaries.append(refresh_summary(warehouse, run_at))
     return union_all(summaries)
 

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,9 +9,10 @@ from playmart.operators.joins import lookup
 from playmart.operators.merge import absent_from
 from playmart.queries import QUERIES
 from playmart.schemas import feeds
+from playmart.schemas.normalized import SESSIONS
 from playmart.sources.archive import Archive
 from tests.archives import LOADS
-from tests.helpers import rows, settings
+from tests.helpers import NO_BROADCASTS, rows, settings
 
 LAZY_PACKAGES = ("playmart.reports.queries", "playmart.quality.queries")
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
@@ -71,3 +73,15 @@ def test_a_large_load_scans_only_its_range_of_the_stored_keys(spark, many_ids, p
         new = absent_from(many_ids, spark.range(90_000, 100_002), ["id"])
         assert re.search(r"FileScan .*DataFilters: .*>= Subquery", plan_of(new))
         assert rows(new) == [(100_000,), (100_001,)]
+
+
+def test_what_a_load_takes_from_the_history_does_not_grow_with_it(spark, tables):
+    def picked(name: str, stored: int) -> int:
+        table = tables[replace(SESSIONS, name=name)]
+        table.append(spark.range(stored).selectExpr("id * 100000 AS session_id"))
+        resent, new = spark.range(0, stored, stored // 500), spark.range(stored, stored + 5000)
+        load = resent.union(new).selectExpr("string(id * 100000) AS session_id")
+        with settings(spark, NO_BROADCASTS):
+            return table.read_near(load).count()
+
+    assert 500 <= picked("short", 10_000) <= picked("long", 100_000) < 550

@@ -13,7 +13,7 @@ from playmart.schemas.warehouse import DIM_DEVICE, DIM_USER, FACT_LISTENS, FACT_
 from playmart.sources.archive import archived_ddl
 from playmart.sources.tables import TableFolder
 from playmart.warehouse import queries
-from playmart.warehouse.dimensions import refresh_devices
+from playmart.warehouse.dimensions import refresh_devices, refresh_users
 from playmart.warehouse.engagement import refresh_engagement
 from playmart.warehouse.listens import (
     LISTEN_PROGRESS,
@@ -103,33 +103,55 @@ def test_a_backfill_behind_the_last_refresh_is_noticed(spark, after_first_refres
     assert rows(warehouse[FACT_LISTENS].read(), "listen_id", "session_id") == [(1, "1"), (2, "9")]
 
 
-def test_engagement_rewrites_only_stale_months(spark, tables):
-    def refresh(*plays):
-        played = sessions(spark, *plays)
-        catalog = spark.sql(
-            "SELECT 't1' AS track_id, 'al1' AS album_id, DATE '2020-01-01' AS release_date"
-        )
-        refresh_devices(tables, played)
-        state = {
-            "listening_sessions": played,
-            **dict.fromkeys(("tracks", "track_albums", "albums"), catalog),
-        }
-        refresh_engagement(tables, state, MARCH)
-        return [
-            tables[FACT_TRACK_ENGAGEMENT].read([month]).inputFiles() for month in (202401, 202402)
-        ]
-
-    january, february = refresh(*EARLY, *LATER)
-    assert refresh(*EARLY, *LATER) == [january, february]
-    january_after, february_after = refresh(*EARLY, *LATER, (6, "u1", FEBRUARY, MARCH))
-    assert january_after == january and february_after != february
+def engage(spark, tables, played, arrived=None, released="2020-01-01"):
+    """Refresh the engagement, and return its files for the days in January and February."""
+    catalog = spark.sql(f"SELECT 't1' AS track_id, 'al1' AS album_id, DATE '{released}' AS release_date")
+    refresh_devices(tables, played)
+    state = {
+        "listening_sessions": played,
+        **dict.fromkeys(("tracks", "track_albums", "albums"), catalog),
+    }
+    refresh_engagement(tables, state, MARCH, arrived)
+    days = (20240115, 20240215, 20240216)
+    return [tables[FACT_TRACK_ENGAGEMENT].read([day]).inputFiles() for day in days]
+
+
+def test_a_late_session_rewrites_one_day_of_engagement(spark, tables):
+    plays = [*EARLY, *LATER, (7, "u1", datetime(2024, 2, 16), FEBRUARY)]
+    before = engage(spark, tables, sessions(spark, *plays))
+    assert engage(spark, tables, sessions(spark, *plays), sessions(spark)) == before
+    late = (6, "u1", FEBRUARY, MARCH)
+    after = engage(spark, tables, sessions(spark, *plays, late), sessions(spark, late))
+    assert [old == new for old, new in zip(before, after)] == [True, False, True]
+    engage(spark, tables, sessions(spark, *plays, late), sessions(spark), released="2023-01-01")
     stored = tables[FACT_TRACK_ENGAGEMENT].read()
-    assert rows(stored, "date_key", "total_listens", "unique_users") == [
-        (20240115, 4, 3),
-        (20240215, 2, 2),
+    assert rows(stored, "date_key", "total_listens", "unique_users", "track_age_in_2024") == [
+        (20240115, 4, 3, 1),
+        (20240215, 2, 2, 1),
+        (20240216, 1, 1, 1),
     ]
 
 
+def test_a_full_refresh_drops_the_groups_that_edited_sessions_have_left(spark, tables):
+    engage(spark, tables, sessions(spark, *EARLY, *LATER))
+    engage(spark, tables, sessions(spark, *EARLY).replace(1, 2, "location_id"))
+    stored = tables[FACT_TRACK_ENGAGEMENT].read()
+    assert rows(stored, "date_key", "location_id", "total_listens") == [(20240115, 2, 3)]
+
+
+def test_closed_user_versions_are_never_rewritten(spark, tables):
+    def refresh(name, run_at):
+        refresh_users(tables, source(spark, {"u1": name, "u2": "bo"})["users"], run_at)
+        return set(tables[DIM_USER].read().inputFiles())
+
+    refresh("ana", JANUARY)
+    second = refresh("anna", FEBRUARY)
+    assert refresh("anna", datetime(2024, 3, 1)) == second
+    [kept] = second & refresh("ana", MARCH)
+    assert rows(spark.read.parquet(kept), "username", "valid_to") == [("ana", FEBRUARY)]
+    assert tables[DIM_USER].read().count() == 4
+
+
 def test_a_delivery_resumes(spark, tables, tmp_path):
     delivery = write_delivery(tmp_path / "csv", **FIRST_DELIVERY)
     with dying_at(normalized.USERS):

@@ -1,5 +1,7 @@
 """Whatever the arrivals and stops, the streams end with what the batch jobs compute."""
 
+from datetime import datetime
+
 import pytest
 
 from playmart.analytics.sittings import sittings
@@ -7,9 +9,10 @@ from playmart.definitions import with_shared_relations
 from playmart.functions.dates import day_of
 from playmart.reports.business import daily_sessions, genre_time
 from playmart.schemas import feeds, normalized
+from playmart.sources.archive import archived_ddl
 from playmart.sources.tables import TableFolder
 from playmart.streaming import summaries
-from playmart.streaming.sessions import KEYLESS_SESSIONS, follow_sessions
+from playmart.streaming.sessions import KEYLESS_SESSIONS, apply_sessions, follow_sessions
 from playmart.streaming.users import USER_HISTORY, follow_users
 from playmart.views import ArchiveView
 from tests.archives import LOADS, ODD_ROWS, write_parquet
@@ -99,6 +102,24 @@ def test_sittings(streamed, view):
     )
 
 
+def test_a_late_play_rewrites_one_day_and_a_rewrite_restarts_the_summaries(spark, tables):
+    wanted, days = [summaries.daily_listens(), summaries.sittings()], (20240301, 20240302, 20240303)
+
+    def arrive(tag, *plays):
+        full = [(n, "u1", start, "tv", "t1", 1, 1, LOADS[0]) for n, start in plays]
+        apply_sessions(tables, wanted, spark.createDataFrame(full, archived_ddl(feeds.SESSIONS)), tag)
+        return [tables[summary.spec].read([day]).inputFiles() for summary in wanted for day in days]
+
+    before = arrive("first", *((day, datetime(2024, 3, day, 12)) for day in (1, 2, 3)))
+    after = arrive("second", (4, datetime(2024, 3, 1, 12, 20)))
+    assert [old == new for old, new in zip(before, after)] == [False, True, True] * 2
+    sessions = tables[normalized.SESSIONS]
+    sessions.replace(sessions.read().where("session_id != '2'"))
+    arrive("third", (5, datetime(2024, 3, 3, 20)))
+    assert rows(tables[summaries.DAILY_LISTENS].read(), "listen_count") == [(2,), (2,)]
+    assert rows(tables[summaries.SITTINGS].read(), "listens") == [(1,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("batches", [[[0], [1], [2]], [[0], [1, 2]]])
 def test_user_history(view, tables, tmp_path, batches):
     for batch in batches:

@@ -1,13 +1,15 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.plans.upkeep import compact_tables
 from playmart.schemas.spec import RUN_TIME, Field, TableSpec
 from playmart.sources.scratch import materialized, scratch_folder
 from playmart.sources.tables import TableFolder
-from tests.helpers import rows
+from tests.helpers import dying_at, rows
 
 NUMBERS = TableSpec("numbers", (Field("id", "bigint"),), key=("id",))
 BY_TENS = TableSpec("by_tens", NUMBERS.fields, partition_by="id div 10")
@@ -108,7 +110,60 @@ def test_tagged_writes_can_be_told_apart(spark, tables):
     table.append(spark.range(1), tag="batch-1")
     table.append(spark.range(1, 3), tag="batch-2")
     assert reopened(tables)[NUMBERS].tags() == ["batch-1", "batch-2"]
-    assert rows(table.read_tagged(["batch-2"])) == [(1,), (2,)]
+    assert list(map(rows, table.split_at("batch-1"))) == [[(0,)], [(1,), (2,)]]
+    table.compact()
+    assert table.split_at("batch-1") is None
+    assert list(map(rows, table.split_at("batch-2"))) == [[(0,), (1,), (2,)], []]
+
+
+@pytest.mark.parametrize("partition_by", [None, "id div 10"])
+def test_an_upsert_writes_only_what_changed(spark, tables, partition_by):
+    fields = (Field("id", "bigint"), Field("text", "string"), Field("seen", "int"))
+    table = tables[TableSpec("texts", fields, ("id",), partition_by)]
+
+    def upsert(*given):
+        return table.upsert(spark.createDataFrame(given, table.spec.ddl), ignoring=["seen"])
+
+    assert upsert((1, None, 1), (11, "b", 1)) == 2
+    before = files(tables)
+    assert upsert((1, None, 2)) == 0 and files(tables) == before
+    assert upsert((2, "c", 3)) == 1 and tables.obsolete_folders() == []
+    untouched = table.read([0]).inputFiles()
+    assert upsert((11, None, 4), (12, "d", 4)) == 1
+    assert rows(table.read()) == [(1, None, 1), (2, "c", 3), (11, None, 4), (12, "d", 4)]
+    assert table.read([0]).inputFiles() == untouched
+
+
+@pytest.mark.parametrize("spec", [NUMBERS, BY_TENS], ids=lambda spec: spec.name)
+def test_compaction_merges_files_once_and_survives_a_stop(spark, tables, spec):
+    table = tables[spec]
+    table.replace(spark.range(50, 60))
+    table.replace(spark.range(0, 20, 3))
+    table.append(spark.range(1, 20, 3))
+    expected = ids(table)
+    with dying_at(spec):
+        table.compact()
+    assert ids(table) == expected
+    [(_, before, after, on_disk)] = compact_tables(spark, tables.path, [spec, NOTES]).collect()
+    assert before > after == (2 if spec.partition_by else 1) and on_disk == len(expected)
+    compacted = files(tables)
+    compact_tables(spark, tables.path, [spec])
+    assert files(tables) == compacted and tables.obsolete_folders() == []
+    table.append(spark.range(30, 31))
+    assert ids(table) == [*expected, 30]
+
+
+def test_compaction_leaves_the_files_of_earlier_runs(spark, tables, tmp_path):
+    for start in range(3):
+        tables[BY_TENS].append(spark.range(start, 30, 10))
+    inherited = TableFolder(spark, shutil.copytree(tables.path, tmp_path / "earlier"))
+    earlier, table = files(inherited), inherited[BY_TENS]
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    compact_tables(spark, inherited.path, [BY_TENS])
+    assert files(inherited).items() >= earlier.items()
+    assert ids(reopened(inherited)[BY_TENS]) == [0, 1]
+    assert len(inherited.obsolete_folders()) == 9
 
 
 def test_intermediate_results_live_in_the_shared_folder_and_are_removed(spark):
