@@ -5,14 +5,17 @@ Each function stores its tables in new scratch folders and reports on what it st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.dates import date_key, timestamp_literal
 from playmart.operators.merge import union_all
-from playmart.plans import publish, refresh
+from playmart.plans import erasure, publish, refresh, upkeep
 from playmart.plans.backfill import backfill
 from playmart.plans.inbox import load_inbox
 from playmart.plans.staging import quarantine
@@ -23,7 +26,7 @@ from playmart.schemas.spec import TableSpec
 from playmart.session import run_together
 from playmart.sources.archive import Archive
 from playmart.sources.csv import parse_records
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.tables import TableFolder
 from playmart.warehouse.replay import source_states
 
@@ -74,3 +77,64 @@ def unmatched_references(spark: SparkSession, archive_dir: str) -> DataFrame:
     source = tables.read_all(normalized.ALL)
     findings = refresh.refresh_warehouse(spark, source, scratch_folder(spark), datetime.now())
     return findings.where("rule = 'foreign_key'").select("table_name", "column_name", "violations")
+
+
+def check_stored_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The values that break a key of either model after each load, for as long as they do."""
+    tables, warehouse_dir = TableFolder.scratch(spark), scratch_folder(spark)
+
+    def check(moment: datetime) -> DataFrame:
+        offending = upkeep.check_stored_keys(spark, tables.path, warehouse_dir)
+        return offending.select(timestamp_literal(moment).alias("checked_at"), "*")
+
+    nothing = check(datetime.min).limit(0)
+    loads = _load_by_load(Archive(spark, archive_dir), tables, warehouse_dir)
+    return union_all([nothing, *(materialize(check(run_at)) for run_at in loads)])
+
+
+def compact_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Build both models load by load and compact them; the files and rows of each warehouse table."""
+    tables, warehouse = TableFolder.scratch(spark), TableFolder.scratch(spark)
+    tables.read_all(normalized.ALL)
+    warehouse.read_all(schema.ALL)
+    list(_load_by_load(Archive(spark, archive_dir), tables, warehouse.path))
+    upkeep.compact_tables(spark, tables.path, normalized.ALL)
+    return upkeep.compact_tables(spark, warehouse.path, schema.ALL)
+
+
+def erase_users(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Build both models and erase the users whom the latest export lacks; what is left per day."""
+    archive = Archive(spark, archive_dir)
+    tables, warehouse = TableFolder.scratch(spark), TableFolder.scratch(spark)
+    backfill(archive, tables)
+    refresh.refresh_warehouse(spark, tables.read_all(normalized.ALL), warehouse.path, datetime.now())
+    latest = archive.load(feeds.USERS, max(archive.load_times(feeds.USERS), default=datetime.min))
+    departed = tables[normalized.USERS].read().join(latest, "user_id", "left_anti")
+    erased = erasure.erase_users(spark, tables.path, warehouse.path, departed, datetime.now())
+
+    sessions = tables[normalized.SESSIONS].read().withColumn("date_key", date_key("start_session_time"))
+    engagement = warehouse[schema.FACT_TRACK_ENGAGEMENT].read()
+    figures = {
+        "erased_sessions": (erased.sessions, "erased_sessions"),
+        "sessions": (sessions, "1"),
+        "facts": (warehouse[schema.FACT_LISTENS].read(), "1"),
+        "engagement_rows": (engagement, "1"),
+        "total_listens": (engagement, "total_listens"),
+        "unique_users": (engagement, "unique_users"),
+    }
+    amounts = union_all(
+        rows.selectExpr("date_key", f"'{name}' AS figure", f"{amount} AS amount")
+        for name, (rows, amount) in figures.items()
+    )
+    totals = (F.expr(f"sum(if(figure = '{name}', amount, 0)) AS {name}") for name in figures)
+    return amounts.groupBy("date_key").agg(*totals)
+
+
+def _load_by_load(archive: Archive, tables: TableFolder, warehouse_dir: str) -> Iterator[datetime]:
+    """Bring both models up to each load in turn, yielding its time."""
+    previous = None
+    for run_at, source in source_states(archive, *feeds.ALL):
+        store = partial(backfill, replace(archive, after=previous, through=run_at), tables)
+        update = partial(refresh.refresh_warehouse, archive.spark, source, warehouse_dir, run_at)
+        run_together(archive.spark, (store, update))
+        yield (previous := run_at)

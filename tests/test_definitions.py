@@ -12,8 +12,8 @@ from tests.helpers import NO_BROADCASTS, assert_matches_sql, settings
 
 DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
 
-# Surrogate keys, whose values are free. Their rules are tested with the warehouse.
-FREE_COLUMNS = ("surrogate_id", "listen_id", "user_sk")
+# Surrogate keys and file counts, whose values are free. Their rules are tested with the warehouse.
+FREE_COLUMNS = ("surrogate_id", "listen_id", "user_sk", "files_before", "files_after")
 
 
 def check(spark, name, archive_dir):
