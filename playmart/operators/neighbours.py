@@ -3,7 +3,9 @@
 Counting shared elements means pairing the sets that hold an element, which is quadratic for an
 element that very many sets hold. So only *rare* elements are paired, each yielding a bounded number
 of pairs. Those counts give every set a similarity that its neighbours are sure to reach. *Common*
-elements are then counted only for the pairs that could still reach it.
+elements are then counted only for the pairs that could still reach it. A set looks for those under
+as few of its common elements as its goal allows, aiming high first, and a 64-bit digest of each
+set's common elements turns most pairs away inside the join.
 """
 
 from __future__ import annotations
@@ -21,6 +23,12 @@ from playmart.sources.scratch import materialize
 # An element is rare if at most this many sets hold it.
 RARE_LIMIT = 256
 
+# The goals of successive rounds, as shares of the best similarity that a set could have.
+_AIMS = (0.8, 0.68, 0.56, 0.4, 0.2, 0.0)
+
+# So few sets may as well meet all others at once.
+FEW_SEEKERS = 256
+
 
 def nearest_sets(
     memberships: DataFrame, limit: int, min_shared: int, rare_limit: int = RARE_LIMIT
@@ -32,18 +40,19 @@ def nearest_sets(
     """
     memberships = materialize(memberships)
     holders = memberships.groupBy("element").count()
-    common = materialize(
-        holders.where(F.col("count") > rare_limit).select("element", F.lit(True).alias("is_common"))
-    )
+    by_rarity = number_in_order(holders.where(F.col("count") > rare_limit), "rank", ["count", "element"])
+    common = materialize(by_rarity.select("element", "rank"))
     marked = lookup(memberships, common, "element", "left")
     owners = materialize(
         number_in_order(_describe(marked).where(F.col("size") >= min_shared), "id", ["owner"])
     )
     entries = lookup(marked, owners.select("owner", "id"), "owner")
 
-    pairs = _rare_overlaps(entries.where("is_common IS NULL"))
+    pairs = _rare_overlaps(entries.where("rank IS NULL"))
     if not common.isEmpty():
-        common_entries = materialize(entries.where("is_common").select("id", "element"))
+        remaining = "row_number() OVER (PARTITION BY id ORDER BY rank DESC) AS remaining"
+        ranked = entries.where("rank IS NOT NULL").selectExpr("id", "rank AS element", remaining)
+        common_entries = materialize(ranked)
         pairs = _add_common_overlaps(materialize(pairs), common_entries, owners, limit, min_shared)
     best = _describe_sides(_best(pairs, owners, limit, min_shared), owners, "owner")
     return best.selectExpr(
@@ -52,14 +61,13 @@ def nearest_sets(
 
 
 def _describe(marked: DataFrame) -> DataFrame:
-    """Each set's size, its number of common elements and a 128-bit fingerprint of those."""
-    halves = (
-        F.bit_xor(F.when(F.col("is_common"), F.xxhash64(F.lit(half), "element"))) for half in (1, 2)
-    )
+    """Each set's size, its number of common elements, and a fingerprint and a bitmap of those."""
+    halves = (F.bit_xor(F.when(F.isnotnull("rank"), F.xxhash64(F.lit(n), "rank"))) for n in (1, 2))
     return marked.groupBy("owner").agg(
         F.count("*").alias("size"),
-        F.count("is_common").alias("common"),
+        F.count("rank").alias("common"),
         F.array(*halves).alias("fingerprint"),
+        F.expr("coalesce(bit_xor(shiftleft(1L, int(rank % 64))), 0) AS bits"),
     )
 
 
@@ -100,52 +108,69 @@ def _similarity(shared: Column) -> Column:
 def _add_common_overlaps(
     rare_pairs: DataFrame, common_entries: DataFrame, owners: DataFrame, limit: int, min_shared: int
 ) -> DataFrame:
-    """The full overlaps of all pairs that might be among the best."""
-    last_places = _best(rare_pairs, owners, limit, min_shared).where(F.col("position") == limit)
-    bars = last_places.selectExpr("a AS id", "similarity AS bar")
-    owners = materialize(owners.join(bars, "id", "left").fillna(0.0, "bar"))
-
-    at_most = F.col("shared") + F.least("common_a", "common_b")
-    promising = (at_most >= min_shared) & (_similarity(at_most) >= F.col("bar_a"))
-    via_rare = _describe_sides(rare_pairs, owners, "size", "common", "bar")
-    via_common = _pairs_by_common_elements(common_entries, owners, limit, min_shared)
-    candidates = materialize(
-        via_rare.unionByName(via_common, allowMissingColumns=True)
-        .where(promising)
-        .groupBy("a", "b", (F.col("common_a") <= F.col("common_b")).alias("a_has_fewer"))
-        .agg(F.max("shared").alias("shared"))
-    )
+    """The full overlaps of all pairs that might be among the best.
+
+    Only a set whose common elements alone could reach its bar looks beyond its rare pairs. Among
+    sets with the same common elements, a smaller one is always at least as similar, so only the
+    smallest few of each kind can be found: one more than ``limit``, as the seeker may be one.
+    """
+
+    def with_bars(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+        last_places = _best(pairs, owners, limit, min_shared).where(F.col("position") == limit)
+        bars = last_places.selectExpr("a AS id", "similarity AS bar")
+        return materialize(sets.drop("bar").join(bars, "id", "left").fillna(0.0, "bar"))
+
+    barred = with_bars(owners, rare_pairs)
+    via_rare = _describe_sides(rare_pairs, barred, "size", "common", "bits", "bar")
+    promising = _may_reach("bar_a", F.col("shared"), F.least("common_a", "common_b"), min_shared)
+    found = materialize(_verified(via_rare.where(promising), common_entries))
+
+    eligible = barred.where(F.col("common") >= min_shared)
+    smallest = top_per_group(eligible, ["fingerprint"], ["size", "id"], limit + 1)
+    findable = materialize(_entries_of(smallest, common_entries, "b"))
+    seekers = eligible.where("common / size >= bar")
+    for aim in _AIMS:
+        if not (waiting := seekers.count()):
+            break
+        goal = F.greatest("bar", F.expr("common / size") * (aim if waiting > FEW_SEEKERS else 0.0))
+        seekers = seekers.withColumn("goal", goal)
+        met = _meetings(_entries_of(seekers, common_entries, "a", "goal"), findable, min_shared)
+        both = found.unionByName(_verified(met, common_entries))
+        found = materialize(both.groupBy("a", "b").agg(F.max("shared").alias("shared")))
+        seekers = with_bars(seekers, found).where("bar < goal")
+    return found
+
+
+def _entries_of(sets: DataFrame, common_entries: DataFrame, side: str, *further: str) -> DataFrame:
+    entries = common_entries.toDF(side, "element", f"remaining_{side}")
+    return lookup(entries, _as_side(sets, side, "size", "common", "bits", *further), side)
+
 
-    # Each common element of the side that has fewer is looked for in the other side.
+def _meetings(seekers: DataFrame, findable: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs whose common elements, from the rarest shared one on, could reach the goal."""
+    enough = F.expr("remaining_a / size_a >= goal_a") & (F.col("remaining_a") >= min_shared)
+    met = lookup(materialize(seekers.where(enough)), findable, "element").where("a != b")
+    promising = _may_reach("goal_a", F.lit(0), F.least("remaining_a", "remaining_b"), min_shared)
+    return met.where(promising).selectExpr("a", "b", "0L AS shared", "common_a", "common_b").distinct()
+
+
+def _may_reach(goal: str, known: Column, common_at_most: Column, min_shared: int) -> Column:
+    """Each bit in which two bitmaps differ is a common element that only one of the sets has."""
+    by_bitmaps = F.expr("(common_a + common_b - bit_count(bits_a ^ bits_b)) div 2")
+    at_most = known + F.least(common_at_most, by_bitmaps)
+    return (at_most >= min_shared) & (_similarity(at_most) >= F.col(goal))
+
+
+def _verified(pairs: DataFrame, common_entries: DataFrame) -> DataFrame:
+    """Add to ``shared`` those common elements of the side that has fewer that the other has too."""
+    candidates = materialize(pairs.selectExpr("a", "b", "shared", "common_a <= common_b AS a_has_fewer"))
     probes = candidates.selectExpr(
         "a", "b", "if(a_has_fewer, a, b) AS id", "if(a_has_fewer, b, a) AS other"
     )
-    hits = lookup(probes, common_entries, "id")
-    hits = hits.join(
-        common_entries.withColumnRenamed("id", "other"), ["other", "element"], "left_semi"
-    )
+    elements = common_entries.select("id", "element")
+    hits = lookup(probes, elements, "id")
+    hits = hits.join(elements.toDF("other", "element"), ["other", "element"], "left_semi")
     counts = candidates.select("a", "b", "shared").unionByName(
         hits.selectExpr("a", "b", "1L AS shared")
     )
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-
-def _pairs_by_common_elements(
-    common_entries: DataFrame, owners: DataFrame, limit: int, min_shared: int
-) -> DataFrame:
-    """The pairs that could be among the best without sharing any rare element.
-
-    Only a set whose common elements alone could reach its bar needs to look. Among sets with the
-    same common elements, a smaller one is always at least as similar, so only the smallest few of
-    each kind can be found: one more than ``limit``, since the seeker may be among them.
-    """
-    eligible = owners.where(F.col("common") >= min_shared)
-    seekers = eligible.where("common / size >= bar")
-    findable = top_per_group(eligible, ["fingerprint"], ["size", "id"], limit + 1)
-
-    def entries(sets: DataFrame, side: str) -> DataFrame:
-        described = _as_side(sets, side, "size", "common", "bar")
-        return lookup(common_entries.withColumnRenamed("id", side), described, side)
-
-    met = lookup(entries(seekers, "a"), entries(findable, "b"), "element").where("a != b")
-    return met.drop("element").withColumn("shared", F.lit(0).cast("bigint"))

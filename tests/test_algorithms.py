@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.affinity import audience_communities
 from playmart.learning.segments import genre_mixes
-from playmart.operators import skew
+from playmart.operators import neighbours, skew
 from playmart.operators.clustering import co_cluster
 from playmart.operators.components import connected_components
 from playmart.operators.intervals import daily_peaks, starting_beside_another
@@ -22,6 +22,7 @@ from playmart.operators.neighbours import nearest_sets
 from playmart.operators.pagerank import page_rank
 from playmart.operators.sequences import with_previous
 from playmart.operators.similarity import similar_sets
+from playmart.sources.scratch import materialize
 from tests.helpers import MANY_TASKS, NO_BROADCASTS, in_order, rows, settings
 
 
@@ -207,8 +208,9 @@ def memberships(spark, sets):
     )
 
 
-@pytest.mark.parametrize("rare_limit", [0, 6, 25, 1000])
-def test_nearest_sets_do_not_depend_on_which_elements_count_as_rare(spark, rare_limit):
+@pytest.mark.parametrize(("rare_limit", "few"), [(0, 256), (6, 20), (25, 256), (1000, 256)])
+def test_nearest_sets_do_not_depend_on_what_counts_as_rare(spark, monkeypatch, rare_limit, few):
+    monkeypatch.setattr(neighbours, "FEW_SEEKERS", few)
     sets, ranked = random_sets(rare_limit), {}
     for a, b in permutations(sets, 2):
         if (shared := len(sets[a] & sets[b])) >= 2:
@@ -221,6 +223,22 @@ def test_nearest_sets_do_not_depend_on_which_elements_count_as_rare(spark, rare_
     assert rows(nearest_sets(memberships(spark, sets), 3, 2, rare_limit)) == in_order(expected)
 
 
+def test_twenty_common_elements_leave_each_set_few_candidates(spark, monkeypatch):
+    candidates, meetings = [], neighbours._meetings
+
+    def counted(*arguments):
+        met = materialize(meetings(*arguments))
+        candidates.append(met.count())
+        return met
+
+    monkeypatch.setattr(neighbours, "_meetings", counted)
+    ids = spark.range(2000 * 20).where("xxhash64(id) % 2 = 0")
+    held = ids.selectExpr("id div 20 AS owner", "id % 20 AS element")
+    able_to_share_two = held.groupBy("owner").count().where("count >= 2").count()
+    assert nearest_sets(held, 10, 2).count() == able_to_share_two * 10
+    assert sum(candidates) < 2000 * 60
+
+
 @pytest.mark.parametrize(
     ("threshold", "min_size"), [("1/2", 1), ("1/2", 10), ("1/5", 2), ("9/10", 1)]
 )
