@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _BIAS = -4.0
-_LASSO, _RIDGE = 0.3, 0.1
+_RIDGE = 0.1
 _STEPS, _LEARNING_RATE = 500, 0.15
 _LEAK_LIMITS = (1e-4, 0.5)
 
@@ -29,14 +29,14 @@ def hazard(total_weight: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, _BIAS + total_weight) - np.logaddexp(0, _BIAS)
 
 
-def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
+def fit_noisy_or(bags: Bags, lasso: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative feature weights, and the leak: the hazard of a bag that nothing explains.
 
-    Projected Adam minimizes the log loss with an elastic net, which leaves most weights at 0 and
-    shares the credit among features that come together. The leak takes up wrong labels, which
-    would otherwise be blamed on rare features.
+    Projected Adam minimizes the log loss with each feature's ``lasso`` penalty, which leaves most
+    weights at 0, and a ridge, which shares the credit among features that come together. The leak
+    takes up wrong labels, which would otherwise be blamed on rare features.
     """
-    labels, bag_of, instance_of, features = bags
+    (labels, bag_of, instance_of, features), n_features = bags, len(lasso)
     weights, leak = np.ones(n_features), 0.05
     momentum, energy = np.zeros(n_features), np.zeros(n_features)
     for step in range(1, _STEPS + 1):
@@ -44,7 +44,7 @@ def fit_noisy_or(bags: Bags, n_features: int) -> tuple[np.ndarray, float]:
         risks = leak + np.bincount(bag_of, hazard(totals), len(labels))
         blame = labels / -np.expm1(-risks)
         slopes = (1 - blame)[bag_of] * (0.5 + 0.5 * np.tanh((_BIAS + totals) / 2))
-        penalty = _LASSO + _RIDGE * weights
+        penalty = lasso + _RIDGE * weights
         gradient = np.bincount(features, slopes[instance_of], n_features) + penalty
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2

@@ -30,6 +30,9 @@ _HEAD = min(_STEM_LENGTHS)
 # To get a weight, a cue must be in so many documents, and so many times as often in toxic ones.
 _LEAST_DOCUMENTS, _LEAST_LIFT = 4, 2.0
 
+# A cue that barely beats chance must explain about three labels that no other cue does.
+_LASSO, _LASSO_OF_DOUBT = 0.05, 3.0
+
 _SCORED = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -80,7 +83,8 @@ def fit_toxicity(
     chosen = F.broadcast(bounded_sample(present, max_training_rows))
     labelled = docs.select("doc_id", whole_text()).join(chosen, "doc_id")
     with materialized(labelled.groupBy("text").agg(F.avg("label").alias("label"))) as sample:
-        numbers = {cue: number for number, cue in enumerate(_telling_cues(sample, max_cues))}
+        doubts = _telling_cues(sample, max_cues)
+        numbers = {cue: number for number, cue in enumerate(doubts)}
         reader = ToxicityModel(numbers, leak=0.0)
 
         def numbered(text: str) -> tuple[list[list[int]]]:
@@ -88,7 +92,8 @@ def fit_toxicity(
 
         keyed = sample.withColumn("key", F.xxhash64("text"))
         table = map_column(keyed, "text", numbered, "sentences array<array<int>>").toArrow()
-    weights, leak = fit_noisy_or(_bags(table.sort_by("key")), len(numbers))
+    lasso = _LASSO + _LASSO_OF_DOUBT * np.array(list(doubts.values())) ** 4
+    weights, leak = fit_noisy_or(_bags(table.sort_by("key")), lasso)
     return ToxicityModel({c: w for c, w in zip(numbers, weights.tolist()) if w > 0}, leak)
 
 
@@ -107,11 +112,14 @@ def _cues(words: Collection[str]) -> set[str]:
     return {*words, *stems}
 
 
-def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
-    """The cues whose G statistic exceeds 2 log n, about the most that n unrelated ones reach."""
+def _telling_cues(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The cues whose G statistic exceeds 2 log n, about the most that n unrelated ones reach.
+
+    Each comes with its doubt: that bar as a share of its statistic.
+    """
     size, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == size:
-        return []
+        return {}
 
     def all_cues(text: str) -> tuple[list[str]]:
         return (list(_cues(set(_WORD.findall(text.lower())))),)
@@ -131,8 +139,8 @@ def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
     )
     with materialized(counts.where(bad + good >= _LEAST_DOCUMENTS)) as tested:
         lifted = tested.where(bad / toxic >= _LEAST_LIFT * good / clean)
-        telling = lifted.where(g_statistic > 2 * log(tested.count() + 1))
-        return [row.cue for row in telling.orderBy(g_statistic.desc(), "cue").take(limit)]
+        doubts = lifted.select("cue", (2 * log(tested.count() + 1) / g_statistic).alias("doubt"))
+        return dict(doubts.where("doubt < 1").orderBy("doubt", "cue").take(limit))
 
 
 def _bags(table: pa.Table) -> Bags:
