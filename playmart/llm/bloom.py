@@ -67,7 +67,7 @@ class Cascade:
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
-        """Whether a key of the universe is listed: it passes a level that the next does not veto."""
+        """Whether a key of the universe is listed. Each level may veto the one before it."""
         answer = F.lit(False)
         for level in reversed(self.levels):
             answer = level.passes(key) & ~answer

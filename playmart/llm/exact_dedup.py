@@ -66,7 +66,7 @@ def _blocks(contents: DataFrame, size: int) -> DataFrame:
 
 
 def _identities(items: DataFrame, buckets: int, scratch: ExitStack) -> DataFrame:
-    """Each document's ``identity``: its one remaining name and the level at which that was given."""
+    """Each document's ``identity``: its one remaining name, and the level that gave it."""
     finished = []
     for level in count():
         named = scratch.enter_context(materialized(_named(items, buckets, scratch)))

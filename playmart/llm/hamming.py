@@ -49,7 +49,7 @@ def sign_code(vector: Column) -> Column:
 
 
 def nearest_codes(queries: DataFrame, corpus: DataFrame, k: int = 10) -> DataFrame:
-    """``query_id``, ``position`` from 1, ``neighbour_id`` and Hamming ``distance`` of the k nearest.
+    """The k nearest: ``query_id``, ``position`` from 1, ``neighbour_id`` and ``distance`` in bits.
 
     Both tables have an integer ``id`` and a ``code``: an array of 16-bit segments, of which null
     and missing ones count as 0. Ties go to the smaller id, and a query that is in the corpus finds

@@ -8,7 +8,7 @@
 3. Candidates are verified in tiles of bounded size (``tiles``).
 
 For components, each camp is first verified in overlapping slices. That connects a group of near
-copies at linear cost. All candidates that are then still apart are verified too, so nothing is lost.
+copies at linear cost. All candidates that are then still apart are verified too, so none is lost.
 
 Shingles are compared by 64-bit hashes: two texts of a million words each have about one chance in
 twenty million that their overlap is counted one too high.
@@ -166,8 +166,9 @@ class _Join:
         A party enters a contest with only those of its nodes that share a signature with the other.
         """
         entries = self._stored(self._entries.drop("leader").join(parties, "node"))
-        present = entries.groupBy("signature", "party", "settled").agg(F.max("indexed").alias("any"))
-        hosts = present.where("any").selectExpr("signature", "party AS host")
+        can_host = F.max("indexed").alias("can_host")
+        present = entries.groupBy("signature", "party", "settled").agg(can_host)
+        hosts = present.where("can_host").selectExpr("signature", "party AS host")
         meetings = present.join(hosts, "signature").where("party != host OR NOT settled")
         contests = self._stored(meetings.selectExpr("signature", "host", "party AS guest"))
 

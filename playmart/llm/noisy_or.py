@@ -16,7 +16,7 @@ _LEAK_LIMITS = (1e-4, 0.5)
 
 
 class Bags(NamedTuple):
-    """Per bag a label; per instance its bag; per occurrence of a feature its instance and number."""
+    """Per bag a label; per instance its bag; per feature present its instance and number."""
 
     labels: np.ndarray
     bag_of: np.ndarray

@@ -52,7 +52,7 @@ def _places(words: Sequence[str], within: range) -> dict[str, list[int]]:
 
 
 def _anchors(ours: dict[str, list[int]], theirs: dict[str, list[int]]) -> list[Pair]:
-    """The words unique to both sides, in the text's order; failing those, the first of the rarest."""
+    """The words unique to both sides, in the text's order; failing those, one of the rarest."""
     common = [(ours[word], theirs[word]) for word in ours if word in theirs]
     unique = [(here[0], there[0]) for here, there in common if len(here) == len(there) == 1]
     if unique or not common:

@@ -85,7 +85,8 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's best covered license, if any, and all matches as ``license:start:end``."""
-    best = F.array_max(F.transform("matches", lambda match: F.struct(match.coverage, match.license)))
+    ranked = F.transform("matches", lambda match: F.struct(match.coverage, match.license))
+    best = F.array_max(ranked)
     return scan_licenses(read_table(spark, corpus_dir, "documents")).select(
         "doc_id",
         F.size("matches").cast("long").alias("n_matches"),
@@ -103,7 +104,7 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every fiftieth embedding, the ten among all whose signs differ least from its own."""
     embeddings = read_table(spark, corpus_dir, "embeddings")
-    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    codes = embeddings.select("vec_id", sign_code(F.col("embedding"))).toDF("id", "code")
     return nearest_codes(codes.where(F.col("id") % 50 == 0), codes, k=10)
 
 

@@ -142,10 +142,11 @@ def _pieces(rule: Rule) -> Column:
 
 
 def _findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``findings`` of the blobs that have any. Scans that ran at once may have repeated some."""
+    """The ``findings`` of the blobs that have any. Simultaneous scans may have repeated some."""
     current, kinds = [rule.version for rule in rules], F.lit([rule.kind for rule in rules])
     rule = F.array_position(F.lit(current), F.col("rule_version")).cast("int").alias("rule")
-    spans = ledger.where(F.col("rule_version").isin(current)).select("blob", rule, F.inline("spans"))
+    entries = ledger.where(F.col("rule_version").isin(current))
+    spans = entries.select("blob", rule, F.inline("spans"))
     findings = F.transform(
         F.sort_array(F.collect_set(F.struct("start", "rule", "end"))),
         lambda span: F.struct(

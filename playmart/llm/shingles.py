@@ -74,8 +74,8 @@ def map_rated_sets(
         _, places = np.unique(np.concatenate(sets), return_inverse=True)
         levels = flattened(answers.sort_by("bucket")["levels"])[0][places]
         ends = np.cumsum([len(shingles) for shingles in sets])
-        rows = function(zip(sets, np.split(levels, ends)))
-        return pa.Table.from_pylist(rows, made_in_arrow).add_column(0, "document", block["document"])
+        rows = pa.Table.from_pylist(function(zip(sets, np.split(levels, ends))), made_in_arrow)
+        return rows.add_column(0, "document", block["document"])
 
     asked = "block bigint, bucket bigint, fingerprints array<int>, counts array<int>"
     answered = "block bigint, bucket bigint, levels array<tinyint>"

@@ -50,7 +50,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
-    """Each rule's ``key`` and its shape: the ``labels`` of its host and the ``length`` of its path."""
+    """Each rule's ``key`` and its shape: its host's ``labels`` and its path's ``length``."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     return filled(rules, "verdict").where(host != "").select(
         "verdict",

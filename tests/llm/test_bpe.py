@@ -14,7 +14,8 @@ from tests.helpers import in_order, rows
 from tests.llm.samples import ODD_ROWS, documents
 
 PIECES = [" ", "\n", "\t", " ", "\x1c", "́", "'s", "'LL", "Σ", "İ", "12", "aaa", "The", "!"]
-TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|"]) | st.text(max_size=5)).map("".join)
+PIECES += ["<|endoftext|>", "<|"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=5)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -79,7 +80,8 @@ def test_the_digests_of_a_whole_corpus(spark, corpus_dir):
 
     def digests(text: str) -> tuple:
         ids, decoded = expected(library, text)
-        return len(ids), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded))
+        spelled = (" ".join(map(str, ids)), decoded)
+        return len(ids), *(sha256(each.encode()).hexdigest() for each in spelled)
 
     texts = rows(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
     assert rows(queries.token_digests(spark, corpus_dir)) == [(id, *digests(t)) for id, t in texts]

@@ -49,7 +49,8 @@ def test_shards_blocks_ties_and_a_hot_code_with_few_rounds(spark, monkeypatch, l
 
 def test_odd_rows_and_fewer_codes_than_asked_for(spark):
     usable = [(1, [1, 0, 0, 0]), (2, [0, 3]), (3, [7])]
-    given = [usable[0], usable[0], (2, [None, 3]), usable[2], (3, [9]), (None, [1]), (4, None), (5, [])]
+    given = [usable[0], usable[0], (2, [None, 3]), usable[2], (3, [9])]
+    given += [(None, [1]), (4, None), (5, [])]
     codes, none = documents(spark, given, SCHEMA), documents(spark, [], SCHEMA)
     assert rows(hamming.nearest_codes(codes, codes)) == brute_force(usable, usable, 10)
     assert hamming.nearest_codes(codes, none).isEmpty()

@@ -50,7 +50,7 @@ def families(seed: int) -> list[tuple]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (50, 80, 85, 100)])
 def test_similar_sets_always_share_a_signature_that_one_indexes(threshold):
     random, scheme, checked = np.random.default_rng(0), PrefixScheme(threshold, (4, 64)), 0
     for _ in range(3000):
@@ -82,7 +82,8 @@ def test_components_equal_brute_force_across_small_slices(spark, monkeypatch, wi
     monkeypatch.setattr(jaccard, "LARGE_COMPONENT", 5)
     given = families(seed=width)
     result = jaccard.jaccard_components(documents(spark, given), width, threshold, (3, 20))
-    assert rows(result, "doc_id", "n_shingles", "component_id") == brute_force(given, width, threshold)
+    found = rows(result, "doc_id", "n_shingles", "component_id")
+    assert found == brute_force(given, width, threshold)
 
 
 def test_links_equal_brute_force(spark, monkeypatch):

@@ -48,14 +48,14 @@ def test_every_template_is_told_from_all_others():
 
 
 def test_an_edited_and_rewrapped_text_is_found_with_its_place():
-    edited = MIT_TEXT.upper().replace("\n", "\n * ").replace("THE AUTHORS", "SOME MADE-UP FIRM")
+    edited = MIT_TEXT.strip().upper().replace("\n", "\n * ").replace("AUTHORS", "MADE-UP FIRM")
     before = "İ \U0001f3b5 " + prose(Random(1), 300) + "\n"
     [match] = SCANNER.scan(f"{before}{edited} {prose(Random(2), 300)}")
     assert match[:3] == ("MIT", len(before), len(before + edited) - 1)
     assert 0.95 < match.coverage < 1
 
 
-@pytest.mark.parametrize("notice", ["Released under the MIT License. ", MIT_TEXT], ids=["notice", "text"])
+@pytest.mark.parametrize("notice", ["Released under the MIT License. ", MIT_TEXT], ids=len)
 def test_each_repeat_is_a_match(notice):
     assert [match.coverage for match in SCANNER.scan(notice * 5)] == [1.0] * 5
 
@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     end = len(LONG_TEXT)
     result = scan_licenses(documents(spark, [*ODD_ROWS, (1, f"{LONG_TEXT} all rights reserved")]))
     reserved = (1, [("LicenseRef-all-rights-reserved", end + 1, end + 20, 1.0)])
-    assert rows(result, "doc_id", "matches") == in_order([reserved, *((id, []) for id, _ in ODD_ROWS)])
+    without = ((id, []) for id, _ in ODD_ROWS)
+    assert rows(result, "doc_id", "matches") == in_order([reserved, *without])
 
 
 def test_the_notices_of_a_whole_corpus_equal_a_literal_search(spark, corpus_dir):
@@ -84,7 +85,7 @@ def test_the_notices_of_a_whole_corpus_equal_a_literal_search(spark, corpus_dir)
         "All rights reserved": "LicenseRef-all-rights-reserved",
     }
     texts = rows(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
-    expected = {(id, name) for id, text in texts for words, name in literals.items() if words in text}
+    expected = {(id, literals[words]) for id, text in texts for words in literals if words in text}
     found = queries.license_findings(spark, corpus_dir)
     assert found.count() == len(texts)
     assert len(expected) > 20

@@ -47,7 +47,8 @@ def test_every_source_of_a_corpus_gives_exactly_its_target(spark, corpus_dir):
     targets = fair_targets(sizes, in_turn(sizes))
     plan = rows(queries.source_mix(spark, corpus_dir))
     assert [row[:4] for row in plan] == [
-        (id, size_of(text), sizes[source], pytest.approx(targets[source])) for id, source, text in docs
+        (id, size_of(text), sizes[source], pytest.approx(targets[source]))
+        for id, source, text in docs
     ]
     taken = totals((source, row[4]) for (_, source, _), row in zip(docs, plan))
     assert all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
@@ -79,4 +80,5 @@ def test_fixed_weights_and_a_smaller_budget(spark):
     given = [(id, "ten words " * 5, ["a", None, "unlisted"][id % 3], 50) for id in range(30)]
     docs = documents(spark, given, SCHEMA)
     plan = plan_mix(docs, fixed_weights({"a": 4, None: 1}), share=0.5, max_epochs=1)
-    assert totals((id % 3, taken) for id, taken in rows(plan, "doc_id", "taken")) == {0: 100, 1: 50, 2: 0}
+    per_source = totals((id % 3, taken) for id, taken in rows(plan, "doc_id", "taken"))
+    assert per_source == {0: 100, 1: 50, 2: 0}

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, corpus_dir):
     lines = [line for (text,) in rows(good, "text") for line in text.split("\n") if "|" not in line]
     clean = "\n".join(Random(0).sample([line for line in lines if line.endswith(".")], 25))
     planted = [clean, clean.replace(" ", "### "), clean.replace(" ", "\t", 1), clean + " And so."]
-    given = [*rows(corpus), *((5000 + n, text, "en", "src1", len(text)) for n, text in enumerate(planted))]
+    given = rows(corpus)
+    given += [(id, text, "en", "src1", len(text)) for id, text in enumerate(planted, 5000)]
     docs, seen = documents(spark, given, SCHEMA), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, corpus_dir))

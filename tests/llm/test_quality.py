@@ -44,7 +44,9 @@ def test_sites_decide_between_equal_texts_as_far_as_they_are_known(spark, large_
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(9004, 1), (9004, 0), (9005, None), (None, 0), (9006, 1), (77, 0)]], ids=["none", "odd"]
+    "labels",
+    [[], [(9004, 1), (9004, 0), (9005, None), (None, 0), (9006, 1), (77, 0)]],
+    ids=["none", "odd"],
 )
 def test_odd_rows_and_labels(spark, labels):
     result = score(spark, [(*row, None) for row in ODD_ROWS], labels)

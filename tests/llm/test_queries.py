@@ -24,7 +24,8 @@ def test_a_query_returns_what_its_sql_states(spark, corpus_dir, query):
             connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         stated = connection.sql(definition_of(query))
         result = query(spark, corpus_dir)
-        assert result.dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(stated.columns, stated.types)]
+        types = (SPARK_TYPES[str(kind)] for kind in stated.types)
+        assert result.dtypes == list(zip(stated.columns, types))
         assert rows(result) == in_order(stated.fetchall())
 
 

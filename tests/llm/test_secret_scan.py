@@ -11,9 +11,11 @@ from playmart.llm.secret_scan import BASE_RULES, RULES, read_ledger, scan_secret
 from tests.helpers import in_order, rows
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents
 
+NAMES = "password|passwd|secret|token|api_?key"
+
 # Kind, pattern, the group that must be long enough, and how long.
 PLAIN_RULES = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -31,8 +33,8 @@ def brute_force(text: str | None) -> list[tuple]:
 
 
 def test_spans_equal_brute_force(spark, tmp_path, large_plans):
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "\U0001f511", "AKIA"]
-    pieces += ["ABCDEFGH", "abcdef012345", "x"]
+    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "\U0001f511"]
+    pieces += ["AKIA", "ABCDEFGH", "abcdef012345", "x"]
     random = Random(0)
     given = [
         *((id, "".join(random.choices(pieces, k=60))) for id in range(500)),

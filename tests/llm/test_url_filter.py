@@ -15,7 +15,8 @@ from tests.llm.samples import documents
 
 def judge(spark, urls, rules):
     pages = documents(spark, urls, "page_id long, url string")
-    return filter_urls(pages, spark.createDataFrame(rules, "verdict string, host string, path string"))
+    listed = spark.createDataFrame(rules, "verdict string, host string, path string")
+    return filter_urls(pages, listed)
 
 
 def brute_force(url: str | None, rules) -> tuple:
@@ -57,7 +58,7 @@ def test_many_rules_equal_brute_force_without_a_join(spark, capsys):
         (random.choice(["allow", "block"]), host(random.randint(1, 3)), path(random.randrange(5)))
         for _ in range(150)
     ]
-    urls = [(id, f"http://{host(random.randint(1, 4))}{path(random.randrange(7))}") for id in range(3000)]
+    urls = [(id, f"http://{host(id % 4 + 1)}{path(id % 7)}") for id in range(3000)]
     result = judge(spark, urls, [*rules, (None, "a", "/"), ("block", None, "/"), ("block", "", "")])
     assert rows(result) == [(id, *brute_force(url, rules)) for id, url in urls]
     result.explain()
