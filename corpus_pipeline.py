@@ -6,6 +6,8 @@ Stages that filter return a repeated row once, and an empty table gives an empty
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from playmart.llm.jaccard import jaccard_components
 from playmart.llm.mixing import plan_mix, take_mix
 from playmart.llm.quality import score_quality
 from playmart.llm.queries import SOURCE_WEIGHTS, word_vocabulary
+from playmart.session import build_session
 from playmart.sources.files import SharedPath
 from playmart.sources.scratch import scratch_folder, scratch_scope
 
@@ -71,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             SharedPath(spark, previous).delete()
         docs, previous = spark.read.parquet(folder), folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus of documents into training tokens.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
