@@ -29,7 +29,8 @@ def merge_corrections(tables: TableFolder, load: DataFrame, loaded_at: datetime)
     Only the days that hold a changed session, before or after, are rewritten; new sessions are
     appended. A run that stops between the two is completed by running it again.
     """
-    table, key, tracked = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key, feeds.SESSIONS.attributes
+    table, key = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key
+    tracked = feeds.SESSIONS.attributes
     incoming = first_sessions(load, *feeds.SESSIONS.columns)
     resent = within_reach(table.read(), load, key)
     with materialized(changed_rows(resent, incoming, key, tracked)) as changes:

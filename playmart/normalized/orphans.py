@@ -36,14 +36,16 @@ def load_or_hold_sessions(tables: TableFolder, load: DataFrame, loaded_at: datet
     waiting = held.where("released_at IS NULL").select(*SESSIONS.columns)
     pending = derive(SESSIONS, load).join(held, key, "left_anti").unionByName(waiting)
     stored = tables[SESSIONS].read_near(delivered_keys(SESSIONS, load).union(waiting.select(*key)))
-    with materialized(_with_missing_parent(tables, pending.join(stored, key, "left_anti"))) as checked:
+    unstored = pending.join(stored, key, "left_anti")
+    with materialized(_with_missing_parent(tables, unstored)) as checked:
         tables[SESSIONS].append(checked.where("missing IS NULL").drop("missing"))
         orphans = checked.where("missing IS NOT NULL")
         tables[HELD_SESSIONS].append(orphans.join(held, key, "left_anti"))
         released = waiting.join(orphans, key, "left_anti").select(*key)
         if not released.isEmpty():
             now = {"released_at": timestamp_literal(loaded_at)}
-            tables[HELD_SESSIONS].replace(update_from(tables[HELD_SESSIONS].read(), released, key, now))
+            marked = update_from(tables[HELD_SESSIONS].read(), released, key, now)
+            tables[HELD_SESSIONS].replace(marked)
 
 
 def _with_missing_parent(tables: TableFolder, sessions: DataFrame) -> DataFrame:

@@ -19,7 +19,12 @@ from playmart.sources.scratch import materialize, materialized
 
 
 def co_cluster(
-    links: DataFrame, members: str, via: str, passes: int, refinements: int, seeds: int | None = None
+    links: DataFrame,
+    members: str,
+    via: str,
+    passes: int,
+    refinements: int,
+    seeds: int | None = None,
 ) -> DataFrame:
     """Sort ``members`` into groups whose links lead to the same ``via`` nodes.
 
@@ -81,5 +86,5 @@ def _merges(between: DataFrame, total: int) -> DataFrame:
     by_chance = F.expr("sent_a * received_b + sent_b * received_a") / total
     scored = pairs.withColumn("surprise", (F.col("count") - by_chance) / F.sqrt(by_chance))
     best = top_per_group(scored.where("surprise > 0"), ["a"], [F.desc("surprise"), "b"], 1)
-    smaller = F.expr("(sent_a + received_a AS size, a AS id) < (sent_b + received_b AS size, b AS id)")
-    return best.where(smaller).select("a", "b")
+    a, b = (F.expr(f"(sent_{side} + received_{side} AS size, {side} AS id)") for side in "ab")
+    return best.where(a < b).select("a", "b")

@@ -51,7 +51,7 @@ def within_reach(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
 
 def unique_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows as they are. A key that comes twice fails the job, since either row might be meant."""
+    """The rows as they are. A key that comes twice fails the job: either row might be meant."""
     first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1
     complaint = F.concat(F.lit("repeated key in upsert: "), F.to_json(F.struct(*key)))
     checked = rows.withColumn("_first", first).where(F.assert_true("_first", complaint).isNull())

@@ -40,8 +40,8 @@ def nearest_sets(
     """
     memberships = materialize(memberships)
     holders = memberships.groupBy("element").count()
-    by_rarity = number_in_order(holders.where(F.col("count") > rare_limit), "rank", ["count", "element"])
-    common = materialize(by_rarity.select("element", "rank"))
+    frequent = holders.where(F.col("count") > rare_limit)
+    common = materialize(number_in_order(frequent, "rank", ["count", "element"]).drop("count"))
     marked = lookup(memberships, common, "element", "left")
     owners = materialize(
         number_in_order(_describe(marked).where(F.col("size") >= min_shared), "id", ["owner"])
@@ -151,7 +151,8 @@ def _meetings(seekers: DataFrame, findable: DataFrame, min_shared: int) -> DataF
     enough = F.expr("remaining_a / size_a >= goal_a") & (F.col("remaining_a") >= min_shared)
     met = lookup(materialize(seekers.where(enough)), findable, "element").where("a != b")
     promising = _may_reach("goal_a", F.lit(0), F.least("remaining_a", "remaining_b"), min_shared)
-    return met.where(promising).selectExpr("a", "b", "0L AS shared", "common_a", "common_b").distinct()
+    pairs = met.where(promising).select("a", "b", "common_a", "common_b").distinct()
+    return pairs.withColumn("shared", F.lit(0).cast("bigint"))
 
 
 def _may_reach(goal: str, known: Column, common_at_most: Column, min_shared: int) -> Column:
@@ -163,7 +164,8 @@ def _may_reach(goal: str, known: Column, common_at_most: Column, min_shared: int
 
 def _verified(pairs: DataFrame, common_entries: DataFrame) -> DataFrame:
     """Add to ``shared`` those common elements of the side that has fewer that the other has too."""
-    candidates = materialize(pairs.selectExpr("a", "b", "shared", "common_a <= common_b AS a_has_fewer"))
+    a_has_fewer = F.expr("common_a <= common_b AS a_has_fewer")
+    candidates = materialize(pairs.select("a", "b", "shared", a_has_fewer))
     probes = candidates.selectExpr(
         "a", "b", "if(a_has_fewer, a, b) AS id", "if(a_has_fewer, b, a) AS other"
     )

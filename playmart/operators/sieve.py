@@ -22,6 +22,7 @@ def may_be_among(keys: DataFrame) -> Column:
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     blank = keys.sparkSession.range(words).selectExpr("id AS place", "0L AS word")
-    marked = blank.union(keys.select(place, mask)).groupBy("place").agg(F.bit_or("word").alias("word"))
+    marks = blank.union(keys.select(place, mask))
+    marked = marks.groupBy("place").agg(F.bit_or("word").alias("word"))
     bitmap = marked.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"]).scalar()
     return bitmap[place].bitwiseAND(mask) == mask

@@ -69,7 +69,8 @@ def erase_users(
 
     with materialized(filled(users, "user_id").select("user_id").distinct()) as ids:
         sessions = tables[SESSIONS].read()
-        erased, remaining = (lookup(sessions, ids, "user_id", how) for how in ("left_semi", "left_anti"))
+        erased = lookup(sessions, ids, "user_id", "left_semi")
+        remaining = lookup(sessions, ids, "user_id", "left_anti")
         by_day = erased.groupBy(date_key("start_session_time").alias("date_key"))
         counts = materialize(by_day.agg(F.count("*").alias("erased_sessions")))
         versions = lookup(warehouse[DIM_USER].read(), ids, "user_id", "left_semi")

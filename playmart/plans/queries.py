@@ -93,7 +93,7 @@ def check_stored_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Build both models load by load and compact them; the files and rows of each warehouse table."""
+    """Build both models load by load and compact them; each warehouse table's files and rows."""
     tables, warehouse = TableFolder.scratch(spark), TableFolder.scratch(spark)
     tables.read_all(normalized.ALL)
     warehouse.read_all(schema.ALL)
@@ -107,12 +107,14 @@ def erase_users(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive = Archive(spark, archive_dir)
     tables, warehouse = TableFolder.scratch(spark), TableFolder.scratch(spark)
     backfill(archive, tables)
-    refresh.refresh_warehouse(spark, tables.read_all(normalized.ALL), warehouse.path, datetime.now())
+    source = tables.read_all(normalized.ALL)
+    refresh.refresh_warehouse(spark, source, warehouse.path, datetime.now())
     latest = archive.load(feeds.USERS, max(archive.load_times(feeds.USERS), default=datetime.min))
-    departed = tables[normalized.USERS].read().join(latest, "user_id", "left_anti")
+    departed = source["users"].join(latest, "user_id", "left_anti")
     erased = erasure.erase_users(spark, tables.path, warehouse.path, departed, datetime.now())
 
-    sessions = tables[normalized.SESSIONS].read().withColumn("date_key", date_key("start_session_time"))
+    day = date_key("start_session_time").alias("date_key")
+    sessions = tables[normalized.SESSIONS].read().select(day)
     engagement = warehouse[schema.FACT_TRACK_ENGAGEMENT].read()
     figures = {
         "erased_sessions": (erased.sessions, "erased_sessions"),

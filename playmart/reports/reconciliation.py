@@ -69,7 +69,7 @@ def genre_time_gaps(tables: Tables) -> DataFrame:
     )
     sums = (F.sum(side).alias(f"{side}_duration") for side in ("normalized", "warehouse"))
     totals = normalized.unionByName(warehouse).groupBy("genre_name").agg(*sums)
-    return totals.withColumn("difference", F.col("warehouse_duration") - F.col("normalized_duration"))
+    return totals.withColumn("difference", F.expr("warehouse_duration - normalized_duration"))
 
 
 def genre_report_coverage(tables: Tables) -> DataFrame:

@@ -163,10 +163,11 @@ class Table:
 
     def _create_if_absent(self) -> None:
         declaration = self.path / _SCHEMA_FILE
+        expected = "\n".join(filter(None, (self.spec.ddl, self.spec.partition_by)))
         if not declaration.exists():
-            declaration.write_text(self.spec.ddl)
-        elif (stored := declaration.read_text()) != self.spec.ddl:
-            raise ValueError(f"{self.path} holds a table with other columns: {stored}")
+            declaration.write_text(expected)
+        elif (stored := declaration.read_text()) != expected:
+            raise ValueError(f"{self.path} holds a table with other columns or layout: {stored}")
 
     def _scan(self, chosen: list[Write], partitions: Collection[int] | None = None) -> DataFrame:
         folders = [
@@ -186,8 +187,8 @@ class Table:
         if layout:
             rows = rows.withColumn(layout, F.expr(self.spec.partition_by))
         if files and layout:
-            salts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(layout)]
-            rows = rows.repartition(layout, salt(rows, salts))
+            salts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+            rows = rows.repartition(layout, salt(rows, salts[F.col(layout)]))
         elif files:
             rows = rows.repartition(files[None])
         elif layout:

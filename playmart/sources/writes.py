@@ -63,7 +63,7 @@ class Writes:
                 number, _, rest = folder.name.partition("-")
                 mode, _, tag = rest.partition("-")
                 self._inspected[folder.name] = Write(mode, tag or number, parts_of(folder))
-        return [self._inspected[folder.name] for folder in attempts if folder.name in self._inspected]
+        return [write for folder in attempts if (write := self._inspected.get(folder.name))]
 
     def obsolete_folders(self) -> list[str]:
         """The folders whose files are unfinished or superseded."""

@@ -106,8 +106,8 @@ def refresh_devices(warehouse: TableFolder, sessions: DataFrame) -> None:
 
 def refresh_users(warehouse: TableFolder, users: DataFrame, run_at: datetime) -> None:
     """Open a version for each new or changed user and close the one it follows (type 2)."""
-    snapshots = users.select(*normalized.USERS.columns, timestamp_literal(run_at).alias("valid_from"))
-    store_user_versions(warehouse[schema.DIM_USER], snapshots)
+    now = timestamp_literal(run_at).alias("valid_from")
+    store_user_versions(warehouse[schema.DIM_USER], users.select(*normalized.USERS.columns, now))
 
 
 def store_user_versions(table: Table, snapshots: DataFrame, tag: str = "") -> None:

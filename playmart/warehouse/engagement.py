@@ -75,7 +75,8 @@ def refresh_engagement(
     sessions = source["listening_sessions"]
     with materialized(track_ages(source)) as ages:
         if arrived is None or not applied.tags():
-            table.replace(_recomputed(warehouse, table.read(), placed_sessions(sessions), ages, run_at))
+            placed = placed_sessions(sessions)
+            table.replace(_recomputed(warehouse, table.read(), placed, ages, run_at))
             applied.replace(ages)
             return
         unpaired = ages.union(applied.read()).groupBy("track_id", AGE).count().where("count = 1")
@@ -95,12 +96,13 @@ def recompute_engagement(
     run_at: datetime,
     ages: DataFrame | None = None,
 ) -> None:
-    """Rewrite from ``sessions`` the days of the ``changed`` ones, by default with the applied ages."""
+    """Rewrite from ``sessions`` the days of the ``changed`` ones, by default at the same ages."""
     table = warehouse[FACT_TRACK_ENGAGEMENT]
     if days := table.partitions_of(placed_sessions(changed)):
         placed = placed_sessions(sessions).where(F.col("date_key").isin(days))
         ages = warehouse[APPLIED_AGES].read() if ages is None else ages
-        table.replace_partitions(_recomputed(warehouse, table.read(days), placed, ages, run_at), days)
+        rows = _recomputed(warehouse, table.read(days), placed, ages, run_at)
+        table.replace_partitions(rows, days)
 
 
 def _recomputed(

@@ -111,8 +111,8 @@ def bridge_artist_genre(spark: SparkSession, archive_dir: str) -> DataFrame:
     bridge, ends = schema.BRIDGE_ARTIST_GENRE, (schema.DIM_ARTIST, schema.DIM_GENRE)
     for _, source in source_states(Archive(spark, archive_dir), feeds.CATALOG):
         run_together(spark, (partial(refresh_dimension, warehouse, end, source) for end in ends))
-        due = {bridge: dimension_rows(bridge, source), **{end: warehouse[end].read() for end in ends}}
-        if broken := key_violations(due).collect():
+        stored = {end: warehouse[end].read() for end in ends}
+        if broken := key_violations({bridge: dimension_rows(bridge, source), **stored}).collect():
             raise ValueError(f"the bridge and its dimensions would break their keys: {broken}")
         refresh_dimension(warehouse, bridge, source)
     return warehouse[bridge].read()

@@ -105,7 +105,9 @@ def test_a_backfill_behind_the_last_refresh_is_noticed(spark, after_first_refres
 
 def engage(spark, tables, played, arrived=None, released="2020-01-01"):
     """Refresh the engagement, and return its files for the days in January and February."""
-    catalog = spark.sql(f"SELECT 't1' AS track_id, 'al1' AS album_id, DATE '{released}' AS release_date")
+    catalog = spark.sql(
+        f"SELECT 't1' AS track_id, 'al1' AS album_id, DATE '{released}' AS release_date"
+    )
     refresh_devices(tables, played)
     state = {
         "listening_sessions": played,

@@ -107,7 +107,8 @@ def test_a_late_play_rewrites_one_day_and_a_rewrite_restarts_the_summaries(spark
 
     def arrive(tag, *plays):
         full = [(n, "u1", start, "tv", "t1", 1, 1, LOADS[0]) for n, start in plays]
-        apply_sessions(tables, wanted, spark.createDataFrame(full, archived_ddl(feeds.SESSIONS)), tag)
+        batch = spark.createDataFrame(full, archived_ddl(feeds.SESSIONS))
+        apply_sessions(tables, wanted, batch, tag)
         return [tables[summary.spec].read([day]).inputFiles() for summary in wanted for day in days]
 
     before = arrive("first", *((day, datetime(2024, 3, day, 12)) for day in (1, 2, 3)))
