@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from playmart.llm.batches import map_column
 from playmart.llm.corpus import whole_text
 
-# For a pair of token ids, the rank of its merge and the id of the merged token.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-_MEMO_BYTES = 40 * 2**20
+_GONE = -1
+_MEMO_BYTES = 64 * 2**20
 _MEMO_ENTRY_BYTES = 140
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+_PAUSES = {pause: re.compile(f"[{pause}](?<=[A-Za-z].)") for pause in ".,"}
 _UNSUPPORTED_IN_MODEL = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges",
 )
@@ -53,30 +52,45 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_column(texts, "text", there_and_back, "token_ids array<int>, decoded string")
 
 
-def merge_symbols(symbols: Sequence[int], merges: Merges) -> list[int]:
-    """Apply the merges to one word, lowest rank first and leftmost among equals, in O(n log n).
+class Merges:
+    """The merges of so many ``tokens``: the left, right and merged id of each, in rank order."""
 
-    The symbols form a doubly linked list, and a heap holds the merges that were possible at some
-    time. An entry whose pair has since been broken up is skipped when it comes to the top.
-    """
-    ids = [*symbols, None]
-    following = list(range(1, len(ids) + 1))
-    preceding = list(range(-1, len(ids) - 1))
-    queue = [(merges[pair], at) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = following[left]
-        if merges.get((ids[left], ids[right])) != merge:
-            continue
-        ids[left], ids[right] = merge[1], None
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if merge := merges.get((ids[before], ids[left])):
-            heapq.heappush(queue, (merge, before))
-        if merge := merges.get((ids[left], ids[after])):
-            heapq.heappush(queue, (merge, left))
-    return [symbol for symbol in ids if symbol is not None]
+    def __init__(self, by_rank: Sequence[tuple[int, int, int]], tokens: int):
+        self._merged = [merged for _, _, merged in by_rank]
+        self._ranks: list[dict[int, int]] = [{} for _ in range(tokens)]
+        for rank, (left, right, _) in enumerate(by_rank):
+            self._ranks[left][right] = rank
+
+    def apply(self, symbols: Sequence[int]) -> list[int]:
+        """Merge a word's symbols, lowest rank first and leftmost among equals, in O(n log n).
+
+        The symbols form a doubly linked list. A heap holds, each as one number, the rank and place
+        of the merges that were possible at some time. An entry is stale, and skipped, if the pair
+        now at its place has another rank.
+        """
+        rank_of, merged = self._ranks, self._merged
+        ids, size = [*symbols, _GONE], len(symbols) + 1
+        following, preceding = [*range(1, size + 1)], [*range(-1, size - 1)]
+        ranks = [rank_of[left].get(right) for left, right in zip(ids, ids[1:])]
+        queue = [rank * size + place for place, rank in enumerate(ranks) if rank is not None]
+        heapify(queue)
+        while queue:
+            rank, left = divmod(heappop(queue), size)
+            if ranks[left] != rank:
+                continue
+            before, right = preceding[left], following[left]
+            after = following[left] = following[right]
+            preceding[after] = left
+            symbol = ids[left] = merged[rank]
+            ids[right], ranks[right] = _GONE, None
+            rank = ranks[left] = rank_of[symbol].get(ids[after])
+            if rank is not None:
+                heappush(queue, rank * size + left)
+            if before >= 0:
+                rank = ranks[before] = rank_of[ids[before]].get(symbol)
+                if rank is not None:
+                    heappush(queue, rank * size + before)
+        return [symbol for symbol in ids if symbol != _GONE]
 
 
 class Vocabulary:
@@ -94,10 +108,8 @@ class Vocabulary:
         self._ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        by_rank = [tuple(map(self._ids.get, (left, right, left + right))) for left, right in pairs]
+        self._merges = Merges(by_rank, max(self._ids.values()) + 1)
         self._strings = {number: text for text, number in (self._ids | self._special).items()}
         self._bytes_of = _byte_alphabet() if spec["decoder"] else None
         no_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
@@ -110,10 +122,17 @@ class Vocabulary:
         The strings of special tokens stand for those tokens; none is added.
         """
         words = _Memo(self._encode_word)
-        chunks = _Memo(lambda chunk: b"".join(map(words.__getitem__, self._words(chunk))))
+        # If case and white space are dropped, a run of ASCII letters needs no further cutting.
+        is_plain = self._words("Ab, cd.\nEf") == ["ab", ",", "cd", ".", "ef"]
+
+        def encode_chunk(chunk: str) -> bytes:
+            if is_plain and chunk.isascii() and chunk.isalpha():
+                return words[chunk.lower()]
+            return b"".join(map(words.__getitem__, self._words(chunk)))
+
+        chunks, split = _Memo(encode_chunk), _plain_chunks if is_plain else _WORD_END.split
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        split = _WORD_END.split if self._words(" \n") else _between_blanks
 
         def encode(text: str) -> np.ndarray:
             packed = []
@@ -145,7 +164,7 @@ class Vocabulary:
     def _encode_word(self, word: str) -> bytes:
         letters = [*word[:-1], word[-1] + self._word_end]
         symbols = [self._ids[letter] for letter in letters if letter in self._ids]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+        return array("i", self._merges.apply(symbols)).tobytes()
 
 
 class _Memo(dict):
@@ -163,7 +182,9 @@ class _Memo(dict):
         return value
 
 
-def _between_blanks(text: str) -> list[str]:
+def _plain_chunks(text: str) -> list[str]:
+    for pause, after_letter in _PAUSES.items():
+        text = after_letter.sub(f" {pause}", text)
     return text.replace("\n", " ").split(" ")
 
 

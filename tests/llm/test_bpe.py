@@ -14,7 +14,7 @@ from tests.helpers import in_order, rows
 from tests.llm.samples import ODD_ROWS, documents
 
 PIECES = [" ", "\n", "\t", " ", "\x1c", "́", "'s", "'LL", "Σ", "İ", "12", "aaa", "The", "!"]
-PIECES += ["<|endoftext|>", "<|"]
+PIECES += ["<|endoftext|>", "<|", ".", ",", "'", "s"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=5)).map("".join)
 
 
@@ -38,11 +38,11 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(both, text):
 
 
 def test_lower_ranks_merge_first_and_stale_entries_are_skipped():
-    merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 1): (2, 12), (12, 10): (3, 13)}
-    assert bpe.merge_symbols([1, 2, 3], merges) == [1, 10]
-    assert bpe.merge_symbols([1, 1, 1], merges) == [12, 1]
-    assert bpe.merge_symbols([1, 1, 2, 3], merges) == [13]
-    assert bpe.merge_symbols([], merges) == []
+    merges = bpe.Merges([(2, 3, 10), (1, 2, 11), (1, 1, 12), (12, 10, 13)], tokens=14)
+    assert merges.apply([1, 2, 3]) == [1, 10]
+    assert merges.apply([1, 1, 1]) == [12, 1]
+    assert merges.apply([1, 1, 2, 3]) == [13]
+    assert merges.apply([]) == []
 
 
 def test_a_very_long_word_and_a_full_memo_change_nothing(both, monkeypatch):
