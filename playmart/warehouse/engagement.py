@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from playmart.operators.merge import upsert_tracked
 from playmart.operators.ranking import filled
 from playmart.schemas.spec import Field, TableSpec
 from playmart.schemas.warehouse import DIM_DEVICE, FACT_TRACK_ENGAGEMENT
+from playmart.session import run_together
 from playmart.sources.scratch import materialized
 from playmart.sources.tables import TableFolder
 from playmart.warehouse.dimensions import Source, main_albums
@@ -68,16 +70,16 @@ def refresh_engagement(
 ) -> None:
     """Make the stored engagement that of all sessions. The device dimension must be current.
 
-    If sessions have only been added since the last refresh, pass those as ``arrived``. Otherwise
-    everything is recomputed, and groups that no session belongs to any more vanish.
+    If sessions have only been added since the last finished refresh, pass those as ``arrived``.
+    Otherwise everything is recomputed, and groups that no session belongs to any more vanish.
     """
     table, applied = warehouse[FACT_TRACK_ENGAGEMENT], warehouse[APPLIED_AGES]
     sessions = source["listening_sessions"]
     with materialized(track_ages(source)) as ages:
         if arrived is None or not applied.tags():
-            placed = placed_sessions(sessions)
-            table.replace(_recomputed(warehouse, table.read(), placed, ages, run_at))
-            applied.replace(ages)
+            rows = _recomputed(warehouse, table.read(), placed_sessions(sessions), ages, run_at)
+            both = (partial(table.replace, rows), partial(applied.replace, ages))
+            run_together(warehouse.spark, both)
             return
         unpaired = ages.union(applied.read()).groupBy("track_id", AGE).count().where("count = 1")
         with materialized(unpaired.select("track_id").distinct()) as redated:
