@@ -117,18 +117,18 @@ class _Join:
             raise ValueError("shingles need a word, and the threshold must be above 0 and up to 1")
         self._scratch, self._threshold = scratch, Fraction(threshold).limit_denominator(10**6)
         profile = partial(_profiles, PrefixScheme(self._threshold, class_limits))
-        self._profiles = self._stored(map_rated_sets(docs, width, profile, _PROFILE))
-        sets = filled(self._profiles, "commonness").drop("document").dropDuplicates(["digest"])
-        self._sets = self._stored(sets.withColumn("node", F.monotonically_increasing_id()))
+        with materialized(map_rated_sets(docs, width, profile, _PROFILE)) as profiles:
+            self._documents = self._stored(profiles.select("document", "size", "digest"))
+            sets = filled(profiles, "commonness").drop("document").dropDuplicates(["digest"])
+            self._sets = self._stored(sets.withColumn("node", F.monotonically_increasing_id()))
         self._entries = self._stored(_shared_signatures(self._sets))
         self._camps = self._stored(_camps(self._entries))
 
     def documents_by(self, groups: DataFrame) -> DataFrame:
         """Each ``document`` and its ``size``, with the ``group`` of its node if it has one."""
         grouped = self._sets.select("digest", "node").join(groups, "node").drop("node")
-        documents = self._profiles.select("document", "size", "digest")
-        having_node = lookup(filled(documents, "digest"), grouped, "digest")
-        lone = documents.where("digest IS NULL")
+        having_node = lookup(filled(self._documents, "digest"), grouped, "digest")
+        lone = self._documents.where("digest IS NULL")
         return having_node.unionByName(lone, allowMissingColumns=True).drop("digest")
 
     def each_alone(self) -> DataFrame:
