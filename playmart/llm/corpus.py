@@ -37,7 +37,9 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of repeated rows, the one with the lowest hash stands for all.
     """
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    # A key of just the verdicts' type lets the join use the same shuffle as the choice of a row.
+    key = document_key().cast(verdicts.schema["document"].dataType).alias("document")
+    rows = docs.select(key, F.struct("*").alias("row"))
     distinct = first_per_key(rows, ["document"], [F.xxhash64(F.col("row").cast("string"))])
     return distinct.join(verdicts, "document")
 

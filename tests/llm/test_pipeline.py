@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from playmart.llm.corpus import read_table
+from playmart.llm.corpus import document_key, read_table, with_verdicts
 from playmart.llm.queries import word_vocabulary
 from playmart.sources.scratch import materialize
 from tests.helpers import in_order, rows
@@ -56,6 +56,12 @@ def test_a_stage_on_odd_rows_and_on_none(spark, corpus_dir, name, expected):
     assert STAGES[name](spark, documents(spark, [], SCHEMA), corpus_dir).isEmpty()
 
 
+def test_applying_verdicts_shuffles_the_texts_once(spark, corpus_dir, large_plans, capsys):
+    docs = read_table(spark, corpus_dir, "documents")
+    with_verdicts(docs, materialize(docs.select(document_key()))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_a_run_leaves_only_its_result(spark, data_dir, tmp_path):
     spark.sparkContext.setLocalProperty("playmart.scratch.scope", str(tmp_path))
     try:
