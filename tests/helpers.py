@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas.spec import TableSpec
 from playmart.sources import writes
-from playmart.sources.archive import TABLE_NAMES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -74,8 +73,9 @@ def dying_at(spec: TableSpec) -> Iterator[None]:
 def run_sql(archive_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the sorted rows that DuckDB finds in an archive."""
     with duckdb.connect() as connection:
-        for name in (*TABLE_NAMES.values(), "inbox_records"):
-            connection.read_parquet(f"{archive_dir}/{name}.parquet").create_view(name)
+        for table in Path(archive_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), in_order(result.fetchall())
