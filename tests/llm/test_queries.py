@@ -1,13 +1,12 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from playmart.definitions import definition_of
 from playmart.llm import queries
 from playmart.llm.corpus import read_table
-from tests.helpers import SPARK_TYPES, in_order, rows
+from tests.helpers import assert_matches_sql
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 QUERIES = [
@@ -19,14 +18,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if definition_of(query)])
 def test_a_query_returns_what_its_sql_states(spark, corpus_dir, query):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
-        stated = connection.sql(definition_of(query))
-        result = query(spark, corpus_dir)
-        types = (SPARK_TYPES[str(kind)] for kind in stated.types)
-        assert result.dtypes == list(zip(stated.columns, types))
-        assert rows(result) == in_order(stated.fetchall())
+    assert_matches_sql(query(spark, corpus_dir), corpus_dir, definition_of(query))
 
 
 def test_an_empty_corpus_gives_empty_results(spark, corpus_dir, tmp_path):
