@@ -24,10 +24,10 @@ from playmart.sources.scratch import materialize
 RARE_LIMIT = 256
 
 # The goals of successive rounds, as shares of the best similarity that a set could have.
-_AIMS = (0.8, 0.68, 0.56, 0.4, 0.2, 0.0)
+_AIMS = (0.8, 0.68, 0.6, 0.5, 0.4, 0.2, 0.0)
 
 # So few sets may as well meet all others at once.
-FEW_SEEKERS = 256
+FEW_SEEKERS = 8
 
 
 def nearest_sets(
