@@ -12,26 +12,36 @@ from playmart.sources.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 8
 
+# One task numbers this many rows sooner than several blocks of them are counted.
+_ONE_BLOCK_ROWS = 2**18
+
 
 def last_key(rows: DataFrame, column: str) -> int:
     """The highest key in use, 0 if there is none."""
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def assign_keys(rows: DataFrame, name: str, identity: Sequence[str], after: int = 0) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, name: str, identity: Sequence[str], after: int = 0, size: int | None = None
+) -> DataFrame:
     """Number the rows ``after + 1`` onwards in a new column, in no meaningful order.
 
     ``identity`` must tell the rows apart. Its hash deals them evenly into blocks that are
     numbered separately, so the keys depend neither on the input's layout nor on task retries.
-    ``rows`` is read twice; materialize it first if it is costly.
+    ``rows`` is read twice, unless its ``size`` is given and fits one block; materialize it first
+    if it is costly.
     """
+    if size is not None and size <= _ONE_BLOCK_ROWS:
+        block = rows.repartition(1).sortWithinPartitions(*identity)
+        return block.withColumn(name, F.monotonically_increasing_id() + (after + 1))
     blocks = F.lit(shuffle_partitions(rows) * _BLOCKS_PER_PARTITION)
     dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*identity), blocks))
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*identity))
     return (
-        dealt.join(_offsets(dealt.groupBy("_block").count()), "_block")
-        .withColumn(name, F.col("_offset") + in_block + after)
-        .drop("_block", "_offset")
+        dealt.withColumn("_place", in_block)
+        .join(_offsets(dealt.groupBy("_block").count()), "_block")
+        .withColumn(name, F.col("_offset") + F.col("_place") + after)
+        .drop("_block", "_offset", "_place")
     )
 
 

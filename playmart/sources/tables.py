@@ -23,6 +23,9 @@ from playmart.sources.writes import PARTITION_COLUMN, Write, Writes
 _SCHEMA_FILE = "_schema"
 _COMPACTED_FILE_BYTES = 2**27
 
+# Up to this many partitions, a file for each from every task costs less than a shuffle.
+_FEW_PARTITIONS = 2
+
 
 class Table:
     """One declared table inside a folder of tables. Opening it creates it if it is absent.
@@ -127,7 +130,7 @@ class Table:
         if not partitions:
             return
         folder = self._writes.next_folder(writes.PATCH, tag)
-        self._write(conform(rows, self.spec), folder)
+        self._write(conform(rows, self.spec), folder, gather=len(partitions) > _FEW_PARTITIONS)
         written = {part.partition for part in writes.parts_of(folder)} - {None}
         if strays := written.difference(partitions):
             raise ValueError(f"{self.spec.name}: rows belong in other partitions: {sorted(strays)}")
@@ -180,9 +183,16 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(*folders)
 
     def _write(
-        self, rows: DataFrame, folder: SharedPath, files: dict[int | None, int] | None = None
+        self,
+        rows: DataFrame,
+        folder: SharedPath,
+        files: dict[int | None, int] | None = None,
+        gather: bool = True,
     ) -> int:
-        """Write the rows, each partition in at most so many ``files`` if these are given."""
+        """Write the rows, each partition in at most so many ``files`` if these are given.
+
+        Without these and without ``gather``, the rows are written by the tasks that hold them.
+        """
         written, layout = Observation(), self.spec.partition_by and PARTITION_COLUMN
         if layout:
             rows = rows.withColumn(layout, F.expr(self.spec.partition_by))
@@ -191,7 +201,7 @@ class Table:
             rows = rows.repartition(layout, salt(rows, salts[F.col(layout)]))
         elif files:
             rows = rows.repartition(files[None])
-        elif layout:
+        elif layout and gather:
             # Rebalancing gives each partition one file, and more where it would be too large.
             rows = rows.hint("rebalance", layout)
         counted = rows.observe(written, F.count("*").alias("rows"))

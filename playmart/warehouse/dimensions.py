@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import date_key, day_of, timestamp_literal
@@ -119,13 +119,23 @@ def store_user_versions(table: Table, snapshots: DataFrame, tag: str = "") -> No
     current = table.read([schema.CURRENT_VERSIONS])
     marked = current.withColumn("stored", F.lit(True))
     merged = merge_history(marked, snapshots, "user_id", normalized.USERS.attributes)
-    with materialized(merged.where("stored IS NULL OR NOT is_current").drop("stored")) as changes:
-        if not (partitions := table.partitions_of(changes)):
+    is_keyed, is_new = "surrogate_id" in merged.columns, F.isnull("stored")
+    is_changed, observation = is_new | ~F.col("is_current"), Observation()
+    # The merge passes every current version, so it can tell these without further scans.
+    observed = merged.observe(
+        observation,
+        F.collect_set(F.when(is_changed, F.expr(table.spec.partition_by))).alias("partitions"),
+        F.count_if(is_new).alias("opened"),
+        F.max("surrogate_id" if is_keyed else F.lit(0)).alias("last_key"),
+    )
+    with materialized(observed.where(is_changed).drop("stored")) as changes:
+        seen = observation.get
+        if not (partitions := set(seen["partitions"])):
             return
         unchanged = current.join(changes, "user_id", "left_anti")
         closed_alongside = table.read(partitions - {schema.CURRENT_VERSIONS})
-        if "surrogate_id" in changes.columns:
-            opened, after = changes.where("surrogate_id IS NULL"), last_key(current, "surrogate_id")
-            keyed = assign_keys(opened, "surrogate_id", ["user_id"], after)
+        if is_keyed:
+            opened, after = changes.where("surrogate_id IS NULL"), seen["last_key"] or 0
+            keyed = assign_keys(opened, "surrogate_id", ["user_id"], after, seen["opened"])
             changes = filled(changes, "surrogate_id").unionByName(keyed)
         table.replace_partitions(union_all([unchanged, closed_alongside, changes]), partitions, tag)

@@ -122,6 +122,18 @@ def test_keys_have_no_gaps_and_do_not_depend_on_the_layout(spark):
     assert sorted(key for _, key in one) == list(range(after + 1, after + 5001))
 
 
+@pytest.mark.parametrize("size", [1000, 10**9])
+def test_a_stated_size_leaves_the_keys_without_gaps_and_free_of_the_layout(spark, size):
+    def keyed(partitions: int) -> list[tuple]:
+        ids = spark.range(1000).repartition(partitions)
+        return rows(assign_keys(ids, "key", ["id"], after=7, size=size), "key", "id")
+
+    with settings(spark, MANY_TASKS):
+        spread = keyed(5)
+        assert [key for key, _ in spread] == list(range(8, 1008))
+        assert spread == keyed(2)
+
+
 def test_ordered_numbers_continue_across_partitions(spark):
     with settings(spark, MANY_TASKS):
         numbered = number_in_order(spark.range(1000), "place", [F.desc("id")], after=10)
