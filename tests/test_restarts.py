@@ -83,6 +83,10 @@ def test_a_refresh_keeps_stored_facts_and_adds_those_that_waited(
     assert [waiting[0] for waiting in uninterrupted["waiting_listens"]] == ["3", "5"]
 
 
+def test_progress_covers_the_sessions_of_all_refreshes(uninterrupted):
+    assert uninterrupted[LISTEN_PROGRESS.name] == [(FEBRUARY, len(EARLY + LATER), 3)]
+
+
 @pytest.mark.parametrize(
     "spec", [DIM_USER, FACT_LISTENS, WAITING_LISTENS, LISTEN_PROGRESS], ids=lambda s: s.name
 )
