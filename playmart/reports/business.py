@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import day_of
+from playmart.operators.joins import lookup
 from playmart.schemas.spec import Field, TableSpec
 
 Tables = Mapping[str, DataFrame]
@@ -30,8 +31,7 @@ def daily_sessions(tables: Tables) -> DataFrame:
 
 def daily_engagement(tables: Tables) -> DataFrame:
     """The engagement rows with their day. A track and day comes once per location and device."""
-    # The calendar bounds the date dimension: a century is 36,525 rows of four integers.
-    dated = tables["fact_track_engagement"].join(F.broadcast(tables["dim_date"]), "date_key")
+    dated = _labelled(tables["fact_track_engagement"], tables, "dim_date", "date_key")
     return dated.select("track_id", "year", "month", "day", "total_listens")
 
 
@@ -43,7 +43,7 @@ def sessions_per_device(tables: Tables) -> DataFrame:
 def listens_per_device(tables: Tables) -> DataFrame:
     """Listen facts per device."""
     usage = tables["fact_listens"].groupBy("device_id").agg(F.count("*").alias("usage_count"))
-    return usage.join(tables["dim_device"], "device_id").select("device_type", "usage_count")
+    return _labelled(usage, tables, "dim_device", "device_id").select("device_type", "usage_count")
 
 
 def genre_time_by_track_artists(tables: Tables) -> DataFrame:
@@ -80,6 +80,13 @@ def engaged_tracks(tables: Tables) -> DataFrame:
     )
 
 
+def _labelled(facts: DataFrame, tables: Tables, dimension: str, key: str) -> DataFrame:
+    """Add a dimension's columns: from the key if the tables have ``key_labels``, else by a join."""
+    if labels := getattr(tables, "key_labels", {}).get(dimension):
+        return facts.selectExpr("*", *labels)
+    return lookup(facts, tables[dimension], key)
+
+
 def _summed(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("total_duration").alias("total_duration"))
 

@@ -47,6 +47,16 @@ class ArchiveView(LazyTables):
     surrogate keys, and engagement leaves out the track's age, which ``track_ages`` gives.
     """
 
+    # Natural keys spell out these dimensions, so a report need not scan the sessions for them.
+    key_labels = {
+        "dim_date": (
+            "int(floor(date_key / 10000)) AS year",
+            "int(pmod(date_key, 10000) div 100) AS month",
+            "pmod(date_key, 100) AS day",
+        ),
+        "dim_device": ("device_id AS device_type",),
+    }
+
     def __init__(self, archive: Archive):
         self._archive = archive
         plans = {

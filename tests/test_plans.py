@@ -48,6 +48,12 @@ def test_sessions_are_pruned_and_thinned_before_their_shuffle(spark, archives, p
     assert "track_id" not in plan
 
 
+@pytest.mark.parametrize("name", ["daily_listens_warehouse", "device_usage_warehouse"])
+def test_days_and_devices_are_labelled_without_a_second_scan(spark, archives, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, archives["sample"]))
+    assert plan.count("session_feed.parquet") == 1
+
+
 def test_a_load_is_picked_by_the_scan(spark, archives, plan_of):
     load = Archive(spark, archives["odd"]).load(feeds.SESSIONS, LOADS[0])
     assert "EqualTo(loaded_at," in plan_of(load)
