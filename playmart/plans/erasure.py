@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import date_key
 from playmart.normalized.corrections import CORRECTED_SESSIONS
 from playmart.normalized.orphans import HELD_SESSIONS
-from playmart.operators.joins import lookup
+from playmart.operators.joins import among, lookup, not_among, split_by
 from playmart.operators.ranking import filled
 from playmart.schemas import feeds
 from playmart.schemas.normalized import SESSIONS, USERS
@@ -69,8 +69,7 @@ def erase_users(
 
     with materialized(filled(users, "user_id").select("user_id").distinct()) as ids:
         sessions = tables[SESSIONS].read()
-        erased = lookup(sessions, ids, "user_id", "left_semi")
-        remaining = lookup(sessions, ids, "user_id", "left_anti")
+        erased, remaining = among(sessions, ids), not_among(sessions, ids)
         by_day = erased.groupBy(date_key("start_session_time").alias("date_key"))
         counts = materialize(by_day.agg(F.count("*").alias("erased_sessions")))
         versions = lookup(warehouse[DIM_USER].read(), ids, "user_id", "left_semi")
@@ -98,17 +97,14 @@ def _erase(
 
     Keeping the last tag lets a stream go on where it was; a new one makes its readers start over.
     """
-
-    def rows(how: str, partitions: set[int] | None = None) -> DataFrame:
-        matched = lookup(prepare(table.read(partitions)), doomed, doomed.columns, how)
-        return matched.select(*table.spec.columns)
-
-    tag = table.last_tag() if keep_tag else ""
+    tag, stored = table.last_tag() if keep_tag else "", prepare(table.read())
     if table.spec.partition_by is not None:
-        partitions = table.partitions_of(rows("left_semi"))
-        table.replace_partitions(rows("left_anti", partitions), partitions, tag)
-    elif not rows("left_semi").isEmpty():
-        table.replace(rows("left_anti"), tag)
+        partitions = table.partitions_of(among(stored, doomed))
+        near, kept = split_by(prepare(table.read(partitions)), doomed)
+        spared = lookup(near, doomed, doomed.columns, "left_anti")
+        table.replace_partitions(spared.select(*table.spec.columns), partitions, tag, kept)
+    elif not among(stored, doomed).isEmpty():
+        table.replace(not_among(stored, doomed).select(*table.spec.columns), tag)
     return table.remove_own_obsolete()
 
 
