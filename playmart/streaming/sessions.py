@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.normalized.entities import new_rows
+from playmart.normalized.entities import append_new
 from playmart.schemas import feeds
 from playmart.schemas.normalized import SESSIONS
 from playmart.schemas.spec import TableSpec
@@ -41,11 +41,11 @@ def apply_sessions(
     """Apply one micro-batch to each table that does not have it yet."""
     sessions, keyless = tables[SESSIONS], tables[KEYLESS_SESSIONS]
     appends = {
-        sessions: new_rows(sessions, rows),
-        keyless: rows.where("session_id IS NULL").drop("session_id"),
+        sessions: partial(append_new, sessions, rows),
+        keyless: partial(keyless.append, rows.where("session_id IS NULL").drop("session_id")),
     }
     due = [table for table in appends if tag not in table.tags()]
-    run_together(tables.spark, (partial(table.append, appends[table], tag=tag) for table in due))
+    run_together(tables.spark, (partial(appends[table], tag=tag) for table in due))
     run_together(tables.spark, (partial(_catch_up, tables, summary) for summary in summaries))
 
 

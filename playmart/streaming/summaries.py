@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sittings import PAUSE_MINUTES, merge_spans, number_sittings, play_spans
 from playmart.functions.dates import day_key_sql, day_of, month_key_sql, plus_seconds
 from playmart.functions.measures import rounded_mean
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup_grouped, split_by
 from playmart.operators.merge import within_reach
 from playmart.operators.ranking import filled
 from playmart.reports.business import genre_time
@@ -145,24 +145,25 @@ def track_engagement(catalog: Mapping[str, DataFrame]) -> Summary:
     A user adds to a group's distinct users only if no earlier session put them in it.
     """
 
+    def increments(plays: DataFrame) -> DataFrame:
+        per_user = plays.groupBy(*GRAIN, "user_id").agg(
+            F.count("is_new").alias("total_listens"),
+            F.count("listen_duration").alias("timed_listens"),
+            F.sum("listen_duration").alias("total_listen_duration"),
+            F.expr("int(user_id IS NOT NULL AND count(is_new) = count(*)) AS unique_users"),
+        )
+        return _summed(per_user.where("total_listens > 0").drop("user_id"), GRAIN)
+
     def update(table: Table, arrival: Arrival) -> None:
         with_album = catalog["track_albums"].select("track_id").distinct()
-        new = lookup(placed_sessions(arrival.new), with_album, "track_id", "left_semi")
+        new = placed_sessions(arrival.new)
         earlier = within_reach(placed_sessions(arrival.earlier), new, ["date_key", "user_id"])
-        per_user = (
-            new.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.drop("listen_duration"), allowMissingColumns=True)
-            .groupBy(*GRAIN, "user_id")
-            .agg(
-                F.count("is_new").alias("total_listens"),
-                F.count("listen_duration").alias("timed_listens"),
-                F.sum("listen_duration").alias("total_listen_duration"),
-                F.expr("int(user_id IS NOT NULL AND count(is_new) = count(*)) AS unique_users"),
-            )
+        plays = new.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.drop("listen_duration"), allowMissingColumns=True
         )
-        increments = per_user.where("total_listens > 0").drop("user_id")
+        added = lookup_grouped(plays, with_album, "track_id", increments, like=new)
         mean = rounded_mean(F.col("total_listen_duration"), F.col("timed_listens"))
-        _add_up(table, increments, arrival.tag, avg_listen_duration=mean)
+        _add_sums(table, added, arrival.tag, avg_listen_duration=mean)
 
     return Summary(TRACK_ENGAGEMENT, update)
 
@@ -214,11 +215,26 @@ def _replace_sittings(table: Table, grown: DataFrame, tag: str) -> None:
     table.replace_partitions(kept.unionByName(grown.select(*SITTINGS.columns)), days, tag)
 
 
-def _add_up(table: Table, increments: DataFrame, tag: str, **derived: Column) -> None:
-    """Add increments to the stored totals of their keys, then recompute any derived columns."""
+def _summed(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*sums)
+
+
+def _add_up(table: Table, increments: DataFrame, tag: str) -> None:
+    """Add increments to the stored totals of their keys."""
+    _add_sums(table, _summed(increments, table.spec.key), tag)
+
+
+def _add_sums(table: Table, sums: DataFrame, tag: str, **derived: Column) -> None:
+    """Add one row per key to the stored totals, then recompute any derived columns.
+
+    Stored totals that get nothing are copied, and those of new partitions need no adding.
+    """
     key = table.spec.key
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    with materialized(increments.groupBy(*key).agg(*sums)) as added:
+    with materialized(sums) as added:
         partitions = table.partitions_of(added)
-        totals = table.read(partitions).drop(*derived).unionByName(added).groupBy(*key).agg(*sums)
-        table.replace_partitions(totals.withColumns(derived), partitions, tag)
+        is_late = F.expr(table.spec.partition_by).isin(partitions & table.partitions())
+        late, fresh = added.where(is_late), added.where(~is_late)
+        near, kept = split_by(table.read(partitions), late.select(*key))
+        totals = _summed(near.drop(*derived).unionByName(late), key).unionByName(fresh)
+        table.replace_partitions(totals.withColumns(derived), partitions, tag, kept)
