@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.clustering import co_cluster
 from playmart.operators.components import connected_components
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, lookup_grouped
 from playmart.operators.neighbours import nearest_sets
 from playmart.operators.ranking import filled
 from playmart.operators.similarity import similar_sets
@@ -18,8 +18,9 @@ from playmart.sources.scratch import materialized
 
 def artist_listeners(sessions: DataFrame, track_artists: DataFrame) -> DataFrame:
     """The distinct pairs of an artist and a user who played any of their tracks."""
-    played = filled(sessions, "user_id").select("user_id", "track_id").distinct()
-    return lookup(played, track_artists, "track_id").select("artist_id", "user_id").distinct()
+    played = filled(sessions, "user_id", "track_id").select("user_id", "track_id")
+    credited = lookup_grouped(played, track_artists, "track_id", lambda pairs: pairs.distinct())
+    return credited.select("artist_id", "user_id").distinct()
 
 
 def nearest_artists(listeners: DataFrame, length: int = 10, min_shared: int = 2) -> DataFrame:

@@ -117,15 +117,13 @@ def overlapping_device_use(spark: SparkSession, archive_dir: str) -> DataFrame:
 def similar_artists(spark: SparkSession, archive_dir: str) -> DataFrame:
     """For each artist, the ten artists whose audiences overlap most with theirs."""
     view = ArchiveView.open(spark, archive_dir)
-    return affinity.nearest_artists(affinity.artist_listeners(_plays(view), view["track_artists"]))
+    return affinity.nearest_artists(_artist_listeners(view))
 
 
 def artist_audience_communities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Communities of artists that share listeners: an alternative to the delivered genres."""
     view = ArchiveView.open(spark, archive_dir)
-    return affinity.audience_communities(
-        affinity.artist_listeners(_plays(view), view["track_artists"])
-    )
+    return affinity.audience_communities(_artist_listeners(view))
 
 
 def artist_collaboration_groups(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -162,5 +160,10 @@ def _plays(view: ArchiveView) -> DataFrame:
     return view.sessions("session_id", "user_id", "start_session_time", "track_id")
 
 
+def _artist_listeners(view: ArchiveView) -> DataFrame:
+    plays = view.sifted_sessions("user_id", "track_id")
+    return affinity.artist_listeners(plays, view["track_artists"])
+
+
 def _transitions(view: ArchiveView) -> DataFrame:
     return materialize(sittings.transition_counts(materialize(_plays(view))))

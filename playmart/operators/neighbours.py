@@ -10,11 +10,11 @@ set's common elements turns most pairs away inside the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.measures import jaccard
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, lookup_grouped
 from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import shuffle_partitions
@@ -29,6 +29,12 @@ _AIMS = (0.8, 0.68, 0.6, 0.5, 0.4, 0.2, 0.0)
 # So few sets may as well meet all others at once.
 FEW_SEEKERS = 8
 
+# A task counts about this many pairs in memory.
+_PARTITION_PAIRS = 2_000_000
+
+# The last six bits of a set's id are the binary logarithm of its size, rounded down.
+_SIZE_CLASSES = 64
+
 
 def nearest_sets(
     memberships: DataFrame, limit: int, min_shared: int, rare_limit: int = RARE_LIMIT
@@ -43,12 +49,10 @@ def nearest_sets(
     frequent = holders.where(F.col("count") > rare_limit)
     common = materialize(number_in_order(frequent, "rank", ["count", "element"]).drop("count"))
     marked = lookup(memberships, common, "element", "left")
-    owners = materialize(
-        number_in_order(_describe(marked).where(F.col("size") >= min_shared), "id", ["owner"])
-    )
+    owners = _with_ids(_describe(marked).where(F.col("size") >= min_shared))
     entries = lookup(marked, owners.select("owner", "id"), "owner")
 
-    pairs = _rare_overlaps(entries.where("rank IS NULL"))
+    pairs = _rare_overlaps(entries.where("rank IS NULL"), owners, limit, min_shared)
     if not common.isEmpty():
         remaining = "row_number() OVER (PARTITION BY id ORDER BY rank DESC) AS remaining"
         ranked = entries.where("rank IS NOT NULL").selectExpr("id", "rank AS element", remaining)
@@ -71,6 +75,14 @@ def _describe(marked: DataFrame) -> DataFrame:
     )
 
 
+def _with_ids(sets: DataFrame) -> DataFrame:
+    """Give the sets short ids that follow their names' order and tell roughly how large each is."""
+    numbered = number_in_order(sets, "id", ["owner"])
+    kind = "int" if (numbered.count() + 1) * _SIZE_CLASSES < 2**31 else "bigint"
+    with_class = F.col("id") * _SIZE_CLASSES + F.length(F.bin("size")) - 1
+    return materialize(numbered.withColumn("id", with_class.cast(kind)))
+
+
 def _describe_sides(pairs: DataFrame, owners: DataFrame, *columns: str) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, _as_side(owners, side, *columns), side)
@@ -81,18 +93,40 @@ def _as_side(owners: DataFrame, side: str, *columns: str) -> DataFrame:
     return owners.selectExpr(f"id AS {side}", *(f"{name} AS {name}_{side}" for name in columns))
 
 
-def _rare_overlaps(rare_entries: DataFrame) -> DataFrame:
-    """Both directions of every pair that shares rare elements, with their number."""
-    holders = rare_entries.groupBy("element").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+def _rare_overlaps(
+    rare_entries: DataFrame, owners: DataFrame, limit: int, min_shared: int
+) -> DataFrame:
+    """The number of rare elements that ``a`` shares with each ``b`` that could be among its best.
+
+    Each element's list of holders goes to the sets on it, so pairs are counted where they are made.
+    The size classes in the ids bound their similarity, which drops most before any is shuffled.
+    """
+    size_b_at_least = f"shiftleft(1L, int(b % {_SIZE_CLASSES}))"
+    at_least = f"if(shared >= {min_shared}, shared / (size_a + 2 * {size_b_at_least} - shared), 0)"
+    overlap = "(shared + common_a)"
+    at_most = f"{overlap} / (size_a + greatest({size_b_at_least} - {overlap}, 0))"
+    ranking = Window.partitionBy("a").orderBy(F.desc("at_least"))
+    whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def contenders(received: DataFrame) -> DataFrame:
+        met = received.withColumn("b", F.explode("ids")).drop("ids").where("a != b")
+        return (
+            met.groupBy(*met.columns)
+            .agg(F.count("*").alias("shared"))
+            .where(f"{overlap} >= {min_shared}")
+            .withColumn("at_least", F.expr(at_least))
+            .withColumn("bar", F.nth_value("at_least", max(limit, 1)).over(whole))
+            .where(f"bar IS NULL OR {at_most} >= bar")
+            .select("a", "b", "shared")
+        )
+
+    holders = rare_entries.groupBy("element").agg(F.collect_list("id").alias("ids"))
+    lists = materialize(holders.where("size(ids) > 1").select("ids"))
     # The lists are few bytes but many pairs, so they must not be coalesced into few partitions.
-    return (
-        holders.repartition(shuffle_partitions(holders), "element")
-        .selectExpr("ids", "posexplode(ids) AS (place, a)")
-        .selectExpr("a", "explode(slice(ids, place + 2, size(ids))) AS b")
-        .groupBy("a", "b")
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "count AS shared")
-    )
+    made = lists.selectExpr("sum(bigint(size(ids)) * size(ids))").first()[0] or 0
+    partitions = max(shuffle_partitions(lists), made // _PARTITION_PAIRS)
+    sent, sets = lists.withColumn("a", F.explode("ids")), _as_side(owners, "a", "size", "common")
+    return lookup_grouped(sent, sets, "a", contenders, partitions=partitions)
 
 
 def _best(pairs: DataFrame, owners: DataFrame, limit: int, min_shared: int) -> DataFrame:

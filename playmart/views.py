@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import date_key
-from playmart.normalized.entities import derive, feed_of, first_sessions, user_snapshots
+from playmart.normalized.entities import (
+    derive,
+    feed_of,
+    first_sessions,
+    sifted_sessions,
+    user_snapshots,
+)
 from playmart.operators.history import versions_of
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import filled
@@ -79,6 +85,10 @@ class ArchiveView(LazyTables):
         """The given columns, or all, of each session. Naming them narrows the scan."""
         return first_sessions(self._archive.feed(feeds.SESSIONS), *columns)
 
+    def sifted_sessions(self, *columns: str) -> DataFrame:
+        """The same rows for long jobs: ids are counted at once, and only resent rows shuffled."""
+        return sifted_sessions(self._archive.feed(feeds.SESSIONS), *columns)
+
     def _entities(self, spec: TableSpec) -> DataFrame:
         return derive(spec, self._archive.feed(feed_of(spec)))
 
