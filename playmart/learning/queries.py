@@ -26,7 +26,7 @@ def recommend_tracks(
     spark: SparkSession, archive_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Ten unplayed tracks for each user who listened before the cutoff."""
-    sessions = ArchiveView.open(spark, archive_dir).sessions(
+    sessions = ArchiveView.open(spark, archive_dir).sifted_sessions(
         "user_id", "start_session_time", "track_id"
     )
     return recommend(sessions.where(day_of("start_session_time") < F.lit(cutoff)))

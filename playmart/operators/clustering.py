@@ -4,6 +4,9 @@ Labels pass back and forth between the sides. A node takes the label that its ne
 in excess of chance (bipartite modularity: Barber, 2007), so a hub cannot pull everything into one
 group. That alone leaves groups in pieces, so midway those that are linked more than chance explains
 are merged.
+
+The nodes are numbered, and the links partitioned once by each side, a hub's over several shards.
+They stay in place, so that a pass shuffles only the labels and one short vote per link.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, renamed
 from playmart.operators.ranking import top_per_group
-from playmart.sources.scratch import materialize, materialized
+from playmart.operators.skew import shuffle_partitions
+from playmart.sources.scratch import cached, materialize, materialized
+
+# A node's links are dealt into shards of about this many. One with several shards is a hub.
+SHARD_LINKS = 10_000
 
 
 def co_cluster(
@@ -28,8 +35,8 @@ def co_cluster(
 ) -> DataFrame:
     """Sort ``members`` into groups whose links lead to the same ``via`` nodes.
 
-    ``links`` holds distinct pairs of the two columns. It is read once for each of the ``passes``
-    before the merging and of the ``refinements`` after it, at least one of either. Every node of
+    ``links`` holds distinct, non-null pairs of the two columns. Labels cross them in the ``passes``
+    before the merging and in the ``refinements`` after it, at least one of either. Every node of
     one side starts as a group, unless a number of random ``seeds`` is given to start from. Returns
     each member with its ``group`` and its number of links, ``degree``.
     """
@@ -40,36 +47,76 @@ def co_cluster(
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(materialized(rows))
 
-        labels = stored(links.groupBy(first).agg(F.count("*").alias("degree"), seed.alias("group")))
+        nodes = {side: stored(_nodes(links, side)) for side in (members, via)}
+        numbered = stored(_numbered(links, nodes))
+        partitions = min(shuffle_partitions(links), total // SHARD_LINKS + 1)
+        routes = {
+            side: scratch.enter_context(cached(_routes(numbered, side, other, partitions)))
+            for side, other in ((members, via), (via, members))
+        }
+        labels = nodes[first].select("id", "degree", seed).toDF(first, "degree", "group")
         for _ in range(passes):
-            earlier, labels = labels, stored(_vote(links, labels, total))
-        between = stored(_links_between_groups(links, earlier, labels))
+            earlier, labels = labels, stored(_vote(routes, labels, total))
+        between = stored(_links_between_groups(routes, earlier, labels))
         while not (merges := stored(_merges(between, total))).isEmpty():
             labels = renamed(labels, "group", merges)
             merged = renamed(renamed(between, "a", merges), "b", merges)
             between = stored(merged.groupBy("a", "b").agg(F.sum("count").alias("count")))
         for _ in range(refinements):
-            labels = _vote(links, stored(labels), total)
-        return materialize(labels)
+            labels = _vote(routes, stored(labels), total)
+        named = labels.withColumnRenamed(members, "id").join(nodes[members].drop("degree"), "id")
+        return materialize(named.select(members, "degree", "group"))
+
+
+def _nodes(links: DataFrame, side: str) -> DataFrame:
+    """Each node of a side with its ``degree`` and a compact ``id``, which writing it down fixes."""
+    degrees = links.groupBy(side).agg(F.count("*").alias("degree"))
+    return degrees.withColumn("id", F.monotonically_increasing_id())
+
+
+def _numbered(links: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
+    """The links between ids, with the number of shards of either end."""
+    for side, ends in nodes.items():
+        ids = ends.selectExpr(side, "id", f"degree div {SHARD_LINKS} + 1 AS {side}_shards")
+        links = lookup(links, ids, side).drop(side).withColumnRenamed("id", side)
+    return links
 
 
-def _vote(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _routes(numbered: DataFrame, side: str, other: str, partitions: int) -> DataFrame:
+    shard = f"pmod(xxhash64({other}), {side}_shards) AS shard"
+    routes = numbered.selectExpr(side, shard, other, f"{other}_shards > 1 AS to_hub")
+    return routes.repartition(partitions, side, "shard").sortWithinPartitions(side, "shard")
+
+
+def _sent(routes: dict[str, DataFrame], labels: DataFrame, side: str) -> DataFrame:
+    """Each link with the label of its end on this side."""
+    shard = F.expr(f"explode(sequence(0L, degree div {SHARD_LINKS}))")
+    return routes[side].join(labels.withColumn("shard", shard).drop("degree"), [side, "shard"])
+
+
+def _vote(routes: dict[str, DataFrame], labels: DataFrame, total: int) -> DataFrame:
     """The labels of the other side."""
     voters = labels.columns[0]
-    (nodes,) = set(links.columns) - {voters}
-    shares = labels.groupBy("group").agg((F.sum("degree") / total).alias("share"))
-    votes = lookup(links, labels.drop("degree"), voters).groupBy(nodes, "group").count()
+    (nodes,) = set(routes) - {voters}
+    masses = labels.groupBy("group").agg(F.sum("degree").alias("mass"))
+    ballots, choice = _sent(routes, lookup(labels, masses, "group"), voters), ("group", "mass")
+    # A node's votes all go to one task, so those for a hub are counted beforehand.
+    for_hubs = ballots.where("to_hub").groupBy(nodes, *choice).count()
+    for_others = ballots.where("NOT to_hub").selectExpr(nodes, *choice, "1L AS count")
+    together = for_hubs.union(for_others).repartition(nodes)
+    votes = together.groupBy(nodes, *choice).agg(F.sum("count").alias("count"))
     degree = F.sum("count").over(Window.partitionBy(nodes))
-    weighed = lookup(votes, shares, "group").withColumn("degree", degree)
+    weighed = votes.withColumns({"degree": degree, "share": F.col("mass") / total})
     best = top_per_group(weighed, [nodes], [F.expr("count - degree * share").desc(), "group"], 1)
     return best.select(nodes, "degree", "group")
 
 
-def _links_between_groups(links: DataFrame, one: DataFrame, other: DataFrame) -> DataFrame:
-    for name, labels in (("a", one), ("b", other)):
-        side = labels.columns[0]
-        links = lookup(links, labels.select(side, F.col("group").alias(name)), side)
-    return links.groupBy("a", "b").count()
+def _links_between_groups(
+    routes: dict[str, DataFrame], one: DataFrame, other: DataFrame
+) -> DataFrame:
+    near, far = one.columns[0], other.columns[0]
+    sent = _sent(routes, one, near).selectExpr(far, "group AS a")
+    return lookup(sent, other.selectExpr(far, "group AS b"), far).groupBy("a", "b").count()
 
 
 def _merges(between: DataFrame, total: int) -> DataFrame:
