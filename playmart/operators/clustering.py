@@ -16,7 +16,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, renamed
+from playmart.operators.joins import lookup, lookup_grouped, renamed
+from playmart.operators.keys import number_in_order
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import shuffle_partitions
 from playmart.sources.scratch import cached, materialize, materialized
@@ -41,7 +42,6 @@ def co_cluster(
     each member with its ``group`` and its number of links, ``degree``.
     """
     first, total = members if (passes + refinements) % 2 == 0 else via, links.count()
-    seed = F.xxhash64(first) if seeds is None else F.pmod(F.xxhash64(first), F.lit(seeds))
     with ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def co_cluster(
             side: scratch.enter_context(cached(_routes(numbered, side, other, partitions)))
             for side, other in ((members, via), (via, members))
         }
-        labels = nodes[first].select("id", "degree", seed).toDF(first, "degree", "group")
+        labels = stored(_first_labels(nodes[first], first, seeds))
         for _ in range(passes):
             earlier, labels = labels, stored(_vote(routes, labels, total))
         between = stored(_links_between_groups(routes, earlier, labels))
-        while not (merges := stored(_merges(between, total))).isEmpty():
+        while not (merges := stored(_merges(between, stored(_sizes(between)), total))).isEmpty():
             labels = renamed(labels, "group", merges)
             merged = renamed(renamed(between, "a", merges), "b", merges)
             between = stored(merged.groupBy("a", "b").agg(F.sum("count").alias("count")))
@@ -74,6 +74,15 @@ def _nodes(links: DataFrame, side: str) -> DataFrame:
     return degrees.withColumn("id", F.monotonically_increasing_id())
 
 
+def _first_labels(nodes: DataFrame, side: str, seeds: int | None) -> DataFrame:
+    """Groups get small numbers, which are cheap to send, in an order that favours no names."""
+    if seeds is None:
+        seeded = number_in_order(nodes, "group", [F.xxhash64(side), side])
+    else:
+        seeded = nodes.withColumn("group", F.pmod(F.xxhash64(side), F.lit(seeds)))
+    return seeded.select("id", "degree", "group").withColumnRenamed("id", side)
+
+
 def _numbered(links: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
     """The links between ids, with the number of shards of either end."""
     for side, ends in nodes.items():
@@ -119,19 +128,27 @@ def _links_between_groups(
     return lookup(sent, other.selectExpr(far, "group AS b"), far).groupBy("a", "b").count()
 
 
-def _merges(between: DataFrame, total: int) -> DataFrame:
+def _sizes(between: DataFrame) -> DataFrame:
+    """The links that each group has on either side."""
+    ends = between.selectExpr("stack(2, a, count, 0L, b, 0L, count) AS (id, sent, received)")
+    totals = (F.sum(end).cast("double").alias(end) for end in ("sent", "received"))
+    return ends.groupBy("id").agg(*totals)
+
+
+def _merges(between: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
     """Each group that is smaller than the one it is most significantly linked to, with that one.
 
     Those of the most significant pair choose each other, so there is a merge while any would pay.
     """
-    ends = between.selectExpr("stack(2, a, count, 0L, b, 0L, count) AS (id, sent, received)")
-    sizes = ends.groupBy("id").agg(*(F.sum(end).cast("double") for end in ("sent", "received")))
+
+    def partners(ends: DataFrame) -> DataFrame:
+        pairs = ends.groupBy(*ends.drop("count").columns).agg(F.sum("count").alias("count"))
+        by_chance = F.expr("sent_a * received_b + sent_b * received_a") / total
+        scored = pairs.withColumn("surprise", (F.col("count") - by_chance) / F.sqrt(by_chance))
+        return top_per_group(scored.where("surprise > 0"), ["a"], [F.desc("surprise"), "b"], 1)
+
+    of_a, of_b = (sizes.toDF(side, f"sent_{side}", f"received_{side}") for side in "ab")
     both_ways = between.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)", "count")
-    pairs = both_ways.groupBy("a", "b").agg(F.sum("count").alias("count"))
-    for side in "ab":
-        pairs = lookup(pairs, sizes.toDF(side, f"sent_{side}", f"received_{side}"), side)
-    by_chance = F.expr("sent_a * received_b + sent_b * received_a") / total
-    scored = pairs.withColumn("surprise", (F.col("count") - by_chance) / F.sqrt(by_chance))
-    best = top_per_group(scored.where("surprise > 0"), ["a"], [F.desc("surprise"), "b"], 1)
+    best = lookup_grouped(lookup(both_ways, of_b, "b"), of_a, "a", partners, like=both_ways)
     a, b = (F.expr(f"(sent_{side} + received_{side} AS size, {side} AS id)") for side in "ab")
     return best.where(a < b).select("a", "b")
