@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playmart.functions.dates import day_key_sql
-from playmart.normalized.entities import first_sessions
+from playmart.normalized.entities import first_sessions, split_resent
+from playmart.operators.joins import split_by
 from playmart.operators.merge import changed_rows, upsert_tracked, within_reach
 from playmart.schemas import feeds
 from playmart.schemas.spec import TableSpec
 from playmart.schemas.warehouse import CHANGE_TRACKING
-from playmart.sources.scratch import materialized
+from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.tables import TableFolder
 
 CORRECTED_SESSIONS = TableSpec(
@@ -27,16 +28,21 @@ def merge_corrections(tables: TableFolder, load: DataFrame, loaded_at: datetime)
     """Insert a load's new sessions and overwrite the stored ones that it changes.
 
     Only the days that hold a changed session, before or after, are rewritten; new sessions are
-    appended. A run that stops between the two is completed by running it again.
+    appended. A run that stops between the two is completed by running it again. Only the sessions
+    that may be resent are compared, and the other rows of a day are copied without a shuffle.
     """
     table, key = tables[CORRECTED_SESSIONS], CORRECTED_SESSIONS.key
     tracked = feeds.SESSIONS.attributes
-    incoming = first_sessions(load, *feeds.SESSIONS.columns)
-    resent = within_reach(table.read(), load, key)
-    with materialized(changed_rows(resent, incoming, key, tracked)) as changes:
+    with scratch_scope(tables.spark):
+        resent = materialize(within_reach(table.read(), load, key))
+        doubtful, single = split_resent(load, resent)
+        incoming = first_sessions(doubtful, *feeds.SESSIONS.columns)
+        changes = materialize(changed_rows(resent, incoming, key, tracked))
         new, edited = (changes.where(kind).drop("is_new") for kind in ("is_new", "NOT is_new"))
         former = resent.join(edited, list(key), "left_semi").select(*edited.columns)
         days = table.partitions_of(edited.union(former))
-        merged = upsert_tracked(table.read(days), edited, key, tracked, loaded_at)
-        table.replace_partitions(merged, days)
-        table.append(upsert_tracked(table.read([]), new, key, tracked, loaded_at))
+        near, kept = split_by(table.read(days), edited.select(*key))
+        merged = upsert_tracked(near, edited, key, tracked, loaded_at)
+        table.replace_partitions(merged, days, kept=kept)
+        new = table.gathered(new).union(table.arranged(single.select(*new.columns)))
+        table.append(upsert_tracked(table.read([]), new, key, tracked, loaded_at), gather=False)
