@@ -166,4 +166,5 @@ def _artist_listeners(view: ArchiveView) -> DataFrame:
 
 
 def _transitions(view: ArchiveView) -> DataFrame:
-    return materialize(sittings.transition_counts(materialize(_plays(view))))
+    plays = view.sifted_sessions("session_id", "user_id", "start_session_time", "track_id")
+    return materialize(sittings.transition_counts(plays))

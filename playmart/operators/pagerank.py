@@ -17,6 +17,9 @@ from playmart.sources.scratch import cached, materialize, materialized
 
 # A node's outgoing edges are dealt into shards of about this many.
 SHARD_EDGES = 10_000
+
+# A task adds up what it sends to each node, so fewer and fuller partitions send less.
+_PARTITION_EDGES = 2_000_000
 _ITERATIONS_PER_WRITE = 5
 _BASE_ID = -1
 
@@ -34,7 +37,7 @@ def page_rank(
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     base_shards = size // shard_edges + 1
-    partitions = min(shuffle_partitions(edges), edge_count // shard_edges + 1)
+    partitions = _partitions(edges, edge_count, shard_edges)
 
     passed = damping * F.sum(F.col("value") * F.col("share"))
     next_value = F.when(F.col("id") == _BASE_ID, (1 - passed) / size).otherwise(passed)
@@ -56,6 +59,12 @@ def page_rank(
     return nodes.join(values, "id", "left").select("node", score.alias("score"))
 
 
+def _partitions(edges: DataFrame, edge_count: int, shard_edges: int) -> int:
+    """Enough partitions to keep the cores busy and to bound each one's edges, but no more."""
+    cores = min(shuffle_partitions(edges), edges.sparkSession.sparkContext.defaultParallelism)
+    return max(min(cores, edge_count // shard_edges + 1), edge_count // _PARTITION_EDGES + 1)
+
+
 def _nodes(edges: DataFrame, shard_edges: int) -> DataFrame:
     """Each node with its outgoing edges and a compact ``id``, which writing it down fixes."""
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
