@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import completed_years
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, lookup_grouped
 from playmart.operators.ranking import filled
 from playmart.sources.scratch import materialize
 
@@ -59,23 +59,32 @@ def allocated_time(sessions: DataFrame, catalog: TrackGenres) -> DataFrame:
 
 
 def by_demographic(sessions: DataFrame, users: DataFrame, catalog: TrackGenres) -> DataFrame:
-    """Plays, listeners and time per genre, gender and the listener's decade of age on that day."""
-    plays = filled(sessions, "start_session_time").select(
-        "session_id", "user_id", "track_id", "start_session_time", "listen_duration"
+    """Plays, listeners and time per genre, gender and the listener's decade of age on that day.
+
+    A play takes its genres along as one list, and fans out only in the task that has its user.
+    """
+    plays = filled(sessions, "start_session_time", "user_id", "track_id").select(
+        "user_id", "track_id", "start_session_time", "listen_duration"
     )
-    described = lookup(plays, users.select("user_id", "gender", "birthdate"), "user_id")
+    lists = catalog.genres.groupBy("lineup").agg(F.collect_list("genre_name").alias("genres"))
+    tagged = lookup(plays, lookup(catalog.lineups, lists, "lineup").drop("lineup"), "track_id")
     age = completed_years("birthdate", "start_session_time")
-    per_lineup = (
-        lookup(described, catalog.lineups, "track_id")
-        .groupBy("lineup", "user_id", "gender", (age - age % 10).alias("age_band"))
-        .agg(F.count("*").alias("listens"), F.sum("listen_duration").alias("duration"))
-    )
+
+    def per_user(described: DataFrame) -> DataFrame:
+        return (
+            described.withColumn("age_band", age - age % 10)
+            .withColumn("genre_name", F.explode("genres"))
+            .groupBy("user_id", "genre_name", "gender", "age_band")
+            .agg(F.count("*").alias("listens"), F.sum("listen_duration").alias("duration"))
+        )
+
+    people = users.select("user_id", "gender", "birthdate")
     return (
-        lookup(per_lineup, catalog.genres, "lineup")
+        lookup_grouped(tagged, people, "user_id", per_user, like=plays)
         .groupBy("genre_name", "gender", "age_band")
         .agg(
             F.sum("listens").alias("listens"),
-            F.count_distinct("user_id").alias("listeners"),
+            F.count("*").alias("listeners"),
             F.sum("duration").alias("total_duration"),
         )
     )

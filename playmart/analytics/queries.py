@@ -50,7 +50,7 @@ def genre_time_allocated(spark: SparkSession, archive_dir: str) -> DataFrame:
 def genre_by_demographic(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Listening per genre by the listeners' gender and age."""
     view = ArchiveView.open(spark, archive_dir)
-    return genres.by_demographic(view.sessions(), view["users"], genres.track_genres(view))
+    return genres.by_demographic(view.sifted_sessions(), view["users"], genres.track_genres(view))
 
 
 def artist_monthly_audience(spark: SparkSession, archive_dir: str) -> DataFrame:
