@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.reports.business import REPORTS, Report
 from playmart.schemas import normalized, warehouse
 from playmart.session import run_together
-from playmart.sources.files import SharedPath
+from playmart.sources.files import SharedPath, write_parquet
 from playmart.sources.tables import TableFolder
 
 
@@ -31,7 +31,7 @@ def publish_reports(
     def publish(report: Report) -> tuple[str, DataFrame]:
         folder, editions = reports / report.name, reports / "_editions" / report.name
         draft = editions / f"draft-{now}"
-        report.answer(tables).write.parquet(str(draft))
+        write_parquet(report.answer(tables), draft)
         if folder.exists():
             folder.rename(editions / f"until-{now}")
         draft.rename(folder)

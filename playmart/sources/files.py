@@ -6,7 +6,16 @@ from contextlib import closing
 from copy import copy
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Random ids make up most of the tables, and Snappy cannot shorten them. Version 2 pages store
+# ascending keys and times as their differences.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
+
+def write_parquet(rows: DataFrame, folder: SharedPath | str, split_by: str | None = None) -> None:
+    """Write the rows to a new folder, with a subfolder for each value of ``split_by``."""
+    rows.write.options(**_PARQUET_OPTIONS).parquet(str(folder), partitionBy=split_by)
 
 
 class SharedPath:

@@ -65,7 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

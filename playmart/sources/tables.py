@@ -16,7 +16,7 @@ from playmart.operators.merge import changed_rows, unique_by, upsert, within_rea
 from playmart.operators.skew import salt
 from playmart.schemas.spec import TableSpec
 from playmart.sources import writes
-from playmart.sources.files import SharedPath
+from playmart.sources.files import SharedPath, write_parquet
 from playmart.sources.scratch import materialized, scratch_folder
 from playmart.sources.writes import PARTITION_COLUMN, Write, Writes
 
@@ -246,7 +246,7 @@ class Table:
         elif files:
             rows = rows.repartition(files[None])
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(str(folder), partitionBy=layout)
+        write_parquet(counted, folder, layout)
         return written.get["rows"]
 
     def _commit(self, folder: SharedPath) -> None:
