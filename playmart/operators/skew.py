@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A key with no more rows than this is never worth splitting.
 HOT_ROWS = 10_000
 
+_BUCKETS_PER_PARTITION = 16
+
 Method = Callable[[DataFrame], DataFrame]
 
 
@@ -31,14 +33,18 @@ def hot_hashes(rows: DataFrame, key_hash: Column, above: int | None = None) -> d
     """The values of ``key_hash`` that overfill a partition, and how many partitions each fills.
 
     There are fewer of them than shuffle partitions. Those with no more rows than ``above``, by
-    default ``HOT_ROWS``, are left out.
+    default ``HOT_ROWS``, are left out. Rows are first counted by bucket. A hot key makes its bucket
+    hot, so the keys of all other buckets need not be counted and shuffled one by one.
     """
-    partitions = shuffle_partitions(rows)
-    counts = rows.select(key_hash.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
-    average = largest.pop(None, 0) / partitions
+    partitions, keys = shuffle_partitions(rows), rows.select(key_hash.alias("key"))
+    bucket = F.pmod("key", F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = dict(keys.groupBy(bucket).count().collect())
+    average = sum(sizes.values()) / partitions
     bar = max(average, HOT_ROWS if above is None else above)
-    return {key: count / average for key, count in largest.items() if count > bar}
+    if not (full := [number for number, size in sizes.items() if size > bar]):
+        return {}
+    counts = keys.where(bucket.isin(full)).groupBy("key").count()
+    return {key: count / average for key, count in counts.where(F.col("count") > bar).collect()}
 
 
 def by_frequency(

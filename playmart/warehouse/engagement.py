@@ -24,7 +24,7 @@ from playmart.operators.sieve import may_be_among
 from playmart.schemas.spec import Field, TableSpec
 from playmart.schemas.warehouse import DIM_DEVICE, FACT_TRACK_ENGAGEMENT
 from playmart.session import run_together
-from playmart.sources.scratch import materialized
+from playmart.sources.scratch import materialize, materialized, scratch_scope
 from playmart.sources.tables import TableFolder
 from playmart.warehouse.dimensions import Source, main_albums
 
@@ -118,9 +118,9 @@ def recompute_engagement(
         return
     new_days = days - table.partitions()
     groups = _on_days(changed, days - new_days).select("track_id", "date_key", "location_id")
-    with materialized(groups.distinct()) as groups:
+    with scratch_scope(warehouse.spark):
         # The same condition picks sessions and stored rows, so a group is either redone or kept.
-        stale = may_be_among(groups)
+        stale = may_be_among(materialize(groups.distinct()), reused=True)
         rows = recomputed(stored.where(stale), _on_days(placed, days - new_days).where(stale))
         if new_days:
             rows = rows.unionByName(recomputed(table.read([]), _on_days(placed, new_days)))
@@ -136,10 +136,10 @@ def _recomputed(
 ) -> DataFrame:
     key = FACT_TRACK_ENGAGEMENT.key
     devices = warehouse[DIM_DEVICE].read().selectExpr("device_type AS device", "device_id")
-    groups = lookup_grouped(
-        placed, ages, "track_id", lambda aged: measure_engagement(aged, [*GRAIN, AGE])
+    numbered = lookup(placed, devices, "device").drop("device")
+    measured = lookup_grouped(
+        numbered, ages, "track_id", lambda aged: measure_engagement(aged, [*key, AGE]), like=placed
     )
-    measured = lookup(groups, devices, "device").drop("device")
     return upsert_tracked(stored, measured, key, MEASURES, run_at, keep_absent=False)
 
 
