@@ -198,7 +198,7 @@ def split_resent(
     if stored is not None:
         ids = ids.union(stored.select(F.col("session_id").try_cast(ids.schema[0].dataType)))
     repeated = ids.groupBy("session_id").count().where("count > 1").drop("count")
-    return split_by(rows, materialize(repeated))
+    return split_by(rows, materialize(repeated), reused=True)
 
 
 def sifted_sessions(session_feed: DataFrame, *columns: str) -> DataFrame:

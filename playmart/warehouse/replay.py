@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import timestamp_literal
-from playmart.normalized.entities import derive, feed_of, first_sessions, sifted_sessions
+from playmart.normalized.entities import derive, feed_of, first_sessions, split_resent
 from playmart.schemas import feeds, normalized
 from playmart.schemas.spec import TableSpec
 from playmart.sources.archive import Archive
@@ -38,10 +38,12 @@ def source_states_at(
     """Each of the ascending times with the source for a refresh then.
 
     Entities carry their latest values and sessions their first. Sessions are made unique once for
-    all states, which are readable until the iteration ends.
+    all states, which are readable until the iteration ends. Only resent ones are copied for that;
+    the others are read from the archive.
     """
-    with materialized(sifted_sessions(archive.feed(feeds.SESSIONS))) as sessions:
-        yield from _states(archive, times, sessions)
+    resent, single = split_resent(archive.feed(feeds.SESSIONS))
+    with materialized(first_sessions(resent)) as chosen:
+        yield from _states(archive, times, single.unionByName(chosen))
 
 
 def _states(

@@ -14,3 +14,13 @@ def test_a_replay_shuffles_only_resent_sessions(spark, tmp_path, shuffled):
             assert rows(durations) == [(5, 50), (10, MANY)]
 
     assert shuffled(replay) < ONE_PASS / 4
+
+
+def test_a_replay_copies_only_resent_sessions(spark, tmp_path):
+    feed = plays(spark).union(plays(spark, MANY - 50, MANY + 50, FEBRUARY, duration=5))
+    feed.write.parquet(f"{tmp_path}/session_feed.parquet")
+    for _, source in source_states_at(Archive(spark, str(tmp_path)), [FEBRUARY]):
+        sessions = source["listening_sessions"]
+        copies = [name for name in sessions.inputFiles() if "session_feed" not in name]
+        assert sessions.count() == MANY + 50
+        assert spark.read.parquet(*copies).count() < 100
